@@ -1,0 +1,68 @@
+"""Playing recorded rows through a streaming job, to backfill its table or rehearse a restart."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from orderlake.operators.joins import lookup
+from orderlake.sources import files, scratch
+from orderlake.sources.arrivals import watch
+from orderlake.streaming.job import StreamJob
+
+DELIVERY = "delivery"
+
+
+class Replay:
+    """Rows that arrive in a folder in the order of their `delivery` number.
+
+    The job is started for each delivery and stops when it has caught up, so all but the first
+    delivery are handled by a job that resumed from its checkpoint.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        inbox: str | None = None,
+        file_format: str = "parquet",
+        folder_by: Sequence[str] = (),
+    ):
+        self.spark = rows.sparkSession
+        self.inbox = inbox or scratch.new_folder(self.spark)
+        self._rows = rows
+        self._format = file_format
+        self._folder_by = folder_by
+        files.make_folder(self.spark, self.inbox)
+
+    @classmethod
+    def in_order(
+        cls, rows: DataFrame, order: str, within: Sequence[str] = (), deliveries: int = 2
+    ) -> "Replay":
+        """Deliver `rows` in equal ranges of the number `order`, in every group of `within`."""
+        position = F.col(order).cast("double")
+        bounds = [F.min(position).alias("_low"), F.max(position).alias("_high")]
+        if within:
+            bounded = lookup(rows, scratch.materialize(rows.groupBy(*within).agg(*bounds)), within)
+        else:
+            low, high = rows.select(*bounds).first()
+            bounded = rows.withColumns({"_low": F.lit(low), "_high": F.lit(high)})
+        share = (position - F.col("_low")) / (F.col("_high") - F.col("_low") + 1)
+        return cls(bounded.select(*rows.columns, F.floor(share * deliveries).alias(DELIVERY)))
+
+    def stream(self) -> DataFrame:
+        """The stream of rows as they arrive, for the job to read."""
+        schema = self._rows.drop(DELIVERY).schema
+        return watch(self.spark, schema).load(self.inbox, self._format)
+
+    def play(self, job: StreamJob) -> None:
+        """Hand over the deliveries one by one, and let `job` catch up after each."""
+        with files.staging_folder(self.spark, scratch.shared_folder(self.spark)) as staged:
+            self._rows.write.save(staged, self._format, partitionBy=[DELIVERY, *self._folder_by])
+            waiting = files.partition_folders(self.spark, staged, DELIVERY)
+            if not waiting:
+                # An empty file still makes a batch, in which the job creates its tables.
+                waiting = {"0": f"{staged}/empty"}
+                self._rows.drop(DELIVERY, *self._folder_by).write.save(waiting["0"], self._format)
+            for number in sorted(waiting, key=int):
+                files.move_into_place(self.spark, waiting[number], f"{self.inbox}/part-{number}")
+                job.catch_up()
