@@ -64,15 +64,48 @@ def unidentified_orders(changes: DataFrame) -> DataFrame:
     return without_id.select("change_id", *ORDER_COLUMNS).distinct().drop("change_id")
 
 
-def upsert_orders(orders: VersionedTable, source: DataFrame) -> int:
+def upsert_orders(
+    orders: VersionedTable, source: DataFrame, progress: Progress | None = None
+) -> int:
     """Update the stored orders that `source` has and insert its others, as one version."""
-    return orders.merge(source, "orders_id", from_source(ORDER_DETAILS), from_source(ORDER_COLUMNS))
+    update, insert = from_source(ORDER_DETAILS), from_source(ORDER_COLUMNS)
+    with spooled(source) as rows:
+        return orders.merge(rows, "orders_id", update, insert, progress)
+
+
+def day_progress(day: date) -> Progress:
+    """The mark that a table carries once a landed day has been applied to it."""
+    return Progress("landed days", day.toordinal())
+
+
+def days_to_apply(lake: Lake, table: VersionedTable) -> list[date]:
+    """List the landed days after the last one applied to `table`."""
+    return [day for day in lake.landed_days() if not table.has_reached(day_progress(day))]
 
 
 def merge_each_day(lake: Lake, orders: VersionedTable) -> None:
-    """Store one version per landed day, with that day's inserts and updates but no deletes."""
-    for day in lake.landed_days():
-        upsert_orders(orders, surviving_orders(lake.raw(day).read().where(~is_delete())))
+    """Store one version per new landed day, with its inserts and updates but not its deletes."""
+    for day in days_to_apply(lake, orders):
+        source = surviving_orders(lake.raw(day).read().where(~is_delete()))
+        upsert_orders(orders, source, day_progress(day))
+
+
+def apply_each_day(lake: Lake, start: DataFrame, storage: VersionedTable) -> DataFrame:
+    """Keep a table of orders as their newest changes leave them, with their `last_change_id`.
+
+    The table begins as `start`. Each landed day not yet applied adds one version, which costs
+    as much as the day's changes, whatever the size of the table. An older change that lands
+    late neither overwrites a newer one nor brings a deleted order back.
+    """
+    orders = KeyedTable(storage, ["orders_id"], sequence="last_change_id")
+    if not storage.exists():
+        orders.create(start.withColumn("last_change_id", F.lit(None).cast("bigint")))
+    for day in days_to_apply(lake, storage):
+        upserts = newest_changes(lake.raw(day).read()).select(
+            *ORDER_COLUMNS, F.col("change_id").alias("last_change_id"), is_delete().alias("deleted")
+        )
+        orders.upsert(upserts, day_progress(day), delete_flag="deleted")
+    return orders.read()
 
 
 def merge_conflicts(orders: DataFrame, changes: DataFrame) -> DataFrame:
@@ -103,52 +136,6 @@ def delete_withdrawn(changes: DataFrame, orders: VersionedTable, lines: Versione
         orders.delete_matching(withdrawn, "orders_id")
 
 
-def day_progress(day: date) -> Progress:
-    """The mark that a table carries once a landed day has been applied to it."""
-    return Progress("landed days", day.toordinal())
-
-
-def days_to_apply(lake: Lake, table: VersionedTable) -> list[date]:
-    """List the landed days after the last one applied to `table`."""
-    return [day for day in lake.landed_days() if not table.has_reached(day_progress(day))]
-
-
-def as_upserts(changes: DataFrame) -> DataFrame:
-    """Turn changes into the rows that `CurrentOrders.upsert` takes."""
-    return newest_changes(changes).select(
-        *ORDER_COLUMNS, F.col("change_id").alias("last_change_id"), is_delete().alias("deleted")
-    )
-
-
-class CurrentOrders:
-    """Orders as their newest changes leave them, each with its `last_change_id`.
-
-    Storing a day costs as much as its changes, whatever the size of the table. An older change
-    that lands late neither overwrites a newer one nor brings a deleted order back.
-    """
-
-    def __init__(self, storage: VersionedTable):
-        self.storage = storage
-        self._table = KeyedTable(storage, ["orders_id"], sequence="last_change_id")
-
-    def create(self, orders: DataFrame) -> int:
-        """Store the orders as they were before any change."""
-        return self._table.create(orders.withColumn("last_change_id", F.lit(None).cast("bigint")))
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """Read the orders as of a version, by default the latest."""
-        return self._table.read(version)
-
-    def upsert(self, upserts: DataFrame, progress: Progress | None = None) -> int:
-        """Store rows from `as_upserts` as one version."""
-        return self._table.upsert(upserts, progress, delete_flag="deleted")
-
-    def catch_up(self, lake: Lake) -> None:
-        """Store one version for each landed day, going on from the first not yet applied."""
-        for day in days_to_apply(lake, self.storage):
-            self.upsert(as_upserts(lake.raw(day).read()), day_progress(day))
-
-
 def status_history(changes: DataFrame) -> DataFrame:
     """One row for each period in which an order kept its status or stayed deleted."""
     state = F.struct(

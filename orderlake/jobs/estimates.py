@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.money import is_finite
-from orderlake.operators.joins import lookup
+from orderlake.operators.joins import hot_keys, salted_lookup
 from orderlake.operators.rows import with_values
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -18,13 +18,13 @@ def distinct_buyers(orders: DataFrame, lines: DataFrame, log_size: int = 13) ->
     A sketch counts exactly up to `2 ** log_size` buyers. Beyond that its standard error is
     about one over the square root of that number, 1.1% by default.
     """
-    bought = lines.select("order_item_order_id", F.col("order_item_product_id").alias("product_id"))
-    placed = orders.select("orders_id", "order_customer_id")
-    purchases = lookup(
-        with_values(bought, *bought.columns),
-        with_values(placed, *placed.columns).distinct(),
-        {"order_item_order_id": "orders_id"},
-        "inner",
+    bought = lines.selectExpr(
+        "order_item_order_id AS orders_id", "order_item_product_id AS product_id"
+    ).dropna()
+    placed = orders.select("orders_id", "order_customer_id").dropna().distinct()
+    purchases = with_values(
+        salted_lookup(bought, placed, "orders_id", hot_keys(bought, "orders_id")),
+        "order_customer_id",
     )
     sketches = purchases.groupBy("product_id").agg(
         F.theta_sketch_agg("order_customer_id", log_size).alias("sketch")

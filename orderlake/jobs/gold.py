@@ -12,7 +12,7 @@ from orderlake.concurrency import map_concurrently
 from orderlake.functions.money import finite, total
 from orderlake.functions.order_json import decode_orders, order_value
 from orderlake.functions.text import trimmed_upper
-from orderlake.operators.joins import lookup
+from orderlake.operators.joins import hot_keys, lookup, salted_lookup
 from orderlake.operators.rows import greatest_per_key, one_per_id, top_per_key, with_values
 from orderlake.sources.lake import Lake
 
@@ -51,12 +51,23 @@ def order_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
 def order_lines(
     orders: DataFrame, lines: DataFrame, customers: DataFrame, products: DataFrame
 ) -> DataFrame:
-    """Every different line with its order, its customer's city and its product's seller."""
+    """Every different line with its order, its customer's city and its product's seller.
+
+    Nothing can be summed ahead of these joins, so their hot keys are found and salted.
+    """
+    keys = [
+        (orders, "order_customer_id"),
+        (lines, "order_item_order_id"),
+        (lines, "order_item_product_id"),
+    ]
+    hot_customers, hot_orders, hot_products = map_concurrently(
+        lines.sparkSession, lambda key: hot_keys(*key), keys
+    )
     cities = one_per_id(customers).select("customer_id", "customer_city")
     sellers = one_per_id(products).select("product_id", "product_owner")
-    placed = lookup(one_per_id(orders), cities, _ORDER_TO_CUSTOMER)
-    sold = lookup(lines.distinct(), placed, _LINE_TO_ORDER)
-    return lookup(sold, sellers, {"order_item_product_id": "product_id"})
+    placed = salted_lookup(one_per_id(orders), cities, _ORDER_TO_CUSTOMER, hot_customers)
+    sold = salted_lookup(lines.distinct(), placed, _LINE_TO_ORDER, hot_orders)
+    return salted_lookup(sold, sellers, {"order_item_product_id": "product_id"}, hot_products)
 
 
 def daily_revenue(totals: DataFrame) -> DataFrame:
@@ -82,8 +93,9 @@ def top_products(orders: DataFrame, lines: DataFrame, count: int = 10) -> DataFr
         "orders_id", F.trunc("orders_date", "month").alias("month_start")
     )
     of_products = with_values(lines, "order_item_product_id").distinct()
+    dated = salted_lookup(of_products, months, _LINE_TO_ORDER, hot_keys(lines, *_LINE_TO_ORDER))
     sales = (
-        lookup(of_products, months, _LINE_TO_ORDER, "inner")
+        with_values(dated, "month_start")
         .groupBy("month_start", F.col("order_item_product_id").alias("product_id"))
         .agg(
             total("order_item_quantity").alias("units"),

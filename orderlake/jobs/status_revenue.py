@@ -9,14 +9,19 @@ from orderlake.concurrency import map_concurrently
 from orderlake.functions.text import trimmed_upper
 from orderlake.jobs import gold
 from orderlake.jobs.bronze import newest_rows
-from orderlake.jobs.changes import CurrentOrders, as_upserts, day_progress, days_to_apply
-from orderlake.operators.joins import lookup, matching
+from orderlake.jobs.changes import day_progress, days_to_apply, is_delete
+from orderlake.operators.joins import matching
 from orderlake.operators.rows import one_per_id, with_values
 from orderlake.sources.keyed import KeyedTable
 from orderlake.sources.lake import Lake
 
 GROUP = ("orders_date", "order_status")
 
+# Revenue is summed in two parts: whole multiples of this unit exactly, and the small rest in
+# double precision. A freak amount can then leave a group without wiping out the others' digits.
+_UNIT = 2.0**24
+_SUMS = ("order_count", "revenue_units", "revenue_rest")
+
 
 def build_from_feeds(lake: Lake) -> DataFrame:
     """Take the order and line feeds through Silver to the Gold summary, and return that.
@@ -47,22 +52,35 @@ def build_from_feeds(lake: Lake) -> DataFrame:
 class StatusRevenue:
     """A Gold summary that follows the order changes landing in a lake.
 
-    The lines are totalled once, when it is built. A day's refresh looks up the changed orders
-    and sums again only the groups they left or joined. It never subtracts amounts, so rounding
-    errors cannot build up.
+    The lines are totalled once, when it is built. A Silver ledger then records each move of an
+    order: its revenue, the group it `left` and the one it `joined`. A day's refresh looks up the
+    changed orders there and merges their moves into the affected groups.
     """
 
     def __init__(self, lake: Lake):
         self.lake = lake
         self.summary = KeyedTable(lake.gold("status_revenue"), GROUP)
-        self._values = lake.silver("order_values")
-        self._orders = CurrentOrders(lake.silver("valued_orders"))
+        self._moves = lake.silver("order_moves")
 
     def build(self, orders: DataFrame, lines: DataFrame) -> None:
-        """Write the first summary and the tables from which it is refreshed."""
-        self._values.overwrite(gold.line_totals(lines.distinct()).select("orders_id", "revenue"))
-        self._orders.create(self._with_revenue(one_per_id(orders)))
-        self.summary.create(self._orders.read().groupBy(*GROUP).agg(*gold.sales_measures()))
+        """Write the first summary and start the ledger."""
+        placed = one_per_id(orders).select("orders_id", F.struct(*GROUP).alias("joined"))
+        # Lines of unknown orders are kept too, since a later change may add their order.
+        valued = placed.join(gold.line_totals(lines.distinct()), "orders_id", "full")
+        self._moves.overwrite(
+            valued.select(
+                "orders_id",
+                "revenue",
+                F.lit(None).cast("bigint").alias("change_id"),
+                F.lit(None).cast(placed.schema["joined"].dataType).alias("left"),
+                "joined",
+            )
+        )
+        self.summary.create(_summed(_effects(self._moves.read())))
+
+    def read(self) -> DataFrame:
+        """Read the `order_count` and `revenue` of every day and status that has an order."""
+        return self.summary.read().select(*GROUP, "order_count", "revenue")
 
     def catch_up(self) -> None:
         """Refresh the summary for every landed day that it does not include yet."""
@@ -70,25 +88,55 @@ class StatusRevenue:
             self.refresh(day)
 
     def refresh(self, day: date) -> None:
-        """Merge one day's affected groups into the summary, unless that is done already."""
+        """Merge the next day's affected groups into the summary, unless that is done already."""
         progress = day_progress(day)
         if self.summary.storage.has_reached(progress):
             return
-        upserts = self._with_revenue(as_upserts(self.lake.raw(day).read()))
-        version = self._orders.upsert(upserts, progress)
-
-        # Every stored row of a changed order, replaced or not, names a group it may have been in.
-        stored = self._orders.storage.read(version - 1)
-        changed = self.lake.raw(day).read()
-        left = matching(stored, changed, "orders_id").select(*GROUP)
-        affected = left.unionByName(changed.select(*GROUP)).distinct()
-
-        members = matching(self._orders.read(version), affected, GROUP, nulls_match=True)
-        recounted = members.groupBy(*GROUP).agg(*gold.sales_measures())
-        groups = lookup(affected, recounted, GROUP, nulls_match=True)
-        self.summary.upsert(groups.withColumn("gone", F.isnull("order_count")), progress, "gone")
-
-    def _with_revenue(self, orders: DataFrame) -> DataFrame:
-        # Filtering first lets a few changed orders be broadcast, instead of shuffling all values.
-        values = matching(self._values.read(), orders, "orders_id")
-        return orders.join(values, "orders_id", "left")
+        moves = _moves_by(self.lake.raw(day).read(), self._moves.read())
+        effects = _effects(self._moves.read_written(self._moves.append(moves, progress)))
+        affected = _summed(effects.unionByName(self.summary.read(), allowMissingColumns=True))
+        emptied = F.col("order_count") == 0
+        self.summary.upsert(affected.withColumn("emptied", emptied), progress, "emptied")
+
+
+def _moves_by(changes: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The moves of those orders whose newest change is newer than any in the ledger."""
+    offered = with_values(changes, "orders_id").select(
+        "orders_id",
+        F.struct("change_id", F.when(~is_delete(), F.struct(*GROUP)).alias("joined")).alias("new"),
+    )
+    known = matching(ledger, offered, "orders_id").select(
+        "orders_id", "revenue", F.struct("change_id", "joined").alias("old")
+    )
+    return (
+        known.unionByName(offered, allowMissingColumns=True)
+        .groupBy("orders_id")
+        .agg(*[F.max(name).alias(name) for name in ("revenue", "old", "new")])
+        .where(F.isnull("old.change_id") | (F.col("new.change_id") > F.col("old.change_id")))
+        .select(
+            "orders_id", "revenue", "new.change_id", F.col("old.joined").alias("left"), "new.joined"
+        )
+    )
+
+
+def _effects(moves: DataFrame) -> DataFrame:
+    """What each move takes from the group it left and adds to the one it joined."""
+    sign, revenue = F.col("sign"), F.coalesce("revenue", F.lit(0.0))
+    rest = revenue % _UNIT
+    signed = moves.selectExpr("revenue", "stack(2, -1, left, 1, joined) AS (sign, group)")
+    return with_values(signed, "group").select(
+        "group.*",
+        sign.alias("order_count"),
+        (sign * (revenue - rest) / _UNIT).cast("decimal(38,0)").alias("revenue_units"),
+        (sign * rest).alias("revenue_rest"),
+        F.lit(True).alias("moved"),
+    )
+
+
+def _summed(parts: DataFrame) -> DataFrame:
+    """Add up effects and earlier sums, for the groups in which something moved."""
+    sums = parts.groupBy(*GROUP).agg(
+        F.max("moved").alias("moved"), *[F.sum(name).alias(name) for name in _SUMS]
+    )
+    revenue = F.col("revenue_units").cast("double") * _UNIT + F.col("revenue_rest")
+    return sums.where("moved").select(*GROUP, *_SUMS, revenue.alias("revenue"))

@@ -58,7 +58,8 @@ def cancellation_risk(order_totals: DataFrame, cutoff: date) -> DataFrame:
 
 
 def _features(placed: Column, cancelled: Column, overall: float) -> Column:
-    rate = F.coalesce((cancelled + PRIOR_ORDERS * overall) / (placed + PRIOR_ORDERS), F.lit(overall))
+    own_rate = (cancelled + PRIOR_ORDERS * overall) / (placed + PRIOR_ORDERS)
+    rate = F.coalesce(own_rate, F.lit(overall))
     value = F.log1p(F.greatest("revenue", F.lit(0)))
     features = F.array(F.log(rate / (1 - rate)), value, value * value, F.log1p("line_count"))
     return array_to_vector(features).alias("features")

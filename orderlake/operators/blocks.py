@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.operators.joins import lookup
+from orderlake.session import shuffle_partitions
 from orderlake.sources.scratch import materialize
 
 BLOCK = "_block"
@@ -21,7 +22,7 @@ _TASK_ID_SHIFT = 33
 
 def with_blocks(rows: DataFrame, order: str) -> DataFrame:
     """Add each row's block, cutting the non-null numeric column `order` at its quantiles."""
-    count = BLOCKS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count = BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     cuts = rows.approxQuantile(order, [index / count for index in range(1, count)], 0.25 / count)
     splits = [float("-inf"), *sorted(set(cuts) or {0.0}), float("inf")]
     numbered = Bucketizer(splits=splits, inputCol=order, outputCol=BLOCK).transform(rows)
@@ -58,19 +59,17 @@ def consecutive_runs(rows: DataFrame, key: str, order: str, state: Column, time:
     `started`, and the time at which the next run `ended` it. `rows` must have blocks, times,
     and no `order` value twice in a key.
     """
-    in_block = Window.partitionBy(key, BLOCK).orderBy(order)
+    events = rows.select(key, BLOCK, order, state, time)
+    events = events.toDF("key", BLOCK, "order", "state", "started")
+    in_block = Window.partitionBy("key", BLOCK).orderBy("order")
     whole_block = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    starts = (
-        rows.select(key, BLOCK, order, state.alias("state"), F.col(time).alias("started"))
-        .withColumns(
-            {
-                "place": F.row_number().over(in_block),
-                "block_size": F.count("*").over(whole_block),
-                "repeats": F.col("state").eqNullSafe(F.lag("state").over(in_block)),
-            }
-        )
-        .where(~F.col("repeats"))
-    )
+    starts = events.withColumns(
+        {
+            "place": F.row_number().over(in_block),
+            "block_size": F.count("*").over(whole_block),
+            "repeats": F.col("state").eqNullSafe(F.lag("state").over(in_block)),
+        }
+    ).where(~F.col("repeats"))
     next_place = F.lead("place").over(in_block)
     pieces = starts.withColumns(
         {
@@ -80,22 +79,23 @@ def consecutive_runs(rows: DataFrame, key: str, order: str, state: Column, time:
             "lane": F.when((F.col("place") > 1) & next_place.isNotNull(), F.col(BLOCK)),
         }
     )
-    in_lane = Window.partitionBy(key, "lane").orderBy(order)
+    in_lane = Window.partitionBy("key", "lane").orderBy("order")
     continues = (F.col("place") == 1) & F.col("state").eqNullSafe(F.lag("state").over(in_lane))
     linked = pieces.withColumns(
         {
-            "first": F.when(~continues, F.col(order)),
+            "first": F.when(~continues, F.col("order")),
             "ended": F.coalesce("ended", F.lead("started").over(in_lane)),
         }
     ).withColumn("first", F.max("first").over(in_lane))
     return (
-        linked.groupBy(key, "lane", "first", "state")
+        linked.groupBy("key", "lane", "first", "state")
         .agg(
             F.sum("length").alias("length"),
-            F.min_by("started", order).alias("started"),
-            F.max_by("ended", order).alias("ended"),
+            F.min_by("started", "order").alias("started"),
+            F.max_by("ended", "order").alias("ended"),
         )
         .drop("lane")
+        .withColumnRenamed("key", key)
     )
 
 

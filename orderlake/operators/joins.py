@@ -2,9 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.session import shuffle_partitions
+
 # A shared column name, several of them, or a mapping from left names to right names.
 JoinKeys = str | Sequence[str] | Mapping[str, str]
 
@@ -41,6 +43,37 @@ def lookup(
     return rows.join(table, equal, how).drop(*hidden.values())
 
 
+def hot_keys(rows: DataFrame, column: str) -> list:
+    """Find the values, perhaps null, that alone would overfill one shuffle partition.
+
+    It takes one pass over the column, and there are at most as many as shuffle partitions.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    top = F.expr(f"approx_top_k(`{column}`, {partitions}, {min(50 * partitions, 1_000_000)})")
+    frequent, row_count = rows.select(top, F.count("*")).first()
+    return [value for value, count in frequent if count * partitions > row_count]
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, on: JoinKeys, hot: Sequence) -> DataFrame:
+    """A left `lookup` on one key that deals the rows of the `hot` values over all partitions.
+
+    Only those values' rows of `table` are repeated. Spark's own splitting starts at a large
+    size and must wait for the lopsided shuffle; this avoids it altogether.
+    """
+    if not hot:
+        return lookup(rows, table, on)
+    ((left, right),) = key_pairs(on).items()
+    # Several lanes per partition even out the luck of hashing.
+    lane_count = 4 * shuffle_partitions(rows.sparkSession)
+
+    def lanes(key: str) -> Column:
+        return F.when(F.col(key).isin(*hot) | F.isnull(key), lane_count).otherwise(1)
+
+    dealt = rows.withColumn("_lane", F.pmod(F.xxhash64(*rows.columns), lanes(left)).cast("int"))
+    repeated = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes(right) - 1)))
+    return lookup(dealt, repeated, {left: right, "_lane": "_lane"}).drop("_lane")
+
+
 def matching(
     rows: DataFrame, other: DataFrame, on: JoinKeys, nulls_match: bool = False
 ) -> DataFrame:

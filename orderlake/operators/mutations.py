@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.joins import JoinKeys, key_pairs, lookup, not_matching
+from orderlake.operators.joins import JoinKeys, key_pairs, lookup, matching, not_matching
 
 # The new value of each assigned column, as a Column or as SQL text.
 Assignments = Mapping[str, Column | str]
@@ -50,12 +50,10 @@ def merge(
     This takes a left join and an anti join, because a full outer join can neither broadcast
     a small source nor split a hot key.
     """
-    if update is None and insert is None:
+    if not (update or insert):
         raise ValueError("a merge needs values to update or to insert")
-    merged = target if update is None else _update_matched(target, source, on, update)
-    if insert is None:
-        return merged
-    return merged.unionByName(rows_to_insert(target, source, on, insert))
+    merged = _update_matched(target, source, on, update) if update else target
+    return merged.unionByName(rows_to_insert(target, source, on, insert)) if insert else merged
 
 
 def rows_to_insert(
@@ -63,7 +61,8 @@ def rows_to_insert(
 ) -> DataFrame:
     """Return the rows that a merge adds to `target`. Columns without a value are null."""
     values = _typed_values(target, insert)
-    unmatched = not_matching(source, target, {right: left for left, right in key_pairs(on).items()})
+    reverse = {right: left for left, right in key_pairs(on).items()}
+    unmatched = not_matching(source, matching(target, source, on), reverse)
     return unmatched.alias("source").select(
         *[values.get(name, F.lit(None).cast(kind)).alias(name) for name, kind in target.dtypes]
     )
@@ -78,28 +77,18 @@ def _update_matched(
         F.count("*").alias("_matches"), F.first(F.struct(*source.columns)).alias("source")
     )
     complaint = F.concat(F.lit("several source rows match the key "), F.to_json(F.struct(*keys)))
-    matched = F.when(F.col("_matches") > 1, F.raise_error(complaint)).otherwise(
-        F.col("_matches") == 1
-    )
+    matches = F.col("_matches")
+    matched = F.when(matches > 1, F.raise_error(complaint)).otherwise(matches == 1)
     joined = lookup(target.alias("target"), offered, on)
-    return joined.select(
-        *[
-            F.when(matched, values[name]).otherwise(F.col(name)).alias(name)
-            if name in values
-            else F.col(name)
-            for name in target.columns
-        ]
-    )
+    return update_where(joined, matched, values).select(*target.columns)
 
 
 def _expression(value: Column | str) -> Column:
     return F.expr(value) if isinstance(value, str) else value
 
 
-def _typed_values(rows: DataFrame, assignments: Assignments | None) -> dict[str, Column]:
+def _typed_values(rows: DataFrame, assignments: Assignments) -> dict[str, Column]:
     types = dict(rows.dtypes)
-    if not assignments:
-        raise ValueError("there is nothing to assign")
     if unknown := sorted(assignments.keys() - types.keys()):
         raise ValueError(f"cannot assign {unknown}: the table has only {list(types)}")
     return {name: _expression(value).cast(types[name]) for name, value in assignments.items()}

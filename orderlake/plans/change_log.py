@@ -9,7 +9,7 @@ from orderlake.jobs import changes
 from orderlake.jobs.status_revenue import StatusRevenue
 from orderlake.plans import shared_sql as sql
 from orderlake.schemas import ORDER_CHANGES
-from orderlake.sources.dataset import read_table, stored_copy
+from orderlake.sources.dataset import read_sales, read_table, stored_copy
 from orderlake.sources.lake import Lake
 
 RELANDED_DAY = date(2023, 2, 16)
@@ -100,14 +100,13 @@ ANTI JOIN {sql.NEWEST_CHANGES} ON order_item_order_id = orders_id AND change_typ
 def apply_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply each day's inserts, updates and deletes to the stored orders; the newest one wins."""
     lake = _lake_with_changes(spark, data_dir)
-    orders = changes.CurrentOrders(lake.silver("current_orders"))
-    orders.create(read_table(spark, data_dir, "retail_orders"))
-    orders.catch_up(lake)
-    return orders.read()
+    stored = read_table(spark, data_dir, "retail_orders")
+    return changes.apply_each_day(lake, stored, lake.silver("current_orders"))
 
 
 CURRENT_ORDERS_SQL = f"""
-SELECT *, NULL::BIGINT AS last_change_id FROM retail_orders ANTI JOIN order_changes USING (orders_id)
+SELECT *, NULL::BIGINT AS last_change_id
+FROM retail_orders ANTI JOIN order_changes USING (orders_id)
 UNION ALL SELECT {sql.ORDER_COLUMNS}, change_id FROM {sql.NEWEST_CHANGES} WHERE change_type <> 'D'
 """
 
@@ -115,11 +114,9 @@ UNION ALL SELECT {sql.ORDER_COLUMNS}, change_id FROM {sql.NEWEST_CHANGES} WHERE
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build revenue by day and status, then refresh the groups that each day's changes affect."""
     revenue = StatusRevenue(_lake_with_changes(spark, data_dir))
-    revenue.build(
-        read_table(spark, data_dir, "retail_orders"), read_table(spark, data_dir, "order_items")
-    )
+    revenue.build(*read_sales(spark, data_dir))
     revenue.catch_up()
-    return revenue.summary.read()
+    return revenue.read()
 
 
 CURRENT_STATUS_REVENUE_SQL = f"""

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from orderlake.plans import shared_sql as sql
 from orderlake.schemas import PROCESSED_TOPIC
 from orderlake.sources.dataset import read_table, recorded_topic
+from orderlake.sources.keyed import current_rows
 from orderlake.sources.lake import Lake
 from orderlake.sources.scratch import new_folder
 from orderlake.sources.topics import FolderTopic, Topic
 from orderlake.sources.versioned import VersionedTable
 from orderlake.streaming import aggregates, orders, timelines
 from orderlake.streaming.cutoff import HourlyCutoff
-from orderlake.streaming.job import LiveTable, StreamJob
+from orderlake.streaming.job import StreamJob
 from orderlake.streaming.monitor import with_lag_monitor
 from orderlake.streaming.replay import Replay
 from orderlake.streaming.tables import append_rows
@@ -33,22 +34,13 @@ def _replay(spark: SparkSession, data_dir: str, deliveries: int = 2) -> tuple[Re
     return replay, FolderTopic(spark, replay.inbox)
 
 
-def _appended(
+def _table_after_replay(
     spark: SparkSession, data_dir: str, job: Callable[[Topic, VersionedTable, str], StreamJob]
 ) -> DataFrame:
     replay, topic = _replay(spark, data_dir)
     table = VersionedTable(spark, new_folder(spark))
     replay.play(job(topic, table, new_folder(spark)))
-    return table.read()
-
-
-def _kept_live(
-    spark: SparkSession, data_dir: str, job: Callable[[Topic, VersionedTable, str], LiveTable]
-) -> DataFrame:
-    replay, topic = _replay(spark, data_dir)
-    live = job(topic, VersionedTable(spark, new_folder(spark)), new_folder(spark))
-    replay.play(live.job)
-    return live.read()
+    return current_rows(table)
 
 
 def stream_topic_read(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +57,7 @@ TOPIC_MESSAGES_SQL = "SELECT * FROM topic_messages WHERE topic = 'ecommerce_orde
 
 def stream_order_consumer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode each order message of the topic once, and append it to a table."""
-    return _appended(spark, data_dir, orders.consume_orders)
+    return _table_after_replay(spark, data_dir, orders.consume_orders)
 
 
 DECODED_ORDERS_SQL = f"SELECT * EXCLUDE (msg_value) FROM {sql.ORDER_MESSAGES}"
@@ -90,7 +82,7 @@ FROM {sql.ORDER_MESSAGES}
 
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route each message that is no readable order to a quarantine table, with the reason."""
-    quarantined = _appended(spark, data_dir, orders.quarantine_faulty)
+    quarantined = _table_after_replay(spark, data_dir, orders.quarantine_faulty)
     return quarantined.select("partition_no", "msg_offset", "reason", "msg_value")
 
 
@@ -107,12 +99,12 @@ FROM {sql.MESSAGES} WHERE json_type(body, '$.OrderID') IS DISTINCT FROM 'VARCHAR
 
 def stream_dedup_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each sending of an order once, with the time of the first copy to be read."""
-    return _appended(spark, data_dir, orders.store_sendings)
+    return _table_after_replay(spark, data_dir, orders.store_sendings)
 
 
 def stream_order_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of each web order's latest state, which late messages cannot turn back."""
-    return _kept_live(spark, data_dir, aggregates.order_states)
+    return _table_after_replay(spark, data_dir, aggregates.order_states)
 
 
 ORDER_STATES_SQL = f"""
@@ -124,7 +116,7 @@ FROM {sql.ORDER_MESSAGES} QUALIFY {sql.IS_LATEST_MESSAGE}
 
 def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of new orders and their value per hour and category."""
-    return _kept_live(spark, data_dir, aggregates.hourly_revenue)
+    return _table_after_replay(spark, data_dir, aggregates.hourly_revenue)
 
 
 HOURLY_REVENUE_SQL = f"""
@@ -137,7 +129,7 @@ GROUP BY ALL
 
 def stream_trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of the five most ordered products in sliding six-hour windows."""
-    return _kept_live(spark, data_dir, aggregates.trending_products)
+    return _table_after_replay(spark, data_dir, aggregates.trending_products)
 
 
 TRENDING_PRODUCTS_SQL = f"""
@@ -156,7 +148,7 @@ QUALIFY rank_no <= 5
 
 def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of each customer's shopping sessions, which end after 30 idle minutes."""
-    return _kept_live(spark, data_dir, timelines.customer_sessions)
+    return _table_after_replay(spark, data_dir, timelines.customer_sessions)
 
 
 CUSTOMER_SESSIONS_SQL = f"""
@@ -174,7 +166,7 @@ GROUP BY customer_id, session_no
 
 def stream_shipping_deadline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of placed orders: shipped within 48 hours, overdue, or still waiting."""
-    return _kept_live(spark, data_dir, timelines.shipping_deadlines)
+    return _table_after_replay(spark, data_dir, timelines.shipping_deadlines)
 
 
 SHIPPING_OUTCOMES_SQL = f"""

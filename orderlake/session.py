@@ -19,6 +19,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Recording the Python call site of every column costs more than planning a small batch does.
+_STARTUP_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session, adding each recommended setting that nobody else has made.
@@ -26,9 +29,14 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     The master, resources and storage credentials come from `settings` or the cluster's own
     configuration.
     """
-    builder = SparkSession.builder.appName("orderlake").config(map=dict(settings or {}))
-    spark = builder.getOrCreate()
+    chosen = {**_STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName("orderlake").config(map=chosen).getOrCreate()
     for name, value in RECOMMENDED_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, from which jobs size their own splits."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -4,6 +4,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from orderlake.session import shuffle_partitions
+
 BATCH_BYTES_PER_PARTITION = 256 * 2**20
 
 
@@ -12,7 +14,6 @@ def watch(spark: SparkSession, schema: StructType) -> DataStreamReader:
 
     A backlog is worked off in batches sized to the session's shuffle partitions.
     """
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return spark.readStream.schema(schema).options(
-        recursiveFileLookup=True, maxBytesPerTrigger=partitions * BATCH_BYTES_PER_PARTITION
-    )
+    batch_bytes = shuffle_partitions(spark) * BATCH_BYTES_PER_PARTITION
+    reader = spark.readStream.schema(schema)
+    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)

@@ -30,8 +30,12 @@ def read_feed(lake: Lake, feed: str) -> DataFrame:
 
 
 def read_feed_in_order(lake: Lake, feed: str) -> DataFrame:
-    """Read a feed with a sortable `line_position`: by file name, then by place in the file."""
+    """Read a feed with a sortable `line_position`: by file, then by place in the file.
+
+    Files are in the order of their paths, shorter ones first, so part-10 follows part-9.
+    """
     position = F.struct(
+        F.octet_length("_metadata.file_path").alias("path_length"),
         F.col("_metadata.file_path"),
         F.col("_metadata.file_block_start"),
         F.monotonically_increasing_id().alias("row_no"),
@@ -53,7 +57,7 @@ def _file_name() -> Column:
 
     folder = F.regexp_extract("_metadata.file_path", "/file_name=([^/]+)/[^/]+$", 1)
     return (
-        F.when(folder == "", F.col("_metadata.file_name"))
+        F.when(folder == "", unescape(F.col("_metadata.file_name")))
         .when(folder == _EMPTY_PARTITION, "")
         .otherwise(unescape(unescape(folder)))
     )

@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.joins import matching, not_matching
-from orderlake.operators.rows import greatest_per_key
+from orderlake.operators.rows import greatest_per_key, with_values
 from orderlake.sources.versioned import Progress, VersionedTable
 
 _RANK = "_rank"
@@ -34,12 +34,11 @@ class KeyedTable:
 
     def create(self, rows: DataFrame) -> int:
         """Store starting rows. Their keys may repeat, and they lose against any upsert."""
-        settled = {_RANK: F.lit(None).cast("bigint"), _PRESENT: F.lit(True)}
-        return self.storage.overwrite(rows.withColumns(settled))
+        return self.storage.overwrite(self._ranked(rows.withColumn(_PRESENT, F.lit(True)), None))
 
     def read(self, version: int | None = None) -> DataFrame:
         """Read the current rows as of a version, by default the latest."""
-        return self._winners(self.storage.read(version)).where(_PRESENT).drop(_RANK, _PRESENT)
+        return current_rows(self.storage, version)
 
     def upsert(
         self, rows: DataFrame, progress: Progress | None = None, delete_flag: str | None = None
@@ -49,13 +48,14 @@ class KeyedTable:
         A row wins against a delete of the same rank.
         """
         number = self.storage.version_count()
-        rank = F.col(self.sequence) if self.sequence else F.lit(number)
-        changes = rows.withColumns({_RANK: rank.cast("bigint"), _PRESENT: F.lit(True)})
         if delete_flag:
-            changes = changes.withColumn(_PRESENT, ~F.col(delete_flag)).drop(delete_flag)
+            rows = rows.withColumn(_PRESENT, ~F.col(delete_flag)).drop(delete_flag)
+        else:
+            rows = rows.withColumn(_PRESENT, F.lit(True))
+        changes = self._ranked(rows, F.col(self.sequence) if self.sequence else number)
         if number == 0 or number - self.storage.describe().base < self.compact_every:
             return self.storage.append(changes, progress)
-        changed_before = self.storage.read().where(F.col(_RANK).isNotNull())
+        changed_before = with_values(self.storage.read(), _RANK)
         return self.storage.rewrite(
             "compact",
             affected=lambda stored: matching(stored, changed_before, self.key, nulls_match=True),
@@ -63,14 +63,27 @@ class KeyedTable:
             progress=progress,
         )
 
-    def _winners(self, stored: DataFrame) -> DataFrame:
-        changed = stored.where(F.col(_RANK).isNotNull())
-        settled = stored.where(F.col(_RANK).isNull())
-        unchanged = not_matching(settled, changed, self.key, nulls_match=True)
-        return unchanged.unionByName(greatest_per_key(changed, self.key, [_RANK, _PRESENT]))
-
     def _compacted(self, stored: DataFrame) -> DataFrame:
-        winners = self._winners(stored)
+        winners = _winners(stored, self.key)
         if self.sequence:
-            return winners
-        return winners.where(_PRESENT).withColumn(_RANK, F.lit(None).cast("bigint"))
+            return self._ranked(winners, F.col(_RANK))
+        return self._ranked(winners.where(_PRESENT), None)
+
+    def _ranked(self, rows: DataFrame, rank: Column | int | None) -> DataFrame:
+        ranked = rows.withColumn(_RANK, F.lit(rank).cast("bigint"))
+        return ranked.withMetadata(_RANK, {"key": list(self.key)})
+
+
+def current_rows(table: VersionedTable, version: int | None = None) -> DataFrame:
+    """Read any table by its path alone, resolving its upserts if it is a keyed one."""
+    stored = table.read(version)
+    if _RANK not in stored.columns:
+        return stored
+    winners = _winners(stored, stored.schema[_RANK].metadata["key"])
+    return winners.where(_PRESENT).drop(_RANK, _PRESENT)
+
+
+def _winners(stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    changed = with_values(stored, _RANK)
+    unchanged = not_matching(stored.where(F.isnull(_RANK)), changed, key, nulls_match=True)
+    return unchanged.unionByName(greatest_per_key(changed, key, [_RANK, _PRESENT]))

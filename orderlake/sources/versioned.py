@@ -12,11 +12,10 @@ folder rename. Published files are never changed or removed.
 
 from __future__ import annotations
 
-import posixpath
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
-from functools import reduce
+from posixpath import dirname
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from orderlake.operators import mutations
 from orderlake.operators.joins import JoinKeys, matching, not_matching
+from orderlake.operators.rows import union_all
 from orderlake.sources import files
 
 _FILE = "_stored_file"
@@ -130,7 +130,7 @@ class VersionedTable:
             self.read(number).select(F.lit(number).alias("table_version"), "*")
             for number in range(self.describe().number + 1)
         )
-        return reduce(DataFrame.unionByName, labelled)
+        return union_all(labelled)
 
     def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> int:
         """Create the table, or replace all its rows."""
@@ -181,16 +181,22 @@ class VersionedTable:
         on: JoinKeys,
         update: mutations.Assignments | None = None,
         insert: mutations.Assignments | None = None,
+        progress: Progress | None = None,
     ) -> int:
-        """Update matched rows and insert unmatched ones, as `mutations.merge` describes."""
-        if update is None:
+        """Update matched rows and insert unmatched ones, as `mutations.merge` describes.
+
+        A merge that only inserts is stored as an append. `source` is read several times, so
+        materialize one that is costly or not repeatable.
+        """
+        if insert and not update:
             latest = self.describe()
             rows = mutations.rows_to_insert(self._scan(latest, latest.paths), source, on, insert)
-            return self._commit("append", latest, rows.schema, rows.write.parquet)
+            return self._commit("append", latest, rows.schema, rows.write.parquet, progress)
         return self.rewrite(
             "merge",
             affected=lambda rows: matching(rows, source, on),
             change=lambda rows: mutations.merge(rows, source, on, update, insert),
+            progress=progress,
         )
 
     def restore(self, version: int) -> int:
@@ -219,8 +225,9 @@ class VersionedTable:
         if len(every_file) > 1:
             found = affected(stored.withColumn(_FILE, F.col("_metadata.file_path")))
             touched = {_relative(row[_FILE]) for row in found.select(_FILE).distinct().collect()}
-        rows = change(self._scan(latest, _shorten(touched, every_file)))
-        kept = _shorten(every_file - touched, every_file)
+        untouched = every_file - touched
+        rows = change(self._scan(latest, _shorten(latest, touched, untouched)))
+        kept = _shorten(latest, untouched, touched)
         return self._commit(operation, latest, rows.schema, rows.write.parquet, progress, kept)
 
     def _latest(self) -> Version | None:
@@ -267,8 +274,7 @@ def _relative(file_uri: str) -> str:
     return "/".join(file_uri.split("/")[-3:])
 
 
-def _shorten(chosen: set[str], every_file: set[str]) -> list[str]:
-    """List the chosen files, naming just the folder where all of its files are chosen."""
-    split_folders = {posixpath.dirname(path) for path in every_file - chosen}
-    folders = {path: posixpath.dirname(path) for path in chosen}
-    return sorted({path if folder in split_folders else folder for path, folder in folders.items()})
+def _shorten(version: Version, chosen: set[str], others: set[str]) -> list[str]:
+    """List some of a version's files, naming just the folder where it holds no other file."""
+    whole = set(version.paths) - {dirname(path) for path in others}
+    return sorted({dirname(path) if dirname(path) in whole else path for path in chosen})

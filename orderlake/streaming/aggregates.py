@@ -2,7 +2,7 @@
 
 No message is ever too late for them, so they set no watermark and their state grows with the
 orders; `streaming.cutoff` is the alternative with bounded state. A batch stores only what it
-changed.
+changed, so read the tables with `current_rows`.
 """
 
 from pyspark.sql import DataFrame
@@ -16,11 +16,11 @@ from orderlake.sources.keyed import KeyedTable
 from orderlake.sources.topics import Topic
 from orderlake.sources.versioned import Progress, VersionedTable
 from orderlake.streaming.copies import drop_copies, thin_copies
-from orderlake.streaming.job import LiveTable, StreamJob
+from orderlake.streaming.job import StreamJob
 from orderlake.streaming.orders import placed_orders, sending
 
 
-def order_states(topic: Topic, storage: VersionedTable, checkpoint: str) -> LiveTable:
+def order_states(topic: Topic, storage: VersionedTable, checkpoint: str) -> StreamJob:
     """Each order as its latest message describes it, and when it was first and last seen."""
     state = ["order_status", "customer_id", "price", "quantity"]
     messages = decode_orders(topic.subscribe(checkpoint), state).select(
@@ -31,7 +31,7 @@ def order_states(topic: Topic, storage: VersionedTable, checkpoint: str) -> Live
     return _upserting(states, KeyedTable(storage, ["order_id"]), checkpoint)
 
 
-def hourly_revenue(topic: Topic, storage: VersionedTable, checkpoint: str) -> LiveTable:
+def hourly_revenue(topic: Topic, storage: VersionedTable, checkpoint: str) -> StreamJob:
     """New orders and their value per UTC hour and category. Resends within an hour count once."""
     orders = placed_orders(topic.subscribe(checkpoint), ["category", "price", "quantity"]).select(
         period_start("msg_time", HOUR).alias("hour_start"),
@@ -46,7 +46,7 @@ def hourly_revenue(topic: Topic, storage: VersionedTable, checkpoint: str) -> Li
 
 def trending_products(
     topic: Topic, storage: VersionedTable, checkpoint: str, hours: int = 6, count: int = 5
-) -> LiveTable:
+) -> StreamJob:
     """The `count` products with most different orders in windows of `hours`, one every hour.
 
     Counts only grow, so a window's new leaders are among its old leaders and the products
@@ -74,9 +74,8 @@ def trending_products(
             best = leaders(contenders.agg(F.max("order_count").alias("order_count")))
         storage.overwrite(best, progress)
 
-    return LiveTable(StreamJob(counts, write_batch, checkpoint, storage, "update"), storage.read)
+    return StreamJob(counts, write_batch, checkpoint, storage, "update")
 
 
-def _upserting(aggregate: DataFrame, table: KeyedTable, checkpoint: str) -> LiveTable:
-    job = StreamJob(aggregate, table.upsert, checkpoint, table.storage, "update")
-    return LiveTable(job, table.read)
+def _upserting(aggregate: DataFrame, table: KeyedTable, checkpoint: str) -> StreamJob:
+    return StreamJob(aggregate, table.upsert, checkpoint, table.storage, "update")

@@ -60,11 +60,3 @@ class StreamJob:
                 rows.write.format("noop").mode("append").save()
             else:
                 self.write_batch(rows, progress)
-
-
-@dataclass(frozen=True)
-class LiveTable:
-    """A stored result: the `job` that keeps it current, and how to `read` it at any time."""
-
-    job: StreamJob
-    read: Callable[[], DataFrame]

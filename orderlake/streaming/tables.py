@@ -53,7 +53,8 @@ def print_rows(stream: DataFrame, checkpoint: str, copy: VersionedTable | None =
     """Print the first rows of each batch to the console, and append all of them to `copy`."""
 
     def write_batch(rows: DataFrame, progress: Progress) -> None:
-        print(f"Batch: {progress.position}")
+        # Counting reads the whole batch, so no fault beyond the first rows goes unnoticed.
+        print(f"Batch: {progress.position} ({rows.count()} rows)")
         rows.show()
         if copy:
             copy.append(rows, progress)

@@ -2,7 +2,7 @@
 
 Streaming state would have to hold all the times of a customer or an order in one row. These
 jobs append the times to a narrow ledger instead, and work out again, with ordinary joins, only
-the rows that a batch touches.
+the rows that a batch touches. Read the tables with `current_rows`.
 """
 
 from dataclasses import replace
@@ -20,13 +20,13 @@ from orderlake.sources.keyed import KeyedTable
 from orderlake.sources.scratch import spooled
 from orderlake.sources.topics import Topic
 from orderlake.sources.versioned import Progress, VersionedTable
-from orderlake.streaming.job import LiveTable, StreamJob
+from orderlake.streaming.job import StreamJob
 from orderlake.streaming.orders import placed_orders
 
 
 def customer_sessions(
     topic: Topic, storage: VersionedTable, checkpoint: str, gap: timedelta = timedelta(minutes=30)
-) -> LiveTable:
+) -> StreamJob:
     """Each customer's shopping sessions, which a pause of more than `gap` between orders ends.
 
     A late order may extend a session or unite two.
@@ -47,7 +47,7 @@ def customer_sessions(
 
     placed = with_values(placed_orders(topic.subscribe(checkpoint), ["customer_id"]), "customer_id")
     source = placed.select("customer_id", "msg_time", "order_id")
-    return LiveTable(StreamJob(source, write_batch, checkpoint, storage), sessions.read)
+    return StreamJob(source, write_batch, checkpoint, storage)
 
 
 def _sessions(orders: DataFrame, gap: timedelta) -> DataFrame:
@@ -83,7 +83,7 @@ def _orders_in(sessions: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def shipping_deadlines(
     topic: Topic, storage: VersionedTable, checkpoint: str, allowed: timedelta = timedelta(hours=48)
-) -> LiveTable:
+) -> StreamJob:
     """Each placed order with its `outcome`: shipped on_time, overdue, or still waiting.
 
     The clock is the latest time in any order message, so a replay gives the same outcomes as
@@ -113,7 +113,7 @@ def shipping_deadlines(
 
     messages = decode_orders(topic.subscribe(checkpoint), ["order_status"])
     source = messages.select("order_id", "order_status", "msg_time")
-    return LiveTable(StreamJob(source, write_batch, checkpoint, storage), outcomes.read)
+    return StreamJob(source, write_batch, checkpoint, storage)
 
 
 def _shipments(messages: DataFrame, deadline: Column) -> DataFrame:

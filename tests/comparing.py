@@ -47,6 +47,11 @@ def assert_matches_sql(result, data_dir, statement):
     assert_rows(actual, expected)
 
 
+def physical_plan(result) -> str:
+    """The plan of a DataFrame, as adapted at run time if it has been collected."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def utc(text: str) -> datetime:
     """The instant that an ISO text names in UTC."""
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
