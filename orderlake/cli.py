@@ -93,6 +93,11 @@ def restore(spark: SparkSession, args: Arguments) -> None:
     VersionedTable(spark, args.table).restore(args.to_version)
 
 
+def compact(spark: SparkSession, args: Arguments) -> None:
+    """Gather the small files of a table into larger ones."""
+    VersionedTable(spark, args.table).compact(args.sort_by)
+
+
 def follow(spark: SparkSession, args: Arguments) -> None:
     """Print a table's rows and then its appends as they come."""
     rows = tables.table_stream(VersionedTable(spark, args.table), args.checkpoint)
@@ -168,6 +173,7 @@ _OPTIONS = {
     "--table": {"required": True, "help": "path of the table"},
     "--version": {"type": int, "help": "version number, by default the latest"},
     "--to-version": {"required": True, "type": int, "help": "the version to bring back"},
+    "--sort-by": {"nargs": "+", "default": [], "help": "columns that filters and merges use"},
     "--checkpoint": {"required": True, "help": "folder for the stream's progress"},
     "--seconds": {"type": int, "help": "stop after this long, 0 once caught up; by default never"},
     "--address": {"required": True, "help": "kafka://host:port, or a folder of messages"},
@@ -201,6 +207,7 @@ _COMMANDS = {
     show: ("--table", "--version"),
     history: ("--table",),
     restore: ("--table", "--to-version"),
+    compact: ("--table", "--sort-by"),
     follow: ("--table", *_STREAM),
     count: ("--table", "--rate", *_STREAM),
     ingest: ("feed", "--lake", "--table", "--seconds"),

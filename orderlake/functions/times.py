@@ -7,13 +7,20 @@ from pyspark.sql import functions as F
 
 HOUR = timedelta(hours=1)
 
+_MICROSECOND = timedelta(microseconds=1)
+
 
 def period_start(time: Column | str, length: timedelta) -> Column:
     """The start of the period of `length` in which `time` falls, such as its UTC hour."""
     micros = F.unix_micros(time)
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(length // timedelta(microseconds=1))))
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(length // _MICROSECOND)))
 
 
 def instant(micros: int | None) -> Column:
     """The timestamp `micros` after the epoch, or a null one."""
     return F.timestamp_micros(F.lit(micros).cast("bigint"))
+
+
+def hours_between(start: Column | str, end: Column | str) -> Column:
+    """The time from `start` to `end` in hours, with their fractions."""
+    return (F.unix_micros(end) - F.unix_micros(start)) / (HOUR // _MICROSECOND)

@@ -2,16 +2,24 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.money import is_finite
-from orderlake.operators.joins import hot_keys, salted_lookup
+from orderlake.operators.joins import hot_keys, lookup, matching, salted_lookup
 from orderlake.operators.rows import with_values
+from orderlake.session import shuffle_partitions
+from orderlake.sources.scratch import materialize
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
+def _lane(rows: DataFrame) -> Column:
+    """Group the tasks, so that their sketches are merged in two steps instead of all in one."""
+    lanes = math.isqrt(shuffle_partitions(rows.sparkSession))
+    return (F.spark_partition_id() % lanes).alias("lane")
+
+
 def distinct_buyers(orders: DataFrame, lines: DataFrame, log_size: int = 13) -> DataFrame:
     """Estimate the different `buyers` of each product, and of any product under a null id.
 
@@ -21,21 +29,30 @@ def distinct_buyers(orders: DataFrame, lines: DataFrame, log_size: int = 13) ->
     bought = lines.selectExpr(
         "order_item_order_id AS orders_id", "order_item_product_id AS product_id"
     ).dropna()
-    placed = orders.select("orders_id", "order_customer_id").dropna().distinct()
-    purchases = with_values(
-        salted_lookup(bought, placed, "orders_id", hot_keys(bought, "orders_id")),
-        "order_customer_id",
-    )
-    sketches = purchases.groupBy("product_id").agg(
-        F.theta_sketch_agg("order_customer_id", log_size).alias("sketch")
+    placed = orders.select("orders_id", F.col("order_customer_id").alias("buyer")).dropna()
+    sketch = F.theta_sketch_agg("buyer", log_size).alias("sketch")
+    merged = F.theta_union_agg("sketch", log_size).alias("sketch")
+
+    # The rows of an order may name several customers. Those are sketched once per order, as
+    # joining them to its lines would multiply the two.
+    named = placed.groupBy("orders_id").agg(
+        F.min("buyer").alias("buyer"), (F.min("buyer") < F.max("buyer")).alias("has_several")
     )
-    overall = sketches.select(F.theta_union_agg("sketch", log_size).alias("sketch"))
+    purchases = salted_lookup(bought, named, "orders_id", hot_keys(bought, "orders_id"))
+    direct = with_values(purchases, "buyer").groupBy("product_id", _lane(lines)).agg(sketch)
+    disputed = matching(placed, named.where("has_several"), "orders_id")
+    per_order = materialize(disputed.groupBy("orders_id").agg(sketch))
+    shared = lookup(matching(bought, per_order, "orders_id").distinct(), per_order, "orders_id")
+
+    parts = direct.drop("lane").unionByName(shared.drop("orders_id"))
+    sketches = parts.groupBy("product_id").agg(merged)
+    overall = sketches.select(merged)
     return sketches.unionByName(overall, allowMissingColumns=True).select(
         "product_id", F.theta_sketch_estimate("sketch").alias("buyers")
     )
 
 
-def subtotal_quantiles(lines: DataFrame, accuracy: int = 2000) -> DataFrame:
+def subtotal_quantiles(lines: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Estimate each product's quantiles of line value, to within `1 / accuracy` in rank."""
     estimates = F.percentile_approx("order_item_subtotal", list(QUANTILES.values()), accuracy)
     products = (
@@ -54,9 +71,14 @@ def heavy_products(lines: DataFrame, share: float = 0.01) -> DataFrame:
     """
     cutoff = 0.75 * share
     reported, tracked = math.ceil(2 / share), math.ceil(70 / share)
-    counted = with_values(lines, "order_item_product_id").select(
-        F.expr(f"approx_top_k(order_item_product_id, {reported}, {tracked})").alias("top"),
-        F.count("*").alias("all_lines"),
+    sketch = F.expr(f"approx_top_k_accumulate(order_item_product_id, {tracked})")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})")
+    counted = (
+        with_values(lines, "order_item_product_id")
+        .groupBy(_lane(lines))
+        .agg(sketch.alias("sketch"), F.count("*").alias("lines"))
+        .groupBy(F.lit("all lanes"))
+        .agg(top.alias("top"), F.sum("lines").alias("all_lines"))
     )
     return (
         counted.select(F.inline("top").alias("product_id", "estimated_lines"), "all_lines")

@@ -14,6 +14,7 @@ from orderlake.functions.order_json import decode_orders, order_value
 from orderlake.functions.text import trimmed_upper
 from orderlake.operators.joins import hot_keys, lookup, salted_lookup
 from orderlake.operators.rows import greatest_per_key, one_per_id, top_per_key, with_values
+from orderlake.operators.sizing import spread_over_cores
 from orderlake.sources.lake import Lake
 
 _LINE_TO_ORDER = {"order_item_order_id": "orders_id"}
@@ -154,9 +155,8 @@ def channel_revenue(messages: DataFrame) -> DataFrame:
     1 for those three when they are left out of a row's subset.
     """
     arrival = ["msg_time", "partition_no", "msg_offset"]
-    orders = decode_orders(messages, [*_CHANNEL, "price", "quantity"]).select(
-        "order_id", *arrival, *_CHANNEL, order_value().alias("revenue")
-    )
+    decoded = decode_orders(spread_over_cores(messages), [*_CHANNEL, "price", "quantity"])
+    orders = decoded.select("order_id", *arrival, *_CHANNEL, order_value().alias("revenue"))
     channels = greatest_per_key(orders, ["order_id"]).groupBy(*_CHANNEL).agg(*sales_measures())
     cubed = channels.cube(*_CHANNEL).agg(
         F.grouping_id().cast("int").alias("totalled_over"),

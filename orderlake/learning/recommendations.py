@@ -4,23 +4,25 @@ The model is item-based nearest neighbours. A product's score is its share of al
 for every earlier purchase that has it as a neighbour, how often it comes with that purchase.
 """
 
+from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.money import total
-from orderlake.operators.blocks import with_overall_rank
+from orderlake.operators.blocks import with_running_total
 from orderlake.operators.cooccurrence import Baskets
 from orderlake.operators.joins import lookup
-from orderlake.operators.rows import one_per_id, top_per_key, with_values
+from orderlake.operators.rows import one_per_id, top_per_key, union_all, with_values
 from orderlake.sources.scratch import materialize
 
-NEIGHBOURS = 20
+NEIGHBOURS = 10
 
 # Added to a product's baskets, so that one chance meeting of two rare products counts little.
 SHRINKAGE = 5
 
+# Evidence is summed in whole millionths, which gives the same ties in any order of rows.
+_MILLION = 1_000_000
 _RANKS_PER_ROW = 1024
 
 
@@ -44,37 +46,57 @@ def recommend(bought: DataFrame, count: int = 10) -> DataFrame:
     bought = materialize(bought)
     baskets = Baskets(bought, "orders_id", "item")
     catalogue = materialize(
-        with_overall_rank(baskets.item_counts(), [F.desc("baskets"), "item"], "place")
+        with_running_total(baskets.item_counts(), [F.desc("baskets"), "item"], F.lit(1), "place")
     )
-    affinity = F.col("shared") / (F.col("baskets") + SHRINKAGE)
-    neighbours = materialize(
-        lookup(baskets.top_partners(NEIGHBOURS), catalogue, "item").select(
-            "item", "other", affinity.alias("affinity")
-        )
+    owned = materialize(bought.groupBy("customer_id", "item").agg(F.count("*").alias("times")))
+    popularity = F.col("baskets") / baskets.count()
+
+    related = _related(owned, _neighbours(baskets, catalogue))
+    best_related = _best(related, F.col("evidence") / _MILLION + popularity, count)
+    popular = _most_popular(owned, catalogue, count).withColumn("score", popularity)
+    offers = union_all(
+        [
+            best_related.select("customer_id", "item", "score"),
+            popular.select("customer_id", "item", "score"),
+            owned.select("customer_id", "item", F.lit(None).alias("score")),
+        ]
     )
+    eligible = offers.groupBy("customer_id", "item").agg(_unless_owned(F.max, "score"))
+    best = _best(with_values(eligible, "score"), F.col("score"), count)
+    return best.select("customer_id", "rank_no", F.col("item").alias("product_id"), "score")
 
-    owned = bought.groupBy("customer_id", "item").agg(F.count("*").alias("times"))
-    related = lookup(owned, neighbours, "item", "inner").select(
+
+def _neighbours(baskets: Baskets, catalogue: DataFrame) -> DataFrame:
+    """What buying an `item` says for each `other`. A null `evidence` marks the item itself."""
+    evidence = F.floor(_MILLION * F.col("shared") / (F.col("baskets") + SHRINKAGE))
+    partners = lookup(baskets.top_partners(NEIGHBOURS), catalogue, "item").select(
+        "item", "other", evidence.alias("evidence")
+    )
+    itself = catalogue.select("item", F.col("item").alias("other"), F.lit(None).alias("evidence"))
+    popularity = catalogue.select("item", "baskets")
+    return materialize(lookup(partners.unionByName(itself), popularity, {"other": "item"}))
+
+
+def _related(owned: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """Sum the `evidence` of each customer's purchases for the neighbours that they lack."""
+    hints = lookup(owned, neighbours, "item", "inner").select(
         "customer_id",
         F.col("other").alias("item"),
-        (F.col("times") * F.col("affinity")).alias("evidence"),
-    )
-    candidates = related.unionByName(owned, allowMissingColumns=True).unionByName(
-        _most_popular(owned, catalogue, count), allowMissingColumns=True
+        "baskets",
+        (F.col("times") * F.col("evidence")).alias("evidence"),
     )
-    # Summing decimals gives the same scores, and so the same ties, in any order of rows.
-    eligible = (
-        candidates.groupBy("customer_id", "item")
-        .agg(
-            total(F.col("evidence").cast("decimal(28,9)")).cast("double").alias("evidence"),
-            F.count("times").alias("owned"),
-        )
-        .where(F.col("owned") == 0)
-    )
-    score = F.col("evidence") + F.col("baskets") / baskets.count()
-    scored = lookup(eligible, catalogue, "item").withColumn("score", score)
-    best = top_per_key(scored, ["customer_id"], [F.desc("score"), "item"], count)
-    return best.select("customer_id", "rank_no", F.col("item").alias("product_id"), "score")
+    summed = hints.groupBy("customer_id", "item", "baskets").agg(_unless_owned(F.sum, "evidence"))
+    return with_values(summed, "evidence")
+
+
+def _unless_owned(aggregate: Callable[[str], Column], column: str) -> Column:
+    """Aggregate a column, giving null if any row has the null that marks an owned item."""
+    return F.when(~F.bool_or(F.isnull(column)), aggregate(column)).alias(column)
+
+
+def _best(offers: DataFrame, score: Column, count: int) -> DataFrame:
+    scored = offers.select("customer_id", "item", score.alias("score"))
+    return top_per_key(scored, ["customer_id"], [F.desc("score"), "item"], count)
 
 
 def _most_popular(owned: DataFrame, catalogue: DataFrame, count: int) -> DataFrame:
@@ -83,4 +105,4 @@ def _most_popular(owned: DataFrame, catalogue: DataFrame, count: int) -> DataFra
     firsts = F.explode(F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_ROW)))
     places = F.explode(F.sequence("first", F.least(F.col("first") + _RANKS_PER_ROW - 1, "depth")))
     wanted = depths.withColumn("first", firsts).withColumn("place", places)
-    return lookup(wanted, catalogue, "place", "inner").select("customer_id", "item")
+    return lookup(wanted, catalogue, "place", "inner").select("customer_id", "item", "baskets")

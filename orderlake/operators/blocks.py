@@ -11,19 +11,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.operators.joins import lookup
+from orderlake.operators.sizing import probe
 from orderlake.session import shuffle_partitions
 from orderlake.sources.scratch import materialize
 
 BLOCK = "_block"
 BLOCKS_PER_PARTITION = 4
 
+_PROBES_PER_BLOCK = 100
 _TASK_ID_SHIFT = 33
 
 
 def with_blocks(rows: DataFrame, order: str) -> DataFrame:
     """Add each row's block, cutting the non-null numeric column `order` at its quantiles."""
     count = BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    cuts = rows.approxQuantile(order, [index / count for index in range(1, count)], 0.25 / count)
+    shares = [index / count for index in range(1, count)]
+    cuts = probe(rows, order, _PROBES_PER_BLOCK * count).approxQuantile(order, shares, 0.1 / count)
     splits = [float("-inf"), *sorted(set(cuts) or {0.0}), float("inf")]
     numbered = Bucketizer(splits=splits, inputCol=order, outputCol=BLOCK).transform(rows)
     return numbered.withColumn(BLOCK, F.col(BLOCK).cast("int"))
@@ -99,15 +102,17 @@ def consecutive_runs(rows: DataFrame, key: str, order: str, state: Column, time:
     )
 
 
-def with_overall_rank(rows: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows from 1 in the given order, by a distributed sort and each task's size."""
-    ordered = materialize(rows.orderBy(*order_by).withColumn(name, F.monotonically_increasing_id()))
-    blocks = ordered.withColumn(BLOCK, F.shiftright(name, _TASK_ID_SHIFT))
-    rows_before = F.sum("size").over(Window.orderBy(BLOCK)) - F.col("size")
-    shifts = (
-        blocks.groupBy(BLOCK)
-        .agg(F.count("*").alias("size"), F.min(name).alias("first_id"))
-        .select(BLOCK, (rows_before - F.col("first_id") + 1).alias("_shift"))
-    )
-    ranked = lookup(blocks, shifts, BLOCK).withColumn(name, F.col(name) + F.col("_shift"))
-    return ranked.drop(BLOCK, "_shift")
+def with_running_total(
+    rows: DataFrame, order_by: Sequence[Column | str], value: Column, name: str
+) -> DataFrame:
+    """Add the sum of a non-null `value` over all rows up to each one. A value of 1 numbers them.
+
+    The blocks are the tasks of a distributed sort, so just one row per task is put in sequence.
+    """
+    placed = rows.orderBy(*order_by).withColumn("_place", F.monotonically_increasing_id())
+    blocks = materialize(placed).withColumn(BLOCK, F.shiftright("_place", _TASK_ID_SHIFT))
+    sums = blocks.groupBy(BLOCK).agg(F.sum(value).alias("own"))
+    before = F.sum("own").over(Window.orderBy(BLOCK)) - F.col("own")
+    within = F.sum(value).over(Window.partitionBy(BLOCK).orderBy("_place"))
+    carried = lookup(blocks, sums.select(BLOCK, before.alias(name)), BLOCK)
+    return carried.withColumn(name, F.col(name) + within).drop(BLOCK, "_place")

@@ -1,15 +1,22 @@
 """Equi-joins whose left side may hold any share of its rows under one key."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.operators.sizing import probe
 from orderlake.session import shuffle_partitions
 
 # A shared column name, several of them, or a mapping from left names to right names.
 JoinKeys = str | Sequence[str] | Mapping[str, str]
 
+_PROBES_PER_PARTITION = 200
+
+# Lanes are hashed to partitions, so it takes several per partition to fill them evenly.
+_LANES_PER_PARTITION = 16
+
 
 def key_pairs(on: JoinKeys) -> dict[str, str]:
     """Spell out join keys as a mapping from left names to right names."""
@@ -43,31 +50,37 @@ def lookup(
     return rows.join(table, equal, how).drop(*hidden.values())
 
 
-def hot_keys(rows: DataFrame, column: str) -> list:
-    """Find the values, perhaps null, that alone would overfill one shuffle partition.
+def hot_keys(rows: DataFrame, column: str) -> dict[object, int]:
+    """Find the values, null too, that would overfill a shuffle partition, and the lanes each needs.
 
-    It takes one pass over the column, and there are at most as many as shuffle partitions.
+    There are at most as many such values as shuffle partitions.
     """
-    partitions = shuffle_partitions(rows.sparkSession)
-    top = F.expr(f"approx_top_k(`{column}`, {partitions}, {min(50 * partitions, 1_000_000)})")
-    frequent, row_count = rows.select(top, F.count("*")).first()
-    return [value for value, count in frequent if count * partitions > row_count]
+    probed = probe(rows, column, _PROBES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    frequent = probed.groupBy(column).count().where(F.col("count") > _PROBES_PER_PARTITION)
+    return {
+        value: 2 ** math.ceil(math.log2(_LANES_PER_PARTITION * count / _PROBES_PER_PARTITION))
+        for value, count in frequent.collect()
+    }
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, on: JoinKeys, hot: Sequence) -> DataFrame:
-    """A left `lookup` on one key that deals the rows of the `hot` values over all partitions.
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, on: JoinKeys, hot: Mapping[object, int]
+) -> DataFrame:
+    """A left `lookup` on one key that deals the rows of each of the `hot_keys` into its lanes.
 
-    Only those values' rows of `table` are repeated. Spark's own splitting starts at a large
+    Only the hot keys' rows of `table` are repeated. Spark's own splitting starts at a large
     size and must wait for the lopsided shuffle; this avoids it altogether.
     """
     if not hot:
         return lookup(rows, table, on)
     ((left, right),) = key_pairs(on).items()
-    # Several lanes per partition even out the luck of hashing.
-    lane_count = 4 * shuffle_partitions(rows.sparkSession)
 
     def lanes(key: str) -> Column:
-        return F.when(F.col(key).isin(*hot) | F.isnull(key), lane_count).otherwise(1)
+        needed = F.when(F.isnull(key), hot.get(None, 1))
+        for count in sorted(set(hot.values())):
+            values = [value for value in hot if hot[value] == count]
+            needed = needed.when(F.col(key).isin(values), count)
+        return needed.otherwise(1)
 
     dealt = rows.withColumn("_lane", F.pmod(F.xxhash64(*rows.columns), lanes(left)).cast("int"))
     repeated = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes(right) - 1)))

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.jobs import changes
+from orderlake.jobs import changes, fulfilment
 from orderlake.jobs.status_revenue import StatusRevenue
 from orderlake.plans import shared_sql as sql
 from orderlake.schemas import ORDER_CHANGES
@@ -153,3 +153,21 @@ SELECT * EXCLUDE (change_count),
     change_count
 FROM runs
 """
+
+
+def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count how often, and how fast, orders went from each status to each other one."""
+    return fulfilment.status_transitions(read_table(spark, data_dir, "order_changes"))
+
+
+STATUS_TRANSITIONS_SQL = """
+SELECT from_status, order_status AS to_status, count(*) AS change_count,
+    count(DISTINCT orders_id) AS order_count, avg(micros) / 3600e6 AS mean_hours
+FROM (
+    SELECT *, lag(order_status) OVER in_order AS from_status,
+        epoch_us(changed_at) - epoch_us(lag(changed_at) OVER in_order) AS micros
+    FROM (SELECT DISTINCT * FROM order_changes WHERE orders_id IS NOT NULL AND change_type <> 'D')
+    WINDOW in_order AS (PARTITION BY orders_id ORDER BY change_id))
+WHERE micros IS NOT NULL AND from_status IS DISTINCT FROM order_status
+GROUP BY from_status, order_status
+"""

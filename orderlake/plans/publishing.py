@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.order_json import decode_orders
 from orderlake.jobs import messaging
+from orderlake.operators.sizing import spread_over_cores
 from orderlake.schemas import WEB_ORDER
 from orderlake.sources.dataset import read_table, recorded_topic, stream_table
 from orderlake.sources.lake import Lake
@@ -32,14 +33,16 @@ def stream_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, topic = Lake.scratch(spark), FolderTopic(spark, new_folder(spark))
     ticks = stream_table(spark, data_dir, "counter_ticks")
     feed_orders(ticks, topic, lake.bronze("delivery_reports"), lake.checkpoint("feed")).catch_up()
-    return decode_orders(topic.read(), ["order_id"]).select(*_as_text(), "order_id")
+    order_id = F.get_json_object("msg_value", "$.OrderID")
+    return topic.read().select(*_as_text()).withColumn("order_id", order_id)
 
 
 def publish_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the outbox as JSON messages, and read them back with their fields decoded."""
     topic = FolderTopic(spark, new_folder(spark))
     reports = Lake.scratch(spark).bronze("delivery_reports")
-    messaging.send_orders(read_table(spark, data_dir, "order_outbox"), topic, reports)
+    outbox = spread_over_cores(read_table(spark, data_dir, "order_outbox"))
+    messaging.send_orders(outbox, topic, reports)
     field_names = F.array_join(F.json_object_keys(F.col("msg_value").cast("string")), ",")
     return decode_orders(topic.read()).select(
         *_as_text(), field_names.alias("field_names"), *WEB_ORDER.names

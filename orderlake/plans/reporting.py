@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.jobs import gold
+from orderlake.jobs import assortment, fulfilment, gold
 from orderlake.plans import shared_sql as sql
 from orderlake.sources.dataset import read_sales, read_table, recorded_topic
 from orderlake.sources.lake import Lake
@@ -143,3 +143,66 @@ JOIN (SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM visit
     USING (cohort_month)
 GROUP BY cohort_month, months_since, cohort_size
 """
+
+
+def gold_fulfilment_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each marketplace's web orders placed, shipped and delivered, with the hours in between."""
+    return _stored("fulfilment_funnel", fulfilment.funnel(recorded_topic(spark, data_dir).read()))
+
+
+FULFILMENT_FUNNEL_SQL = f"""
+WITH orders AS (
+    SELECT first(websites ORDER BY msg_time DESC, partition_no DESC, msg_offset DESC) AS websites,
+        min(epoch_us(msg_time)) FILTER (order_status = 'Pending') AS placed,
+        min(epoch_us(msg_time)) FILTER (order_status = 'Shipped') AS shipped,
+        min(epoch_us(msg_time)) FILTER (order_status = 'Delivered') AS delivered
+    FROM {sql.ORDER_MESSAGES} GROUP BY order_id)
+SELECT websites, count(*) AS order_count,
+    count(placed) AS placed, count(shipped) AS shipped, count(delivered) AS delivered,
+    count(*) FILTER ((shipped IS NOT NULL AND (placed <= shipped) IS NOT TRUE)
+        OR (delivered IS NOT NULL AND (shipped <= delivered) IS NOT TRUE)) AS irregular,
+    avg(shipped - placed) FILTER (placed <= shipped) / 3600e6 AS mean_hours_to_ship,
+    avg(delivered - shipped) FILTER (shipped <= delivered) / 3600e6 AS mean_hours_to_deliver
+FROM orders GROUP BY websites
+"""
+
+
+def gold_seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each seller's products and revenue, and how often their lines are cancelled or returned."""
+    products = read_table(spark, data_dir, "retail_products")
+    scorecard = assortment.seller_scorecard(*read_sales(spark, data_dir), products)
+    return _stored("seller_scorecard", scorecard)
+
+
+SELLER_SCORECARD_SQL = f"""
+SELECT {sql.trimmed_upper("product_owner")} AS seller,
+    count(DISTINCT product_id) AS products_listed,
+    count(DISTINCT order_item_product_id) AS products_sold,
+    count(order_item_product_id) AS line_count, {sql.REVENUE} AS revenue,
+    count(*) FILTER (status = 'CANCELLED') / nullif(line_count, 0) AS cancel_rate,
+    count(*) FILTER (status = 'RETURNED') / nullif(line_count, 0) AS return_rate
+FROM {sql.PRODUCTS}
+LEFT JOIN {sql.LINES} ON order_item_product_id = product_id
+LEFT JOIN (SELECT orders_id, {sql.trimmed_upper("order_status")} AS status FROM {sql.ORDERS})
+    ON order_item_order_id = orders_id
+GROUP BY seller
+"""
+
+
+def gold_product_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's class A, B or C, by its place in the cumulative share of revenue."""
+    lines = read_table(spark, data_dir, "order_items")
+    return _stored("product_classes", assortment.abc_classes(lines))
+
+
+PRODUCT_CLASSES_SQL = f"""
+WITH earning AS (
+    SELECT order_item_product_id AS product_id,
+        sum(try_cast(order_item_subtotal::DOUBLE AS DECIMAL(18, 2)))::DECIMAL(28, 2) AS revenue
+    FROM {sql.LINES} WHERE product_id IS NOT NULL GROUP BY product_id HAVING revenue > 0)
+SELECT product_id, revenue, so_far::DOUBLE / whole AS cumulative_share,
+    CASE WHEN so_far - revenue < 0.8 * whole THEN 'A'
+        WHEN so_far - revenue < 0.95 * whole THEN 'B' ELSE 'C' END AS abc_class
+FROM (SELECT *, sum(revenue) OVER (ORDER BY revenue DESC, product_id) AS so_far,
+    sum(revenue) OVER () AS whole FROM earning)
+"""

@@ -9,7 +9,7 @@ from orderlake.functions.money import total
 from orderlake.jobs import changes
 from orderlake.jobs.lifecycle import run_lifecycle
 from orderlake.operators.mutations import from_source
-from orderlake.operators.rows import count_copies, differences
+from orderlake.operators.rows import count_copies
 from orderlake.plans import shared_sql as sql
 from orderlake.plans.loading import load_products
 from orderlake.sources.dataset import read_table, stored_copy
@@ -126,7 +126,7 @@ def table_overwrite_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overwrite the stored catalogue with the CSV export, and list the rows that differ."""
     catalogue = stored_copy(spark, data_dir, "retail_products")
     version = catalogue.overwrite(load_products(spark, data_dir))
-    return differences(catalogue.read(version - 1), catalogue.read(version))
+    return catalogue.differences(version - 1, version)
 
 
 CATALOGUE_DIFFERENCES_SQL = f"""

@@ -1,6 +1,8 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +24,9 @@ RECOMMENDED_SETTINGS = {
 # Recording the Python call site of every column costs more than planning a small batch does.
 _STARTUP_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_changing_partitions = threading.Lock()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session, adding each recommended setting that nobody else has made.
@@ -39,4 +44,16 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions, from which jobs size their own splits."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def using_shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """Use `count` shuffle partitions, if given, for the moment it takes to start a stream."""
+    with _changing_partitions:
+        before = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, count or before)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, before)

@@ -36,6 +36,12 @@ def partition_folders(spark: SparkSession, folder: str, column: str) -> dict[str
     return {name.removeprefix(prefix): f"{folder}/{name}" for name in names}
 
 
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """Return the size of all files in and below `folder`."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create `folder` and its parents unless they exist."""
     file_system, location = _locate(spark, folder)

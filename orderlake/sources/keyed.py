@@ -19,7 +19,7 @@ class KeyedTable:
     """A versioned table in which an upserted row replaces all rows with the same key.
 
     Upserts are appended, and reading picks the winner of each changed key; null is a key
-    value like any other. Every `compact_every` upserts, the files with changed keys are
+    value like any other. Every `merge_every` upserts, the files with changed keys are
     rewritten without the losers, which keeps reads cheap.
 
     The later upsert wins, unless `sequence` names a column of non-null integers. Then its
@@ -30,7 +30,7 @@ class KeyedTable:
     storage: VersionedTable
     key: Sequence[str]
     sequence: str | None = None
-    compact_every: int = 30
+    merge_every: int = 30
 
     def create(self, rows: DataFrame) -> int:
         """Store starting rows. Their keys may repeat, and they lose against any upsert."""
@@ -53,17 +53,17 @@ class KeyedTable:
         else:
             rows = rows.withColumn(_PRESENT, F.lit(True))
         changes = self._ranked(rows, F.col(self.sequence) if self.sequence else number)
-        if number == 0 or number - self.storage.describe().base < self.compact_every:
+        if number == 0 or number - self.storage.describe().base < self.merge_every:
             return self.storage.append(changes, progress)
         changed_before = with_values(self.storage.read(), _RANK)
         return self.storage.rewrite(
-            "compact",
+            "merge",
             affected=lambda stored: matching(stored, changed_before, self.key, nulls_match=True),
-            change=lambda stored: self._compacted(stored).unionByName(changes),
+            change=lambda stored: self._merged(stored).unionByName(changes),
             progress=progress,
         )
 
-    def _compacted(self, stored: DataFrame) -> DataFrame:
+    def _merged(self, stored: DataFrame) -> DataFrame:
         winners = _winners(stored, self.key)
         if self.sequence:
             return self._ranked(winners, F.col(_RANK))

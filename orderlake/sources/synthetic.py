@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.draws import Draws
+from orderlake.session import shuffle_partitions
 
 # The values that the categorical fields of a web order can take.
 STATUSES = ("Pending", "Shipped", "Delivered")
@@ -52,4 +53,8 @@ def invent_orders(ticks: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
         "shipping_address": draw.address("address"),
         "payment_method": draw.choice("payment", PAYMENT_METHODS),
     }
-    return ticks.select("tick_value").withColumns(fields)
+    # An order is some fifty times the size of its tick, so the ticks are spread out first.
+    spread = ticks.select("tick_value").repartition(
+        shuffle_partitions(ticks.sparkSession), "tick_value"
+    )
+    return spread.withColumns(fields)

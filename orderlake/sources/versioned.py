@@ -2,8 +2,9 @@
 
 A table is a folder convention over ordinary Parquet writes::
 
-    <table>/v7/version.json    what made the version, its schema, and the older files it keeps
-    <table>/v7/base5/          the rows it wrote; 5 is the last version that was not an append
+    <table>/v5/version.json    what made the version, its schema, and the files it consists of
+    <table>/v5/rows/           the rows that an overwrite, update, delete or merge wrote
+    <table>/v7/after5/         the rows of an append; 5 is the last version that changed rows
 
 A version is written to a hidden folder and published by one rename, so a failed write leaves
 no trace and, of two concurrent writers, one fails. That needs a file system with an atomic
@@ -15,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
-from posixpath import dirname
+from posixpath import basename, dirname
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +24,11 @@ from pyspark.sql.types import StructType
 
 from orderlake.operators import mutations
 from orderlake.operators.joins import JoinKeys, matching, not_matching
-from orderlake.operators.rows import union_all
+from orderlake.operators.rows import differences, union_all
 from orderlake.sources import files
 
+SMALL_FILE_BYTES = 16 * 2**20
+
 _FILE = "_stored_file"
 
 
@@ -52,21 +55,26 @@ class Progress:
 
 @dataclass(frozen=True)
 class Version:
-    """The contents of a `version.json`. Paths are relative to the table."""
+    """The contents of a `version.json`. Paths are relative to the table.
+
+    The version consists of `starting_paths` and the last `appends` versions up to itself.
+    Since version `base`, no stored row has been changed or removed.
+    """
 
     number: int
     operation: str
     written_at: str
     schema: dict
-    base: int
-    kept: list[str]
     progress: dict[str, dict]
+    base: int
+    starting_paths: list[str]
+    appends: int = 0
 
     @property
     def paths(self) -> list[str]:
-        """The files and folders that hold the version's rows, its own folder last."""
-        written = range(self.base, self.number + 1)
-        return self.kept + [f"v{number}/base{self.base}" for number in written]
+        """The files and folders that hold the version's rows, the folder it wrote last."""
+        appended = range(self.number - self.appends + 1, self.number + 1)
+        return self.starting_paths + [f"v{number}/after{self.base}" for number in appended]
 
 
 class VersionedTable:
@@ -76,6 +84,7 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self._known_versions = 0
+        self._last_described: Version | None = None
 
     def version_count(self) -> int:
         """Return how many versions there are. They are numbered from 0 without gaps."""
@@ -98,7 +107,11 @@ class VersionedTable:
         number = max(count - 1, 0) if version is None else version
         if not 0 <= number < count:
             raise UnknownVersionError(f"{self.path} has no version {number}; it has {count}")
-        return Version(**files.read_json(self.spark, f"{self.path}/v{number}/version.json"))
+        found = self._last_described
+        if found is None or found.number != number:
+            found = Version(**files.read_json(self.spark, f"{self.path}/v{number}/version.json"))
+            self._last_described = found
+        return found
 
     def history(self) -> list[Version]:
         """Describe every version, oldest first."""
@@ -132,6 +145,21 @@ class VersionedTable:
         )
         return union_all(labelled)
 
+    def differences(self, old: int, new: int) -> DataFrame:
+        """List the rows that two versions hold a different number of times, with both numbers.
+
+        Files that the versions share are not read.
+        """
+        versions = self.describe(old), self.describe(new)
+        file_sets = [self._files(version) for version in versions]
+        shared = set.intersection(*file_sets)
+        return differences(
+            *[
+                self._scan(version, _shorten(version, own - shared, shared))
+                for version, own in zip(versions, file_sets)
+            ]
+        )
+
     def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> int:
         """Create the table, or replace all its rows."""
         return self._commit("overwrite", self._latest(), rows.schema, rows.write.parquet, progress)
@@ -207,6 +235,18 @@ class VersionedTable:
             "restore", self.describe(), nothing.schema, nothing.write.parquet, kept=restored.paths
         )
 
+    def compact(self, sort_by: Sequence[str] = (), small_bytes: int = SMALL_FILE_BYTES) -> int:
+        """Gather the rows of small files into larger ones. Streams on the table carry on.
+
+        With `sort_by`, each new file holds a narrow range of those columns, so that filters
+        skip most files and changes rewrite few.
+        """
+        return self.rewrite(
+            "compact",
+            affected=lambda rows: rows.where(F.col("_metadata.file_size") < small_bytes),
+            change=lambda rows: rows.orderBy(*sort_by) if sort_by else rows.hint("rebalance"),
+        )
+
     def rewrite(
         self,
         operation: str,
@@ -220,9 +260,9 @@ class VersionedTable:
         large table costs one narrow scan and a few files.
         """
         latest = self.describe()
-        stored = self._scan(latest, latest.paths)
-        touched = every_file = {_relative(path) for path in stored.inputFiles()}
+        touched = every_file = self._files(latest)
         if len(every_file) > 1:
+            stored = self._scan(latest, latest.paths)
             found = affected(stored.withColumn(_FILE, F.col("_metadata.file_path")))
             touched = {_relative(row[_FILE]) for row in found.select(_FILE).distinct().collect()}
         untouched = every_file - touched
@@ -237,6 +277,9 @@ class VersionedTable:
         reader = self.spark.read.schema(StructType.fromJson(version.schema))
         return reader.parquet(*[f"{self.path}/{path}" for path in paths])
 
+    def _files(self, version: Version) -> set[str]:
+        return {_relative(path) for path in self._scan(version, version.paths).inputFiles()}
+
     def _commit(
         self,
         operation: str,
@@ -248,18 +291,22 @@ class VersionedTable:
     ) -> int:
         if self.has_reached(progress):
             return self.version_count() - 1
-        number = base = previous.number + 1 if previous else 0
-        if previous and operation == "append":
-            base, kept = previous.base, previous.kept
+        number = previous.number + 1 if previous else 0
         reached = dict(previous.progress) if previous else {}
         if progress:
             reached[progress.writer] = asdict(progress)
+        if previous and operation == "append":
+            contents = (previous.base, previous.starting_paths, previous.appends + 1)
+        else:
+            base = previous.base if operation == "compact" else number
+            contents = (base, [*kept, f"v{number}/rows"])
+        now = datetime.now(timezone.utc).isoformat()
+        version = Version(number, operation, now, schema.jsonValue(), reached, *contents)
         with files.staging_folder(self.spark, self.path) as staged:
-            write_rows(f"{staged}/base{base}")
-            now = datetime.now(timezone.utc).isoformat()
-            version = Version(number, operation, now, schema.jsonValue(), base, list(kept), reached)
+            write_rows(f"{staged}/{basename(version.paths[-1])}")
             files.write_json(self.spark, f"{staged}/version.json", asdict(version))
             files.move_into_place(self.spark, staged, f"{self.path}/v{number}")
+        self._known_versions, self._last_described = number + 1, version
         return number
 
 

@@ -74,8 +74,8 @@ def trending_products(
             best = leaders(contenders.agg(F.max("order_count").alias("order_count")))
         storage.overwrite(best, progress)
 
-    return StreamJob(counts, write_batch, checkpoint, storage, "update")
+    return StreamJob(counts, write_batch, checkpoint, [storage], "update")
 
 
 def _upserting(aggregate: DataFrame, table: KeyedTable, checkpoint: str) -> StreamJob:
-    return StreamJob(aggregate, table.upsert, checkpoint, table.storage, "update")
+    return StreamJob(aggregate, table.upsert, checkpoint, [table.storage], "update")

@@ -60,7 +60,8 @@ class HourlyCutoff:
                 self.late.append(unread(diverted, topic, self.late), progress)
                 self._count(arrived.where(~is_late), cutoff, progress)
 
-        return StreamJob(orders, write_batch, checkpoint, self.open_orders)
+        tables = [self.late, self.closed, self.open_orders]
+        return StreamJob(orders, write_batch, checkpoint, tables)
 
     def report(self) -> DataFrame:
         """Each hour's totals, final if it `is_closed`, beside those of its diverted messages."""

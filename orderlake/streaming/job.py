@@ -1,39 +1,50 @@
 """Running a stream: live, or just until it has caught up, always from its checkpoint."""
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from orderlake.session import using_shuffle_partitions
 from orderlake.sources import files
 from orderlake.sources.versioned import Progress, VersionedTable
 
 
+def read_to_end(batch: DataFrame) -> None:
+    """Compute every row of a batch and keep none."""
+    batch.write.format("noop").mode("append").save()
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream, what to do with each of its batches, and where its progress is saved.
 
     After a failure Spark repeats the last batch. `write_batch` gets the batch's `Progress`
-    and passes it to every write, which makes the repeat harmless. If `destination`, the table
-    it writes last, has the batch already, it is not called at all.
+    and passes it to every write, which makes the repeat harmless.
+
+    `tables` are those it writes, in that order. A batch that the last one has is skipped, and
+    every `compact_every` batches their small files are gathered. `partitions` replaces the
+    session's shuffle partitions, which for a stream with state are fixed at its first start.
     """
 
     source: DataFrame
     write_batch: Callable[[DataFrame, Progress], object]
     checkpoint: str
-    destination: VersionedTable | None = None
+    tables: Sequence[VersionedTable] = ()
     output_mode: str = "append"
+    compact_every: int = 100
+    partitions: int | None = None
     _writing: threading.Lock = field(default_factory=threading.Lock, init=False, repr=False)
 
     def start(self, interval: str = "1 second") -> StreamingQuery:
         """Start a query that looks for new input at every `interval` until it is stopped."""
-        return self._writer().trigger(processingTime=interval).start()
+        return self._start(processingTime=interval)
 
     def catch_up(self) -> StreamingQuery:
         """Process all input that is there now, then stop. Returns the finished query."""
-        query = self._writer().trigger(availableNow=True).start()
+        query = self._start(availableNow=True)
         try:
             query.awaitTermination()
         finally:
@@ -45,18 +56,22 @@ class StreamJob:
         query.stop()
         self.catch_up()
 
-    def _writer(self) -> DataStreamWriter:
+    def _start(self, **trigger: str | bool) -> StreamingQuery:
         writer = self.source.writeStream.outputMode(self.output_mode).foreachBatch(self._handle)
-        return writer.option("checkpointLocation", self.checkpoint)
+        with using_shuffle_partitions(self.source.sparkSession, self.partitions):
+            return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
 
-    def _handle(self, rows: DataFrame, batch_id: int) -> None:
+    def _handle(self, batch: DataFrame, batch_id: int) -> None:
         # The id outlives restarts but not the checkpoint, whose batch numbers it goes with.
         query_id = files.read_json(self.source.sparkSession, f"{self.checkpoint}/metadata")["id"]
         progress = Progress(query_id, batch_id)
         # Stopping a query does not wait for its last call to return, so its repeat has to.
         with self._writing:
-            if self.destination and self.destination.has_reached(progress):
+            if self.tables and self.tables[-1].has_reached(progress):
                 # Spark saves a batch's state only once all of its rows have been read.
-                rows.write.format("noop").mode("append").save()
-            else:
-                self.write_batch(rows, progress)
+                read_to_end(batch)
+                return
+            self.write_batch(batch, progress)
+            if (batch_id + 1) % self.compact_every == 0:
+                for table in filter(VersionedTable.exists, self.tables):
+                    table.compact()

@@ -26,7 +26,8 @@ def with_lag_monitor(consumer: StreamJob, log: Topic, metrics: VersionedTable) -
         consumer.write_batch(messages, progress)
         seconds = time.monotonic() - started
 
-        previous = metrics.read_written() if metrics.exists() else None
+        before = metrics.progress_of(progress.writer)
+        previous = metrics.read_written(before.note) if before else None
         partitions = [] if previous is None else previous.collect()
         ends = {row.partition_no: row.end_offset for row in partitions}
         # Spark runs the batches of each start of a query in a job group of their own.
@@ -44,9 +45,9 @@ def with_lag_monitor(consumer: StreamJob, log: Topic, metrics: VersionedTable) -
             (F.col("messages") / seconds).alias("messages_per_second"),
             F.current_timestamp().alias("measured_at"),
         )
-        metrics.append(measured, progress)
+        metrics.append(measured, replace(progress, note=metrics.version_count()))
 
-    return replace(consumer, write_batch=write_batch, destination=metrics)
+    return replace(consumer, write_batch=write_batch, tables=[*consumer.tables, metrics])
 
 
 def _positions(batch: DataFrame, logged: DataFrame, previous: DataFrame | None) -> DataFrame:

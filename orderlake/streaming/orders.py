@@ -41,7 +41,7 @@ def feed_orders(
     def write_batch(orders: DataFrame, progress: Progress) -> None:
         send_orders(orders, topic, reports, progress)
 
-    return StreamJob(invent_orders(ticks, seed), write_batch, checkpoint, reports)
+    return StreamJob(invent_orders(ticks, seed), write_batch, checkpoint, [reports])
 
 
 def consume_orders(topic: Topic, table: VersionedTable, checkpoint: str) -> StreamJob:
@@ -50,7 +50,7 @@ def consume_orders(topic: Topic, table: VersionedTable, checkpoint: str) -> Stre
     def write_batch(messages: DataFrame, progress: Progress) -> None:
         table.append(decode_orders(unread(messages, topic, table)).drop("msg_value"), progress)
 
-    return StreamJob(_values(topic, checkpoint), write_batch, checkpoint, table)
+    return StreamJob(_values(topic, checkpoint), write_batch, checkpoint, [table])
 
 
 def relay_orders(source: Topic, destination: Topic, checkpoint: str) -> StreamJob:
@@ -64,7 +64,7 @@ def relay_orders(source: Topic, destination: Topic, checkpoint: str) -> StreamJo
         if source.may_repeat_offsets:
             relayed.append(messages.select(*MESSAGE_IDENTITY).distinct(), progress)
 
-    return StreamJob(_values(source, checkpoint), write_batch, checkpoint, relayed)
+    return StreamJob(_values(source, checkpoint), write_batch, checkpoint, [relayed])
 
 
 def quarantine_faulty(topic: Topic, table: VersionedTable, checkpoint: str) -> StreamJob:
@@ -77,7 +77,7 @@ def quarantine_faulty(topic: Topic, table: VersionedTable, checkpoint: str) -> S
         with spooled(batch) as faulty:
             table.append(unread(faulty, topic, table), progress)
 
-    return StreamJob(with_values(judged, "reason"), write_batch, checkpoint, table)
+    return StreamJob(with_values(judged, "reason"), write_batch, checkpoint, [table])
 
 
 def store_sendings(topic: Topic, table: VersionedTable, checkpoint: str) -> StreamJob:

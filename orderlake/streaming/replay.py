@@ -1,17 +1,21 @@
 """Playing recorded rows through a streaming job, to backfill its table or rehearse a restart."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.joins import lookup
+from orderlake.session import shuffle_partitions
 from orderlake.sources import files, scratch
 from orderlake.sources.arrivals import watch
 from orderlake.streaming.job import StreamJob
 
 DELIVERY = "delivery"
 
+_BYTES_PER_PARTITION = 2 * 2**20
+
 
 class Replay:
     """Rows that arrive in a folder in the order of their `delivery` number.
@@ -57,12 +61,22 @@ class Replay:
     def play(self, job: StreamJob) -> None:
         """Hand over the deliveries one by one, and let `job` catch up after each."""
         with files.staging_folder(self.spark, scratch.shared_folder(self.spark)) as staged:
-            self._rows.write.save(staged, self._format, partitionBy=[DELIVERY, *self._folder_by])
+            # Small row groups let all cores share the parsing, however few the files are.
+            writer = self._rows.write.option("parquet.block.size", _BYTES_PER_PARTITION)
+            writer.save(staged, self._format, partitionBy=[DELIVERY, *self._folder_by])
             waiting = files.partition_folders(self.spark, staged, DELIVERY)
             if not waiting:
                 # An empty file still makes a batch, in which the job creates its tables.
                 waiting = {"0": f"{staged}/empty"}
                 self._rows.drop(DELIVERY, *self._folder_by).write.save(waiting["0"], self._format)
+            if job.partitions is None:
+                job = replace(job, partitions=self._partitions_for(staged))
             for number in sorted(waiting, key=int):
                 files.move_into_place(self.spark, waiting[number], f"{self.inbox}/part-{number}")
                 job.catch_up()
+
+    def _partitions_for(self, folder: str) -> int:
+        """Each partition saves state files in every batch, so a small replay takes one per core."""
+        needed = files.size_in_bytes(self.spark, folder) // _BYTES_PER_PARTITION
+        cores = self.spark.sparkContext.defaultParallelism
+        return min(max(needed, cores), shuffle_partitions(self.spark))

@@ -13,12 +13,12 @@ from orderlake.sources.lake import Lake
 from orderlake.sources.scratch import materialize
 from orderlake.sources.versioned import Progress, VersionedTable
 from orderlake.streaming.copies import unseen
-from orderlake.streaming.job import StreamJob
+from orderlake.streaming.job import StreamJob, read_to_end
 
 
 def append_rows(stream: DataFrame, table: VersionedTable, checkpoint: str) -> StreamJob:
     """Append every row of a stream to a table exactly once, one version per batch."""
-    return StreamJob(stream, table.append, checkpoint, table)
+    return StreamJob(stream, table.append, checkpoint, [table])
 
 
 def append_counter(ticks: DataFrame, table: VersionedTable, checkpoint: str) -> StreamJob:
@@ -40,7 +40,7 @@ def table_stream(table: VersionedTable, checkpoint: str) -> DataFrame:
     spark = table.spark
     base = files.remember(spark, f"{checkpoint}/followed-base", lambda: table.describe().base)
     start = table.describe(base)
-    paths = ",".join([*start.kept, f"v*/base{base}"])
+    paths = ",".join([*start.paths, f"v*/after{base}"])
     rows = watch(spark, StructType.fromJson(start.schema)).parquet(f"{table.path}/{{{paths}}}")
 
     versions = spark.readStream.schema("base bigint").json(f"{table.path}/v*/version.json")
@@ -53,13 +53,15 @@ def print_rows(stream: DataFrame, checkpoint: str, copy: VersionedTable | None =
     """Print the first rows of each batch to the console, and append all of them to `copy`."""
 
     def write_batch(rows: DataFrame, progress: Progress) -> None:
-        # Counting reads the whole batch, so no fault beyond the first rows goes unnoticed.
-        print(f"Batch: {progress.position} ({rows.count()} rows)")
-        rows.show()
+        # Printing alone would read only the first rows, and miss a fault in the others.
         if copy:
             copy.append(rows, progress)
+        else:
+            read_to_end(rows)
+        print(f"Batch: {progress.position}")
+        rows.show()
 
-    return StreamJob(stream, write_batch, checkpoint, copy)
+    return StreamJob(stream, write_batch, checkpoint, [copy] if copy else [])
 
 
 def enrich_changes(
@@ -77,4 +79,4 @@ def enrich_changes(
         table.append(enriched.fillna({"customer_known": False}), progress)
 
     kept = ["change_id", "change_type", "orders_id", "order_status", "order_customer_id"]
-    return StreamJob(changes.select(*kept), write_batch, checkpoint, table)
+    return StreamJob(changes.select(*kept), write_batch, checkpoint, [table])

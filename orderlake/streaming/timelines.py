@@ -47,7 +47,7 @@ def customer_sessions(
 
     placed = with_values(placed_orders(topic.subscribe(checkpoint), ["customer_id"]), "customer_id")
     source = placed.select("customer_id", "msg_time", "order_id")
-    return StreamJob(source, write_batch, checkpoint, storage)
+    return StreamJob(source, write_batch, checkpoint, [ledger, storage])
 
 
 def _sessions(orders: DataFrame, gap: timedelta) -> DataFrame:
@@ -113,7 +113,7 @@ def shipping_deadlines(
 
     messages = decode_orders(topic.subscribe(checkpoint), ["order_status"])
     source = messages.select("order_id", "order_status", "msg_time")
-    return StreamJob(source, write_batch, checkpoint, storage)
+    return StreamJob(source, write_batch, checkpoint, [ledger, storage])
 
 
 def _shipments(messages: DataFrame, deadline: Column) -> DataFrame:

@@ -42,6 +42,13 @@ def test_buyers_do_not_depend_on_repeats_or_partitioning(spark):
     assert_rows(estimates.distinct_buyers(orders, lines.union(lines).repartition(5)), once)
 
 
+def test_order_with_many_customers_and_many_lines_is_not_multiplied_out(spark):
+    orders = spark.range(200_000).selectExpr("1L AS orders_id", "id AS order_customer_id")
+    lines = spark.range(90_000).selectExpr("1L order_item_order_id", "id % 9 order_item_product_id")
+    found = dict(tuples(estimates.distinct_buyers(orders, lines)))
+    assert found == pytest.approx(dict.fromkeys([None, *range(9)], 200_000), rel=0.05)
+
+
 def test_quantiles_are_within_half_a_percent_in_rank(spark, data_dir):
     truth = dict(tuples(duckdb_table(data_dir, SORTED_SUBTOTALS_SQL)))
     found = tuples(insights.approx_subtotal_quantiles(spark, data_dir))

@@ -9,9 +9,9 @@ CHANGES = "id bigint, seq bigint, deleted boolean"
 
 
 @pytest.mark.parametrize("sequence", [None, "seq"])
-def test_upserts_and_compactions_behave_like_a_dictionary(spark, table, rows, sequence):
+def test_upserts_and_merges_behave_like_a_dictionary(spark, table, rows, sequence):
     draw = random.Random(3)
-    keyed = KeyedTable(table, ["id"], sequence, compact_every=3)
+    keyed = KeyedTable(table, ["id"], sequence, merge_every=3)
     start = [(1, None), (1, None), (None, None), (50, None), (50, None)]
     keyed.create(rows("id bigint, seq bigint", *start))
 
@@ -26,7 +26,7 @@ def test_upserts_and_compactions_behave_like_a_dictionary(spark, table, rows, se
         current = [(key, seq) for key, (seq, deleted) in winners.items() if not deleted]
         versions[version] = current + [row for row in start if row[0] not in winners]
 
-    assert [version.operation for version in table.history()].count("compact") == 2
+    assert [version.operation for version in table.history()].count("merge") == 2
     for version, expected in versions.items():
         assert_rows(current_rows(VersionedTable(spark, table.path), version), expected)
 

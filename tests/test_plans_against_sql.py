@@ -46,6 +46,7 @@ STATEMENTS = {
     change_log.apply_order_changes: change_log.CURRENT_ORDERS_SQL,
     change_log.gold_incremental_refresh: change_log.CURRENT_STATUS_REVENUE_SQL,
     change_log.order_status_history: change_log.STATUS_HISTORY_SQL,
+    change_log.order_status_transitions: change_log.STATUS_TRANSITIONS_SQL,
     cleaning.silver_orders: cleaning.CLEAN_ORDERS_SQL,
     cleaning.silver_order_items: cleaning.CLEAN_ORDER_ITEMS_SQL,
     cleaning.silver_customers: cleaning.CLEAN_CUSTOMERS_SQL,
@@ -63,6 +64,9 @@ STATEMENTS = {
     reporting.gold_city_revenue: reporting.CITY_REVENUE_SQL,
     reporting.gold_channel_revenue: reporting.CHANNEL_REVENUE_SQL,
     reporting.gold_cohort_retention: reporting.COHORT_RETENTION_SQL,
+    reporting.gold_fulfilment_funnel: reporting.FULFILMENT_FUNNEL_SQL,
+    reporting.gold_seller_scorecard: reporting.SELLER_SCORECARD_SQL,
+    reporting.gold_product_classes: reporting.PRODUCT_CLASSES_SQL,
     insights.gold_bought_together: insights.BOUGHT_TOGETHER_SQL,
     insights.frequent_baskets: insights.FREQUENT_SETS_SQL,
     insights.customer_identity_clusters: insights.IDENTITY_CLUSTERS_SQL,

@@ -93,10 +93,10 @@ def test_runs_are_joined_across_any_number_of_blocks(rows):
     assert_rows(found.select("key", "first", "state.*", "started", "length", "ended"), expected)
 
 
-def test_overall_rank_continues_from_task_to_task(spark, settings):
+def test_running_total_continues_from_task_to_task(spark, settings):
     with settings({"spark.sql.adaptive.enabled": "false"}):
-        ranked = blocks.with_overall_rank(spark.range(500), [F.desc("id")], "rank")
-    assert_rows(ranked, [(number, 500 - number) for number in range(500)])
+        summed = blocks.with_running_total(spark.range(500), [F.desc("id")], F.col("id"), "total")
+    assert_rows(summed, [(number, sum(range(number, 500))) for number in range(500)])
 
 
 def test_components_of_long_chains_and_large_stars(rows):

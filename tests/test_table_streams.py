@@ -99,6 +99,16 @@ def test_follower_gets_the_present_rows_and_then_appends(spark, table, follow, c
     assert "|  0|" in first and "|  8|" in second and "|  0|" not in second
 
 
+def test_follower_carries_on_over_compactions(counter_job, inbox, table, follow, tmp_path):
+    writer = replace(counter_job, checkpoint=str(tmp_path / "writer"), compact_every=1)
+    writer.catch_up()
+    assert follow() == [0, 1]
+    deliver(inbox, [(2, START)], TICKS)
+    writer.catch_up()
+    assert follow() == ids(table) == [0, 1, 2]
+    assert len(table.read().inputFiles()) == 1
+
+
 @pytest.mark.parametrize("new_rows", [0, 3])
 def test_follower_fails_when_the_table_was_overwritten(spark, table, follow, new_rows):
     table.overwrite(spark.range(2))

@@ -15,7 +15,6 @@ from orderlake.plans import shared_sql, topic_streams
 from orderlake.schemas import JSON_NAMES
 from orderlake.streaming import aggregates, orders, timelines
 from orderlake.streaming.cutoff import HourlyCutoff
-from orderlake.streaming.job import StreamJob
 from orderlake.streaming.monitor import with_lag_monitor
 from tests.comparing import assert_rows, duckdb_table, tuples
 from tests.datasets import START, awkward_tables, deliver, message
@@ -79,7 +78,10 @@ def test_arrival_order_and_crashes_do_not_matter(
 ):
     log = awkward_tables()["topic_messages"]
     random.Random(1).shuffle(log)
-    calmly = StreamJob.catch_up
+
+    def calmly(stream):
+        replace(stream, compact_every=1, partitions=3).catch_up()
+
     for batch, run in [(log[:30], calmly), (log[20:150], through_crashes), (log[150:], calmly)]:
         deliver(topic.address, batch)
         run(job(topic, table, checkpoint))

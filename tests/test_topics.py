@@ -32,7 +32,7 @@ def topic(spark, tmp_path):
 
 @pytest.fixture
 def orders(spark):
-    return invent_orders(spark.range(6, numPartitions=2).toDF("tick_value"))
+    return invent_orders(spark.range(6).toDF("tick_value")).repartitionByRange(2, "tick_value")
 
 
 @pytest.fixture

@@ -136,6 +136,22 @@ def test_only_files_with_affected_rows_are_rewritten(spark, table):
     assert ids(table.read()) == [-1, *range(150), *range(151, 399)]
 
 
+def test_differences_skip_the_files_that_versions_share(spark, table):
+    table.overwrite(spark.range(400, numPartitions=4))
+    changed = table.differences(0, table.update("id = 150", {"id": "151"}))
+    assert_rows(changed, [(150, 1, 0), (151, 1, 2)])
+    assert len(changed.inputFiles()) == 2
+
+
+def test_compaction_gathers_small_files_and_leaves_large_ones(spark, table):
+    table.overwrite(spark.range(10, 10_000, numPartitions=1))
+    table.append(spark.range(10, numPartitions=5))
+    table.compact(sort_by=["id"], small_bytes=5000)
+    assert [row.id for row in table.read_written().collect()] == list(range(10))
+    assert len(table.read().inputFiles()) == 2
+    assert ids(table.read()) == list(range(10_000))
+
+
 def test_restore_brings_back_rows_and_schema_without_copying(spark, pairs, rows):
     pairs.overwrite(spark.range(3))
     pairs.restore(0)
