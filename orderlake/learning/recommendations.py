@@ -1,108 +1,127 @@
 """Recommending to each customer products that they have not bought yet.
 
-The model is item-based nearest neighbours. A product's score is its share of all baskets, plus,
-for every earlier purchase that has it as a neighbour, how often it comes with that purchase.
+Customers are sorted into groups of similar taste by label propagation between customers and
+products. A product's score is the share of the customer's group that bought it, drawn towards
+its share among all customers. Products are never paired, so the work is linear in the purchases.
 """
 
-from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.blocks import with_running_total
-from orderlake.operators.cooccurrence import Baskets
 from orderlake.operators.joins import lookup
-from orderlake.operators.rows import one_per_id, top_per_key, union_all, with_values
+from orderlake.operators.rows import greatest_per_key, one_per_id, top_per_key, with_values
 from orderlake.sources.scratch import materialize
 
-NEIGHBOURS = 10
+PASSES = 3
 
-# Added to a product's baskets, so that one chance meeting of two rare products counts little.
-SHRINKAGE = 5
+# Every group is blended with this many average customers, which steadies the small ones.
+PRIOR_CUSTOMERS = 5
 
-# Evidence is summed in whole millionths, which gives the same ties in any order of rows.
-_MILLION = 1_000_000
-_RANKS_PER_ROW = 1024
+# Added to a group's purchases, so that one chance purchase of a rare product decides nothing.
+PRIOR_PURCHASES = 50
+
+_PLACES_PER_ROW = 1024
 
 
 def purchases(orders: DataFrame, lines: DataFrame, before: date) -> DataFrame:
-    """The `orders_id`, `customer_id` and `item` of each line ordered before a day."""
-    earlier = with_values(one_per_id(orders), "order_customer_id").where(
-        F.col("orders_date") < before
+    """Count the `times`, in orders before a day, that each customer bought each product."""
+    earlier = one_per_id(orders).where(F.col("orders_date") < before)
+    buyers = earlier.selectExpr("orders_id", "order_customer_id AS customer_id").dropna()
+    ordered = lines.selectExpr(
+        "order_item_order_id AS orders_id", "order_item_product_id AS product_id"
+    )
+    return (
+        lookup(ordered.dropna().distinct(), buyers, "orders_id", "inner")
+        .groupBy("customer_id", "product_id")
+        .agg(F.count("*").alias("times"))
     )
-    buyers = earlier.select("orders_id", F.col("order_customer_id").alias("customer_id"))
-    items = lines.select("order_item_order_id", "order_item_product_id").toDF("orders_id", "item")
-    return lookup(with_values(items, "item").distinct(), buyers, "orders_id", "inner")
 
 
 def recommend(bought: DataFrame, count: int = 10) -> DataFrame:
-    """Rank for each customer in `bought` the `count` best products that only others bought.
+    """Rank for each customer of `purchases` the `count` best products that only others bought.
 
-    The result is the best of the whole catalogue, although few products are scored per
-    customer: one that is no neighbour of a purchase can only win by popularity, so it must be
-    among the `count` most popular ones that the customer lacks.
+    These are the best of the whole catalogue. A customer with n products finds them among the
+    first n + `count` of their group's ranking, or of the overall one, which covers the products
+    that nobody in the group bought.
     """
     bought = materialize(bought)
-    baskets = Baskets(bought, "orders_id", "item")
-    catalogue = materialize(
-        with_running_total(baskets.item_counts(), [F.desc("baskets"), "item"], F.lit(1), "place")
+    members = materialize(taste_groups(bought))
+    ranked = materialize(_rankings(bought, members))
+    offers = (
+        lookup(_places_to_try(members, ranked, count), ranked.drop("group"), "place")
+        .groupBy("customer_id", "product_id")
+        .agg(F.max(F.col("buyers") / (F.col("group_size") + PRIOR_CUSTOMERS)).alias("score"))
     )
-    owned = materialize(bought.groupBy("customer_id", "item").agg(F.count("*").alias("times")))
-    popularity = F.col("baskets") / baskets.count()
-
-    related = _related(owned, _neighbours(baskets, catalogue))
-    best_related = _best(related, F.col("evidence") / _MILLION + popularity, count)
-    popular = _most_popular(owned, catalogue, count).withColumn("score", popularity)
-    offers = union_all(
-        [
-            best_related.select("customer_id", "item", "score"),
-            popular.select("customer_id", "item", "score"),
-            owned.select("customer_id", "item", F.lit(None).alias("score")),
-        ]
-    )
-    eligible = offers.groupBy("customer_id", "item").agg(_unless_owned(F.max, "score"))
-    best = _best(with_values(eligible, "score"), F.col("score"), count)
-    return best.select("customer_id", "rank_no", F.col("item").alias("product_id"), "score")
+    eligible = offers.join(bought, ["customer_id", "product_id"], "left_anti")
+    best = top_per_key(eligible, ["customer_id"], [F.desc("score"), "product_id"], count)
+    return best.select("customer_id", "rank_no", "product_id", "score")
+
 
+def taste_groups(bought: DataFrame) -> DataFrame:
+    """Give each customer a `group`, and count the different products they have `owned`.
 
-def _neighbours(baskets: Baskets, catalogue: DataFrame) -> DataFrame:
-    """What buying an `item` says for each `other`. A null `evidence` marks the item itself."""
-    evidence = F.floor(_MILLION * F.col("shared") / (F.col("baskets") + SHRINKAGE))
-    partners = lookup(baskets.top_partners(NEIGHBOURS), catalogue, "item").select(
-        "item", "other", evidence.alias("evidence")
+    Each product starts as a group. In turns, a customer joins the group whose products they buy
+    most beyond what chance predicts, and a product moves to the group that buys it most.
+    """
+    activity = materialize(
+        bought.groupBy("customer_id").agg(
+            F.sum("times").alias("purchases"), F.count("*").alias("owned")
+        )
     )
-    itself = catalogue.select("item", F.col("item").alias("other"), F.lit(None).alias("evidence"))
-    popularity = catalogue.select("item", "baskets")
-    return materialize(lookup(partners.unionByName(itself), popularity, {"other": "item"}))
-
-
-def _related(owned: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """Sum the `evidence` of each customer's purchases for the neighbours that they lack."""
-    hints = lookup(owned, neighbours, "item", "inner").select(
-        "customer_id",
-        F.col("other").alias("item"),
-        "baskets",
-        (F.col("times") * F.col("evidence")).alias("evidence"),
+    all_purchases = activity.select(F.sum("purchases")).first()[0] or 1
+    times = F.sum("times").alias("times")
+
+    def customers_for(products: DataFrame) -> DataFrame:
+        volumes = products.groupBy("group").agg(F.sum("sold").alias("volume"))
+        placed = materialize(lookup(products, volumes, "group").drop("times"))
+        ties = lookup(bought, placed, "product_id").groupBy("customer_id", "group", "volume")
+        by_chance = F.col("purchases") * ((F.col("volume") + PRIOR_PURCHASES) / all_purchases)
+        pull = (F.col("times") * F.log(F.col("times") / by_chance)).alias("pull")
+        pulls = lookup(ties.agg(times), activity, "customer_id").select(
+            "customer_id", pull, "group", "owned"
+        )
+        return greatest_per_key(pulls, ["customer_id"])
+
+    def products_for(customers: DataFrame) -> DataFrame:
+        ties = lookup(bought, customers, "customer_id").groupBy("product_id", "group").agg(times)
+        return greatest_per_key(ties, ["product_id"], ["times"], sold=F.sum("times"))
+
+    alone = bought.groupBy("product_id").agg(F.sum("times").alias("sold"))
+    members = customers_for(alone.withColumn("group", F.col("product_id")))
+    for _ in range(PASSES - 1):
+        members = customers_for(materialize(products_for(members)))
+    return members.drop("pull")
+
+
+def _rankings(bought: DataFrame, members: DataFrame) -> DataFrame:
+    """Rank the products of each group by their blended `buyers`, and all under a null group.
+
+    The rankings follow each other in one numbering, `place`, so none is sorted in a single task.
+    """
+    prior = PRIOR_CUSTOMERS * F.count("*") / max(members.count(), 1)
+    overall = bought.groupBy("product_id").agg(prior.alias("buyers"))
+    in_group = lookup(bought, members, "customer_id").groupBy("group", "product_id").count()
+    blended = lookup(in_group, overall, "product_id").select(
+        "group", "product_id", (F.col("count") + F.col("buyers")).alias("buyers")
+    )
+    both = materialize(blended.unionByName(overall, allowMissingColumns=True))
+    return with_running_total(both, ["group", F.desc("buyers"), "product_id"], F.lit(1), "place")
+
+
+def _places_to_try(members: DataFrame, ranked: DataFrame, count: int) -> DataFrame:
+    """List for each customer the leading places of their group's ranking and the overall one."""
+    sizes = members.groupBy("group").agg(F.count("*").alias("group_size"))
+    spans = ranked.groupBy("group").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    own_and_overall = F.explode(F.array("group", F.lit(None)))
+    readers = lookup(members, sizes, "group").withColumn("group", own_and_overall)
+    last = F.least("last", F.col("first") + F.col("owned") + count - 1)
+    # Places are listed in two steps, as one customer may need too many for a single array.
+    return (
+        lookup(readers, spans, "group", nulls_match=True)
+        .withColumn("from", F.explode(F.sequence("first", last, F.lit(_PLACES_PER_ROW))))
+        .withColumn("to", F.least(F.col("from") + _PLACES_PER_ROW - 1, last))
+        .select("customer_id", "group_size", F.explode(F.sequence("from", "to")).alias("place"))
     )
-    summed = hints.groupBy("customer_id", "item", "baskets").agg(_unless_owned(F.sum, "evidence"))
-    return with_values(summed, "evidence")
-
-
-def _unless_owned(aggregate: Callable[[str], Column], column: str) -> Column:
-    """Aggregate a column, giving null if any row has the null that marks an owned item."""
-    return F.when(~F.bool_or(F.isnull(column)), aggregate(column)).alias(column)
-
-
-def _best(offers: DataFrame, score: Column, count: int) -> DataFrame:
-    scored = offers.select("customer_id", "item", score.alias("score"))
-    return top_per_key(scored, ["customer_id"], [F.desc("score"), "item"], count)
-
-
-def _most_popular(owned: DataFrame, catalogue: DataFrame, count: int) -> DataFrame:
-    """Offer each customer as many of the most popular items as it takes for `count` to be new."""
-    depths = owned.groupBy("customer_id").agg((F.count("*") + count).alias("depth"))
-    firsts = F.explode(F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_ROW)))
-    places = F.explode(F.sequence("first", F.least(F.col("first") + _RANKS_PER_ROW - 1, "depth")))
-    wanted = depths.withColumn("first", firsts).withColumn("place", places)
-    return lookup(wanted, catalogue, "place", "inner").select("customer_id", "item", "baskets")

@@ -66,8 +66,8 @@ def test_recommendations_from_a_tiny_catalogue(spark, awkward_dir):
 
 
 def test_customer_who_bought_nearly_everything_gets_the_rest(spark, rows):
-    nearly_all = spark.range(3000).selectExpr("0L AS orders_id", "1L AS customer_id", "id AS item")
-    others = rows(nearly_all.schema, (1, 2, 5000), (2, 2, 5001))
+    nearly_all = spark.range(3000).selectExpr("1L customer_id", "id product_id", "1L times")
+    others = rows(nearly_all.schema, (2, 5000, 1), (2, 5001, 1))
     found = recommendations.recommend(nearly_all.union(others))
     assert_rows(found.where("customer_id = 1").select("product_id"), [(5000,), (5001,)])
     assert found.where("customer_id = 2").count() == 10
