@@ -6,6 +6,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
 from contextlib import suppress
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +20,9 @@ from orderlake.sources.synthetic import DEFAULT_SEED, live_counter
 from orderlake.sources.topics import STARTS, Topic, open_topic
 from orderlake.sources.versioned import VersionedTable
 from orderlake.streaming import aggregates, orders, tables, timelines
+from orderlake.streaming.cutoff import HourlyCutoff
 from orderlake.streaming.job import StreamJob
+from orderlake.streaming.monitor import with_lag_monitor
 
 Arguments = argparse.Namespace
 
@@ -77,6 +80,15 @@ def apply_changes(spark: SparkSession, args: Arguments) -> None:
     changes.apply_each_day(lake, lake.bronze("orders").read(), lake.silver("current_orders"))
 
 
+def refresh_revenue(spark: SparkSession, args: Arguments) -> None:
+    """Bring Gold revenue by day and status up to date with the landed order changes."""
+    lake = Lake(spark, args.lake)
+    revenue = status_revenue.StatusRevenue(lake)
+    if not revenue.summary.storage.exists():
+        revenue.build(lake.bronze("orders").read(), lake.bronze("order_items").read())
+    revenue.catch_up()
+
+
 def show(spark: SparkSession, args: Arguments) -> None:
     """Print the first rows of a table, as it is now or as of a version."""
     current_rows(VersionedTable(spark, args.table), args.version).show()
@@ -130,6 +142,20 @@ def consume(spark: SparkSession, args: Arguments) -> None:
     _run(CONSUMERS[args.consumer](_topic(spark, args, args.start), table, args.checkpoint), args)
 
 
+def monitor(spark: SparkSession, args: Arguments) -> None:
+    """Consume orders into a table, recording each batch's rate and lag in another."""
+    topic = _topic(spark, args, args.start)
+    consumer = orders.consume_orders(topic, VersionedTable(spark, args.table), args.checkpoint)
+    _run(with_lag_monitor(consumer, topic, VersionedTable(spark, args.metrics)), args)
+
+
+def close_hours(spark: SparkSession, args: Arguments) -> None:
+    """Close hourly order totals for good after an allowed lateness, and divert later orders."""
+    lake = Lake(spark, args.lake)
+    hours = HourlyCutoff(lake, timedelta(hours=args.late_hours))
+    _run(hours.job(_topic(spark, args, args.start), lake.checkpoint("close_hours")), args)
+
+
 def relay(spark: SparkSession, args: Arguments) -> None:
     """Pass readable orders on to another topic, adding their totals."""
     destination = open_topic(spark, args.to_address, args.to_topic, options=dict(args.option))
@@ -189,6 +215,8 @@ _OPTIONS = {
     "--to-address": {"required": True, "help": "address of the topic to publish to"},
     "--to-topic": {"default": PROCESSED_TOPIC, "help": "name of the topic to publish to"},
     "--reports": {"required": True, "help": "path of the table of delivery reports"},
+    "--metrics": {"required": True, "help": "path of the table of measurements"},
+    "--late-hours": {"type": float, "default": 6, "help": "how long an hour waits for late orders"},
     "--rate": {"type": int, "default": 1, "help": "rows per second"},
     "--seed": {"type": int, "default": DEFAULT_SEED, "help": "the same seed gives the same orders"},
     "--data": {"required": True, "help": "folder with the dataset's Parquet tables"},
@@ -204,6 +232,7 @@ _COMMANDS = {
     build: ("--lake",),
     feeds_to_gold: ("--lake",),
     apply_changes: ("--lake",),
+    refresh_revenue: ("--lake",),
     show: ("--table", "--version"),
     history: ("--table",),
     restore: ("--table", "--to-version"),
@@ -213,6 +242,8 @@ _COMMANDS = {
     ingest: ("feed", "--lake", "--table", "--seconds"),
     produce: (*_TOPIC, "--reports", "--rate", "--seed", *_STREAM),
     consume: ("consumer", *_TOPIC, "--start", "--table", *_STREAM),
+    monitor: (*_TOPIC, "--start", "--table", "--metrics", *_STREAM),
+    close_hours: (*_TOPIC, "--start", "--lake", "--late-hours", "--seconds"),
     relay: (*_TOPIC, "--start", "--to-address", "--to-topic", *_STREAM),
     list_plans: (),
     run_plan: ("plan", "--data", "--output"),

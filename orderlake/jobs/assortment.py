@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.money import finite, to_money, total
 from orderlake.functions.text import trimmed_upper
+from orderlake.jobs.gold import with_order_details
 from orderlake.operators.blocks import with_running_total
-from orderlake.operators.joins import hot_keys, lookup, salted_lookup
 from orderlake.operators.rows import one_per_id, with_values
 
 # The share of revenue after which class A, and then class B, takes no further product.
@@ -22,9 +22,8 @@ def seller_scorecard(orders: DataFrame, lines: DataFrame, products: DataFrame) -
     do not count. The rates are null for a seller who sold nothing.
     """
     statuses = one_per_id(orders).select("orders_id", trimmed_upper("order_status").alias("status"))
-    hot_orders = hot_keys(lines, "order_item_order_id")
     sales = (
-        salted_lookup(lines.distinct(), statuses, {"order_item_order_id": "orders_id"}, hot_orders)
+        with_order_details(lines, statuses)
         .groupBy(F.col("order_item_product_id").alias("product_id"))
         .agg(
             F.count("*").alias("lines"),
@@ -34,7 +33,8 @@ def seller_scorecard(orders: DataFrame, lines: DataFrame, products: DataFrame) -
         )
     )
     return (
-        lookup(one_per_id(products), sales, "product_id")
+        one_per_id(products)
+        .join(sales, "product_id", "left")
         .groupBy(trimmed_upper("product_owner").alias("seller"))
         .agg(
             F.count("*").alias("products_listed"),

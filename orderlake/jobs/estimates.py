@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.money import is_finite
-from orderlake.operators.joins import hot_keys, lookup, matching, salted_lookup
-from orderlake.operators.rows import with_values
+from orderlake.jobs.gold import with_order_details
+from orderlake.operators.joins import lookup, matching
+from orderlake.operators.rows import union_all, with_values
 from orderlake.session import shuffle_partitions
 from orderlake.sources.scratch import materialize
 
@@ -26,25 +27,25 @@ def distinct_buyers(orders: DataFrame, lines: DataFrame, log_size: int = 13) ->
     A sketch counts exactly up to `2 ** log_size` buyers. Beyond that its standard error is
     about one over the square root of that number, 1.1% by default.
     """
-    bought = lines.selectExpr(
-        "order_item_order_id AS orders_id", "order_item_product_id AS product_id"
-    ).dropna()
-    placed = orders.select("orders_id", F.col("order_customer_id").alias("buyer")).dropna()
+    bought = lines.selectExpr("order_item_order_id", "order_item_product_id AS product_id").dropna()
+    placed = orders.selectExpr("orders_id", "order_customer_id AS buyer").dropna()
     sketch = F.theta_sketch_agg("buyer", log_size).alias("sketch")
     merged = F.theta_union_agg("sketch", log_size).alias("sketch")
 
-    # The rows of an order may name several customers. Those are sketched once per order, as
-    # joining them to its lines would multiply the two.
-    named = placed.groupBy("orders_id").agg(
+    first_buyers = placed.groupBy("orders_id").agg(
         F.min("buyer").alias("buyer"), (F.min("buyer") < F.max("buyer")).alias("has_several")
     )
-    purchases = salted_lookup(bought, named, "orders_id", hot_keys(bought, "orders_id"))
-    direct = with_values(purchases, "buyer").groupBy("product_id", _lane(lines)).agg(sketch)
-    disputed = matching(placed, named.where("has_several"), "orders_id")
+    purchases = with_values(with_order_details(bought, first_buyers), "buyer")
+    direct = purchases.groupBy("product_id", _lane(lines)).agg(sketch)
+
+    # The rows of an order may name several customers. Those are sketched once per order, as
+    # joining them to its lines would multiply the two.
+    disputed = matching(placed, first_buyers.where("has_several"), "orders_id")
     per_order = materialize(disputed.groupBy("orders_id").agg(sketch))
-    shared = lookup(matching(bought, per_order, "orders_id").distinct(), per_order, "orders_id")
+    of_order = {"order_item_order_id": "orders_id"}
+    shared = lookup(matching(bought, per_order, of_order).distinct(), per_order, of_order)
 
-    parts = direct.drop("lane").unionByName(shared.drop("orders_id"))
+    parts = union_all(part.select("product_id", "sketch") for part in (direct, shared))
     sketches = parts.groupBy("product_id").agg(merged)
     overall = sketches.select(merged)
     return sketches.unionByName(overall, allowMissingColumns=True).select(

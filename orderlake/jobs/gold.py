@@ -1,8 +1,8 @@
 """Gold reports on orders and their revenue.
 
 The inputs need not be clean. An order is the greatest row with its id, identical lines count
-once, and revenue sums the finite subtotals in double precision. Lines are summed per order
-before any join, so that one huge order cannot overload a task.
+once, and revenue sums the finite subtotals in double precision. The lines, by far the largest
+input, are shuffled once, by order; an order too large for one task is split.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,12 +12,13 @@ from orderlake.concurrency import map_concurrently
 from orderlake.functions.money import finite, total
 from orderlake.functions.order_json import decode_orders, order_value
 from orderlake.functions.text import trimmed_upper
-from orderlake.operators.joins import hot_keys, lookup, salted_lookup
+from orderlake.operators.joins import lookup
 from orderlake.operators.rows import greatest_per_key, one_per_id, top_per_key, with_values
 from orderlake.operators.sizing import spread_over_cores
+from orderlake.operators.skew import hot_keys, salted_lookup, summarize_per_key
 from orderlake.sources.lake import Lake
 
-_LINE_TO_ORDER = {"order_item_order_id": "orders_id"}
+_LINE_ORDER = "order_item_order_id"
 _ORDER_TO_CUSTOMER = {"order_customer_id": "customer_id"}
 _CHANNEL = ("websites", "category", "payment_method")
 
@@ -28,14 +29,18 @@ def sales_measures(revenue: Column | str = "revenue") -> list[Column]:
 
 
 def line_totals(lines: DataFrame) -> DataFrame:
-    """Total the given lines, repeats included, for each `orders_id` that they name."""
-    of_orders = with_values(lines, "order_item_order_id")
-    return of_orders.groupBy(F.col("order_item_order_id").alias("orders_id")).agg(
-        F.count("*").alias("line_count"),
-        F.count_distinct("order_item_product_id").alias("product_count"),
-        total("order_item_quantity").alias("units"),
-        total(finite("order_item_subtotal")).alias("revenue"),
-    )
+    """Total the lines of each `orders_id` that they name, whether or not that order exists."""
+
+    def summarize(some_lines: DataFrame) -> DataFrame:
+        different = with_values(some_lines, _LINE_ORDER).distinct()
+        return different.groupBy(F.col(_LINE_ORDER).alias("orders_id")).agg(
+            F.count("*").alias("line_count"),
+            F.count_distinct("order_item_product_id").alias("product_count"),
+            total("order_item_quantity").alias("units"),
+            total(finite("order_item_subtotal")).alias("revenue"),
+        )
+
+    return summarize_per_key(lines, _LINE_ORDER, hot_keys(lines, _LINE_ORDER), summarize)
 
 
 def with_line_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -44,9 +49,15 @@ def with_line_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return orders.join(totals, "orders_id", "left").fillna(0, totals.columns[1:])
 
 
+def with_order_details(lines: DataFrame, details: DataFrame) -> DataFrame:
+    """Add to each different line the `details` of its order, a table with one row per order."""
+    hot = hot_keys(lines, _LINE_ORDER)
+    return salted_lookup(lines, details, {_LINE_ORDER: "orders_id"}, hot, distinct=True)
+
+
 def order_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per order with its lines, products, units and revenue. Most reports start here."""
-    return with_line_totals(one_per_id(orders), lines.distinct())
+    return with_line_totals(one_per_id(orders), lines)
 
 
 def order_lines(
@@ -56,18 +67,13 @@ def order_lines(
 
     Nothing can be summed ahead of these joins, so their hot keys are found and salted.
     """
-    keys = [
-        (orders, "order_customer_id"),
-        (lines, "order_item_order_id"),
-        (lines, "order_item_product_id"),
-    ]
-    hot_customers, hot_orders, hot_products = map_concurrently(
-        lines.sparkSession, lambda key: hot_keys(*key), keys
-    )
     cities = one_per_id(customers).select("customer_id", "customer_city")
-    sellers = one_per_id(products).select("product_id", "product_owner")
+    hot_customers = hot_keys(orders, "order_customer_id")
     placed = salted_lookup(one_per_id(orders), cities, _ORDER_TO_CUSTOMER, hot_customers)
-    sold = salted_lookup(lines.distinct(), placed, _LINE_TO_ORDER, hot_orders)
+
+    sellers = one_per_id(products).select("product_id", "product_owner")
+    hot_products = hot_keys(lines, "order_item_product_id")
+    sold = with_order_details(lines, placed)
     return salted_lookup(sold, sellers, {"order_item_product_id": "product_id"}, hot_products)
 
 
@@ -93,10 +99,8 @@ def top_products(orders: DataFrame, lines: DataFrame, count: int = 10) -> DataFr
     months = with_values(one_per_id(orders), "orders_date").select(
         "orders_id", F.trunc("orders_date", "month").alias("month_start")
     )
-    of_products = with_values(lines, "order_item_product_id").distinct()
-    dated = salted_lookup(of_products, months, _LINE_TO_ORDER, hot_keys(lines, *_LINE_TO_ORDER))
     sales = (
-        with_values(dated, "month_start")
+        with_values(with_order_details(lines, months), "month_start", "order_item_product_id")
         .groupBy("month_start", F.col("order_item_product_id").alias("product_id"))
         .agg(
             total("order_item_quantity").alias("units"),

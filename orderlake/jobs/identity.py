@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.text import trimmed
 from orderlake.operators.components import connected_components
 from orderlake.operators.joins import lookup
-from orderlake.operators.rows import union_all, with_values
+from orderlake.operators.rows import distinct_values, union_all, with_values
 
 _NAME = ("customer_firstname", "customer_lastname")
 
@@ -31,12 +31,12 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
     )
     roots = connected_components(union_all(_links(rows, rule) for rule in MATCH_RULES))
     sizes = roots.groupBy("root").agg((F.count("*") + 1).alias("cluster_size"))
-    accounts = lookup(rows.select("customer_id").distinct(), roots, {"customer_id": "node"})
-    return lookup(
-        accounts.select("customer_id", F.coalesce("root", "customer_id").alias("cluster_id")),
-        sizes,
-        {"cluster_id": "root"},
-    ).fillna({"cluster_size": 1})
+    accounts = (
+        distinct_values(rows, "customer_id")
+        .join(roots, F.col("customer_id") == F.col("node"), "left")
+        .select("customer_id", F.coalesce("root", "customer_id").alias("cluster_id"))
+    )
+    return lookup(accounts, sizes, {"cluster_id": "root"}).fillna({"cluster_size": 1})
 
 
 def _links(rows: DataFrame, rule: Sequence[str]) -> DataFrame:

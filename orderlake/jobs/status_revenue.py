@@ -66,7 +66,7 @@ class StatusRevenue:
         """Write the first summary and start the ledger."""
         placed = one_per_id(orders).select("orders_id", F.struct(*GROUP).alias("joined"))
         # Lines of unknown orders are kept too, since a later change may add their order.
-        valued = placed.join(gold.line_totals(lines.distinct()), "orders_id", "full")
+        valued = placed.join(gold.line_totals(lines), "orders_id", "full")
         self._moves.overwrite(
             valued.select(
                 "orders_id",

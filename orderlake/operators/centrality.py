@@ -19,7 +19,7 @@ def basket_pagerank(baskets: Baskets, iterations: int, damping: float) -> DataFr
     """
     pairs = materialize(baskets.ordinary_pairs())
     linked = materialize(baskets.neighbour_counts(pairs).join(_strengths(baskets, pairs), "item"))
-    items = lookup(baskets.item_counts().select("item"), linked, "item")
+    items = baskets.item_counts().select("item").join(linked, "item", "left")
     item_count, linked_count = items.select(F.count("*"), F.count("neighbours")).first()
     even_share = 1 / max(item_count, 1)
 
@@ -30,12 +30,12 @@ def basket_pagerank(baskets: Baskets, iterations: int, damping: float) -> DataFr
         floor = even_share * (1 - damping + damping * floor * (item_count - linked_count))
         received = _handed_on(scores, pairs, baskets.bulk)
         score = floor + damping * F.col("received")
-        scores = lookup(received, linked, "item").withColumn("score", score).drop("received")
+        scores = received.join(linked, "item").withColumn("score", score).drop("received")
         # With bulk baskets a step reads the scores several times, so none may stay unwritten.
         if baskets.bulk is not None or step % _STEPS_PER_CUT == 0:
             scores = materialize(scores)
 
-    return lookup(items.select("item"), scores, "item").select(
+    return items.join(scores.drop("neighbours"), "item", "left").select(
         "item",
         F.coalesce("score", F.lit(floor)).alias("score"),
         F.coalesce("neighbours", F.lit(0)).alias("neighbours"),

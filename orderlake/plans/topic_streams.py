@@ -5,6 +5,7 @@ from its checkpoint on the way, as happens to any stream that runs for long.
 """
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -188,11 +189,7 @@ def stream_late_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close each hour's order totals six hours on, and show them beside what came too late."""
     lake = Lake.scratch(spark)
     replay, topic = _replay(spark, data_dir, deliveries=3)
-    hours = HourlyCutoff(
-        closed=lake.gold("closed_hours"),
-        late=lake.quarantine("late_orders"),
-        open_orders=lake.silver("open_orders"),
-    )
+    hours = HourlyCutoff(lake, lateness=timedelta(hours=6))
     replay.play(hours.job(topic, lake.checkpoint("cutoff")))
     return hours.report()
 

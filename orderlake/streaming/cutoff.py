@@ -6,7 +6,7 @@ without handing them over, so the cutoff is kept with the open orders instead. T
 message is either counted or diverted, never both and never neither.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -16,15 +16,15 @@ from orderlake.functions.money import total
 from orderlake.functions.order_json import order_value
 from orderlake.functions.times import HOUR, instant, period_start
 from orderlake.jobs.gold import sales_measures
+from orderlake.sources.lake import Lake
 from orderlake.sources.scratch import spooled
 from orderlake.sources.topics import Topic
-from orderlake.sources.versioned import Progress, VersionedTable
+from orderlake.sources.versioned import Progress
 from orderlake.streaming.copies import MESSAGE_IDENTITY, unread
 from orderlake.streaming.job import StreamJob
 from orderlake.streaming.orders import placed_orders, sending
 
 
-@dataclass(frozen=True)
 class HourlyCutoff:
     """Totals of new orders per UTC hour, in which resends within the hour count once.
 
@@ -33,10 +33,11 @@ class HourlyCutoff:
     hours within `lateness` of the newest one.
     """
 
-    closed: VersionedTable
-    late: VersionedTable
-    open_orders: VersionedTable
-    lateness: timedelta = timedelta(hours=6)
+    def __init__(self, lake: Lake, lateness: timedelta):
+        self.closed = lake.gold("closed_hours")
+        self.late = lake.quarantine("late_orders")
+        self.open_orders = lake.silver("open_orders")
+        self.lateness = lateness
 
     def job(self, topic: Topic, checkpoint: str) -> StreamJob:
         """The job that keeps the three tables current from a topic."""

@@ -8,17 +8,18 @@ from orderlake.sources.dataset import read_table
 from orderlake.sources.feeds import unpack_export
 
 
-def test_lake_from_feeds_to_reports(spark, lake, small_dir, capsys):
+def test_lake_from_feeds_to_reports(spark, lake, small_dir, awkward_dir, capsys):
     unpack_export(read_table(spark, small_dir, "csv_lines"), lake)
-    lake.land(read_table(spark, small_dir, "order_changes"), "landed_on")
-    for command in ("load", "build", "feeds-to-gold", "apply-changes"):
+    lake.land(read_table(spark, awkward_dir, "order_changes"), "landed_on")
+    for command in ("load", "build", "feeds-to-gold", "apply-changes", "refresh-revenue"):
         main([command, "--lake", lake.root])
     assert "distinct_count" in capsys.readouterr().out
     order_count = lake.silver("orders").read().count()
     assert lake.gold("order_totals").read().count() == order_count > 0
     overall = lake.gold("city_revenue").read().where("grain = 'all'").first()
     assert overall.order_count == order_count
-    assert lake.silver("current_orders").version_count() == len(lake.landed_days()) + 1
+    for kept_current in (lake.silver("current_orders"), lake.gold("status_revenue")):
+        assert kept_current.version_count() == len(lake.landed_days()) + 1
 
 
 def test_table_commands(spark, table, checkpoint, capsys):
@@ -27,6 +28,7 @@ def test_table_commands(spark, table, checkpoint, capsys):
     main(["restore", "--table", table.path, "--to-version", "0"])
     for command, expected in [
         (["show", "--version", "1"], "77|"),
+        (["compact", "--sort-by", "id"], ""),
         (["history"], "restore"),
         (["follow", "--checkpoint", checkpoint, "--seconds", "0"], "41|"),
     ]:
@@ -34,7 +36,7 @@ def test_table_commands(spark, table, checkpoint, capsys):
         assert expected in capsys.readouterr().out
 
 
-def test_orders_are_produced_relayed_and_consumed(spark, table, tmp_path):
+def test_orders_are_produced_relayed_and_consumed(spark, table, lake, tmp_path):
     log = str(tmp_path / "log")
 
     def run(command, *options):
@@ -45,6 +47,12 @@ def test_orders_are_produced_relayed_and_consumed(spark, table, tmp_path):
     run("consume", "order-states", "--topic=processed_orders", "--table", table.path, "--seconds=0")
     assert current_rows(table).count() == open_topic(spark, log).read().count() >= 30
 
+    metrics = lake.gold("lag")
+    run("monitor", "--table", lake.bronze("orders").path, "--metrics", metrics.path, "--seconds=0")
+    assert metrics.read().groupBy().max("lag").first()[0] == 0
+    main(["close-hours", "--address", log, "--lake", lake.root, "--seconds", "0"])
+    assert not lake.silver("open_orders").read().isEmpty()
+
 
 def test_plan_result_is_stored_but_never_over_existing_files(spark, small_dir, tmp_path):
     command = ["run-plan", "preview_rows", "--data", small_dir, "--output", str(tmp_path / "out")]

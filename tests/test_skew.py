@@ -7,11 +7,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from orderlake.jobs import gold
 from orderlake.operators import blocks
 from orderlake.operators.components import connected_components
-from orderlake.operators.joins import hot_keys, lookup, matching, not_matching, salted_lookup
+from orderlake.operators.joins import lookup, matching, not_matching
 from orderlake.operators.mutations import from_source, merge
 from orderlake.operators.rows import one_per_id, top_per_key
+from orderlake.operators.skew import hot_keys, salted_lookup, summarize_per_key
+from orderlake.sources.dataset import read_sales
 from tests.comparing import assert_rows, physical_plan
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -47,16 +50,32 @@ def test_spark_can_split_the_hot_key_of_every_join(facts, dimension, settings, j
     assert "skew=true" in physical_plan(joined)
 
 
-def test_salting_spreads_hot_and_null_keys_evenly(facts, dimension, settings):
+@pytest.mark.parametrize("distinct", [False, True])
+def test_salting_spreads_hot_and_null_keys_evenly(facts, dimension, settings, distinct):
     hot = hot_keys(facts, "key")
     assert set(hot) == {7, None}
+    rows = facts.union(facts) if distinct else facts
     with settings(NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
-        joined = salted_lookup(facts, dimension, "key", hot)
+        joined = salted_lookup(rows, dimension, "key", hot, distinct)
         sizes = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("label")).collect()
     assert max(size for _, size, _ in sizes) < 0.25 * 60_000
     assert_rows(joined, facts.join(dimension, "key", "left"))
 
 
+def test_hot_keys_are_summarized_like_the_others(facts):
+    def summarize(rows):
+        return rows.distinct().groupBy("key").agg(F.count("*"), F.max("value"))
+
+    found = summarize_per_key(facts.union(facts), "key", hot_keys(facts, "key"), summarize)
+    assert_rows(found, summarize(facts))
+
+
+def test_order_totals_shuffle_each_table_once(spark, small_dir, settings):
+    with settings(NO_BROADCAST):
+        plan = physical_plan(gold.order_totals(*read_sales(spark, small_dir)))
+    assert plan.count("Exchange") == 2
+
+
 def test_top_per_key_limits_before_it_shuffles(facts):
     plan = physical_plan(top_per_key(facts, ["key"], ["value"], 3))
     assert plan.rindex("WindowGroupLimit") > plan.index("Exchange")

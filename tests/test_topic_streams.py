@@ -146,7 +146,7 @@ def test_outcome_follows_the_clock_and_late_messages(topic, table, checkpoint):
 def test_closed_hours_never_change_and_late_orders_are_diverted(
     topic, lake, checkpoint, through_crashes
 ):
-    hours = HourlyCutoff(*[lake.gold(name) for name in "abc"], lateness=timedelta(hours=1))
+    hours = HourlyCutoff(lake, lateness=timedelta(hours=1))
     far_future = 100 * 365 * 24 * 60
     too_late = placed(4, 59, "late")
     for batch in [
