@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.blocks import with_running_total
 from orderlake.operators.joins import lookup
-from orderlake.operators.rows import greatest_per_key, one_per_id, top_per_key, with_values
+from orderlake.operators.rows import greatest_per_key, one_per_id, top_per_key
 from orderlake.sources.scratch import materialize
 
 PASSES = 3

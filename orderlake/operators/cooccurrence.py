@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.joins import lookup, matching, not_matching
 from orderlake.operators.rows import top_per_key, union_all, with_values
+from orderlake.session import shuffle_partitions
 from orderlake.sources.scratch import materialize
 
 ORDINARY_LINES = 256
@@ -182,7 +183,8 @@ def _build_tier(members: DataFrame, number: int, larger: Sequence[_Tier]) -> _Ti
     every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
     others = present.select("basket", every_lane, F.col("item").alias("other"))
     links = (
-        dealt.join(others, ["basket", "lane"])
+        dealt.repartition(shuffle_partitions(members.sparkSession), "basket", "lane")
+        .join(others.hint("merge"), ["basket", "lane"])
         .groupBy("item", "other")
         .agg(F.count("*").alias("shared"))
     )

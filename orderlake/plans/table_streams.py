@@ -7,11 +7,17 @@ from orderlake.functions.money import total
 from orderlake.jobs.changes import inserted_orders
 from orderlake.operators.rows import count_copies, lacks_value
 from orderlake.plans import shared_sql as sql
-from orderlake.schemas import ORDER_ITEMS
+from orderlake.schemas import ORDER_CHANGES, ORDER_ITEMS
+from orderlake.sources.arrivals import watch
 from orderlake.sources.dataset import read_table, stored_copy, stream_table
 from orderlake.sources.lake import Lake
+from orderlake.sources.scratch import temporary_folder
 from orderlake.streaming import tables
-from orderlake.streaming.replay import DELIVERY, Replay
+from orderlake.streaming.replay import DELIVERY, in_deliveries, replay
+
+
+def _arriving_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return in_deliveries(read_table(spark, data_dir, "order_changes"), "change_id", within=[])
 
 
 def stream_counter_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,10 +41,11 @@ def stream_checkpoint_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the changes into a table, restarting halfway and once more after the end."""
     lake = Lake.scratch(spark)
     table = lake.bronze("order_changes")
-    replay = Replay.in_order(read_table(spark, data_dir, "order_changes"), "change_id")
-    job = tables.append_rows(replay.stream(), table, lake.checkpoint("changes"))
-    replay.play(job)
-    job.catch_up()
+    with temporary_folder(spark) as inbox:
+        changes = watch(spark, ORDER_CHANGES).parquet(inbox)
+        job = tables.append_rows(changes, table, lake.checkpoint("changes"))
+        replay(_arriving_changes(spark, data_dir), inbox, job)
+        job.catch_up()
     return table.read()
 
 
@@ -71,11 +78,11 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "csv_lines").where(F.col("source_table") == feed)
     delivery = F.pmod(F.xxhash64("file_name"), F.lit(2)).alias(DELIVERY)
     arriving = lines.select("line_text", "file_name", delivery)
-    replay = Replay(arriving, lake.feed_folder(feed), "text", folder_by=["file_name"])
-    replay.play(tables.ingest_feed(lake, feed, lake.bronze(feed)))
+    table = lake.bronze(feed)
+    job = tables.ingest_feed(lake, feed, table)
+    replay(arriving, lake.feed_folder(feed), job, "text", folder_by=["file_name"])
     return (
-        lake.bronze(feed)
-        .read()
+        table.read()
         .groupBy("file_name")
         .agg(
             F.count("*").alias("row_count"),
@@ -99,8 +106,10 @@ def stream_enrich_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     table = lake.silver("enriched_changes")
     customers = read_table(spark, data_dir, "retail_customers")
-    replay = Replay.in_order(read_table(spark, data_dir, "order_changes"), "change_id")
-    replay.play(tables.enrich_changes(replay.stream(), customers, table, lake.checkpoint("enrich")))
+    with temporary_folder(spark) as inbox:
+        changes = watch(spark, ORDER_CHANGES).parquet(inbox)
+        job = tables.enrich_changes(changes, customers, table, lake.checkpoint("enrich"))
+        replay(_arriving_changes(spark, data_dir), inbox, job)
     return table.read()
 
 

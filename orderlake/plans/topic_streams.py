@@ -15,32 +15,35 @@ from orderlake.schemas import PROCESSED_TOPIC
 from orderlake.sources.dataset import read_table, recorded_topic
 from orderlake.sources.keyed import current_rows
 from orderlake.sources.lake import Lake
-from orderlake.sources.scratch import new_folder
+from orderlake.sources.scratch import new_folder, temporary_folder
 from orderlake.sources.topics import FolderTopic, Topic
 from orderlake.sources.versioned import VersionedTable
 from orderlake.streaming import aggregates, orders, timelines
 from orderlake.streaming.cutoff import HourlyCutoff
 from orderlake.streaming.job import StreamJob
 from orderlake.streaming.monitor import with_lag_monitor
-from orderlake.streaming.replay import Replay
+from orderlake.streaming.replay import in_deliveries, replay
 from orderlake.streaming.tables import append_rows
 
 _PLACED_ORDERS = f"(SELECT * FROM {sql.ORDER_MESSAGES} WHERE order_status = 'Pending')"
 _HOUR_NUMBER = "floor(epoch_us(msg_time) / 3600000000)"
 
 
-def _replay(spark: SparkSession, data_dir: str, deliveries: int = 2) -> tuple[Replay, Topic]:
+def _replay_log(
+    spark: SparkSession, data_dir: str, job: Callable[[Topic, str], StreamJob], deliveries: int = 2
+) -> None:
+    """Play the message log through the job built for a topic and a checkpoint."""
     log = read_table(spark, data_dir, "topic_messages")
-    replay = Replay.in_order(log, "msg_offset", ["topic", "partition_no"], deliveries)
-    return replay, FolderTopic(spark, replay.inbox)
+    arriving = in_deliveries(log, "msg_offset", ["topic", "partition_no"], deliveries)
+    with temporary_folder(spark) as inbox:
+        replay(arriving, inbox, job(FolderTopic(spark, inbox), new_folder(spark)))
 
 
 def _table_after_replay(
     spark: SparkSession, data_dir: str, job: Callable[[Topic, VersionedTable, str], StreamJob]
 ) -> DataFrame:
-    replay, topic = _replay(spark, data_dir)
     table = VersionedTable(spark, new_folder(spark))
-    replay.play(job(topic, table, new_folder(spark)))
+    _replay_log(spark, data_dir, lambda topic, checkpoint: job(topic, table, checkpoint))
     return current_rows(table)
 
 
@@ -66,9 +69,10 @@ DECODED_ORDERS_SQL = f"SELECT * EXCLUDE (msg_value) FROM {sql.ORDER_MESSAGES}"
 
 def stream_processed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relay readable orders with their totals to the processed topic, and read that back."""
-    replay, topic = _replay(spark, data_dir)
     processed = FolderTopic(spark, new_folder(spark), PROCESSED_TOPIC)
-    replay.play(orders.relay_orders(topic, processed, new_folder(spark)))
+    _replay_log(
+        spark, data_dir, lambda topic, checkpoint: orders.relay_orders(topic, processed, checkpoint)
+    )
     text = F.col("msg_value").cast("string")
     fields = F.from_json(text, "OrderID string, Status string, Total double").alias("fields")
     published = processed.read().select("topic", fields).select("topic", "fields.*")
@@ -187,18 +191,19 @@ GROUP BY placed.order_id, placed_at, deadline
 
 def stream_late_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close each hour's order totals six hours on, and show them beside what came too late."""
-    lake = Lake.scratch(spark)
-    replay, topic = _replay(spark, data_dir, deliveries=3)
-    hours = HourlyCutoff(lake, lateness=timedelta(hours=6))
-    replay.play(hours.job(topic, lake.checkpoint("cutoff")))
+    hours = HourlyCutoff(Lake.scratch(spark), lateness=timedelta(hours=6))
+    _replay_log(spark, data_dir, hours.job, deliveries=3)
     return hours.report()
 
 
 def stream_lag_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record the order consumer's rate and lag per batch and partition as it works off the log."""
     lake = Lake.scratch(spark)
-    replay, topic = _replay(spark, data_dir, deliveries=3)
-    consumer = orders.consume_orders(topic, lake.bronze("web_orders"), lake.checkpoint("consume"))
     metrics = lake.gold("consumer_lag")
-    replay.play(with_lag_monitor(consumer, recorded_topic(spark, data_dir), metrics))
+
+    def monitored_consumer(topic: Topic, checkpoint: str) -> StreamJob:
+        consumer = orders.consume_orders(topic, lake.bronze("web_orders"), checkpoint)
+        return with_lag_monitor(consumer, recorded_topic(spark, data_dir), metrics)
+
+    _replay_log(spark, data_dir, monitored_consumer, deliveries=3)
     return metrics.read().drop("run_id", "measured_at")

@@ -45,6 +45,7 @@ def read_feed_in_order(lake: Lake, feed: str) -> DataFrame:
 
 def watch_feed(lake: Lake, feed: str) -> DataFrame:
     """Stream the rows of a feed as its files arrive, each with its `file_name`."""
+    files.make_folder(lake.spark, lake.feed_folder(feed))
     rows = watch(lake.spark, FEEDS[feed]).csv(lake.feed_folder(feed))
     return rows.withColumn("file_name", _file_name())
 

@@ -42,6 +42,14 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """Make an empty shared folder for the length of a block."""
+    with files.staging_folder(spark, shared_folder(spark)) as parent:
+        files.make_folder(spark, f"{parent}/work")
+        yield f"{parent}/work"
+
+
 @contextmanager
 def spooled(rows: DataFrame) -> Iterator[DataFrame]:
     """Materialize `rows` for the length of a block, so that endless jobs leave nothing behind."""

@@ -1,9 +1,11 @@
 """Hourly order totals that close for good, so that an endless stream keeps bounded state.
 
-The cutoff works like a watermark: it trails the newest message by the allowed lateness, and a
-batch is judged by the cutoff that earlier batches set. Spark's own watermark drops late rows
-without handing them over, so the cutoff is kept with the open orders instead. That way each
-message is either counted or diverted, never both and never neither.
+The cutoff works like a watermark: it trails the stream by the allowed lateness, and a batch is
+judged by the cutoff that earlier batches set. It follows the slowest partition in a batch, so
+orders are not late merely because their partition is read behind the others.
+
+Spark's own watermark drops late rows without handing them over, so the cutoff is kept with the
+open orders instead. That way each message is either counted or diverted, never lost.
 """
 
 from dataclasses import replace
@@ -30,7 +32,7 @@ class HourlyCutoff:
 
     `closed` gets each hour's totals once, and they never change. `late` gets the messages
     that come for a closed hour, unchanged. `open_orders` is the only state: the orders of the
-    hours within `lateness` of the newest one.
+    hours that the stream has not yet passed by `lateness`.
     """
 
     def __init__(self, lake: Lake, lateness: timedelta):
@@ -92,8 +94,9 @@ class HourlyCutoff:
             return self.closed.progress_of(progress.writer).note
         # One sender whose clock runs ahead must not close the hours of everybody else.
         newest = F.max(F.when(F.col("msg_time") <= F.current_timestamp(), F.col("msg_time")))
-        trailing = F.greatest(period_start(newest - self.lateness, HOUR), instant(cutoff))
-        return orders.select(F.unix_micros(trailing)).first()[0]
+        partitions = orders.groupBy("partition_no").agg(newest.alias("newest"))
+        trailing = F.greatest(period_start(F.min("newest") - self.lateness, HOUR), instant(cutoff))
+        return partitions.select(F.unix_micros(trailing)).first()[0]
 
 
 def _is_closed(cutoff: int | None) -> Column:

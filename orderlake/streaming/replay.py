@@ -3,80 +3,61 @@
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators.joins import lookup
 from orderlake.session import shuffle_partitions
 from orderlake.sources import files, scratch
-from orderlake.sources.arrivals import watch
 from orderlake.streaming.job import StreamJob
 
 DELIVERY = "delivery"
 
-_BYTES_PER_PARTITION = 2 * 2**20
+_ROW_GROUP_BYTES = 2 * 2**20
 
 
-class Replay:
-    """Rows that arrive in a folder in the order of their `delivery` number.
+def in_deliveries(rows: DataFrame, order: str, within: Sequence[str], count: int = 2) -> DataFrame:
+    """Number each row's `delivery`: `count` equal ranges of `order` in every group of `within`."""
+    position = F.col(order).cast("double")
+    ranges = rows.groupBy(*within).agg(F.min(position).alias("low"), F.max(position).alias("high"))
+    if within:
+        bounded = lookup(rows, scratch.materialize(ranges), within)
+    else:
+        low, high = ranges.first()
+        bounded = rows.withColumns({"low": F.lit(low), "high": F.lit(high)})
+    share = (position - F.col("low")) / (F.col("high") - F.col("low") + 1)
+    return bounded.select(*rows.columns, F.floor(share * count).alias(DELIVERY))
 
-    The job is started for each delivery and stops when it has caught up, so all but the first
-    delivery are handled by a job that resumed from its checkpoint.
-    """
-
-    def __init__(
-        self,
-        rows: DataFrame,
-        inbox: str | None = None,
-        file_format: str = "parquet",
-        folder_by: Sequence[str] = (),
-    ):
-        self.spark = rows.sparkSession
-        self.inbox = inbox or scratch.new_folder(self.spark)
-        self._rows = rows
-        self._format = file_format
-        self._folder_by = folder_by
-        files.make_folder(self.spark, self.inbox)
-
-    @classmethod
-    def in_order(
-        cls, rows: DataFrame, order: str, within: Sequence[str] = (), deliveries: int = 2
-    ) -> "Replay":
-        """Deliver `rows` in equal ranges of the number `order`, in every group of `within`."""
-        position = F.col(order).cast("double")
-        bounds = [F.min(position).alias("_low"), F.max(position).alias("_high")]
-        if within:
-            bounded = lookup(rows, scratch.materialize(rows.groupBy(*within).agg(*bounds)), within)
-        else:
-            low, high = rows.select(*bounds).first()
-            bounded = rows.withColumns({"_low": F.lit(low), "_high": F.lit(high)})
-        share = (position - F.col("_low")) / (F.col("_high") - F.col("_low") + 1)
-        return cls(bounded.select(*rows.columns, F.floor(share * deliveries).alias(DELIVERY)))
 
-    def stream(self) -> DataFrame:
-        """The stream of rows as they arrive, for the job to read."""
-        schema = self._rows.drop(DELIVERY).schema
-        return watch(self.spark, schema).load(self.inbox, self._format)
+def replay(
+    rows: DataFrame,
+    inbox: str,
+    job: StreamJob,
+    file_format: str = "parquet",
+    folder_by: Sequence[str] = (),
+) -> None:
+    """Let `rows` arrive, one `delivery` after another, in the folder that `job` watches.
 
-    def play(self, job: StreamJob) -> None:
-        """Hand over the deliveries one by one, and let `job` catch up after each."""
-        with files.staging_folder(self.spark, scratch.shared_folder(self.spark)) as staged:
-            # Small row groups let all cores share the parsing, however few the files are.
-            writer = self._rows.write.option("parquet.block.size", _BYTES_PER_PARTITION)
-            writer.save(staged, self._format, partitionBy=[DELIVERY, *self._folder_by])
-            waiting = files.partition_folders(self.spark, staged, DELIVERY)
-            if not waiting:
-                # An empty file still makes a batch, in which the job creates its tables.
-                waiting = {"0": f"{staged}/empty"}
-                self._rows.drop(DELIVERY, *self._folder_by).write.save(waiting["0"], self._format)
-            if job.partitions is None:
-                job = replace(job, partitions=self._partitions_for(staged))
-            for number in sorted(waiting, key=int):
-                files.move_into_place(self.spark, waiting[number], f"{self.inbox}/part-{number}")
-                job.catch_up()
-
-    def _partitions_for(self, folder: str) -> int:
-        """Each partition saves state files in every batch, so a small replay takes one per core."""
-        needed = files.size_in_bytes(self.spark, folder) // _BYTES_PER_PARTITION
-        cores = self.spark.sparkContext.defaultParallelism
-        return min(max(needed, cores), shuffle_partitions(self.spark))
+    The job is started for each delivery and stops when it has caught up, so all but the first
+    are handled by a job that resumed from its checkpoint.
+    """
+    spark = rows.sparkSession
+    with files.staging_folder(spark, scratch.shared_folder(spark)) as staged:
+        # Small row groups let all cores share the parsing, however few the files are.
+        writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.save(staged, file_format, partitionBy=[DELIVERY, *folder_by])
+        waiting = files.partition_folders(spark, staged, DELIVERY)
+        if not waiting:
+            # An empty file still makes a batch, in which the job creates its tables.
+            waiting = {"0": f"{staged}/empty"}
+            rows.drop(DELIVERY, *folder_by).write.save(waiting["0"], file_format)
+        job = replace(job, partitions=job.partitions or _partitions_for(spark, staged))
+        for number in sorted(waiting, key=int):
+            files.move_into_place(spark, waiting[number], f"{inbox}/delivery-{number}")
+            job.catch_up()
+
+
+def _partitions_for(spark: SparkSession, folder: str) -> int:
+    """Each partition saves state files in every batch, so a small replay takes one per core."""
+    needed = files.size_in_bytes(spark, folder) // _ROW_GROUP_BYTES
+    return min(max(needed, spark.sparkContext.defaultParallelism), shuffle_partitions(spark))

@@ -162,11 +162,23 @@ def test_closed_hours_never_change_and_late_orders_are_diverted(
     assert_rows(still_open, [(minute(240),), (minute(far_future),)])
 
 
+def test_partition_that_is_read_behind_the_others_is_not_late(topic, lake, checkpoint):
+    hours = HourlyCutoff(lake, lateness=timedelta(hours=1))
+    for batch in [[placed(0, 900), placed(0, 10, partition=1)], [placed(1, 20, "b", partition=1)]]:
+        deliver(topic.address, batch)
+        hours.job(topic, checkpoint).catch_up()
+    assert hours.late.read().isEmpty()
+
+
 def test_cutoff_report_accounts_for_every_order(spark, medium_dir, empty_dir):
     report = topic_streams.stream_late_cutoff(spark, medium_dir).toArrow().to_pylist()
     per_hour = f"""
         SELECT date_trunc('hour', msg_time), count(DISTINCT msg_value), count(*)
         FROM {shared_sql.ORDER_MESSAGES} WHERE order_status = 'Pending' GROUP BY ALL"""
+    per_partition = f"""
+        SELECT max(msg_time) FROM {shared_sql.ORDER_MESSAGES}
+        WHERE order_status = 'Pending' GROUP BY partition_no"""
+    (slowest,) = min(tuples(duckdb_table(medium_dir, per_partition)))
     truth = {hour: counts for hour, *counts in tuples(duckdb_table(medium_dir, per_hour))}
     assert sorted(hour["hour_start"] for hour in report) == sorted(truth)
     for hour in report:
@@ -174,7 +186,7 @@ def test_cutoff_report_accounts_for_every_order(spark, medium_dir, empty_dir):
         counted_or_diverted = hour["order_count"] + hour["late_count"]
         assert hour["order_count"] <= sendings <= counted_or_diverted <= messages
         assert hour["is_closed"] or not hour["late_count"]
-    assert 1 <= sum(not hour["is_closed"] for hour in report) <= 7
+        assert hour["is_closed"] == (hour["hour_start"] + timedelta(hours=1 + 6) <= slowest)
     assert topic_streams.stream_late_cutoff(spark, empty_dir).isEmpty()
 
 
