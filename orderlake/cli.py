@@ -11,7 +11,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake import plans
-from orderlake.jobs import bronze, changes, gold, messaging, silver, status_revenue
+from orderlake.jobs import bronze, changes, messaging, status_revenue
+from orderlake.jobs.build import build_gold, build_silver
 from orderlake.schemas import FEEDS, ORDERS_TOPIC, PROCESSED_TOPIC
 from orderlake.session import build_session
 from orderlake.sources.keyed import current_rows
@@ -65,8 +66,8 @@ def refresh(spark: SparkSession, args: Arguments) -> None:
 
 def build(spark: SparkSession, args: Arguments) -> None:
     """Build the Silver tables and the Gold reports from the Bronze tables."""
-    silver.build_silver(Lake(spark, args.lake))
-    gold.build_gold(Lake(spark, args.lake))
+    build_silver(Lake(spark, args.lake))
+    build_gold(Lake(spark, args.lake))
 
 
 def feeds_to_gold(spark: SparkSession, args: Arguments) -> None:

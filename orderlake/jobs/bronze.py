@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -92,28 +92,18 @@ def _refresh(lake: Lake, feed: str) -> DataFrame:
 
     offered = source.select(id_column, F.struct(*others).alias("offered"))
     is_updated = F.col("offered").isNotNull() & ~F.col("offered").eqNullSafe(F.struct(*others))
-    outcomes = [
-        (newest.where(F.col(id_column).isNull()), F.lit("rejected"), F.col("lines")),
-        (
-            lookup(before, offered, id_column),
-            F.when(is_updated, "updated").otherwise("unchanged"),
-            F.lit(1),
-        ),
-        (after, F.lit("final_rows"), F.lit(1)),
-    ]
-    tally = union_all(
-        rows.select(outcome.alias("outcome"), weight.alias("weight"))
-        for rows, outcome, weight in outcomes
+    compared = lookup(before, offered, id_column).select(
+        F.count_if(is_updated).alias("updated"), F.count_if(~is_updated).alias("unchanged")
     )
-
-    def count(outcome: str) -> Column:
-        return total(F.when(F.col("outcome") == outcome, F.col("weight")))
-
-    return tally.select(
+    rejected = newest.where(F.isnull(id_column)).select(total("lines")).scalar()
+    final_rows = after.select(F.count("*")).scalar()
+    return compared.select(
         F.lit(feed).alias("source_table"),
-        count("rejected").alias("rejected"),
-        (count("final_rows") - count("updated") - count("unchanged")).alias("inserted"),
-        *[count(outcome).alias(outcome) for outcome in ("updated", "unchanged", "final_rows")],
+        rejected.alias("rejected"),
+        (final_rows - F.col("updated") - F.col("unchanged")).alias("inserted"),
+        "updated",
+        "unchanged",
+        final_rows.alias("final_rows"),
     )
 
 
@@ -122,7 +112,7 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
 
     The reasons are header, too_few_fields, too_many_fields, bad_value and missing_id. For a
     bad value, `bad_column` names the leftmost one. Values go through the parser that loads
-    the feeds, so a line is faulty here exactly when the load loses something of it.
+    the feeds, so a value is bad here exactly when the load turns it into null.
     """
     filled = lines.where(F.trim("line_text") != "")
     return union_all(

@@ -23,6 +23,8 @@ from orderlake.sources.versioned import Progress, VersionedTable
 ORDER_COLUMNS = tuple(ORDERS.names)
 ORDER_DETAILS = ORDER_COLUMNS[1:]
 
+_DAILY_WRITER = "landed days"
+
 
 def is_delete() -> Column:
     """True for a change that deletes its order."""
@@ -75,12 +77,13 @@ def upsert_orders(
 
 def day_progress(day: date) -> Progress:
     """The mark that a table carries once a landed day has been applied to it."""
-    return Progress("landed days", day.toordinal())
+    return Progress(_DAILY_WRITER, day.toordinal())
 
 
 def days_to_apply(lake: Lake, table: VersionedTable) -> list[date]:
     """List the landed days after the last one applied to `table`."""
-    return [day for day in lake.landed_days() if not table.has_reached(day_progress(day))]
+    applied = table.progress_of(_DAILY_WRITER)
+    return lake.landed_days(after=date.fromordinal(applied.position) if applied else None)
 
 
 def merge_each_day(lake: Lake, orders: VersionedTable) -> None:

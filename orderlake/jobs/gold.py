@@ -8,7 +8,6 @@ input, are shuffled once, by order; an order too large for one task is split.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.concurrency import map_concurrently
 from orderlake.functions.money import finite, total
 from orderlake.functions.order_json import decode_orders, order_value
 from orderlake.functions.text import trimmed_upper
@@ -193,20 +192,3 @@ def write_gold(lake: Lake, name: str, report: DataFrame) -> DataFrame:
     """Store a report as the next version of a Gold table, and return it as stored."""
     table = lake.gold(name)
     return table.read(table.overwrite(report))
-
-
-def build_gold(lake: Lake) -> None:
-    """Build the reports on orders from the lake's Bronze tables, totalling each order once."""
-    orders, lines, customers, products = (
-        lake.bronze(name).read() for name in ("orders", "order_items", "customers", "products")
-    )
-    totals = write_gold(lake, "order_totals", order_totals(orders, lines))
-    reports = {
-        "order_lines": order_lines(orders, lines, customers, products),
-        "daily_revenue": daily_revenue(totals),
-        "top_products": top_products(orders, lines),
-        "customer_value": customer_value(totals),
-        "city_revenue": city_revenue(totals, customers),
-        "cohort_retention": cohort_retention(orders),
-    }
-    map_concurrently(lake.spark, lambda name: write_gold(lake, name, reports[name]), reports)

@@ -85,9 +85,3 @@ def write_silver(lake: Lake, name: str, rows: DataFrame) -> DataFrame:
     }
     map_concurrently(lake.spark, lambda table: table.overwrite(outputs[table]), outputs)
     return lake.silver(name).read()
-
-
-def build_silver(lake: Lake) -> None:
-    """Clean the lake's Bronze orders, lines, customers and products into Silver."""
-    for name in CLEANINGS:
-        write_silver(lake, name, lake.bronze(name).read())

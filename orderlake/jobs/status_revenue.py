@@ -92,6 +92,8 @@ class StatusRevenue:
         progress = day_progress(day)
         if self.summary.storage.has_reached(progress):
             return
+        if days_to_apply(self.lake, self.summary.storage)[:1] != [day]:
+            raise ValueError(f"{day} is not the next landed day")
         moves = _moves_by(self.lake.raw(day).read(), self._moves.read())
         effects = _effects(self._moves.read_written(self._moves.append(moves, progress)))
         affected = _summed(effects.unionByName(self.summary.read(), allowMissingColumns=True))

@@ -66,11 +66,11 @@ class Lake:
             for value, folder in files.partition_folders(self.spark, staged, _DAY).items():
                 self.raw(date.fromisoformat(value)).overwrite_with_folder(folder, rows.schema)
 
-    def landed_days(self) -> list[date]:
-        """List the days that have landed, oldest first."""
+    def landed_days(self, after: date | None = None) -> list[date]:
+        """List the days that have landed, or those `after` a given one, oldest first."""
         names = files.list_names(self.spark, f"{self.root}/raw")
         days = [date.fromisoformat(name) for name in names if re.fullmatch(r"[\d-]{10}", name)]
-        return [day for day in days if self.raw(day).exists()]
+        return [day for day in days if (not after or day > after) and self.raw(day).exists()]
 
     def read_landed(self, schema: StructType) -> DataFrame:
         """Read the current contents of all landed days in one scan."""

@@ -71,6 +71,8 @@ def test_refresh_merges_only_affected_groups_and_exactly_once(lake, land, rows,
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(KeyedTable, "upsert", lambda *_: 1 / 0)
         revenue.refresh(FIRST)
+    with pytest.raises(ValueError, match="not the next landed day"):
+        revenue.refresh(SECOND)
     revenue.refresh(FIRST)
     revenue.refresh(FIRST)
     expected = [(None, "a", 1, 0.25), (None, "c", 1, 0.0), (None, "d", 1, 2.0**120)]
