@@ -8,6 +8,7 @@ from orderlake.operators.joins import lookup
 from orderlake.sources.scratch import materialize
 
 _STEPS_PER_CUT = 5
+_NEIGHBOURS_PER_ROW = 256
 
 
 def basket_pagerank(baskets: Baskets, iterations: int, damping: float) -> DataFrame:
@@ -19,23 +20,25 @@ def basket_pagerank(baskets: Baskets, iterations: int, damping: float) -> DataFr
     """
     pairs = materialize(baskets.ordinary_pairs())
     linked = materialize(baskets.neighbour_counts(pairs).join(_strengths(baskets, pairs), "item"))
+    adjacency = materialize(_adjacency(pairs, linked))
     items = baskets.item_counts().select("item").join(linked, "item", "left")
     item_count, linked_count = items.select(F.count("*"), F.count("neighbours")).first()
     even_share = 1 / max(item_count, 1)
 
     # Items without neighbours all have the same score: the part that every item gets anyway.
     floor = even_share
-    scores = linked.withColumn("score", F.lit(even_share))
+    scores = linked.select("item", F.lit(even_share).alias("score"))
     for step in range(1, iterations + 1):
         floor = even_share * (1 - damping + damping * floor * (item_count - linked_count))
-        received = _handed_on(scores, pairs, baskets.bulk)
-        score = floor + damping * F.col("received")
-        scores = received.join(linked, "item").withColumn("score", score).drop("received")
+        flows = _flows_along(adjacency, scores)
+        if baskets.bulk is not None:
+            flows = flows.unionByName(_flows_across(baskets.bulk, scores.join(linked, "item")))
+        scores = flows.groupBy("item").agg((floor + damping * F.sum("flow")).alias("score"))
         # With bulk baskets a step reads the scores several times, so none may stay unwritten.
         if baskets.bulk is not None or step % _STEPS_PER_CUT == 0:
             scores = materialize(scores)
 
-    return items.join(scores.drop("neighbours"), "item", "left").select(
+    return items.join(scores, "item", "left").select(
         "item",
         F.coalesce("score", F.lit(floor)).alias("score"),
         F.coalesce("neighbours", F.lit(0)).alias("neighbours"),
@@ -51,15 +54,25 @@ def _strengths(baskets: Baskets, pairs: DataFrame) -> DataFrame:
     return weights.groupBy("item").agg(F.sum("shared").alias("strength"))
 
 
-def _handed_on(scores: DataFrame, pairs: DataFrame, bulk: DataFrame | None) -> DataFrame:
-    """Sum what each item with neighbours has `received` from them."""
-    shares = scores.select("item", (F.col("score") / F.col("strength")).alias("share"))
-    flows = lookup(pairs, shares, "item", "inner").select(
-        F.col("other").alias("item"), (F.col("share") * F.col("shared")).alias("flow")
+def _adjacency(pairs: DataFrame, linked: DataFrame) -> DataFrame:
+    """Pack each item's pairs into rows of bounded length, so that each step joins far fewer."""
+    lane = F.pmod(F.xxhash64("other"), F.ceil(F.col("neighbours") / _NEIGHBOURS_PER_ROW))
+    return (
+        lookup(pairs, linked, "item", "inner")
+        .groupBy("item", "strength", lane.alias("lane"))
+        .agg(F.collect_list(F.struct("other", "shared")).alias("targets"))
     )
-    if bulk is not None:
-        given = lookup(bulk, shares, "item", "inner")
-        pooled = given.groupBy("basket").agg(F.sum("share").alias("pool"))
-        from_others = (F.col("pool") - F.col("share")).alias("flow")
-        flows = flows.unionByName(lookup(given, pooled, "basket").select("item", from_others))
-    return flows.groupBy("item").agg(F.sum("flow").alias("received"))
+
+
+def _flows_along(adjacency: DataFrame, scores: DataFrame) -> DataFrame:
+    """The `flow` that reaches an `item` from each neighbour through ordinary baskets."""
+    share = (F.col("score") / F.col("strength")).alias("share")
+    edges = lookup(adjacency, scores, "item").select(share, F.inline("targets"))
+    return edges.selectExpr("other AS item", "share * shared AS flow")
+
+
+def _flows_across(bulk: DataFrame, scores: DataFrame) -> DataFrame:
+    """The `flow` that reaches an `item` from all the others in each of its bulk baskets."""
+    given = lookup(bulk, scores.selectExpr("item", "score / strength AS share"), "item", "inner")
+    pooled = given.groupBy("basket").agg(F.sum("share").alias("pool"))
+    return lookup(given, pooled, "basket").selectExpr("item", "pool - share AS flow")
