@@ -5,7 +5,6 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
-from contextlib import suppress
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +21,6 @@ from orderlake.sources.topics import STARTS, Topic, open_topic
 from orderlake.sources.versioned import VersionedTable
 from orderlake.streaming import aggregates, orders, tables, timelines
 from orderlake.streaming.cutoff import HourlyCutoff
-from orderlake.streaming.job import StreamJob
 from orderlake.streaming.monitor import with_lag_monitor
 
 Arguments = argparse.Namespace
@@ -114,25 +112,27 @@ def compact(spark: SparkSession, args: Arguments) -> None:
 def follow(spark: SparkSession, args: Arguments) -> None:
     """Print a table's rows and then its appends as they come."""
     rows = tables.table_stream(VersionedTable(spark, args.table), args.checkpoint)
-    _run(tables.print_rows(rows, args.checkpoint), args)
+    tables.print_rows(rows, args.checkpoint).run(args.seconds)
 
 
 def count(spark: SparkSession, args: Arguments) -> None:
     """Append a live counter to a table of ids."""
     ticks = live_counter(spark, args.rate)
-    _run(tables.append_counter(ticks, VersionedTable(spark, args.table), args.checkpoint), args)
+    job = tables.append_counter(ticks, VersionedTable(spark, args.table), args.checkpoint)
+    job.run(args.seconds)
 
 
 def ingest(spark: SparkSession, args: Arguments) -> None:
     """Append the files of a CSV feed to a table as they arrive."""
     table = VersionedTable(spark, args.table)
-    _run(tables.ingest_feed(Lake(spark, args.lake), args.feed, table), args)
+    tables.ingest_feed(Lake(spark, args.lake), args.feed, table).run(args.seconds)
 
 
 def produce(spark: SparkSession, args: Arguments) -> None:
     """Publish invented orders to a topic at a steady rate, then report where they went."""
     ticks, reports = live_counter(spark, args.rate), VersionedTable(spark, args.reports)
-    _run(orders.feed_orders(ticks, _topic(spark, args), reports, args.checkpoint, args.seed), args)
+    job = orders.feed_orders(ticks, _topic(spark, args), reports, args.checkpoint, args.seed)
+    job.run(args.seconds)
     if reports.exists():
         messaging.delivery_summary(reports.read()).show()
 
@@ -140,27 +140,29 @@ def produce(spark: SparkSession, args: Arguments) -> None:
 def consume(spark: SparkSession, args: Arguments) -> None:
     """Keep a table current from the orders topic."""
     table = VersionedTable(spark, args.table)
-    _run(CONSUMERS[args.consumer](_topic(spark, args, args.start), table, args.checkpoint), args)
+    job = CONSUMERS[args.consumer](_topic(spark, args, args.start), table, args.checkpoint)
+    job.run(args.seconds)
 
 
 def monitor(spark: SparkSession, args: Arguments) -> None:
     """Consume orders into a table, recording each batch's rate and lag in another."""
     topic = _topic(spark, args, args.start)
     consumer = orders.consume_orders(topic, VersionedTable(spark, args.table), args.checkpoint)
-    _run(with_lag_monitor(consumer, topic, VersionedTable(spark, args.metrics)), args)
+    with_lag_monitor(consumer, topic, VersionedTable(spark, args.metrics)).run(args.seconds)
 
 
 def close_hours(spark: SparkSession, args: Arguments) -> None:
     """Close hourly order totals for good after an allowed lateness, and divert later orders."""
     lake = Lake(spark, args.lake)
     hours = HourlyCutoff(lake, timedelta(hours=args.late_hours))
-    _run(hours.job(_topic(spark, args, args.start), lake.checkpoint("close_hours")), args)
+    hours.job(_topic(spark, args, args.start), lake.checkpoint("close_hours")).run(args.seconds)
 
 
 def relay(spark: SparkSession, args: Arguments) -> None:
     """Pass readable orders on to another topic, adding their totals."""
     destination = open_topic(spark, args.to_address, args.to_topic, options=dict(args.option))
-    _run(orders.relay_orders(_topic(spark, args, args.start), destination, args.checkpoint), args)
+    job = orders.relay_orders(_topic(spark, args, args.start), destination, args.checkpoint)
+    job.run(args.seconds)
 
 
 def list_plans(spark: SparkSession, args: Arguments) -> None:
@@ -182,16 +184,6 @@ def _topic(spark: SparkSession, args: Arguments, start: str = "earliest") -> Top
     return open_topic(spark, args.address, args.topic, start, dict(args.option))
 
 
-def _run(job: StreamJob, args: Arguments) -> None:
-    if args.seconds == 0:
-        job.catch_up()
-        return
-    query = job.start()
-    with suppress(KeyboardInterrupt):
-        query.awaitTermination(args.seconds)
-    job.stop(query)
-
-
 _OPTIONS = {
     "consumer": {"choices": CONSUMERS, "help": "what the table holds"},
     "feed": {"choices": FEEDS, "help": "the feed whose Bronze folder is watched"},
@@ -202,7 +194,7 @@ _OPTIONS = {
     "--to-version": {"required": True, "type": int, "help": "the version to bring back"},
     "--sort-by": {"nargs": "+", "default": [], "help": "columns that filters and merges use"},
     "--checkpoint": {"required": True, "help": "folder for the stream's progress"},
-    "--seconds": {"type": int, "help": "stop after this long, 0 once caught up; by default never"},
+    "--seconds": {"type": int, "help": "stop after this long, or with 0 once caught up"},
     "--address": {"required": True, "help": "kafka://host:port, or a folder of messages"},
     "--topic": {"default": ORDERS_TOPIC, "help": "name of the topic"},
     "--option": {

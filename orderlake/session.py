@@ -36,12 +36,20 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """
     chosen = {**_STARTUP_SETTINGS, **(settings or {})}
     spark = SparkSession.builder.appName("orderlake").config(map=chosen).getOrCreate()
-    for name, value in RECOMMENDED_SETTINGS.items():
+    recommended = dict(RECOMMENDED_SETTINGS)
+    if is_local(spark):
+        recommended[_SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
+    for name, value in recommended.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Tell whether the whole session runs in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions, from which jobs size their own splits."""
     return int(spark.conf.get(_SHUFFLE_PARTITIONS))

@@ -12,8 +12,11 @@ BATCH_BYTES_PER_PARTITION = 256 * 2**20
 def watch(spark: SparkSession, schema: StructType) -> DataStreamReader:
     """Return a stream reader for the files in a folder and below it.
 
-    A backlog is worked off in batches sized to the session's shuffle partitions.
+    A backlog is worked off in batches sized to the session's shuffle partitions. Files of any
+    age count, where Spark would silently skip those a week older than the newest.
     """
-    batch_bytes = shuffle_partitions(spark) * BATCH_BYTES_PER_PARTITION
-    reader = spark.readStream.schema(schema)
-    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
+    return spark.readStream.schema(schema).options(
+        recursiveFileLookup=True,
+        maxBytesPerTrigger=shuffle_partitions(spark) * BATCH_BYTES_PER_PARTITION,
+        maxFileAge="36500d",
+    )

@@ -1,14 +1,15 @@
 """Message topics, on a Kafka cluster or as Parquet files in a folder, behind one interface."""
 
 import json
+import re
 import time
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -16,6 +17,7 @@ from orderlake.operators.joins import matching
 from orderlake.schemas import ENVELOPE, ORDERS_TOPIC
 from orderlake.sources import files
 from orderlake.sources.arrivals import watch
+from orderlake.sources.scratch import materialize
 from orderlake.sources.versioned import Progress
 
 STARTS = ("earliest", "latest")
@@ -31,6 +33,9 @@ _KAFKA_NAMES = {
     "msg_value": "value",
 }
 
+_NEXT_OFFSETS = "_next_offsets.json"
+
+# Spark's increasing ids count the rows of a task below this number, and the tasks above it.
 _ROWS_PER_TASK = 2**33
 
 
@@ -132,48 +137,72 @@ class FolderTopic(Topic):
         messages = self._load(watch(self.spark, ENVELOPE))
         if self.start == "earliest":
             return messages
-        skipped = files.remember(self.spark, f"{checkpoint}/skipped-offsets", self._last_offsets)
-        by_partition = F.from_json(F.lit(json.dumps(skipped)), "map<string, bigint>")
-        last_skipped = F.try_element_at(by_partition, F.col("partition_no").cast("string"))
-        return messages.where(last_skipped.isNull() | (F.col("msg_offset") > last_skipped))
+        starts = files.remember(
+            self.spark, f"{checkpoint}/start-offsets", lambda: _next_offsets(self.read())
+        )
+        return messages.where(F.col("msg_offset") >= _offset_of(F.col("partition_no"), starts))
 
     def publish(self, values: DataFrame, progress: Progress | None = None) -> DataFrame:
         """Write one folder of messages, unless the send with this `progress` is there already.
 
-        Each task writes a partition of its own. Offsets rise from send to send, with gaps.
+        Each task writes a partition of its own, whose offsets go on from the last send's.
         """
         send = f"{progress.writer}-{progress.position}" if progress else uuid.uuid4().hex
-        folder = f"{self.address}/{self.name}-{send}"
-        if not files.exists(self.spark, folder):
-            names = files.list_names(self.spark, self.address)
-            first_offset = _ROWS_PER_TASK * sum(not name.startswith("_") for name in names)
-            place_in_task = F.monotonically_increasing_id() % _ROWS_PER_TASK
-            messages = values.select(
-                F.lit(self.name).alias("topic"),
-                F.spark_partition_id().alias("partition_no"),
-                (place_in_task + first_offset).alias("msg_offset"),
-                F.current_timestamp().alias("msg_time"),
-                F.lit(0).alias("timestamp_type"),
-                F.lit(None).cast("binary").alias("msg_key"),
-                F.col("msg_value").cast("binary"),
-            )
-            with files.staging_folder(self.spark, self.address) as staged:
-                messages.write.parquet(staged)
-                files.move_into_place(self.spark, staged, folder)
+        sends = self._sends()
+        folder = next((found for found in sends if found.endswith(f"-{send}")), None)
+        if folder is None:
+            folder = f"{self.address}/{self.name}-{len(sends):010}-{send}"
+            self._write(values, self._offsets_after(sends), folder)
         return self.spark.read.schema(ENVELOPE).parquet(folder)
 
     def read_from(self, offsets: Mapping[int, int]) -> DataFrame:
         new_partition = ~F.col("partition_no").isin(*offsets)
         return self.read().where(new_partition | (F.col("msg_offset") >= min(offsets.values())))
 
-    def _last_offsets(self) -> dict[int, int]:
-        return dict(self.read().groupBy("partition_no").max("msg_offset").collect())
+    def _sends(self) -> list[str]:
+        names = files.list_names(self.spark, self.address)
+        own = re.compile(rf"{re.escape(self.name)}-\d{{10}}-")
+        return [f"{self.address}/{name}" for name in names if own.match(name)]
+
+    def _offsets_after(self, sends: list[str]) -> list[int]:
+        if sends:
+            return files.read_json(self.spark, f"{sends[-1]}/{_NEXT_OFFSETS}")
+        return _next_offsets(self.read()) if files.exists(self.spark, self.address) else []
+
+    def _write(self, values: DataFrame, offsets: list[int], folder: str) -> None:
+        place_in_task = F.monotonically_increasing_id() % _ROWS_PER_TASK
+        messages = values.select(
+            F.lit(self.name).alias("topic"),
+            F.spark_partition_id().alias("partition_no"),
+            (_offset_of(F.spark_partition_id(), offsets) + place_in_task).alias("msg_offset"),
+            F.current_timestamp().alias("msg_time"),
+            F.lit(0).alias("timestamp_type"),
+            F.lit(None).cast("binary").alias("msg_key"),
+            F.col("msg_value").cast("binary"),
+        )
+        with files.staging_folder(self.spark, self.address) as staged:
+            written = materialize(messages, f"{staged}/send")
+            reached = _next_offsets(written, offsets)
+            files.write_json(self.spark, f"{staged}/send/{_NEXT_OFFSETS}", reached)
+            files.move_into_place(self.spark, f"{staged}/send", folder)
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         messages = reader.options(**self.options).parquet(self.address)
         return messages.where(F.col("topic") == self.name)
 
 
+def _next_offsets(messages: DataFrame, before: Sequence[int] = ()) -> list[int]:
+    """List the offset that follows `messages` in each partition, or else the one from `before`."""
+    last = messages.groupBy("partition_no").max("msg_offset").collect()
+    offsets = dict(enumerate(before)) | {partition: offset + 1 for partition, offset in last}
+    return [offsets.get(partition, 0) for partition in range(max(offsets, default=-1) + 1)]
+
+
+def _offset_of(partition: Column, offsets: Sequence[int]) -> Column:
+    listed = F.from_json(F.lit(json.dumps(offsets)), "array<bigint>")
+    return F.coalesce(F.get(listed, partition), F.lit(0))
+
+
 def open_topic(
     spark: SparkSession,
     address: str,

@@ -1,7 +1,11 @@
 """Running a stream: live, or just until it has caught up, always from its checkpoint."""
 
+import math
+import signal
 import threading
-from collections.abc import Callable, Sequence
+import time
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -55,6 +59,21 @@ class StreamJob:
         """Stop a started query, and deliver whatever was pending or cut short by the stop."""
         query.stop()
         self.catch_up()
+        # A live counter gets one batch per start, which the unfinished one may have used up.
+        self.catch_up()
+
+    def run(self, seconds: float | None = None) -> None:
+        """Run in the main thread for `seconds`, or until Ctrl-C or SIGTERM, and `stop` cleanly."""
+        if seconds == 0:
+            self.catch_up()
+            return
+        with _stop_signals() as received:
+            query = self.start()
+            deadline = time.monotonic() + (seconds or math.inf)
+            ended = False
+            while not (ended or received or time.monotonic() >= deadline):
+                ended = query.awaitTermination(1)
+        self.stop(query)
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
         writer = self.source.writeStream.outputMode(self.output_mode).foreachBatch(self._handle)
@@ -75,3 +94,18 @@ class StreamJob:
             if (batch_id + 1) % self.compact_every == 0:
                 for table in filter(VersionedTable.exists, self.tables):
                     table.compact()
+
+
+@contextmanager
+def _stop_signals() -> Iterator[list[int]]:
+    """Only note requests to stop. PySpark's own handler would break off the call it interrupts."""
+    received: list[int] = []
+    handlers = {
+        number: signal.signal(number, lambda arrived, _: received.append(arrived))
+        for number in (signal.SIGINT, signal.SIGTERM)
+    }
+    try:
+        yield received
+    finally:
+        for number, handler in handlers.items():
+            signal.signal(number, handler)

@@ -1,5 +1,6 @@
 """The CSV lines here, broken ones included, are made up for the tests."""
 
+import os
 from datetime import date
 from pathlib import Path
 
@@ -95,3 +96,12 @@ def test_restarted_ingest_loads_only_new_files(lake, table):
     write_file(lake, "departments", "tuesday.csv", "1,Toys")
     assert ingest_feed(lake, "departments", table).catch_up().lastProgress.numInputRows == 1
     assert_rows(table.read(), [(1, "Toys", "monday 1.csv"), (1, "Toys", "tuesday.csv")])
+
+
+def test_file_that_arrives_with_an_old_date_is_ingested_too(lake, table):
+    write_file(lake, "departments", "today.csv", "1,Toys")
+    ingest_feed(lake, "departments", table).catch_up()
+    write_file(lake, "departments", "archived.csv", "2,Books")
+    os.utime(f"{lake.feed_folder('departments')}/archived.csv", (1e9, 1e9))
+    ingest_feed(lake, "departments", table).catch_up()
+    assert table.read().count() == 2

@@ -1,3 +1,5 @@
+import os
+import signal
 import time
 from dataclasses import replace
 
@@ -87,6 +89,18 @@ def test_live_counter_stops_cleanly_without_gaps(spark, table, checkpoint):
     assert not spark.streams.active
 
 
+@pytest.mark.parametrize("stop_signal", [signal.SIGINT, signal.SIGTERM])
+def test_signal_stops_a_run_once_nothing_is_pending(counter_job, inbox, table, stop_signal):
+    def write_then_signal(batch, progress):
+        counter_job.write_batch(batch, progress)
+        if progress.position == 0:
+            deliver(inbox, [(2, START)], TICKS)
+            os.kill(os.getpid(), stop_signal)
+
+    replace(counter_job, write_batch=write_then_signal).run()
+    assert ids(table) == [0, 1, 2]
+
+
 def test_follower_gets_the_present_rows_and_then_appends(spark, table, follow, capsys):
     table.overwrite(spark.range(50, 60))
     table.overwrite(spark.range(4, numPartitions=2))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from orderlake import open_topic
-from orderlake.jobs.audits import delivery_reconciliation
+from orderlake.jobs.audits import delivery_reconciliation, offset_audit
 from orderlake.jobs.messaging import delivery_summary, send_orders
 from orderlake.plans import publishing
 from orderlake.schemas import ENVELOPE, JSON_NAMES, WEB_ORDER
@@ -67,6 +67,14 @@ def test_each_message_gets_its_own_position_and_a_report(topic, orders, table):
     assert_rows(summary, [(0, 6, 0), (1, 6, 0)])
 
 
+def test_offsets_go_on_without_gaps_from_recorded_messages_and_earlier_sends(topic, orders, table):
+    deliver(topic.address, [message(40, partition=1)])
+    for batch in (orders, orders.coalesce(1), orders):
+        send_orders(batch, topic, table)
+    figures = ["partition_no", "first_offset", "last_offset", "missing_offsets", "repeated_rows"]
+    assert_rows(offset_audit(topic.read()).select(figures), [(0, 0, 11, 0, 0), (1, 40, 46, 0, 0)])
+
+
 def test_failed_send_is_reported_and_raised(topic, orders, table):
     unsendable = orders.withColumn("brand", F.raise_error("line is down").cast("string"))
     with pytest.raises(Exception, match="line is down"):
