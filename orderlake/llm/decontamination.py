@@ -175,7 +175,9 @@ def _normalised_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashed_words(pc.replace_substring_regex(spaced, _UNSPACED_LETTER, r" \0 "), _SEPARATORS)
 
 
-def _block_matches(benchmark: DataFrame, max_error_rate: float, block_bytes: int) -> Iterator[Column]:
+def _block_matches(
+    benchmark: DataFrame, max_error_rate: float, block_bytes: int
+) -> Iterator[Column]:
     """For each block of the benchmark, yield a column with the matches in a document's `text`."""
     if not 0 <= max_error_rate < 1:
         raise ValueError("the error rate must be at least 0 and below 1")

@@ -54,7 +54,7 @@ def render(html: str) -> str:
     Blocks start a new line and paragraphs follow a blank one. List items have bullets or numbers
     and hang below them, table cells line up in columns, and preformatted text stays as it is.
     """
-    html = html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     return "\n".join(_lay_out(visible_tree(html)))
 
 

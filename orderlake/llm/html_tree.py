@@ -99,7 +99,7 @@ def visible_tree(html: str) -> Element:
 
 
 def _decoded(text: str) -> str:
-    return unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text
+    return unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text
 
 
 class _TreeBuilder:
@@ -131,8 +131,8 @@ class _TreeBuilder:
         if tag in CELLS and self._innermost({"tr"}) < self._innermost(_TABLE_SCOPES):
             self.start("tr")
         element = self._attach(tag, attribute_text)
-        closes_itself = attribute_text[-1:] == "/" and (tag in _FOREIGN or self._innermost(_FOREIGN))
-        if tag not in _VOID and not closes_itself:
+        is_foreign = tag in _FOREIGN or self._innermost(_FOREIGN)
+        if tag not in _VOID and not (is_foreign and attribute_text.endswith("/")):
             self._depths[tag].append(len(self._open))
             self._open.append(element)
 
@@ -156,7 +156,8 @@ class _TreeBuilder:
         attributes = {name.lower(): "".join(values) for name, *values in found}
         style = dict(_STYLE.findall(attributes.get("style", "").lower()))
         stated = {"visible": True, "hidden": False, "collapse": False}
-        element = Element(tag, attributes, stated.get(style.get("visibility"), self.current.visible))
+        visible = stated.get(style.get("visibility"), self.current.visible)
+        element = Element(tag, attributes, visible)
         hidden = "hidden" in attributes or (tag == "dialog" and "open" not in attributes)
         if tag in _NEVER_SHOWN or style.get("display", "none" if hidden else "") == "none":
             return element

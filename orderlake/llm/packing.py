@@ -48,7 +48,8 @@ def cut_into_pieces(
                 for ids in encoded.to_pylist():
                     ids += ending
                     for at in range(0, len(ids), step):
-                        pieces.append((row, at // ID_BYTES, ids[at : at + step], len(ids) // ID_BYTES))
+                        piece = ids[at : at + step]
+                        pieces.append((row, at // ID_BYTES, piece, len(ids) // ID_BYTES))
                     row += 1
                 rows, *columns = map(pa.array, zip(*pieces))
                 names = ["doc_id", "start", "ids", "doc_tokens"]

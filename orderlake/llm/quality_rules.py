@@ -175,6 +175,6 @@ def _repeated_words(windows: Column) -> Column:
 
         return F.aggregate(F.transform(starts, own_words), F.lit(0), lambda sum_, own: sum_ + own)
 
-    placed = F.transform(windows, lambda hash_, at: F.struct(hash_.alias("hash"), at.alias("start")))
+    placed = F.transform(windows, lambda one, at: F.struct(one.alias("hash"), at.alias("start")))
     repeated = let(let(F.sort_array(placed), starts_of_repeats), covered)
     return F.when(count_repeats(windows) > 0, repeated).otherwise(0)

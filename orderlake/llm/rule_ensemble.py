@@ -81,13 +81,14 @@ def text_statistics(text: Column | str) -> Column:
 
     def describe(found: Column, lines: Column, letters: Column) -> Column:
         n_words = F.size(found)
+        said_twice = F.filter(found, lambda word, place: word == F.get(found, place + 1))
         statistics = {
             "words": n_words.cast("double"),
             "word_length": ratio(letters, n_words),
             "line_length": ratio(n_words, F.size(lines)),
             "repeated_words": ratio(count_repeats(found), n_words),
             "repeated_lines": ratio(count_repeats(lines), F.size(lines)),
-            "stutters": ratio(F.size(F.filter(found, lambda w, i: w == F.get(found, i + 1))), n_words),
+            "stutters": ratio(F.size(said_twice), n_words),
             "capitals": ratio(characters(r"\p{Lu}+"), letters),
             "digits": ratio(characters("[0-9]+"), letters),
             "stops": ratio(characters("[.,!?;:]+"), n_words),

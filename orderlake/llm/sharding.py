@@ -58,7 +58,8 @@ def assign_shards(
     """
     if shards < 1 or ranges_per_shard < 1:
         raise ValueError("there must be at least one shard, and one range for each")
-    fields = records.select(whole_record(), F.greatest(size, F.lit(1)).cast("bigint"), key, tiebreak)
+    weight = F.greatest(size, F.lit(1)).cast("bigint")
+    fields = records.select(whole_record(), weight, key, tiebreak)
     named = fields.toDF("record", "size", "key", "tiebreak")
     stored = materialize(named.withColumn("serial", F.monotonically_increasing_id()))
 

@@ -121,7 +121,7 @@ def _weighted_texts(
 
 
 def _to_planes(values: np.ndarray) -> bytes:
-    """Write all first bytes, then all second ones and so on. Shuffle compression drops the zeros."""
+    """Write all first bytes, then all second ones and so on, so that the zeros compress away."""
     return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
 
 

@@ -127,7 +127,8 @@ class Template:
     def __init__(self, source: str, constants: Mapping[str, Any] | None = None):
         steps = fold(parse(source), constants or {}).children
         messages = Node("name", "messages")
-        loops = [at for at, step in enumerate(steps) if step.kind == "for" and messages in step.children]
+        subjects = [step.children[0] if step.kind == "for" else None for step in steps]
+        loops = [at for at, subject in enumerate(subjects) if subject == messages]
         if len(loops) != 1:
             raise TemplateError("a template must loop over messages once, at its top level")
         (at,), known = loops, set()
@@ -136,7 +137,9 @@ class Template:
         self._turn = _generate(steps[at].children[1], known | {self._message, "loop"})
         self._closing = _generate(Node("block", None, steps[at + 1 :]), known)
 
-    def render(self, messages: Sequence[dict], first: int = 0, total: int | None = None) -> Rendering:
+    def render(
+        self, messages: Sequence[dict], first: int = 0, total: int | None = None
+    ) -> Rendering:
         """Render a conversation, or those of its `total` turns that start at index `first`."""
         total = len(messages) if total is None else total
         scope, output = {}, Rendering()

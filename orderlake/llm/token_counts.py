@@ -80,7 +80,7 @@ def _with_suffix_sums(counts: DataFrame) -> DataFrame:
     )
     in_band = Window.partitionBy("band").orderBy(F.desc("n_tokens"))
     summed = banded.join(carried, "band").withColumns(
-        {f"{name}_at_least": F.col(name) + F.sum(own).over(in_band) for name, own in amounts.items()}
+        {f"{of}_at_least": F.col(of) + F.sum(own).over(in_band) for of, own in amounts.items()}
     )
     cut_off = F.col("tokens_at_least") - F.col("documents_at_least") * F.col("n_tokens")
     return summed.select(

@@ -36,7 +36,9 @@ INDEX_SUFFIX = ".index.jsonl"
 INDEX = "archive string, offset bigint, length bigint, record_type string, url string"
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
 _BUFFER_BYTES = 1 << 20
@@ -65,7 +67,8 @@ def page_records(
     as `about:blank`, and line breaks in one are percent-encoded. Other columns are ignored.
     """
     payload = or_empty("html").cast("binary")
-    rows = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("sha"))
+    digest = F.sha2(payload, 256).alias("sha")
+    rows = pages.select("page_id", "url", payload.alias("payload"), digest)
     payloads = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("sha")
     originals = payloads.agg(F.min("page_id").alias("original"), F.count("*").alias("copies"))
     rows = lookup(rows, materialize(originals.where(F.col("copies") > 1)), "sha")
@@ -178,8 +181,9 @@ def page_captures(records: DataFrame) -> DataFrame:
     revisits = described.where(F.col("record_type") == "revisit")
     resolved = lookup(revisits, originals, {"original": "record_id"})
     captures = resolved.select("page_id", "of.bytes", "of.digest", "record_type", "of.page_id")
-    captures = captures.union(responses.select("page_id", "bytes", "digest", "record_type", F.lit(None)))
-    return captures.toDF("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    own = responses.select("page_id", "bytes", "digest", "record_type", F.lit(None))
+    names = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    return captures.union(own).toDF(*names)
 
 
 @contextmanager
@@ -204,7 +208,9 @@ def _record_id(page_id: str) -> Column:
     return F.regexp_replace(digits, pattern, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
-def _normalise(source: str, archive: str, folder: str, level: int, limit: int | None = None) -> dict:
+def _normalise(
+    source: str, archive: str, folder: str, level: int, limit: int | None = None
+) -> dict:
     """Rewrite one archive, or its first `limit` records."""
     file_system, path = _locate(source)
     records, fault, complete_bytes = 0, None, 0
