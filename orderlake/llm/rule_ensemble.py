@@ -8,6 +8,7 @@ scoring needs no model on the executors, no Python and no shuffle.
 
 import math
 import operator
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -138,9 +139,10 @@ def fit_rules(
     grower = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=128, seed=0)
     forest = grower.fit(with_features(names))
     roots = [tree._java_obj.rootNode() for tree in forest.trees]
-    rules = sorted({rule for root in roots for rule in _paths(root, names, ())})
-    if not rules:
+    paths = {rule for root in roots for rule in _paths(root, names, ())}
+    if not paths:
         return prior
+    rules = _simplest_of_equals(paths, examples)
     lasso = LogisticRegression(regParam=penalty, elasticNetParam=1.0, maxIter=60, tol=1e-5)
     fitted = lasso.fit(with_features([_as_sql(rule) for rule in rules]))
     weights = zip(rules, fitted.coefficients.toArray().tolist())
@@ -176,5 +178,26 @@ def _paths(node: Any, names: list[str], path: Rule) -> Iterator[Rule]:
         yield from _paths(child, names, rule)
 
 
+def _simplest_of_equals(paths: set[Rule], examples: DataFrame) -> list[Rule]:
+    """Of rules that divide the examples alike, keep those with the fewest conditions.
+
+    The lasso would share a weight among them all, and idle conditions only misjudge other
+    texts. A rule's examples are told by the exclusive or of their hashes.
+    """
+    rules = sorted(paths, key=lambda rule: (len(rule), rule))
+    holding = F.expr(f"posexplode(array({', '.join(map(_as_sql, rules))})) AS (rule, holds)")
+    marked = examples.withColumn("mark", F.xxhash64(F.monotonically_increasing_id()))
+    sides = marked.select("mark", holding).groupBy("rule", "holds").agg(F.bit_xor("mark"))
+    divisions = defaultdict(set)
+    for number, _, side in sides.collect():
+        divisions[number].add(side)
+    fewest: dict[frozenset, int] = {}
+    return [
+        rule
+        for number, rule in enumerate(rules)
+        if fewest.setdefault(frozenset(divisions[number]), len(rule)) == len(rule)
+    ]
+
+
 def _as_sql(rule: Rule) -> str:
     return " and ".join(map(str, rule))
