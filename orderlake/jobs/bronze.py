@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlake.concurrency import map_concurrently
+from orderlake.functions.csv_fields import field_text, holds_row, parsed, split_fields
 from orderlake.functions.money import total
 from orderlake.operators.joins import lookup
 from orderlake.operators.mutations import from_source
@@ -22,13 +23,12 @@ from orderlake.sources.feeds import read_feed, read_feed_in_order
 from orderlake.sources.lake import Lake
 from orderlake.sources.scratch import materialize
 
-_QUOTED_FIELD = r'(?<![^,])"(?:[^"\\]|\\.)*+"'
-
 
 def load_feeds(lake: Lake, rows_shown: int = 5) -> DataFrame:
     """Load all six feeds into Bronze tables and return the profile of their columns.
 
-    It also prints the first rows of each table and the order statuses that occur.
+    All order statuses that occur are stored as `order_statuses`, and the first rows of every table
+    are printed.
     """
 
     def load(feed: str) -> DataFrame:
@@ -38,7 +38,8 @@ def load_feeds(lake: Lake, rows_shown: int = 5) -> DataFrame:
     loaded = dict(zip(FEEDS, map_concurrently(lake.spark, load, FEEDS)))
     for rows in loaded.values():
         rows.show(rows_shown)
-    order_statuses(loaded["orders"]).show(100, truncate=False)
+    statuses = lake.bronze("order_statuses")
+    statuses.read(statuses.overwrite(order_statuses(loaded["orders"]))).show(truncate=False)
     return column_profile(loaded)
 
 
@@ -114,7 +115,7 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
     bad value, `bad_column` names the leftmost one. Values go through the parser that loads
     the feeds, so a value is bad here exactly when the load turns it into null.
     """
-    filled = lines.where(F.trim("line_text") != "")
+    filled = lines.where(holds_row(F.col("line_text")))
     return union_all(
         _faults_of(filled.where(F.col("source_table") == feed), schema)
         for feed, schema in FEEDS.items()
@@ -122,34 +123,25 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
 
 
 def _faults_of(lines: DataFrame, schema: StructType) -> DataFrame:
-    line, typed, text = F.col("line_text"), F.col("typed"), F.col("text")
-    id_column = schema.names[0]
-    unquoted = F.when(line.contains('"'), F.regexp_replace(line, _QUOTED_FIELD, "")).otherwise(line)
-    counted = with_computed_once(lines, "surplus", F.size(F.split(unquoted, ",")) - len(schema))
-
-    # Only lines of the right length are parsed, and only the few suspects a second time.
-    complete = F.col("surplus") == 0
-    as_declared = F.from_csv(line, f"{schema.toDDL()}, _corrupt_record string")
-    as_text = F.from_csv(line, ", ".join(f"{name} string" for name in schema.names))
-    parsed = with_computed_once(counted, "typed", F.when(complete, as_declared))
-    suspects = parsed.where(typed[id_column].isNull() | typed["_corrupt_record"].isNotNull())
-
-    is_header = line.rlike(f'^("?){id_column}\\1(,|\\z)')
-    bad_column = F.coalesce(
-        *[F.when(text[name].isNotNull() & typed[name].isNull(), name) for name in schema.names]
-    )
+    fields = F.col("fields")
+    texts = [field_text(fields, place) for place in range(len(schema))]
+    unparsed = [
+        F.when(text.isNotNull() & parsed(text, field.dataType).isNull(), field.name)
+        for text, field in zip(texts, schema)
+    ]
+    split = with_computed_once(lines, "fields", split_fields(F.col("line_text")))
     reason = (
-        F.when(is_header, "header")
-        .when(F.col("surplus") < 0, "too_few_fields")
-        .when(F.col("surplus") > 0, "too_many_fields")
-        .when(bad_column.isNotNull(), "bad_value")
-        .when(text[id_column].isNull(), "missing_id")
+        F.when(texts[0] == schema.names[0], "header")
+        .when(F.size(fields) < len(schema), "too_few_fields")
+        .when(F.size(fields) > len(schema), "too_many_fields")
+        .when(F.isnotnull("unparsed"), "bad_value")
+        .when(texts[0].isNull(), "missing_id")
     )
-    diagnosed = with_computed_once(suspects, "text", F.when(complete, as_text)).select(
+    diagnosed = with_computed_once(split, "unparsed", F.coalesce(*unparsed)).select(
         "line_id",
         "source_table",
         "line_text",
         reason.alias("reason"),
-        F.when(~is_header, bad_column).alias("bad_column"),
+        F.when(reason == "bad_value", F.col("unparsed")).alias("bad_column"),
     )
     return with_values(diagnosed, "reason")

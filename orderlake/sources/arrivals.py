@@ -1,15 +1,19 @@
 """Streams over files that keep arriving in a folder."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterator, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from orderlake.session import shuffle_partitions
+from orderlake.sources import files, scratch
 
 BATCH_BYTES_PER_PARTITION = 256 * 2**20
+DELIVERY = "delivery"
 
 
-def watch(spark: SparkSession, schema: StructType) -> DataStreamReader:
+def watch(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
     """Return a stream reader for the files in a folder and below it.
 
     A backlog is worked off in batches sized to the session's shuffle partitions. Files of any
@@ -20,3 +24,20 @@ def watch(spark: SparkSession, schema: StructType) -> DataStreamReader:
         maxBytesPerTrigger=shuffle_partitions(spark) * BATCH_BYTES_PER_PARTITION,
         maxFileAge="36500d",
     )
+
+
+def deliveries(
+    rows: DataFrame, inbox: str, file_format: str = "parquet", folder_by: Sequence[str] = ()
+) -> Iterator[int]:
+    """Let `rows` arrive as files in a folder, yielding each `delivery` number once it is there."""
+    spark = rows.sparkSession
+    with files.staging_folder(spark, scratch.shared_folder(spark)) as staged:
+        rows.write.save(staged, file_format, partitionBy=[DELIVERY, *folder_by])
+        waiting = files.partition_folders(spark, staged, DELIVERY)
+        if not waiting:
+            # An empty file still makes a batch, in which a job creates its tables.
+            waiting = {"0": f"{staged}/empty"}
+            rows.drop(DELIVERY, *folder_by).write.save(waiting["0"], file_format)
+        for number in sorted(waiting, key=int):
+            files.move_into_place(spark, waiting[number], f"{inbox}/delivery-{number}")
+            yield int(number)

@@ -1,16 +1,18 @@
 """The six headerless CSV feeds in the Bronze zone.
 
 Fields are read by position against the declared schema. One that is missing, empty or does
-not parse becomes null and its row stays; extra fields and blank lines are dropped. No date
-format is set, because only Spark's default also accepts a time after the day.
+not parse becomes null and its row stays; extra fields and blank lines are dropped.
 """
 
+import json
+import re
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderlake.functions.csv_fields import field_text, holds_row, parsed, split_fields
 from orderlake.schemas import FEEDS
 from orderlake.sources import files
 from orderlake.sources.arrivals import watch
@@ -21,7 +23,8 @@ _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a headerless CSV file, or all that lie in and below a folder."""
-    return spark.read.schema(schema).csv(path, recursiveFileLookup=True)
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return _rows(spark.read.text(path, recursiveFileLookup=True), schema)
 
 
 def read_feed(lake: Lake, feed: str) -> DataFrame:
@@ -32,22 +35,46 @@ def read_feed(lake: Lake, feed: str) -> DataFrame:
 def read_feed_in_order(lake: Lake, feed: str) -> DataFrame:
     """Read a feed with a sortable `line_position`: by file, then by place in the file.
 
-    Files are in the order of their paths, shorter ones first, so part-10 follows part-9.
+    Files are in the natural order of their paths: numbers compare by value, so part-10 follows
+    part-9, and all else as text.
     """
-    position = F.struct(
-        F.octet_length("_metadata.file_path").alias("path_length"),
-        F.col("_metadata.file_path"),
-        F.col("_metadata.file_block_start"),
-        F.monotonically_increasing_id().alias("row_no"),
+
+    def naturally(name: str) -> tuple:
+        parts = re.split("([0-9]+)", name)
+        return [int(part) if place % 2 else part for place, part in enumerate(parts)], name
+
+    lines = lake.spark.read.text(lake.feed_folder(feed), recursiveFileLookup=True)
+    folder = lake.feed_folder(feed).removeprefix(lake.root) + "/"
+    names = sorted({path.rpartition(folder)[2] for path in lines.inputFiles()}, key=naturally)
+    listed = F.from_json(F.lit(json.dumps(names)), "array<string>")
+    ranks = lake.spark.tvf.posexplode(listed).toDF("file_no", "file")
+    rows = _rows(
+        lines,
+        FEEDS[feed],
+        file=F.substring_index("_metadata.file_path", folder, -1),
+        block=F.col("_metadata.file_block_start"),
+        row_no=F.monotonically_increasing_id(),
     )
-    return read_feed(lake, feed).withColumn("line_position", position)
+    position = F.struct("file_no", "block", "row_no").alias("line_position")
+    return rows.join(ranks, "file", "left").select(*FEEDS[feed].names, position)
 
 
 def watch_feed(lake: Lake, feed: str) -> DataFrame:
     """Stream the rows of a feed as its files arrive, each with its `file_name`."""
     files.make_folder(lake.spark, lake.feed_folder(feed))
-    rows = watch(lake.spark, FEEDS[feed]).csv(lake.feed_folder(feed))
-    return rows.withColumn("file_name", _file_name())
+    lines = watch(lake.spark, "value string").text(lake.feed_folder(feed))
+    return _rows(lines, FEEDS[feed], file_name=_file_name())
+
+
+def _rows(lines: DataFrame, schema: StructType, **extra: Column) -> DataFrame:
+    """Parse the lines of text files, and add `extra` columns that say where they came from."""
+    line = F.col("value")
+    split = lines.where(holds_row(line)).withColumns({"fields": split_fields(line), **extra})
+    typed = [
+        parsed(field_text(F.col("fields"), place), field.dataType).alias(field.name)
+        for place, field in enumerate(schema)
+    ]
+    return split.select(*typed, *extra)
 
 
 def _file_name() -> Column:

@@ -47,7 +47,39 @@ def test_bad_fields_become_null_and_their_rows_stay(lake):
 
 def test_listing_statuses_parses_one_column(filled_lake):
     statuses = bronze.order_statuses(read_feed(filled_lake, "orders"))
-    assert "ReadSchema: struct<order_status:string>" in physical_plan(statuses)
+    assert "cast(" not in physical_plan(statuses)
+    assert "cast(" in physical_plan(read_feed(filled_lake, "orders"))
+
+
+def test_load_stream_and_quarantine_agree_on_the_format(lake, table, rows):
+    cases = {
+        "1,1,1,1,1.5f,.5": ((1, 1, 1, 1, None, 0.5), "bad_value"),
+        "2,1,1,1,2.,2d": ((2, 1, 1, 1, 2.0, None), "bad_value"),
+        '3,1,1,1,0x1p3,"-4"': ((3, 1, 1, 1, None, -4.0), "bad_value"),
+        "\t": ((None,) * 6, "too_few_fields"),
+        "4" + ",1" * 21_001: ((4, 1, 1, 1, 1.0, 1.0), "too_many_fields"),
+        '5,"1"' + ',"1"' * 21_000: ((5, 1, 1, 1, 1.0, 1.0), "too_many_fields"),
+    }
+    loaded, reasons = zip(*cases.values())
+    write_file(lake, "order_items", "part-0", *cases)
+    assert_rows(read_feed(lake, "order_items"), loaded)
+    ingest_feed(lake, "order_items", table).catch_up()
+    assert_rows(table.read().drop("file_name"), loaded)
+    lines = rows(CSV_LINES, *[(n, "order_items", "f", text) for n, text in enumerate(cases)])
+    assert_rows(bronze.faulty_lines(lines).select("line_id", "reason"), enumerate(reasons))
+
+
+def test_newer_file_wins_whatever_the_length_of_its_name(lake):
+    write_file(lake, "departments", "2023-02-16 full+é.csv", "1,old", "2,old")
+    write_file(lake, "departments", "2023-02-17.csv", "1,new")
+    write_file(lake, "departments", "2023-02-9.csv", "1,older", "2,older")
+    assert_rows(bronze.newest_rows(lake, "departments"), [(1, "new", 3), (2, "old", 2)])
+
+
+def test_load_stores_all_statuses(filled_lake):
+    write_file(filled_lake, "orders", "part-11", *[f",,,status {n}" for n in range(150)])
+    bronze.load_feeds(filled_lake)
+    assert filled_lake.bronze("order_statuses").read().count() == 155
 
 
 def test_load_shows_its_tables_and_can_be_repeated(filled_lake, capsys):
