@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.money import total
@@ -10,8 +10,8 @@ from orderlake.operators.joins import lookup
 from orderlake.operators.rows import one_per_id, with_values
 from orderlake.sources.scratch import materialize
 
-LEVEL_DAYS = 4 * 7
-RHYTHM_DAYS = 52 * 7
+LEVEL_HALF_LIFE_WEEKS = 1.5
+RHYTHM_HALF_LIFE_WEEKS = 26.0
 
 
 def daily_orders(orders: DataFrame) -> DataFrame:
@@ -20,21 +20,33 @@ def daily_orders(orders: DataFrame) -> DataFrame:
     return dated.groupBy("orders_date").agg(F.count("*").alias("actual_orders"))
 
 
-def forecast(daily: DataFrame, first_day: date, days: int) -> DataFrame:
-    """Give `forecast_orders` for `days` days from `first_day`, using only the days before it.
+def forecast(
+    daily: DataFrame,
+    first_day: date,
+    days: int,
+    level_half_life: float = LEVEL_HALF_LIFE_WEEKS,
+    rhythm_half_life: float = RHYTHM_HALF_LIFE_WEEKS,
+) -> DataFrame:
+    """Give `forecast_orders` for `days` days from `first_day`, learning from all days before it.
 
-    The last four weeks set the orders to expect in a week. The last year sets each weekday's
-    share of them, with one extra order per weekday so that thin data leans towards even shares.
+    A week's weight halves with every half-life of its age. The short one sets the orders to
+    expect in a week. The long one sets each weekday's share of them, with one extra order per
+    weekday so that thin data leans towards even shares.
     """
     age = F.datediff(F.lit(first_day), "orders_date")
-    past = daily.where(age.between(1, RHYTHM_DAYS))
+
+    def weighted(half_life: float) -> Column:
+        return F.col("actual_orders") * F.pow(0.5, F.floor((age - 1) / 7) / half_life)
+
+    past = daily.where(age >= 1)
     recent_orders, all_orders, known_days = past.select(
-        total(F.when(age <= LEVEL_DAYS, F.col("actual_orders"))), total("actual_orders"), F.max(age)
+        total(weighted(level_half_life)), total(weighted(rhythm_half_life)), F.max(age)
     ).first()
-    per_week = 7 * recent_orders / min(known_days or LEVEL_DAYS, LEVEL_DAYS)
+    recent_days = sum(0.5 ** (day // 7 / level_half_life) for day in range(known_days or 1))
+    per_week = 7 * recent_orders / recent_days
 
     weekday = F.weekday("orders_date").alias("weekday")
-    rhythm = past.groupBy(weekday).agg(F.sum("actual_orders").alias("weekday_orders"))
+    rhythm = past.groupBy(weekday).agg(F.sum(weighted(rhythm_half_life)).alias("weekday_orders"))
     share = (F.coalesce("weekday_orders", F.lit(0)) + 1) / (all_orders + 7)
     calendar = daily.sparkSession.range(days, numPartitions=1).select(
         F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("orders_date")

@@ -131,6 +131,15 @@ def test_forecast_beats_the_recent_mean(spark, large_dir):
     assert np.abs(np.subtract(actual, predicted)).sum() <= 0.8 * np.abs(actual - mean).sum()
 
 
+def test_forecast_learns_from_days_of_any_age(rows):
+    monday = date(2023, 3, 6)
+    last_week = [(monday - timedelta(age), 10) for age in range(1, 8)]
+    long_ago = (monday - timedelta(700), 900)
+    daily = rows("orders_date date, actual_orders bigint", *last_week, long_ago)
+    first, second = sorted(forecast.forecast(daily, monday, 2).collect())
+    assert first.forecast_orders > 2 * second.forecast_orders
+
+
 def test_forecast_ignores_the_days_it_predicts(rows):
     last = date(2023, 3, 1)
     earlier = [(0, last - timedelta(28), 1, None), (1, None, 1, None)]
