@@ -1,11 +1,15 @@
 """PageRank over items, weighted by the baskets they share."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.cooccurrence import Baskets
 from orderlake.operators.joins import lookup
-from orderlake.sources.scratch import materialize
+from orderlake.session import shuffle_partitions
+from orderlake.sources.scratch import materialize, successive
 
 _STEPS_PER_CUT = 5
 _NEIGHBOURS_PER_ROW = 256
@@ -16,11 +20,13 @@ def basket_pagerank(baskets: Baskets, iterations: int, damping: float) -> DataFr
 
     In a step, every item hands its score to its neighbours in proportion to shared baskets,
     or evenly to all items if it has none. Scores cross a bulk basket as one sum per basket,
-    so the work stays linear in its size.
+    so the work stays linear in its size. The links are partitioned by item once, and only the
+    scores move.
     """
     pairs = materialize(baskets.ordinary_pairs())
     linked = materialize(baskets.neighbour_counts(pairs).join(_strengths(baskets, pairs), "item"))
-    adjacency = materialize(_adjacency(pairs, linked))
+    partitions = shuffle_partitions(pairs.sparkSession)
+    adjacency = materialize(_adjacency(pairs, linked)).repartition(partitions, "item")
     items = baskets.item_counts().select("item").join(linked, "item", "left")
     item_count, linked_count = items.select(F.count("*"), F.count("neighbours")).first()
     even_share = 1 / max(item_count, 1)
@@ -28,15 +34,18 @@ def basket_pagerank(baskets: Baskets, iterations: int, damping: float) -> DataFr
     # Items without neighbours all have the same score: the part that every item gets anyway.
     floor = even_share
     scores = linked.select("item", F.lit(even_share).alias("score"))
-    for step in range(1, iterations + 1):
-        floor = even_share * (1 - damping + damping * floor * (item_count - linked_count))
-        flows = _flows_along(adjacency, scores)
-        if baskets.bulk is not None:
-            flows = flows.unionByName(_flows_across(baskets.bulk, scores.join(linked, "item")))
-        scores = flows.groupBy("item").agg((floor + damping * F.sum("flow")).alias("score"))
-        # With bulk baskets a step reads the scores several times, so none may stay unwritten.
-        if baskets.bulk is not None or step % _STEPS_PER_CUT == 0:
-            scores = materialize(scores)
+    with _cached(adjacency), successive() as store:
+        for step in range(1, iterations + 1):
+            floor = even_share * (1 - damping + damping * floor * (item_count - linked_count))
+            flows = _flows_along(adjacency, scores)
+            if baskets.bulk is not None:
+                flows = flows.unionByName(_flows_across(baskets.bulk, scores.join(linked, "item")))
+            scores = flows.groupBy("item").agg((floor + damping * F.sum("flow")).alias("score"))
+            # With bulk baskets a step reads the scores several times, so none may stay unwritten.
+            if step == iterations:
+                scores = materialize(scores)
+            elif baskets.bulk is not None or step % _STEPS_PER_CUT == 0:
+                scores = store(scores)
 
     return items.join(scores, "item", "left").select(
         "item",
@@ -45,6 +54,16 @@ def basket_pagerank(baskets: Baskets, iterations: int, damping: float) -> DataFr
     )
 
 
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[None]:
+    """Keep rows on the executors as they are partitioned. Lost ones are read again."""
+    try:
+        rows.persist().count()
+        yield
+    finally:
+        rows.unpersist()
+
+
 def _strengths(baskets: Baskets, pairs: DataFrame) -> DataFrame:
     """Sum the weights between each item and all others."""
     weights = pairs.select("item", "shared")
@@ -67,7 +86,7 @@ def _adjacency(pairs: DataFrame, linked: DataFrame) -> DataFrame:
 def _flows_along(adjacency: DataFrame, scores: DataFrame) -> DataFrame:
     """The `flow` that reaches an `item` from each neighbour through ordinary baskets."""
     share = (F.col("score") / F.col("strength")).alias("share")
-    edges = lookup(adjacency, scores, "item").select(share, F.inline("targets"))
+    edges = adjacency.join(scores.hint("shuffle_hash"), "item").select(share, F.inline("targets"))
     return edges.selectExpr("other AS item", "share * shared AS flow")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.joins import lookup
-from orderlake.sources.scratch import materialize
+from orderlake.sources.scratch import materialize, successive
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,9 +20,15 @@ def connected_components(links: DataFrame) -> DataFrame:
         F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low")
     )
     current = materialize(ordered.where(F.col("high") != F.col("low")).distinct())
-    while not _only_stars(current):
-        current = materialize(_small_star(_large_star(current)))
-    return current.toDF("node", "root")
+    return (current if _only_stars(current) else _contracted(current)).toDF("node", "root")
+
+
+def _contracted(links: DataFrame) -> DataFrame:
+    with successive() as store:
+        while True:
+            links = store(_small_star(_large_star(links)))
+            if _only_stars(links):
+                return materialize(links)
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:

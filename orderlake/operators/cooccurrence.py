@@ -29,7 +29,8 @@ class _Tier:
     `groups` gives each `item` its `leader`, the least item with the same baskets in this and
     all larger tiers. `links` pairs the leaders, as `item` and `other`, that meet in this tier,
     each also with itself. It counts the baskets they have `shared` in this and larger tiers,
-    and flags as `is_new` those that meet in no larger one.
+    and flags as `is_new` those that meet in no larger one. The links are never stored: they are
+    ranked, filtered or summed in the task that counts them.
     """
 
     groups: DataFrame
@@ -49,7 +50,7 @@ class _Tier:
 class Baskets:
     """The sets of items in a table of lines. Nulls and repeated lines are ignored.
 
-    `ordinary` has one sorted array of `items` for each basket of at most `ordinary_lines`
+    `ordinary` has one sorted array of `items` for each `basket` of at most `ordinary_lines`
     lines. `bulk` has one row per `basket` and `item` of all others, or is None without any.
     The limit only chooses the method: results are the same for every value.
     """
@@ -67,12 +68,12 @@ class Baskets:
         self._tiers: list[_Tier] = []
         if tier_numbers:
             members = materialize(lookup(lines, tiered, "basket", "inner").distinct())
-            for number in sorted(tier_numbers, reverse=True):
-                self._tiers.append(_build_tier(members, number, self._tiers))
+            largest = max(tier_numbers)
+            self._tiers = [_build_tier(members, number, largest) for number in tier_numbers]
             self.bulk = members.drop("tier")
             lines = not_matching(lines, tiered, "basket")
         items = F.sort_array(F.collect_set("item")).alias("items")
-        self.ordinary = materialize(lines.groupBy("basket").agg(items).drop("basket"))
+        self.ordinary = materialize(lines.groupBy("basket").agg(items))
 
     def count(self) -> int:
         """Count the baskets."""
@@ -88,13 +89,8 @@ class Baskets:
 
     def ordinary_pairs(self) -> DataFrame:
         """Count the ordinary baskets `shared` by each `item` and `other`, in both directions."""
-        firsts = self.ordinary.select("items", F.posexplode("items").alias("place", "item"))
-        later = F.slice("items", F.col("place") + 2, F.size("items"))
-        counted = (
-            firsts.select("item", F.explode(later).alias("other"))
-            .groupBy("item", "other")
-            .agg(F.count("*").alias("shared"))
-        )
+        pairs = ascending_pairs(self.ordinary)
+        counted = pairs.groupBy("item", "other").agg(F.count("*").alias("shared"))
         mirrored = F.struct(F.col("other").alias("item"), F.col("item").alias("other"))
         return counted.select(F.inline(F.array(F.struct("item", "other"), mirrored)), "shared")
 
@@ -104,31 +100,32 @@ class Baskets:
         Ties go to the least `other`. A pair's count is complete in the smallest tier in which
         it meets and too low in larger ones, so the best of every tier include the true best.
         """
-        best = _strongest(_with_larger_tiers(self.ordinary_pairs(), self._tiers), count)
+        best = _strongest(_with_larger(self.ordinary_pairs(), self.bulk), count)
         if not self._tiers:
             return best
         candidates = [best]
         for tier in self._tiers:
             # One more than asked for, since an item finds itself among its group's partners.
             least_members = top_per_key(tier.groups, ["leader"], ["item"], count + 1)
-            per_leader = _strongest(tier.links_to(least_members, tier.links), count + 1)
+            best_links = _strongest(tier.links, count + 1)
+            per_leader = _strongest(tier.links_to(least_members, best_links), count + 1)
             candidates.append(tier.to_members(per_leader))
         return _strongest(_complete_counts(candidates), count)
 
     def frequent_pairs(self, min_shared: int) -> DataFrame:
         """List each `item` and `other` that have `shared` at least `min_shared` baskets."""
         often = F.col("shared") >= min_shared
-        found = [_with_larger_tiers(self.ordinary_pairs(), self._tiers).where(often)]
+        found = [_with_larger(self.ordinary_pairs(), self.bulk).where(often)]
         for tier in self._tiers:
             found.append(tier.to_members(tier.links_to(tier.groups, tier.links.where(often))))
         return _complete_counts(found)
 
     def neighbour_counts(self, ordinary_pairs: DataFrame) -> DataFrame:
         """Count each `item`'s `neighbours`, the others it shares a basket with, if it has any."""
-        met = _with_larger_tiers(ordinary_pairs, self._tiers).where("is_new")
+        met = _with_larger(ordinary_pairs, self.bulk).where("is_new")
         counts = [met.select("item", F.lit(1).alias("neighbours"))]
         for tier in self._tiers:
-            sizes = tier.groups.groupBy("leader").count()
+            sizes = materialize(tier.groups.groupBy("leader").count())
             itself = (F.col("item") == F.col("other")).cast("int")
             per_leader = (
                 lookup(tier.links.where("is_new"), sizes, {"other": "leader"})
@@ -139,6 +136,13 @@ class Baskets:
         return union_all(counts).groupBy("item").agg(F.sum("neighbours").alias("neighbours"))
 
 
+def ascending_pairs(rows: DataFrame) -> DataFrame:
+    """Repeat each row for every `item` and later `other` of its array of `items`."""
+    firsts = rows.select("*", F.posexplode("items").alias("place", "item"))
+    later = F.slice("items", F.col("place") + 2, F.size("items"))
+    return firsts.withColumn("other", F.explode(later)).drop("items", "place")
+
+
 def _strongest(pairs: DataFrame, count: int) -> DataFrame:
     counts = pairs.select("item", "other", "shared")
     return top_per_key(counts, ["item"], [F.desc("shared"), "other"], count)
@@ -150,21 +154,30 @@ def _complete_counts(per_tier: Sequence[DataFrame]) -> DataFrame:
     return different.groupBy("item", "other").agg(F.max("shared").alias("shared"))
 
 
-def _with_larger_tiers(pairs: DataFrame, tiers: Sequence[_Tier]) -> DataFrame:
-    """Add to `shared` the baskets of `tiers`, and flag as `is_new` the pairs that have none."""
-    pairs = pairs.withColumn("larger", F.lit(0))
-    for tier in tiers:
-        known = tier.links.select("item", "other", "shared").toDF("first", "second", "known")
-        pairs = lookup(pairs, tier.groups.withColumnRenamed("leader", "first"), "item")
-        pairs = lookup(pairs, tier.groups.withColumnRenamed("leader", "second"), {"other": "item"})
-        pairs = lookup(pairs, known, ["first", "second"]).select(
-            "item", "other", "shared", F.coalesce("known", "larger").alias("larger")
-        )
+def _with_larger(pairs: DataFrame, members: DataFrame | None) -> DataFrame:
+    """Add to `shared` the baskets of `members`, and flag as `is_new` the pairs that have none.
+
+    Only the baskets of a pair's rarer item are looked up, so a bestseller costs no more.
+    """
+    if members is None:
+        return pairs.select("item", "other", "shared", F.lit(True).alias("is_new"))
+    held = materialize(members.groupBy("item").count())
+    counted = lookup(lookup(pairs, held, "item"), held.toDF("other", "other_count"), "other")
+    is_rarer = F.coalesce("count", F.lit(0)) <= F.coalesce("other_count", F.lit(0))
+    ordered = counted.select(
+        *pairs.columns,
+        F.when(is_rarer, F.col("item")).otherwise(F.col("other")).alias("rare"),
+        F.when(is_rarer, F.col("other")).otherwise(F.col("item")).alias("common"),
+    )
+    of_rare = lookup(ordered, members, {"rare": "item"})
+    marked = members.withColumn("both", F.lit(True))
+    of_both = lookup(of_rare, marked, {"common": "item", "basket": "basket"})
+    larger = of_both.groupBy("item", "other", "shared").agg(F.count("both").alias("larger"))
     shared = (F.col("shared") + F.col("larger")).alias("shared")
-    return pairs.select("item", "other", shared, (F.col("larger") == 0).alias("is_new"))
+    return larger.select("item", "other", shared, (F.col("larger") == 0).alias("is_new"))
 
 
-def _build_tier(members: DataFrame, number: int, larger: Sequence[_Tier]) -> _Tier:
+def _build_tier(members: DataFrame, number: int, largest: int) -> _Tier:
     # A 128-bit fingerprint stands for an item's baskets, which may be too many to list.
     halves = [F.bit_xor(F.xxhash64("basket", F.lit(half))) for half in (1, 2)]
     prints = (
@@ -176,16 +189,19 @@ def _build_tier(members: DataFrame, number: int, larger: Sequence[_Tier]) -> _Ti
     groups = materialize(lookup(prints, leaders, "baskets").drop("baskets"))
 
     present = matching(members.where(F.col("tier") == number), groups, {"item": "leader"})
-    # The leaders of a basket are dealt into lanes, so that many tasks share its comparisons.
+    # A basket's leaders are packed into short rows, which travel to the task of each of them.
     lanes = present.groupBy("basket").agg(F.ceil(F.count("*") / ORDINARY_LINES).alias("lanes"))
-    present = lookup(present, lanes, "basket")
-    dealt = present.select("basket", F.pmod(F.xxhash64("item"), "lanes").alias("lane"), "item")
-    every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
-    others = present.select("basket", every_lane, F.col("item").alias("other"))
+    present, partitions = lookup(present, lanes, "basket"), shuffle_partitions(members.sparkSession)
+    own_lane = F.pmod(F.xxhash64("item"), "lanes").alias("lane")
+    packed = present.groupBy("basket", own_lane).agg(F.collect_list("item").alias("others"))
     links = (
-        dealt.repartition(shuffle_partitions(members.sparkSession), "basket", "lane")
-        .join(others.hint("merge"), ["basket", "lane"])
+        present.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+        .repartition(partitions, "basket", "lane")
+        .join(packed.hint("merge"), ["basket", "lane"])
+        .repartition(partitions, "item")
+        .select("item", F.explode("others").alias("other"))
         .groupBy("item", "other")
         .agg(F.count("*").alias("shared"))
     )
-    return _Tier(groups, materialize(_with_larger_tiers(links, larger)))
+    larger = members.where(F.col("tier") > number).drop("tier") if number < largest else None
+    return _Tier(groups, _with_larger(links, larger))

@@ -1,17 +1,17 @@
 """Frequent sets of items, grown by one item per pass.
 
-A set can be frequent only if it still is without its last item (Agrawal and Srikant, "Fast
-Algorithms for Mining Association Rules", VLDB 1994). Unlike FP-growth, this never needs a bulk
-basket in one row or a tree as deep as that basket.
+A set can be frequent only if it still is without either of its last two items (Agrawal and
+Srikant, "Fast Algorithms for Mining Association Rules", VLDB 1994). Unlike FP-growth, this never
+needs a bulk basket in one row or a tree as deep as that basket.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.cooccurrence import Baskets
+from orderlake.operators.cooccurrence import Baskets, ascending_pairs
 from orderlake.operators.joins import lookup, matching
 from orderlake.operators.rows import union_all
-from orderlake.sources.scratch import materialize
+from orderlake.sources.scratch import materialize, successive
 
 
 def frequent_itemsets(baskets: Baskets, min_baskets: int) -> DataFrame:
@@ -22,44 +22,44 @@ def frequent_itemsets(baskets: Baskets, min_baskets: int) -> DataFrame:
         pairs.select(F.array("item", "other").alias("itemset"), F.col("shared").alias("baskets"))
     ]
 
-    # One row for each basket and set in it that may still grow into a frequent one.
-    in_ordinary = _grow_ordinary(
-        _grow_ordinary(baskets.ordinary.select(F.array().alias("itemset"), "items"))
-    )
+    # One row for each basket and set in it that may be frequent.
+    in_ordinary = _with_two_more(baskets.ordinary.withColumn("stem", F.array()))
     in_bulk = None
     if baskets.bulk is not None:
         in_bulk = _grow_bulk(baskets.bulk.withColumn("itemset", F.array("item")), pairs, baskets)
 
-    while not found[-1].isEmpty():
-        can_grow = in_ordinary.where(F.size("items") > 0)
-        in_ordinary = _grow_ordinary(materialize(matching(can_grow, found[-1], "itemset")), pairs)
-        occurrences = in_ordinary.select("itemset")
-        if in_bulk is not None:
-            frequent = materialize(matching(in_bulk, found[-1], "itemset"))
-            in_bulk = _grow_bulk(frequent, pairs, baskets)
-            occurrences = occurrences.unionByName(in_bulk.select("itemset"))
-        counted = occurrences.groupBy("itemset").agg(F.count("*").alias("baskets"))
-        found.append(materialize(counted.where(F.col("baskets") >= min_baskets)))
+    with successive() as store_ordinary, successive() as store_bulk:
+        while not found[-1].isEmpty():
+            stems = _stems(matching(in_ordinary, found[-1], "itemset"))
+            in_ordinary = _with_two_more(store_ordinary(stems))
+            occurrences = in_ordinary.select("itemset")
+            if in_bulk is not None:
+                frequent = store_bulk(matching(in_bulk, found[-1], "itemset"))
+                in_bulk = _grow_bulk(frequent, pairs, baskets)
+                occurrences = occurrences.unionByName(in_bulk.select("itemset"))
+            counted = occurrences.groupBy("itemset").agg(F.count("*").alias("baskets"))
+            found.append(materialize(counted.where(F.col("baskets") >= min_baskets)))
     return union_all(found)
 
 
-def _with_item(item: str) -> Column:
-    return F.concat("itemset", F.array(item)).alias("itemset")
+def _extended(itemset: str, *items: str) -> Column:
+    return F.concat(itemset, F.array(*items)).alias("itemset")
+
+
+def _stems(frequent: DataFrame) -> DataFrame:
+    """Gather the last `items` of a basket's frequent sets that agree in all others."""
+    stem = F.slice("itemset", 1, F.size("itemset") - 1).alias("stem")
+    lasts = F.sort_array(F.collect_list(F.element_at("itemset", -1))).alias("items")
+    return frequent.groupBy("basket", stem).agg(lasts).where(F.size("items") > 1)
 
 
-def _grow_ordinary(occurrences: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
-    """Extend each set by each of the greater `items` of its basket that `pairs` allows."""
-    grown = occurrences.select("itemset", "items", F.posexplode("items").alias("place", "other"))
-    if pairs is not None:
-        last = F.element_at("itemset", -1)
-        grown = matching(grown.withColumn("item", last), pairs, ["item", "other"])
-    remaining = F.slice("items", F.col("place") + 2, F.size("items"))
-    return grown.select(_with_item("other"), remaining.alias("items"))
+def _with_two_more(stems: DataFrame) -> DataFrame:
+    return ascending_pairs(stems).select("basket", _extended("stem", "item", "other"))
 
 
 def _grow_bulk(occurrences: DataFrame, pairs: DataFrame, baskets: Baskets) -> DataFrame:
     """Extend each set by the frequent partners of its last `item` that its basket holds too."""
     grown = lookup(occurrences, pairs, "item", "inner").select(
-        "basket", F.col("other").alias("item"), _with_item("other")
+        "basket", F.col("other").alias("item"), _extended("itemset", "other")
     )
     return matching(grown, baskets.bulk, ["basket", "item"])

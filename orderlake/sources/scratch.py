@@ -2,8 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,3 +57,18 @@ def spooled(rows: DataFrame) -> Iterator[DataFrame]:
     spark = rows.sparkSession
     with files.staging_folder(spark, shared_folder(spark)) as folder:
         yield materialize(rows, f"{folder}/rows")
+
+
+@contextmanager
+def successive() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Provide a function that materializes each step of a loop and removes the step before it."""
+    with ExitStack() as kept:
+
+        def store(rows: DataFrame) -> DataFrame:
+            with ExitStack() as writing:
+                stored = writing.enter_context(spooled(rows))
+                kept.close()
+                kept.push(writing.pop_all())
+            return stored
+
+        yield store

@@ -33,3 +33,12 @@ def test_spooled_rows_are_removed_after_their_block(spark):
         path = rows.inputFiles()[0].removeprefix("file://")
         assert os.path.exists(path)
     assert not os.path.exists(path)
+
+
+def test_each_step_of_a_loop_removes_the_one_before(spark):
+    with scratch.successive() as store:
+        first = store(spark.range(3, numPartitions=1))
+        steps = first, store(first)
+        paths = [step.inputFiles()[0].removeprefix("file://") for step in steps]
+        assert list(map(os.path.exists, paths)) == [False, True]
+    assert not os.path.exists(paths[1])
