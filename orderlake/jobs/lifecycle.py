@@ -21,5 +21,6 @@ def run_lifecycle(
     table.overwrite(replacement)
     table.update(_IS_EVEN, {"id": "id + 100"})
     table.delete(_IS_EVEN)
-    table.merge(merged, "id", update=from_source(["id"]), insert=from_source(["id"]))
+    new_id = from_source(["id"], "new")
+    table.merge(merged, "old.id = new.id", new_id, new_id, target_alias="old", source_alias="new")
     return table

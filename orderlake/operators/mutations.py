@@ -1,19 +1,23 @@
 """UPDATE, DELETE and MERGE as transforms from a table's rows to its next rows."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.joins import JoinKeys, key_pairs, lookup, matching, not_matching
+from orderlake.operators.joins import JoinKeys, key_pairs, lookup
+from orderlake.sources.scratch import materialize
 
 # The new value of each assigned column, as a Column or as SQL text.
 Assignments = Mapping[str, Column | str]
 
+ROW_ID = "_row_id"
 
-def from_source(columns: Iterable[str]) -> Assignments:
+
+def from_source(columns: Iterable[str], alias: str = "source") -> Assignments:
     """Assign each column the value it has in the source row of a merge."""
-    return {name: F.col(f"source.`{name}`") for name in columns}
+    return {name: F.col(f"`{alias}`.`{name}`") for name in columns}
 
 
 def update_where(rows: DataFrame, condition: Column | str, assignments: Assignments) -> DataFrame:
@@ -33,54 +37,105 @@ def delete_where(rows: DataFrame, condition: Column | str) -> DataFrame:
     return rows.where(~F.coalesce(_expression(condition), F.lit(False)))
 
 
-def merge(
-    target: DataFrame,
-    source: DataFrame,
-    on: JoinKeys,
-    update: Assignments | None = None,
-    insert: Assignments | None = None,
-) -> DataFrame:
+@dataclass(frozen=True)
+class Merge:
     """Apply `update` to target rows with a source row and `insert` to source rows without one.
 
-    Assignments name the two rows `target` and `source`, as in `target.units + source.units`.
+    `on` names key columns, or is a condition over both aliases, such as
+    `target.id = source.id AND target.day >= '2023-01-01'`. A condition should hold an equality
+    to join by; what it says of the target alone reaches the scan and skips files. Assignments
+    use the aliases too, and only source rows that meet `insert_if` are inserted.
+
     Null keys never match. Target rows that share a key are each updated, and unmatched source
     rows that share one are each inserted. The job fails if two source rows would update the
     same row.
-
-    This takes a left join and an anti join, because a full outer join can neither broadcast
-    a small source nor split a hot key.
     """
-    if not (update or insert):
-        raise ValueError("a merge needs values to update or to insert")
-    merged = _update_matched(target, source, on, update) if update else target
-    return merged.unionByName(rows_to_insert(target, source, on, insert)) if insert else merged
-
-
-def rows_to_insert(
-    target: DataFrame, source: DataFrame, on: JoinKeys, insert: Assignments
-) -> DataFrame:
-    """Return the rows that a merge adds to `target`. Columns without a value are null."""
-    values = _typed_values(target, insert)
-    reverse = {right: left for left, right in key_pairs(on).items()}
-    unmatched = not_matching(source, matching(target, source, on), reverse)
-    return unmatched.alias("source").select(
-        *[values.get(name, F.lit(None).cast(kind)).alias(name) for name, kind in target.dtypes]
-    )
-
 
-def _update_matched(
-    target: DataFrame, source: DataFrame, on: JoinKeys, update: Assignments
-) -> DataFrame:
-    values = _typed_values(target, update)
-    keys = key_pairs(on)
-    offered = source.groupBy(*keys.values()).agg(
-        F.count("*").alias("_matches"), F.first(F.struct(*source.columns)).alias("source")
-    )
-    complaint = F.concat(F.lit("several source rows match the key "), F.to_json(F.struct(*keys)))
-    matches = F.col("_matches")
-    matched = F.when(matches > 1, F.raise_error(complaint)).otherwise(matches == 1)
-    joined = lookup(target.alias("target"), offered, on)
-    return update_where(joined, matched, values).select(*target.columns)
+    source: DataFrame
+    on: JoinKeys | Column
+    update: Assignments | None = None
+    insert: Assignments | None = None
+    insert_if: Column | str = "true"
+    target_alias: str = "target"
+    source_alias: str = "source"
+
+    def __post_init__(self) -> None:
+        if not (self.update or self.insert):
+            raise ValueError("a merge needs values to update or to insert")
+
+    def find_matches(self, target: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+        """List which source rows match, with the `carried` columns of their target rows.
+
+        This one narrow join serves to refuse an ambiguous merge, to find the target's affected
+        files, and to tell the rows to insert. `target` needs a `ROW_ID` column, which together
+        with the carried ones identifies a row.
+        """
+        identity = self._identity()
+        offers = self.source.groupBy(F.struct(*identity).alias("_match")).count()
+        offers = offers.select("_match.*", "_match", F.col("count").alias("_offers"))
+        aliased = target.alias(self.target_alias)
+        hits = aliased.join(offers.alias(self.source_alias), self._condition())
+        if self.update and not self._keys():
+            hits = hits.groupBy(*carried, ROW_ID).agg(
+                F.sum("_offers").alias("_offers"), F.min("_match").alias("_match")
+            )
+        complaint = F.concat(F.lit("several source rows match the key "), F.to_json("_match"))
+        ambiguous = F.lit(bool(self.update)) & (F.col("_offers") > 1)
+        match = F.when(ambiguous, F.raise_error(complaint)).otherwise(F.col("_match"))
+        return hits.select(*carried, match.alias("_match")).distinct()
+
+    def apply(self, target: DataFrame, matches: DataFrame) -> DataFrame:
+        """Return the rows after the merge, given the stored result of `find_matches`.
+
+        This takes a left join and an anti join, because a full outer join can neither broadcast
+        a small source nor split a hot key.
+        """
+        merged = self._updated(target) if self.update else target
+        return merged.unionByName(self.rows_to_insert(target, matches)) if self.insert else merged
+
+    def rows_to_insert(self, target: DataFrame, matches: DataFrame) -> DataFrame:
+        """Return the rows that the merge adds. Columns without a value are null."""
+        values = _typed_values(target, self.insert)
+        matched = matches.select("_match.*")
+        unmatched = lookup(self.source, matched, self._identity(), "left_anti", nulls_match=True)
+        wanted = unmatched.alias(self.source_alias).where(self.insert_if)
+        return wanted.select(
+            *[values.get(name, F.lit(None).cast(kind)).alias(name) for name, kind in target.dtypes]
+        )
+
+    def _updated(self, target: DataFrame) -> DataFrame:
+        old = from_source(target.columns, self.target_alias)
+        new = _typed_values(target, self.update)
+        # Spark splits a hot key only between two fresh shuffles. The generator makes it forget
+        # that the source may just have been grouped by that key.
+        marked = F.inline(F.array(F.struct("*", F.lit(True).alias("_matched"))))
+        offers = self.source.select(marked).alias(self.source_alias)
+        joined = target.alias(self.target_alias).join(offers, self._condition(), "left")
+        chosen = {name: F.when(F.col("_matched"), new[name]).otherwise(old[name]) for name in new}
+        return joined.select(*[value.alias(name) for name, value in (old | chosen).items()])
+
+    def _keys(self) -> dict[str, str]:
+        """The target's key columns with those of the source; none if `on` is a condition."""
+        is_text = isinstance(self.on, str) and self.on not in self.source.columns
+        return {} if is_text or isinstance(self.on, Column) else key_pairs(self.on)
+
+    def _identity(self) -> list[str]:
+        """The source columns on which it depends whether a row matches."""
+        return list(self._keys().values()) or self.source.columns
+
+    def _condition(self) -> list[Column]:
+        equal = [
+            F.col(f"`{self.target_alias}`.`{ours}`") == F.col(f"`{self.source_alias}`.`{theirs}`")
+            for ours, theirs in self._keys().items()
+        ]
+        return equal or [_expression(self.on)]
+
+
+def merge(target: DataFrame, *arguments, **settings) -> DataFrame:
+    """Return the rows of `target` after the `Merge` with the given arguments."""
+    plan = Merge(*arguments, **settings)
+    numbered = target.withColumn(ROW_ID, F.monotonically_increasing_id())
+    return plan.apply(target, materialize(plan.find_matches(numbered)))
 
 
 def _expression(value: Column | str) -> Column:

@@ -14,9 +14,11 @@ folder rename. Published files are never changed or removed.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime, timezone
+from functools import partial
 from posixpath import basename, dirname
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +28,9 @@ from orderlake.operators import mutations
 from orderlake.operators.joins import JoinKeys, matching, not_matching
 from orderlake.operators.rows import differences, union_all
 from orderlake.sources import files
+from orderlake.sources.scratch import spooled
 
-SMALL_FILE_BYTES = 16 * 2**20
+TARGET_FILE_BYTES = 128 * 2**20
 
 _FILE = "_stored_file"
 
@@ -45,12 +48,14 @@ class Progress:
     """How far a writer has come, such as a stream's batch or a loader's day.
 
     It is stored together with the rows, and a write whose position is already stored is
-    skipped. `note` is a number that the writer wants back when it goes on.
+    skipped. `note` is a JSON value that the writer wants back when it goes on, and `version` is
+    filled in by the table: the one that holds the write.
     """
 
     writer: str
     position: int
-    note: int | None = None
+    note: Any = None
+    version: int | None = None
 
 
 @dataclass(frozen=True)
@@ -145,20 +150,19 @@ class VersionedTable:
         )
         return union_all(labelled)
 
-    def differences(self, old: int, new: int) -> DataFrame:
-        """List the rows that two versions hold a different number of times, with both numbers.
-
-        Files that the versions share are not read.
-        """
+    def read_unshared(self, old: int, new: int) -> list[DataFrame]:
+        """Read two versions, each without the files that both have."""
         versions = self.describe(old), self.describe(new)
         file_sets = [self._files(version) for version in versions]
         shared = set.intersection(*file_sets)
-        return differences(
-            *[
-                self._scan(version, _shorten(version, own - shared, shared))
-                for version, own in zip(versions, file_sets)
-            ]
-        )
+        return [
+            self._scan(version, _shorten(version, own - shared, shared))
+            for version, own in zip(versions, file_sets)
+        ]
+
+    def differences(self, old: int, new: int) -> DataFrame:
+        """List the rows that two versions hold a different number of times, with both numbers."""
+        return differences(*self.read_unshared(old, new))
 
     def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> int:
         """Create the table, or replace all its rows."""
@@ -206,26 +210,27 @@ class VersionedTable:
     def merge(
         self,
         source: DataFrame,
-        on: JoinKeys,
+        on: JoinKeys | Column,
         update: mutations.Assignments | None = None,
         insert: mutations.Assignments | None = None,
         progress: Progress | None = None,
+        **settings: Column | str,
     ) -> int:
-        """Update matched rows and insert unmatched ones, as `mutations.merge` describes.
+        """Update matched rows and insert unmatched ones, with the `settings` of `mutations.Merge`.
 
         A merge that only inserts is stored as an append. `source` is read several times, so
         materialize one that is costly or not repeatable.
         """
-        if insert and not update:
-            latest = self.describe()
-            rows = mutations.rows_to_insert(self._scan(latest, latest.paths), source, on, insert)
+        plan, latest = mutations.Merge(source, on, update, insert, **settings), self.describe()
+        stored = self._scan(latest, latest.paths)
+        file = F.col("_metadata")
+        places = {_FILE: file["file_path"], mutations.ROW_ID: file["row_index"]}
+        with spooled(plan.find_matches(stored.withColumns(places), [_FILE])) as matches:
+            if update:
+                change = partial(plan.apply, matches=matches)
+                return self._rewrite_files("merge", latest, matches, change, progress)
+            rows = plan.rows_to_insert(stored, matches)
             return self._commit("append", latest, rows.schema, rows.write.parquet, progress)
-        return self.rewrite(
-            "merge",
-            affected=lambda rows: matching(rows, source, on),
-            change=lambda rows: mutations.merge(rows, source, on, update, insert),
-            progress=progress,
-        )
 
     def restore(self, version: int) -> int:
         """Make an earlier version's rows the latest again, without copying them."""
@@ -235,17 +240,24 @@ class VersionedTable:
             "restore", self.describe(), nothing.schema, nothing.write.parquet, kept=restored.paths
         )
 
-    def compact(self, sort_by: Sequence[str] = (), small_bytes: int = SMALL_FILE_BYTES) -> int:
-        """Gather the rows of small files into larger ones. Streams on the table carry on.
+    def compact(self, sort_by: Sequence[str] = (), target_bytes: int = TARGET_FILE_BYTES) -> int:
+        """Gather files under half of `target_bytes` into ones near it. Streams carry on.
 
         With `sort_by`, each new file holds a narrow range of those columns, so that filters
         skip most files and changes rewrite few.
         """
-        return self.rewrite(
-            "compact",
-            affected=lambda rows: rows.where(F.col("_metadata.file_size") < small_bytes),
-            change=lambda rows: rows.orderBy(*sort_by) if sort_by else rows.hint("rebalance"),
-        )
+        latest = self.describe()
+        paths = [f"{self.path}/{path}" for path in latest.paths]
+        listed = self.spark.read.load(paths, "binaryFile")
+        small = listed.where(F.col("length") < target_bytes // 2).withColumnRenamed("path", _FILE)
+        count = max(round((small.agg(F.sum("length")).first()[0] or 0) / target_bytes), 1)
+
+        def gather(rows: DataFrame) -> DataFrame:
+            if sort_by:
+                return rows.repartitionByRange(count, *sort_by).sortWithinPartitions(*sort_by)
+            return rows.repartition(count)
+
+        return self._rewrite_files("compact", latest, small, gather)
 
     def rewrite(
         self,
@@ -260,12 +272,19 @@ class VersionedTable:
         large table costs one narrow scan and a few files.
         """
         latest = self.describe()
-        touched = every_file = self._files(latest)
-        if len(every_file) > 1:
-            stored = self._scan(latest, latest.paths)
-            found = affected(stored.withColumn(_FILE, F.col("_metadata.file_path")))
-            touched = {_relative(row[_FILE]) for row in found.select(_FILE).distinct().collect()}
-        untouched = every_file - touched
+        stored = self._scan(latest, latest.paths).withColumn(_FILE, F.col("_metadata.file_path"))
+        return self._rewrite_files(operation, latest, affected(stored), change, progress)
+
+    def _rewrite_files(
+        self,
+        operation: str,
+        latest: Version,
+        affected: DataFrame,
+        change: Callable[[DataFrame], DataFrame],
+        progress: Progress | None = None,
+    ) -> int:
+        touched = {_relative(row[_FILE]) for row in affected.select(_FILE).distinct().collect()}
+        untouched = self._files(latest) - touched
         rows = change(self._scan(latest, _shorten(latest, touched, untouched)))
         kept = _shorten(latest, untouched, touched)
         return self._commit(operation, latest, rows.schema, rows.write.parquet, progress, kept)
@@ -290,11 +309,11 @@ class VersionedTable:
         kept: Sequence[str] = (),
     ) -> int:
         if self.has_reached(progress):
-            return self.version_count() - 1
+            return self.progress_of(progress.writer).version
         number = previous.number + 1 if previous else 0
         reached = dict(previous.progress) if previous else {}
         if progress:
-            reached[progress.writer] = asdict(progress)
+            reached[progress.writer] = asdict(replace(progress, version=number))
         if previous and operation == "append":
             contents = (previous.base, previous.starting_paths, previous.appends + 1)
         else:

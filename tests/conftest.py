@@ -2,9 +2,11 @@ import os
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from orderlake import Lake, VersionedTable, build_session
 from tests import datasets
+from tests.comparing import physical_plan
 
 
 @pytest.fixture(scope="session")
@@ -85,3 +87,16 @@ def settings(spark):
                 spark.conf.set(name, value)
 
     return changed
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """Collect the plan of every DataFrame that is written as Parquet."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *args, **kwargs):
+        plans.append(physical_plan(writer._df))
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans

@@ -143,10 +143,55 @@ def test_differences_skip_the_files_that_versions_share(spark, table):
     assert len(changed.inputFiles()) == 2
 
 
+def test_merge_on_a_condition_judges_each_target_row(pairs, rows):
+    def merge_rows(*source):
+        return pairs.merge(
+            rows(PAIRS, *source),
+            "old.id = new.id AND old.v < new.v",
+            update={"v": "concat(old.v, new.v)"},
+            insert=from_source(["id", "v"], "new"),
+            insert_if="new.id < 9",
+            target_alias="old",
+            source_alias="new",
+        )
+
+    for ambiguous in ([(1, "x"), (1, "y")], [(1, "x"), (1, "x")]):
+        with pytest.raises(Exception, match="several source rows match"):
+            merge_rows(*ambiguous)
+    assert merge_rows((2, "c"), (2, "a"), (2, "a"), (1, None), (9, "z")) == 1
+    expected = [(1, "a"), (2, "bc"), (2, "c"), (None, "d"), (2, "a"), (2, "a"), (1, None)]
+    assert_rows(pairs.read(), expected)
+
+
+def test_merge_shuffles_whole_target_rows_once_and_filters_at_the_scan(
+    pairs, rows, settings, written_plans
+):
+    values = from_source(["id", "v"])
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        condition = "target.id = source.id AND target.v > 'b'"
+        pairs.merge(rows(PAIRS, (2, "x")), condition, values, values)
+    search_plan, rewrite_plan = written_plans
+    assert "GreaterThan(v,b)" in search_plan
+    assert rewrite_plan.count("Exchange") == 4 and rewrite_plan.count("Join") == 2
+
+
+def test_repeated_write_returns_the_version_that_holds_it(spark, table):
+    assert table.append(spark.range(2), Progress("loader", 0)) == 0
+    table.compact()
+    assert table.append(spark.range(2), Progress("loader", 0)) == 0
+
+
+def test_only_file_is_kept_if_nothing_affects_it(spark, table):
+    table.overwrite(spark.range(10_000, numPartitions=1))
+    (file,) = table.read().inputFiles()
+    assert file in table.read(table.compact(target_bytes=10_000)).inputFiles()
+    assert file in table.read(table.delete("id < 0")).inputFiles()
+
+
 def test_compaction_gathers_small_files_and_leaves_large_ones(spark, table):
     table.overwrite(spark.range(10, 10_000, numPartitions=1))
     table.append(spark.range(10, numPartitions=5))
-    table.compact(sort_by=["id"], small_bytes=5000)
+    table.compact(sort_by=["id"], target_bytes=10_000)
     assert [row.id for row in table.read_written().collect()] == list(range(10))
     assert len(table.read().inputFiles()) == 2
     assert ids(table.read()) == list(range(10_000))
@@ -173,7 +218,7 @@ def test_progress_makes_a_write_happen_once_per_writer(spark, table):
     table.delete("id < 0")
     table.append(spark.range(1), Progress("a", 1))
     assert table.read().count() == 3
-    assert table.progress_of("a") == Progress("a", 1, note=7)
+    assert table.progress_of("a") == Progress("a", 1, note=7, version=1)
 
 
 def test_folder_is_never_moved_onto_another(spark, tmp_path):
