@@ -12,19 +12,18 @@ from pyspark.sql import functions as F
 from orderlake.functions.money import is_finite
 from orderlake.operators.blocks import consecutive_runs, with_blocks
 from orderlake.operators.joins import lookup, matching
-from orderlake.operators.mutations import from_source
-from orderlake.operators.rows import greatest_per_key, with_values
-from orderlake.schemas import ORDERS
+from orderlake.operators.mutations import from_source, merge
+from orderlake.operators.rows import greatest_per_key, union_all, with_values
+from orderlake.schemas import ORDER_CHANGES, ORDERS
 from orderlake.sources.keyed import KeyedTable
 from orderlake.sources.lake import Lake
+from orderlake.sources.landings import pending_landings
 from orderlake.sources.scratch import spooled
 from orderlake.sources.versioned import Progress, VersionedTable
 
 ORDER_COLUMNS = tuple(ORDERS.names)
 ORDER_DETAILS = ORDER_COLUMNS[1:]
 
-_DAILY_WRITER = "landed days"
-
 
 def is_delete() -> Column:
     """True for a change that deletes its order."""
@@ -75,39 +74,67 @@ def upsert_orders(
         return orders.merge(rows, "orders_id", update, insert, progress)
 
 
-def day_progress(day: date) -> Progress:
-    """The mark that a table carries once a landed day has been applied to it."""
-    return Progress(_DAILY_WRITER, day.toordinal())
+def merge_recent_orders(orders: VersionedTable, source: DataFrame, open_since: date) -> int:
+    """Upsert `source` without touching rows before `open_since` or moving an order back in time."""
+    is_open = f"orders_date >= DATE '{open_since}'"
+    condition = f"""oldData.orders_id = newData.orders_id
+        AND oldData.{is_open} AND oldData.orders_date <= newData.orders_date"""
+    with spooled(source) as rows:
+        return orders.merge(
+            rows,
+            condition,
+            update=from_source(ORDER_DETAILS, "newData"),
+            insert=from_source(ORDER_COLUMNS, "newData"),
+            insert_if=f"newData.{is_open}",
+            target_alias="oldData",
+            source_alias="newData",
+        )
 
 
-def days_to_apply(lake: Lake, table: VersionedTable) -> list[date]:
-    """List the landed days after the last one applied to `table`."""
-    applied = table.progress_of(_DAILY_WRITER)
-    return lake.landed_days(after=date.fromordinal(applied.position) if applied else None)
+def merge_each_day(lake: Lake, orders: VersionedTable) -> None:
+    """Store one version per new landing, with its inserts and updates but not its deletes.
 
+    Here the later day wins. So a day that lands late, or again, is merged into version 0
+    together with all the others.
+    """
 
-def merge_each_day(lake: Lake, orders: VersionedTable) -> None:
-    """Store one version per new landed day, with its inserts and updates but not its deletes."""
-    for day in days_to_apply(lake, orders):
-        source = surviving_orders(lake.raw(day).read().where(~is_delete()))
-        upsert_orders(orders, source, day_progress(day))
+    def upserts(day: date) -> DataFrame:
+        return surviving_orders(lake.read_landed(ORDER_CHANGES, day).where(~is_delete()))
+
+    for landing in pending_landings(lake, orders):
+        if landing.is_late or landing.replaces:
+            days = lake.landed_days()
+            dated = union_all(upserts(day).withColumn("day", F.lit(day)) for day in days)
+            source = greatest_per_key(dated, ["orders_id"], ["day"])
+            values = from_source(ORDER_COLUMNS)
+            restated = merge(orders.read(0), source, "orders_id", values, values)
+            orders.overwrite(restated, landing.progress)
+        else:
+            upsert_orders(orders, upserts(landing.day), landing.progress)
 
 
 def apply_each_day(lake: Lake, start: DataFrame, storage: VersionedTable) -> DataFrame:
     """Keep a table of orders as their newest changes leave them, with their `last_change_id`.
 
-    The table begins as `start`. Each landed day not yet applied adds one version, which costs
-    as much as the day's changes, whatever the size of the table. An older change that lands
-    late neither overwrites a newer one nor brings a deleted order back.
+    The table begins as `start`. Each landing not yet applied adds one version, also if later
+    days are in already, and costs as much as its changes. An older change that lands late
+    neither overwrites a newer one nor brings a deleted order back. A day that is landed again
+    may withdraw changes, so then the table is worked out anew from its first version.
     """
+
+    def upserts(day: date | None) -> DataFrame:
+        return newest_changes(lake.read_landed(ORDER_CHANGES, day)).select(
+            *ORDER_COLUMNS, F.col("change_id").alias("last_change_id"), is_delete().alias("deleted")
+        )
+
     orders = KeyedTable(storage, ["orders_id"], sequence="last_change_id")
     if not storage.exists():
         orders.create(start.withColumn("last_change_id", F.lit(None).cast("bigint")))
-    for day in days_to_apply(lake, storage):
-        upserts = newest_changes(lake.raw(day).read()).select(
-            *ORDER_COLUMNS, F.col("change_id").alias("last_change_id"), is_delete().alias("deleted")
-        )
-        orders.upsert(upserts, day_progress(day), delete_flag="deleted")
+    for landing in pending_landings(lake, storage):
+        if landing.replaces:
+            orders.replace_upserts(upserts(None), landing.progress, delete_flag="deleted")
+        else:
+            orders.upsert(upserts(landing.day), landing.progress, delete_flag="deleted")
     return orders.read()
 
 

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.order_json import decode_orders
 from orderlake.functions.times import hours_between
-from orderlake.jobs.changes import is_delete
+from orderlake.jobs.changes import status_history
 from orderlake.operators.blocks import with_blocks, with_earlier_max
-from orderlake.operators.rows import with_values
-from orderlake.operators.sizing import spread_over_cores
+from orderlake.sources.scratch import materialize
 
 
 def funnel(messages: DataFrame) -> DataFrame:
@@ -24,7 +23,7 @@ def funnel(messages: DataFrame) -> DataFrame:
 
     latest = F.max(F.struct("msg_time", "partition_no", "msg_offset", "websites"))
     orders = (
-        decode_orders(spread_over_cores(messages), ["order_status", "websites"])
+        decode_orders(messages, ["order_status", "websites"])
         .groupBy("order_id")
         .agg(
             latest["websites"].alias("websites"),
@@ -50,22 +49,24 @@ def funnel(messages: DataFrame) -> DataFrame:
 
 
 def status_transitions(changes: DataFrame) -> DataFrame:
-    """Count the changes that took an order from one status to another, ignoring deletes.
+    """Count how often an order went from one status straight to another.
 
-    `mean_hours` is the time since the order's change before. Rare pairs point to faults in the
-    process, such as closed orders that are opened again.
+    `mean_hours` is how long the earlier status had held. A delete ends an order's chain, so
+    inserting it again is no transition. Rare pairs point to faults in the process, such as closed
+    orders that are opened again.
     """
-    log = with_values(changes, "orders_id").where(~is_delete())
-    step = F.struct("change_id", "changed_at", "order_status").alias("step")
-    steps = with_blocks(log.select("orders_id", "change_id", step), "change_id").distinct()
-    before, after = F.col("before.order_status"), F.col("step.order_status")
+    period = F.struct("first_change_id", "order_status", "is_deleted", "valid_from").alias("period")
+    periods = materialize(status_history(changes).select("orders_id", "first_change_id", period))
+    blocks = with_blocks(periods, "first_change_id")
+    before, after = F.col("before"), F.col("period")
     return (
-        with_earlier_max(steps, ["orders_id"], "change_id", {"before": "step"})
-        .where(F.isnotnull("before") & ~before.eqNullSafe(after))
-        .groupBy(before.alias("from_status"), after.alias("to_status"))
+        with_earlier_max(blocks, ["orders_id"], "first_change_id", {"before": "period"})
+        .where(~before["is_deleted"] & ~after["is_deleted"])
+        .withColumns({"from_status": before["order_status"], "to_status": after["order_status"]})
+        .groupBy("from_status", "to_status")
         .agg(
             F.count("*").alias("change_count"),
             F.count_distinct("orders_id").alias("order_count"),
-            F.avg(hours_between("before.changed_at", "step.changed_at")).alias("mean_hours"),
+            F.avg(hours_between(before["valid_from"], after["valid_from"])).alias("mean_hours"),
         )
     )

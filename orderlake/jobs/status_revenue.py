@@ -1,7 +1,5 @@
 """Revenue by day and order status: built from the raw feeds, or kept current from changes."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,11 +7,13 @@ from orderlake.concurrency import map_concurrently
 from orderlake.functions.text import trimmed_upper
 from orderlake.jobs import gold
 from orderlake.jobs.bronze import newest_rows
-from orderlake.jobs.changes import day_progress, days_to_apply, is_delete
+from orderlake.jobs.changes import is_delete
 from orderlake.operators.joins import matching
 from orderlake.operators.rows import one_per_id, with_values
+from orderlake.schemas import ORDER_CHANGES
 from orderlake.sources.keyed import KeyedTable
 from orderlake.sources.lake import Lake
+from orderlake.sources.landings import Landing, pending_landings
 
 GROUP = ("orders_date", "order_status")
 
@@ -54,7 +54,8 @@ class StatusRevenue:
 
     The lines are totalled once, when it is built. A Silver ledger then records each move of an
     order: its revenue, the group it `left` and the one it `joined`. A day's refresh looks up the
-    changed orders there and merges their moves into the affected groups.
+    changed orders there and merges their moves into the affected groups. Days may land in any
+    order. One that is landed again may withdraw changes, so then all moves are worked out anew.
     """
 
     def __init__(self, lake: Lake):
@@ -83,22 +84,31 @@ class StatusRevenue:
         return self.summary.read().select(*GROUP, "order_count", "revenue")
 
     def catch_up(self) -> None:
-        """Refresh the summary for every landed day that it does not include yet."""
-        for day in days_to_apply(self.lake, self.summary.storage):
-            self.refresh(day)
-
-    def refresh(self, day: date) -> None:
-        """Merge the next day's affected groups into the summary, unless that is done already."""
-        progress = day_progress(day)
-        if self.summary.storage.has_reached(progress):
-            return
-        if days_to_apply(self.lake, self.summary.storage)[:1] != [day]:
-            raise ValueError(f"{day} is not the next landed day")
-        moves = _moves_by(self.lake.raw(day).read(), self._moves.read())
-        effects = _effects(self._moves.read_written(self._moves.append(moves, progress)))
-        affected = _summed(effects.unionByName(self.summary.read(), allowMissingColumns=True))
-        emptied = F.col("order_count") == 0
-        self.summary.upsert(affected.withColumn("emptied", emptied), progress, "emptied")
+        """Refresh the summary for every landing that it does not include yet."""
+        while pending := list(pending_landings(self.lake, self.summary.storage)):
+            # A refresh that was cut short between its two writes has to be completed first.
+            pending.sort(key=lambda landing: not self._moves.has_reached(landing.progress))
+            for landing in pending:
+                self._refresh(landing)
+
+    def _refresh(self, landing: Landing) -> None:
+        if landing.replaces:
+            start = self._moves.read(0)
+            moves = _moves_by(self.lake.read_landed(ORDER_CHANGES), start)
+            self._moves.overwrite(start.unionByName(moves), landing.progress)
+        else:
+            changes = self.lake.read_landed(ORDER_CHANGES, landing.day)
+            self._moves.append(_moves_by(changes, self._moves.read()), landing.progress)
+
+        recorded = self._moves.progress_of(landing.progress.writer)
+        effects = _effects(self._moves.read_written(recorded.version))
+        if landing.replaces:
+            self.summary.create(_summed(effects), recorded)
+        else:
+            affected = matching(self.summary.read(), effects, GROUP, nulls_match=True)
+            sums = _summed(effects.unionByName(affected.drop("revenue")))
+            flagged = sums.withColumn("emptied", F.col("order_count") == 0)
+            self.summary.upsert(flagged, recorded, "emptied")
 
 
 def _moves_by(changes: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -131,14 +141,11 @@ def _effects(moves: DataFrame) -> DataFrame:
         sign.alias("order_count"),
         (sign * (revenue - rest) / _UNIT).cast("decimal(38,0)").alias("revenue_units"),
         (sign * rest).alias("revenue_rest"),
-        F.lit(True).alias("moved"),
     )
 
 
 def _summed(parts: DataFrame) -> DataFrame:
-    """Add up effects and earlier sums, for the groups in which something moved."""
-    sums = parts.groupBy(*GROUP).agg(
-        F.max("moved").alias("moved"), *[F.sum(name).alias(name) for name in _SUMS]
-    )
+    """Add up effects and earlier sums."""
+    sums = parts.groupBy(*GROUP).agg(*[F.sum(name).alias(name) for name in _SUMS])
     revenue = F.col("revenue_units").cast("double") * _UNIT + F.col("revenue_rest")
-    return sums.where("moved").select(*GROUP, *_SUMS, revenue.alias("revenue"))
+    return sums.withColumn("revenue", revenue)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.jobs import changes, fulfilment
+from orderlake.jobs.change_feed import change_feed
 from orderlake.jobs.status_revenue import StatusRevenue
 from orderlake.plans import shared_sql as sql
 from orderlake.schemas import ORDER_CHANGES
@@ -111,6 +112,34 @@ UNION ALL SELECT {sql.ORDER_COLUMNS}, change_id FROM {sql.NEWEST_CHANGES} WHERE
 """
 
 
+def table_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the changes day by day, and list the rows that each version added and removed."""
+    lake = _lake_with_changes(spark, data_dir)
+    table = lake.silver("current_orders")
+    changes.apply_each_day(lake, read_table(spark, data_dir, "retail_orders"), table)
+    return change_feed(table, columns=changes.ORDER_COLUMNS)
+
+
+CHANGED_ROWS_SQL = f"""
+WITH numbered AS (SELECT *, dense_rank() OVER (ORDER BY landed_on) AS since FROM order_changes),
+winners AS (
+    SELECT DISTINCT * FROM numbered WHERE orders_id IS NOT NULL
+    QUALIFY change_id = max(change_id) OVER (PARTITION BY orders_id ORDER BY since)),
+lives AS (
+    SELECT *, 0 AS since,
+        (SELECT min(since) FROM winners WHERE orders_id = stored.orders_id) AS until
+    FROM retail_orders AS stored
+    UNION ALL
+    SELECT {sql.ORDER_COLUMNS}, since, lead(since) OVER (PARTITION BY orders_id ORDER BY since)
+    FROM winners QUALIFY change_type <> 'D')
+SELECT version::INTEGER AS table_version, {sql.ORDER_COLUMNS},
+    CASE WHEN sum(sign) > 0 THEN 'added' ELSE 'removed' END AS change_kind,
+    abs(sum(sign))::BIGINT AS copies
+FROM (SELECT *, unnest([since, until]) AS version, unnest([1, -1]) AS sign FROM lives)
+WHERE version IS NOT NULL GROUP BY ALL HAVING sum(sign) <> 0
+"""
+
+
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build revenue by day and status, then refresh the groups that each day's changes affect."""
     revenue = StatusRevenue(_lake_with_changes(spark, data_dir))
@@ -160,14 +189,15 @@ def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return fulfilment.status_transitions(read_table(spark, data_dir, "order_changes"))
 
 
-STATUS_TRANSITIONS_SQL = """
-SELECT from_status, order_status AS to_status, count(*) AS change_count,
-    count(DISTINCT orders_id) AS order_count, avg(micros) / 3600e6 AS mean_hours
+STATUS_TRANSITIONS_SQL = f"""
+SELECT order_status AS from_status, to_status, count(*) AS change_count,
+    count(DISTINCT orders_id) AS order_count,
+    avg(epoch_us(valid_to) - epoch_us(valid_from)) / 3600e6 AS mean_hours
 FROM (
-    SELECT *, lag(order_status) OVER in_order AS from_status,
-        epoch_us(changed_at) - epoch_us(lag(changed_at) OVER in_order) AS micros
-    FROM (SELECT DISTINCT * FROM order_changes WHERE orders_id IS NOT NULL AND change_type <> 'D')
-    WINDOW in_order AS (PARTITION BY orders_id ORDER BY change_id))
-WHERE micros IS NOT NULL AND from_status IS DISTINCT FROM order_status
-GROUP BY from_status, order_status
+    SELECT *, lead(order_status) OVER in_order AS to_status,
+        lead(is_deleted) OVER in_order AS ends_in_delete
+    FROM ({STATUS_HISTORY_SQL})
+    WINDOW in_order AS (PARTITION BY orders_id ORDER BY first_change_id))
+WHERE NOT is_deleted AND NOT ends_in_delete
+GROUP BY order_status, to_status
 """

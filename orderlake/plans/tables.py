@@ -16,6 +16,8 @@ from orderlake.sources.dataset import read_table, stored_copy
 from orderlake.sources.scratch import new_folder
 from orderlake.sources.synthetic import id_range
 
+OPEN_SINCE = date(2023, 1, 1)
+
 
 def range_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Produce as many new ids as the counter has ticks: from that number up to its double."""
@@ -122,6 +124,24 @@ WHERE orders_id IS NULL AND change_type <> 'D'
 """
 
 
+def merge_on_condition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the newest changes on a condition that leaves the closed years untouched."""
+    orders = stored_copy(spark, data_dir, "retail_orders")
+    source = changes.surviving_orders(read_table(spark, data_dir, "order_changes"))
+    return orders.read(changes.merge_recent_orders(orders, source, OPEN_SINCE))
+
+
+_MATCHES_WHILE_OPEN = f"""old.orders_id = new.orders_id
+    AND old.orders_date BETWEEN DATE '{OPEN_SINCE}' AND new.orders_date"""
+RECENTLY_MERGED_ORDERS_SQL = f"""
+WITH offered AS (SELECT {sql.ORDER_COLUMNS} FROM {sql.NEWEST_CHANGES} WHERE change_type <> 'D')
+SELECT old.* FROM retail_orders AS old ANTI JOIN offered AS new ON {_MATCHES_WHILE_OPEN}
+UNION ALL SELECT new.* FROM retail_orders AS old JOIN offered AS new ON {_MATCHES_WHILE_OPEN}
+UNION ALL SELECT new.* FROM offered AS new ANTI JOIN retail_orders AS old ON {_MATCHES_WHILE_OPEN}
+WHERE new.orders_date >= DATE '{OPEN_SINCE}'
+"""
+
+
 def table_overwrite_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overwrite the stored catalogue with the CSV export, and list the rows that differ."""
     catalogue = stored_copy(spark, data_dir, "retail_products")

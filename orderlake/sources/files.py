@@ -1,5 +1,6 @@
 """The few folder operations that jobs need, on any file system that Spark can reach."""
 
+import hashlib
 import json
 import uuid
 from collections.abc import Callable, Iterator
@@ -42,10 +43,15 @@ def partition_folders(spark: SparkSession, folder: str, column: str) -> dict[str
     return {name.removeprefix(prefix): f"{folder}/{name}" for name in names}
 
 
-def size_in_bytes(spark: SparkSession, folder: str) -> int:
-    """Return the size of all files in and below `folder`."""
+def signature(spark: SparkSession, folder: str) -> str:
+    """A digest of a folder's listing, which changes when an entry comes, goes or is rewritten."""
     file_system, location = _locate(spark, folder)
-    return file_system.getContentSummary(location).getLength()
+    entries = [
+        (each.getPath().getName(), each.isFile() and (each.getLen(), each.getModificationTime()))
+        for each in file_system.listStatus(location)
+    ]
+    visible = sorted(entry for entry in entries if not entry[0].startswith(("_", ".")))
+    return hashlib.sha256(repr(visible).encode()).hexdigest()[:16]
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

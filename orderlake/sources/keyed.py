@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.joins import matching, not_matching
-from orderlake.operators.rows import greatest_per_key, with_values
+from orderlake.operators.rows import greatest_per_key, union_all, with_values
 from orderlake.sources.versioned import Progress, VersionedTable
 
 _RANK = "_rank"
@@ -32,13 +32,20 @@ class KeyedTable:
     sequence: str | None = None
     merge_every: int = 30
 
-    def create(self, rows: DataFrame) -> int:
+    def create(self, rows: DataFrame, progress: Progress | None = None) -> int:
         """Store starting rows. Their keys may repeat, and they lose against any upsert."""
-        return self.storage.overwrite(self._ranked(rows.withColumn(_PRESENT, F.lit(True)), None))
+        return self.storage.overwrite(self._ranked(_flagged(rows, None), None), progress)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """Read the current rows as of a version, by default the latest."""
-        return current_rows(self.storage, version)
+    def read(self, version: int | None = None, among: Column | None = None) -> DataFrame:
+        """Read the current rows as of a version, by default the latest; see `current_rows`."""
+        return current_rows(self.storage, version, among)
+
+    def replace_upserts(
+        self, rows: DataFrame, progress: Progress | None = None, delete_flag: str | None = None
+    ) -> int:
+        """Store a version as if `rows` had been the only upsert since the table's first one."""
+        changes = self._changes(rows, delete_flag)
+        return self.storage.overwrite(self.storage.read(0).unionByName(changes), progress)
 
     def upsert(
         self, rows: DataFrame, progress: Progress | None = None, delete_flag: str | None = None
@@ -47,12 +54,7 @@ class KeyedTable:
 
         A row wins against a delete of the same rank.
         """
-        number = self.storage.version_count()
-        if delete_flag:
-            rows = rows.withColumn(_PRESENT, ~F.col(delete_flag)).drop(delete_flag)
-        else:
-            rows = rows.withColumn(_PRESENT, F.lit(True))
-        changes = self._ranked(rows, F.col(self.sequence) if self.sequence else number)
+        number, changes = self.storage.version_count(), self._changes(rows, delete_flag)
         if number == 0 or number - self.storage.describe().base < self.merge_every:
             return self.storage.append(changes, progress)
         changed_before = with_values(self.storage.read(), _RANK)
@@ -63,6 +65,10 @@ class KeyedTable:
             progress=progress,
         )
 
+    def _changes(self, rows: DataFrame, delete_flag: str | None) -> DataFrame:
+        rank = F.col(self.sequence) if self.sequence else self.storage.version_count()
+        return self._ranked(_flagged(rows, delete_flag), rank)
+
     def _merged(self, stored: DataFrame) -> DataFrame:
         winners = _winners(stored, self.key)
         if self.sequence:
@@ -74,15 +80,41 @@ class KeyedTable:
         return ranked.withMetadata(_RANK, {"key": list(self.key)})
 
 
-def current_rows(table: VersionedTable, version: int | None = None) -> DataFrame:
-    """Read any table by its path alone, resolving its upserts if it is a keyed one."""
-    stored = table.read(version)
+def current_rows(
+    table: VersionedTable, version: int | None = None, among: Column | None = None
+) -> DataFrame:
+    """Read any table by its path alone, resolving its upserts if it is a keyed one.
+
+    `among` is applied first, so that it skips files. Whenever it holds for a row, it must hold
+    for those that replace it, as any condition on the key does.
+    """
+    stored = table.read(version) if among is None else table.read(version).where(among)
     if _RANK not in stored.columns:
         return stored
     winners = _winners(stored, stored.schema[_RANK].metadata["key"])
     return winners.where(_PRESENT).drop(_RANK, _PRESENT)
 
 
+def changed_rows(table: VersionedTable, version: int) -> list[DataFrame]:
+    """Read any table before and as of a version, sparing rows that it cannot have changed."""
+    after = current_rows(table, version)
+    if version == 0:
+        return [after.limit(0), after]
+    unshared = table.read_unshared(version - 1, version)
+    if _RANK not in unshared[1].columns:
+        return unshared
+    key, touched = unshared[1].schema[_RANK].metadata["key"], union_all(unshared)
+    both = table.read(version - 1), table.read(version)
+    stored = [matching(rows, touched, key, nulls_match=True) for rows in both]
+    return [_winners(rows, key).where(_PRESENT).drop(_RANK, _PRESENT) for rows in stored]
+
+
+def _flagged(rows: DataFrame, delete_flag: str | None) -> DataFrame:
+    if delete_flag:
+        return rows.withColumn(_PRESENT, ~F.col(delete_flag)).drop(delete_flag)
+    return rows.withColumn(_PRESENT, F.lit(True))
+
+
 def _winners(stored: DataFrame, key: Sequence[str]) -> DataFrame:
     changed = with_values(stored, _RANK)
     unchanged = not_matching(stored.where(F.isnull(_RANK)), changed, key, nulls_match=True)

@@ -66,14 +66,26 @@ class Lake:
             for value, folder in files.partition_folders(self.spark, staged, _DAY).items():
                 self.raw(date.fromisoformat(value)).overwrite_with_folder(folder, rows.schema)
 
-    def landed_days(self, after: date | None = None) -> list[date]:
-        """List the days that have landed, or those `after` a given one, oldest first."""
+    def landed_days(self) -> list[date]:
+        """List the days that have landed, oldest first."""
         names = files.list_names(self.spark, f"{self.root}/raw")
         days = [date.fromisoformat(name) for name in names if re.fullmatch(r"[\d-]{10}", name)]
-        return [day for day in days if (not after or day > after) and self.raw(day).exists()]
-
-    def read_landed(self, schema: StructType) -> DataFrame:
-        """Read the current contents of all landed days in one scan."""
-        tables = [self.raw(day) for day in self.landed_days()]
-        paths = [f"{table.path}/{path}" for table in tables for path in table.describe().paths]
-        return self.spark.read.schema(schema).parquet(*paths)
+        return [day for day in days if self._landed_paths(day)]
+
+    def landing_signature(self, day: date) -> str:
+        """A digest that changes whenever a day is landed again."""
+        return files.signature(self.spark, self.raw(day).path)
+
+    def read_landed(self, schema: StructType, day: date | None = None) -> DataFrame:
+        """Read what a day's folder holds now, or what all of them do."""
+        days = [day] if day else self.landed_days()
+        paths = [path for landed in days for path in self._landed_paths(landed)]
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _landed_paths(self, day: date) -> list[str]:
+        """The latest landing of a day, and any Parquet files that others put in its folder."""
+        table = self.raw(day)
+        names = files.list_names(self.spark, table.path)
+        plain = [name for name in names if not re.fullmatch(r"v\d+|[_.].*", name)]
+        versioned = table.describe().paths if "v0" in names else []
+        return [f"{table.path}/{path}" for path in [*versioned, *plain]]

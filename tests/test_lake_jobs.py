@@ -6,11 +6,12 @@ import pytest
 
 from orderlake import KeyedTable
 from orderlake.jobs import changes, silver
+from orderlake.jobs.change_feed import change_feed
 from orderlake.jobs.status_revenue import StatusRevenue
 from orderlake.plans import topic_streams
 from orderlake.schemas import ORDER_CHANGES, ORDER_ITEMS, ORDERS
 from tests.comparing import assert_matches_sql, assert_rows
-from tests.datasets import NAN, START
+from tests.datasets import NAN, START, deliver
 
 FIRST, SECOND, THIRD = (date(2023, 2, day) for day in (16, 17, 18))
 
@@ -49,6 +50,55 @@ def test_changes_resume_with_the_first_new_day_and_late_ones_lose(lake, land, ro
     assert table.version_count() == 4
 
 
+def test_days_that_land_late_again_or_as_plain_files_are_applied(lake, land, rows):
+    start = rows(ORDERS, *[(order, None, None, "old") for order in (1, 2, 3)])
+    current, merged, revenue = lake.silver("current"), lake.silver("merged"), StatusRevenue(lake)
+    merged.overwrite(start)
+    revenue.build(start, rows(ORDER_ITEMS, *[(n, n, 1, 1, 2.0**n, 0.0) for n in (1, 2, 3, 4)]))
+
+    def assert_statuses(expected, undeleted):
+        orders = changes.apply_each_day(lake, start, current)
+        assert_rows(orders.select("orders_id", "order_status"), expected.items())
+        revenue.catch_up()
+        assert_rows(revenue.read(), [(None, to, 1, 2.0**order) for order, to in expected.items()])
+        changes.merge_each_day(lake, merged)
+        upserted = merged.read().select("orders_id", "order_status")
+        assert_rows(upserted, (expected | undeleted).items())
+
+    land(change(1, FIRST, "U", 1, "a"), change(9, THIRD, "U", 2, "b"))
+    assert_statuses({1: "a", 2: "b", 3: "old"}, {})
+    land(change(4, SECOND, "D", 3), change(5, SECOND, "I", 4, "c"), change(6, SECOND, "U", 2, "x"))
+    assert_statuses({1: "a", 2: "b", 4: "c"}, {3: "old"})
+    land(change(7, SECOND, "U", 1, "d"))
+    plain_day = date(2023, 2, 19)
+    deliver(lake.raw(plain_day).path, [change(10, plain_day, "U", 2, "e")], ORDER_CHANGES)
+    assert_statuses({1: "d", 2: "e", 3: "old"}, {})
+    assert current.version_count() == merged.version_count() == 6
+
+
+def test_refresh_that_was_cut_short_is_completed_before_a_late_day(lake, land, rows, monkeypatch):
+    revenue = StatusRevenue(lake)
+    lines = rows(ORDER_ITEMS, (1, 1, 1, 1, 1.0, 0.0), (2, 2, 1, 1, 8.0, 0.0))
+    revenue.build(rows(ORDERS, (1, None, None, "a"), (2, None, None, "b")), lines)
+    land(change(1, THIRD, "U", 1, "b"))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(KeyedTable, "upsert", lambda *_: 1 / 0)
+        revenue.catch_up()
+    land(change(2, SECOND, "U", 1, "c"))
+    revenue.catch_up()
+    assert_rows(revenue.read(), [(None, "b", 1, 8.0), (None, "c", 1, 1.0)])
+
+
+def test_change_feed_lists_only_rows_whose_copies_changed(table, rows):
+    table.overwrite(rows("id bigint", (1,), (1,), (None,)))
+    table.update("id = 1", {"id": "2"})
+    table.compact()
+    assert_rows(change_feed(table, 1), [(1, 1, "removed", 2), (1, 2, "added", 2)])
+    assert_rows(change_feed(table, last=0), [(0, 1, "added", 2), (0, None, "added", 1)])
+    with pytest.raises(LookupError):
+        change_feed(table, last=3)
+
+
 def test_cascade_that_stopped_between_its_writes_is_completed_by_a_rerun(lake, rows):
     orders, lines = lake.bronze("orders"), lake.bronze("lines")
     log = rows(ORDER_CHANGES, change(1, FIRST, "D", 1))
@@ -70,11 +120,10 @@ def test_refresh_merges_only_affected_groups_and_exactly_once(lake, land, rows,
     land(change(1, FIRST, "U", 0, "d"), change(2, FIRST, "D", 2))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(KeyedTable, "upsert", lambda *_: 1 / 0)
-        revenue.refresh(FIRST)
-    with pytest.raises(ValueError, match="not the next landed day"):
-        revenue.refresh(SECOND)
-    revenue.refresh(FIRST)
-    revenue.refresh(FIRST)
+        revenue.catch_up()
+    lake.silver("order_moves").compact()
+    revenue.catch_up()
+    revenue.catch_up()
     expected = [(None, "a", 1, 0.25), (None, "c", 1, 0.0), (None, "d", 1, 2.0**120)]
     assert_rows(revenue.read(), expected)
     assert_rows(revenue.summary.storage.read_written(1).select("order_status"), "abd")
