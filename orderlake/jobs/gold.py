@@ -13,7 +13,6 @@ from orderlake.functions.order_json import decode_orders, order_value
 from orderlake.functions.text import trimmed_upper
 from orderlake.operators.joins import lookup
 from orderlake.operators.rows import greatest_per_key, one_per_id, top_per_key, with_values
-from orderlake.operators.sizing import spread_over_cores
 from orderlake.operators.skew import hot_keys, salted_lookup, summarize_per_key
 from orderlake.sources.lake import Lake
 
@@ -151,6 +150,39 @@ def city_revenue(totals: DataFrame, customers: DataFrame) -> DataFrame:
     return rolled.select("grain", "city", "order_year", "order_count", "customer_count", "revenue")
 
 
+def department_revenue(
+    lines: DataFrame,
+    product_categories: DataFrame,
+    category_departments: DataFrame,
+    categories: DataFrame,
+    departments: DataFrame,
+) -> DataFrame:
+    """Lines, orders and revenue by category, by department, and overall, as `grain` says.
+
+    A product or category that leads nowhere counts under a null id.
+    """
+    of_categories = one_per_id(category_departments)
+    shelves = lookup(one_per_id(product_categories), of_categories, "categories_id")
+    product = "order_item_product_id"
+    sold = salted_lookup(lines, shelves, {product: "product_id"}, hot_keys(lines, product), True)
+    grain = (
+        F.when(F.grouping("departments_id") == 1, "all")
+        .when(F.grouping("categories_id") == 1, "department")
+        .otherwise("category")
+    )
+    rolled = sold.rollup("departments_id", "categories_id").agg(
+        grain.alias("grain"),
+        F.count("*").alias("line_count"),
+        F.count_distinct(_LINE_ORDER).alias("order_count"),
+        total(finite("order_item_subtotal")).alias("revenue"),
+    )
+    named = lookup(rolled, one_per_id(departments), "departments_id")
+    names = ["departments_id", "departments_name", "categories_id", "categories_group"]
+    return lookup(named, one_per_id(categories), "categories_id").select(
+        "grain", *names, "line_count", "order_count", "revenue"
+    )
+
+
 def channel_revenue(messages: DataFrame) -> DataFrame:
     """Web orders and revenue by every subset of marketplace, category and payment method.
 
@@ -158,7 +190,7 @@ def channel_revenue(messages: DataFrame) -> DataFrame:
     1 for those three when they are left out of a row's subset.
     """
     arrival = ["msg_time", "partition_no", "msg_offset"]
-    decoded = decode_orders(spread_over_cores(messages), [*_CHANNEL, "price", "quantity"])
+    decoded = decode_orders(messages, [*_CHANNEL, "price", "quantity"])
     orders = decoded.select("order_id", *arrival, *_CHANNEL, order_value().alias("revenue"))
     channels = greatest_per_key(orders, ["order_id"]).groupBy(*_CHANNEL).agg(*sales_measures())
     cubed = channels.cube(*_CHANNEL).agg(

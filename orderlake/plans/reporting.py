@@ -4,9 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.jobs import assortment, fulfilment, gold
 from orderlake.plans import shared_sql as sql
-from orderlake.sources.dataset import read_sales, read_table, recorded_topic
+from orderlake.sources.dataset import TABLES, read_sales, read_table, recorded_topic
 from orderlake.sources.lake import Lake
 
+_SHELF_TABLES = (
+    "product_categories",
+    "category_departments",
+    "retail_categories",
+    "retail_departments",
+)
+
 
 def _stored(name: str, report: DataFrame) -> DataFrame:
     return gold.write_gold(Lake.scratch(report.sparkSession), name, report)
@@ -109,6 +116,32 @@ GROUP BY ROLLUP (city, order_year) HAVING count(*) > 0
 """
 
 
+def gold_department_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, orders and revenue by category, with subtotals by department and overall."""
+    tables = [read_table(spark, data_dir, name) for name in ("order_items", *_SHELF_TABLES)]
+    return _stored("department_revenue", gold.department_revenue(*tables))
+
+
+_OF_PRODUCTS, _OF_CATEGORIES, _CATEGORIES, _DEPARTMENTS = (
+    sql.greatest_rows(name, TABLES[name].names) for name in _SHELF_TABLES
+)
+DEPARTMENT_REVENUE_SQL = f"""
+SELECT grain, departments_id, departments_name, categories_id, categories_group,
+    line_count, order_count, revenue
+FROM (
+    SELECT departments_id, categories_id, count(*) AS line_count, {sql.REVENUE} AS revenue,
+        count(DISTINCT order_item_order_id) AS order_count,
+        CASE grouping(departments_id, categories_id)
+            WHEN 0 THEN 'category' WHEN 1 THEN 'department' ELSE 'all' END AS grain
+    FROM {sql.LINES}
+    LEFT JOIN {_OF_PRODUCTS} ON order_item_product_id = product_id
+    LEFT JOIN {_OF_CATEGORIES} USING (categories_id)
+    GROUP BY ROLLUP (departments_id, categories_id) HAVING count(*) > 0)
+LEFT JOIN {_CATEGORIES} USING (categories_id)
+LEFT JOIN {_DEPARTMENTS} USING (departments_id)
+"""
+
+
 def gold_channel_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Web order revenue by marketplace, category and payment method, with all subtotals."""
     return _stored("channel_revenue", gold.channel_revenue(recorded_topic(spark, data_dir).read()))

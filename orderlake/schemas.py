@@ -67,6 +67,10 @@ CATEGORIES = _columns(
 
 DEPARTMENTS = _columns(departments_id=LongType(), departments_name=StringType())
 
+PRODUCT_CATEGORIES = _columns(product_id=LongType(), categories_id=LongType())
+
+CATEGORY_DEPARTMENTS = _columns(categories_id=LongType(), departments_id=LongType())
+
 CSV_LINES = _columns(
     line_id=LongType(),
     source_table=StringType(),

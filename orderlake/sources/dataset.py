@@ -20,6 +20,8 @@ STORED_FEEDS = {
 
 TABLES = {
     **{table: schemas.FEEDS[feed] for feed, table in STORED_FEEDS.items()},
+    "product_categories": schemas.PRODUCT_CATEGORIES,
+    "category_departments": schemas.CATEGORY_DEPARTMENTS,
     "csv_lines": schemas.CSV_LINES,
     "order_changes": schemas.ORDER_CHANGES,
     "order_outbox": schemas.WEB_ORDER,

@@ -91,6 +91,8 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "topic_messages": log,
         "delivery_reports": reports + [(row[3], *row[:3], None) for row in draw.sample(log, 90)],
         "counter_ticks": [(value, START) for value in range(12)],
+        "product_categories": table(20, ids, ids[:9]),
+        "category_departments": table(8, ids[:9], ids[:9]),
     }
 
 
