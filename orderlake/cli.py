@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlake import plans
 from orderlake.jobs import bronze, changes, messaging, status_revenue
 from orderlake.jobs.build import build_gold, build_silver
-from orderlake.schemas import FEEDS, ORDERS_TOPIC, PROCESSED_TOPIC
+from orderlake.jobs.change_feed import change_feed
+from orderlake.schemas import FEEDS, ORDER_CHANGES, ORDERS_TOPIC, PROCESSED_TOPIC
 from orderlake.session import build_session
 from orderlake.sources.keyed import current_rows
 from orderlake.sources.lake import Lake
@@ -21,6 +22,7 @@ from orderlake.sources.topics import STARTS, Topic, open_topic
 from orderlake.sources.versioned import VersionedTable
 from orderlake.streaming import aggregates, orders, tables, timelines
 from orderlake.streaming.cutoff import HourlyCutoff
+from orderlake.streaming.live_lake import LiveLake
 from orderlake.streaming.monitor import with_lag_monitor
 
 Arguments = argparse.Namespace
@@ -73,6 +75,11 @@ def feeds_to_gold(spark: SparkSession, args: Arguments) -> None:
     status_revenue.build_from_feeds(Lake(spark, args.lake)).show()
 
 
+def land(spark: SparkSession, args: Arguments) -> None:
+    """Land Parquet files of order changes in the raw folders of their days, replacing those."""
+    Lake(spark, args.lake).land(spark.read.schema(ORDER_CHANGES).parquet(args.changes), "landed_on")
+
+
 def apply_changes(spark: SparkSession, args: Arguments) -> None:
     """Apply the landed days of order changes that the current orders do not include yet."""
     lake = Lake(spark, args.lake)
@@ -99,6 +106,11 @@ def history(spark: SparkSession, args: Arguments) -> None:
         print(version.number, version.written_at, version.operation)
 
 
+def show_changes(spark: SparkSession, args: Arguments) -> None:
+    """Print rows that the versions of a table added and removed."""
+    change_feed(VersionedTable(spark, args.table), args.since_version, args.version).show()
+
+
 def restore(spark: SparkSession, args: Arguments) -> None:
     """Make an earlier version of a table the latest again."""
     VersionedTable(spark, args.table).restore(args.to_version)
@@ -158,6 +170,11 @@ def close_hours(spark: SparkSession, args: Arguments) -> None:
     hours.job(_topic(spark, args, args.start), lake.checkpoint("close_hours")).run(args.seconds)
 
 
+def run_live(spark: SparkSession, args: Arguments) -> None:
+    """Keep Bronze messages, Silver orders and Gold revenue current from the orders topic."""
+    LiveLake(_topic(spark, args, args.start), Lake(spark, args.lake)).run(args.seconds)
+
+
 def relay(spark: SparkSession, args: Arguments) -> None:
     """Pass readable orders on to another topic, adding their totals."""
     destination = open_topic(spark, args.to_address, args.to_topic, options=dict(args.option))
@@ -191,6 +208,8 @@ _OPTIONS = {
     "--lake": {"required": True, "help": "root URI of the lake"},
     "--table": {"required": True, "help": "path of the table"},
     "--version": {"type": int, "help": "version number, by default the latest"},
+    "--since-version": {"type": int, "default": 0, "help": "the first version to list"},
+    "--changes": {"required": True, "help": "Parquet file or folder of order changes"},
     "--to-version": {"required": True, "type": int, "help": "the version to bring back"},
     "--sort-by": {"nargs": "+", "default": [], "help": "columns that filters and merges use"},
     "--checkpoint": {"required": True, "help": "folder for the stream's progress"},
@@ -224,10 +243,12 @@ _COMMANDS = {
     refresh: ("--lake",),
     build: ("--lake",),
     feeds_to_gold: ("--lake",),
+    land: ("--lake", "--changes"),
     apply_changes: ("--lake",),
     refresh_revenue: ("--lake",),
     show: ("--table", "--version"),
     history: ("--table",),
+    show_changes: ("--table", "--since-version", "--version"),
     restore: ("--table", "--to-version"),
     compact: ("--table", "--sort-by"),
     follow: ("--table", *_STREAM),
@@ -237,6 +258,7 @@ _COMMANDS = {
     consume: ("consumer", *_TOPIC, "--start", "--table", *_STREAM),
     monitor: (*_TOPIC, "--start", "--table", "--metrics", *_STREAM),
     close_hours: (*_TOPIC, "--start", "--lake", "--late-hours", "--seconds"),
+    run_live: (*_TOPIC, "--start", "--lake", "--seconds"),
     relay: (*_TOPIC, "--start", "--to-address", "--to-topic", *_STREAM),
     list_plans: (),
     run_plan: ("plan", "--data", "--output"),

@@ -2,18 +2,27 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOUR = timedelta(hours=1)
+DAY = timedelta(days=1)
 
-_MICROSECOND = timedelta(microseconds=1)
+
+def in_micros(length: timedelta) -> int:
+    """A length of time in microseconds."""
+    return length // timedelta(microseconds=1)
 
 
 def period_start(time: Column | str, length: timedelta) -> Column:
     """The start of the period of `length` in which `time` falls, such as its UTC hour."""
     micros = F.unix_micros(time)
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(length // _MICROSECOND)))
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(in_micros(length))))
+
+
+def utc_day(time: Column | str) -> Column:
+    """The date of `time` in UTC."""
+    return F.date_from_unix_date((F.unix_seconds(period_start(time, DAY)) / 86400).cast("int"))
 
 
 def instant(micros: int | None) -> Column:
@@ -23,4 +32,10 @@ def instant(micros: int | None) -> Column:
 
 def hours_between(start: Column | str, end: Column | str) -> Column:
     """The time from `start` to `end` in hours, with their fractions."""
-    return (F.unix_micros(end) - F.unix_micros(start)) / (HOUR // _MICROSECOND)
+    return (F.unix_micros(end) - F.unix_micros(start)) / in_micros(HOUR)
+
+
+def time_range(rows: DataFrame, time: str) -> tuple[Column, Column]:
+    """The least and greatest `time` in `rows` as constants, with which filters skip files."""
+    first, last = rows.select(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
+    return instant(first), instant(last)

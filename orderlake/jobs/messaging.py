@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.order_json import encode_order
+from orderlake.operators.blocks import with_running_total
 from orderlake.operators.joins import lookup
 from orderlake.schemas import DELIVERY_REPORTS
 from orderlake.sources.scratch import materialize
@@ -32,6 +33,34 @@ def send_orders(
     reports.append(confirmations.select(*DELIVERY_REPORTS.names), progress)
 
 
+def send_with_receipts(orders: DataFrame, topic: Topic, max_bytes: int | None = None) -> DataFrame:
+    """Publish each web order as one JSON message, and return a receipt for every send.
+
+    `copy_no` numbers the sends of one order. The `outcome` is delivered only if the topic holds
+    this very send, and otherwise failed, with an `error_text`. A message of more than `max_bytes`
+    is not sent, and does not stop the others.
+    """
+    values = orders.select("order_id", encode_order(), F.monotonically_increasing_id().alias("row"))
+    sends = materialize(with_running_total(values, ["order_id", "row"], F.lit(1), "send_no"))
+    too_large = F.lit(False) if max_bytes is None else F.octet_length("msg_value") > max_bytes
+    confirmed = topic.publish(sends.where(~too_large))
+
+    firsts = sends.groupBy("order_id").agg(F.min("send_no").alias("first"))
+    numbered = lookup(sends, firsts, "order_id", nulls_match=True)
+    receipts = numbered.join(confirmed, "send_no", "left")
+    error = F.when(too_large, f"larger than {max_bytes} bytes").otherwise("not found in the topic")
+    failed = F.isnull("topic")
+    return receipts.select(
+        "order_id",
+        (F.col("send_no") - F.col("first") + 1).alias("copy_no"),
+        F.lit(topic.name).alias("topic"),
+        "msg_value",
+        F.when(failed, "failed").otherwise("delivered").alias("outcome"),
+        "partition_no",
+        F.when(failed, error).alias("error_text"),
+    )
+
+
 def delivery_summary(reports: DataFrame) -> DataFrame:
     """Sum up delivery reports by topic and partition: counts, offsets reached and last error."""
     failed = F.col("error_text").isNotNull()

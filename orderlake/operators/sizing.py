@@ -7,12 +7,3 @@ def probe(rows: DataFrame, column: str, size: int) -> DataFrame:
     """Pick about `size` values of a column at random, from which to judge its distribution."""
     fraction = min(1.0, size / max(rows.count(), 1))
     return rows.select(column).sample(fraction=fraction, seed=0)
-
-
-def spread_over_cores(rows: DataFrame) -> DataFrame:
-    """Repartition ahead of costly parsing, but only an input with fewer files than there are cores.
-
-    A Parquet file splits only between row groups, so such an input may end up in one task.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.order_json import decode_orders
 from orderlake.jobs import messaging
-from orderlake.operators.sizing import spread_over_cores
+from orderlake.operators.joins import lookup
 from orderlake.schemas import WEB_ORDER
 from orderlake.sources.dataset import read_table, recorded_topic, stream_table
 from orderlake.sources.lake import Lake
@@ -17,6 +17,7 @@ from orderlake.sources.topics import FolderTopic
 from orderlake.streaming.orders import feed_orders
 
 REPLAY_START = datetime(2023, 2, 23, tzinfo=timezone.utc)
+SMALL_MESSAGE_BYTES = 1000
 
 
 def _as_text() -> list[Column]:
@@ -41,14 +42,26 @@ def publish_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the outbox as JSON messages, and read them back with their fields decoded."""
     topic = FolderTopic(spark, new_folder(spark))
     reports = Lake.scratch(spark).bronze("delivery_reports")
-    outbox = spread_over_cores(read_table(spark, data_dir, "order_outbox"))
-    messaging.send_orders(outbox, topic, reports)
+    messaging.send_orders(read_table(spark, data_dir, "order_outbox"), topic, reports)
     field_names = F.array_join(F.json_object_keys(F.col("msg_value").cast("string")), ",")
     return decode_orders(topic.read()).select(
         *_as_text(), field_names.alias("field_names"), *WEB_ORDER.names
     )
 
 
+def publish_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the outbox twice, the second time with a size limit, and give each send a receipt."""
+    topic = FolderTopic(spark, new_folder(spark))
+    outbox = read_table(spark, data_dir, "order_outbox")
+    first, second = (
+        messaging.send_with_receipts(outbox, topic, limit).selectExpr(f"{run_no} AS run_no", "*")
+        for run_no, limit in ((1, None), (2, SMALL_MESSAGE_BYTES))
+    )
+    held = decode_orders(topic.read(), []).groupBy("order_id")
+    copies = held.agg(F.count("*").alias("topic_copies"))
+    return lookup(first.unionByName(second), copies, "order_id").fillna({"topic_copies": 0})
+
+
 def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how many messages reached each topic partition, and which sends failed."""
     return messaging.delivery_summary(read_table(spark, data_dir, "delivery_reports"))

@@ -5,19 +5,16 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.money import total
 from orderlake.jobs.changes import inserted_orders
-from orderlake.operators.rows import count_copies, lacks_value
+from orderlake.operators.rows import count_copies, lacks_value, union_all
 from orderlake.plans import shared_sql as sql
 from orderlake.schemas import ORDER_CHANGES, ORDER_ITEMS
-from orderlake.sources.arrivals import watch
+from orderlake.sources.arrivals import DELIVERY, deliveries, watch
 from orderlake.sources.dataset import read_table, stored_copy, stream_table
 from orderlake.sources.lake import Lake
 from orderlake.sources.scratch import temporary_folder
 from orderlake.streaming import tables
-from orderlake.streaming.replay import DELIVERY, in_deliveries, replay
 
-
-def _arriving_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return in_deliveries(read_table(spark, data_dir, "order_changes"), "change_id", within=[])
+APPENDS_PER_COMPACTION = 4
 
 
 def stream_counter_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,10 +38,13 @@ def stream_checkpoint_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the changes into a table, restarting halfway and once more after the end."""
     lake = Lake.scratch(spark)
     table = lake.bronze("order_changes")
+    half = F.pmod(F.xxhash64("change_id"), F.lit(2))
+    halves = read_table(spark, data_dir, "order_changes").withColumn(DELIVERY, half)
     with temporary_folder(spark) as inbox:
         changes = watch(spark, ORDER_CHANGES).parquet(inbox)
         job = tables.append_rows(changes, table, lake.checkpoint("changes"))
-        replay(_arriving_changes(spark, data_dir), inbox, job)
+        for _ in deliveries(halves, inbox):
+            job.catch_up()
         job.catch_up()
     return table.read()
 
@@ -72,6 +72,36 @@ UNION ALL SELECT {sql.ORDER_COLUMNS} FROM order_changes WHERE change_type = 'I'
 """
 
 
+def table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the order lines into a table that is compacted twice while another stream follows."""
+    lake, lines = Lake.scratch(spark), read_table(spark, data_dir, "order_items")
+    table, delivered = lake.bronze("order_items"), lake.bronze("delivered")
+    table.overwrite(lines.limit(0))
+    following = lake.checkpoint("follow")
+    follower = tables.append_rows(tables.table_stream(table, following), delivered, following)
+    with temporary_folder(spark) as inbox:
+        arriving = watch(spark, ORDER_ITEMS).parquet(inbox)
+        writer = tables.append_rows(arriving, table, lake.checkpoint("write"))
+        in_turn = F.monotonically_increasing_id() % (2 * APPENDS_PER_COMPACTION)
+        for number in deliveries(lines.withColumn(DELIVERY, in_turn), inbox):
+            if number == APPENDS_PER_COMPACTION:
+                table.compact()
+                follower.catch_up()
+            writer.catch_up()
+    final = table.compact()
+    follower.catch_up()
+
+    places = {"before": table.read(final - 1), "after": table.read(), "streamed": delivered.read()}
+    found = union_all(rows.withColumn("place", F.lit(place)) for place, rows in places.items())
+    return found.groupBy(*ORDER_ITEMS.names).agg(
+        *[F.count_if(F.col("place") == place).alias(f"copies_{place}") for place in places],
+        *[
+            F.lit(len(places[place].inputFiles())).cast("bigint").alias(f"files_{place}")
+            for place in ("before", "after")
+        ],
+    )
+
+
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load order line files as they arrive, with a restart between them, and total each file."""
     lake, feed = Lake.scratch(spark), "order_items"
@@ -80,7 +110,8 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     arriving = lines.select("line_text", "file_name", delivery)
     table = lake.bronze(feed)
     job = tables.ingest_feed(lake, feed, table)
-    replay(arriving, lake.feed_folder(feed), job, "text", folder_by=["file_name"])
+    for _ in deliveries(arriving, lake.feed_folder(feed), "text", folder_by=["file_name"]):
+        job.catch_up()
     return (
         table.read()
         .groupBy("file_name")
@@ -106,10 +137,8 @@ def stream_enrich_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     table = lake.silver("enriched_changes")
     customers = read_table(spark, data_dir, "retail_customers")
-    with temporary_folder(spark) as inbox:
-        changes = watch(spark, ORDER_CHANGES).parquet(inbox)
-        job = tables.enrich_changes(changes, customers, table, lake.checkpoint("enrich"))
-        replay(_arriving_changes(spark, data_dir), inbox, job)
+    changes = stream_table(spark, data_dir, "order_changes")
+    tables.enrich_changes(changes, customers, table, lake.checkpoint("enrich")).catch_up()
     return table.read()
 
 

@@ -1,8 +1,4 @@
-"""Streaming jobs on the orders topic.
-
-The recorded log is replayed in the order of its offsets, and the job is stopped and restarted
-from its checkpoint on the way, as happens to any stream that runs for long.
-"""
+"""Streaming jobs on the orders topic, which read the recorded log where it lies."""
 
 from collections.abc import Callable
 from datetime import timedelta
@@ -12,38 +8,28 @@ from pyspark.sql import functions as F
 
 from orderlake.plans import shared_sql as sql
 from orderlake.schemas import PROCESSED_TOPIC
-from orderlake.sources.dataset import read_table, recorded_topic
+from orderlake.sources.dataset import recorded_topic
 from orderlake.sources.keyed import current_rows
 from orderlake.sources.lake import Lake
-from orderlake.sources.scratch import new_folder, temporary_folder
+from orderlake.sources.scratch import new_folder
 from orderlake.sources.topics import FolderTopic, Topic
 from orderlake.sources.versioned import VersionedTable
 from orderlake.streaming import aggregates, orders, timelines
 from orderlake.streaming.cutoff import HourlyCutoff
 from orderlake.streaming.job import StreamJob
+from orderlake.streaming.live_lake import LiveLake
 from orderlake.streaming.monitor import with_lag_monitor
-from orderlake.streaming.replay import in_deliveries, replay
 from orderlake.streaming.tables import append_rows
 
 _PLACED_ORDERS = f"(SELECT * FROM {sql.ORDER_MESSAGES} WHERE order_status = 'Pending')"
 _HOUR_NUMBER = "floor(epoch_us(msg_time) / 3600000000)"
 
 
-def _replay_log(
-    spark: SparkSession, data_dir: str, job: Callable[[Topic, str], StreamJob], deliveries: int = 2
-) -> None:
-    """Play the message log through the job built for a topic and a checkpoint."""
-    log = read_table(spark, data_dir, "topic_messages")
-    arriving = in_deliveries(log, "msg_offset", ["topic", "partition_no"], deliveries)
-    with temporary_folder(spark) as inbox:
-        replay(arriving, inbox, job(FolderTopic(spark, inbox), new_folder(spark)))
-
-
-def _table_after_replay(
+def _live_table(
     spark: SparkSession, data_dir: str, job: Callable[[Topic, VersionedTable, str], StreamJob]
 ) -> DataFrame:
     table = VersionedTable(spark, new_folder(spark))
-    _replay_log(spark, data_dir, lambda topic, checkpoint: job(topic, table, checkpoint))
+    job(recorded_topic(spark, data_dir), table, new_folder(spark)).catch_up()
     return current_rows(table)
 
 
@@ -61,7 +47,7 @@ TOPIC_MESSAGES_SQL = "SELECT * FROM topic_messages WHERE topic = 'ecommerce_orde
 
 def stream_order_consumer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode each order message of the topic once, and append it to a table."""
-    return _table_after_replay(spark, data_dir, orders.consume_orders)
+    return _live_table(spark, data_dir, orders.consume_orders)
 
 
 DECODED_ORDERS_SQL = f"SELECT * EXCLUDE (msg_value) FROM {sql.ORDER_MESSAGES}"
@@ -70,9 +56,7 @@ DECODED_ORDERS_SQL = f"SELECT * EXCLUDE (msg_value) FROM {sql.ORDER_MESSAGES}"
 def stream_processed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relay readable orders with their totals to the processed topic, and read that back."""
     processed = FolderTopic(spark, new_folder(spark), PROCESSED_TOPIC)
-    _replay_log(
-        spark, data_dir, lambda topic, checkpoint: orders.relay_orders(topic, processed, checkpoint)
-    )
+    orders.relay_orders(recorded_topic(spark, data_dir), processed, new_folder(spark)).catch_up()
     text = F.col("msg_value").cast("string")
     fields = F.from_json(text, "OrderID string, Status string, Total double").alias("fields")
     published = processed.read().select("topic", fields).select("topic", "fields.*")
@@ -87,7 +71,7 @@ FROM {sql.ORDER_MESSAGES}
 
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route each message that is no readable order to a quarantine table, with the reason."""
-    quarantined = _table_after_replay(spark, data_dir, orders.quarantine_faulty)
+    quarantined = _live_table(spark, data_dir, orders.quarantine_faulty)
     return quarantined.select("partition_no", "msg_offset", "reason", "msg_value")
 
 
@@ -104,12 +88,12 @@ FROM {sql.MESSAGES} WHERE json_type(body, '$.OrderID') IS DISTINCT FROM 'VARCHAR
 
 def stream_dedup_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each sending of an order once, with the time of the first copy to be read."""
-    return _table_after_replay(spark, data_dir, orders.store_sendings)
+    return _live_table(spark, data_dir, orders.store_sendings)
 
 
 def stream_order_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of each web order's latest state, which late messages cannot turn back."""
-    return _table_after_replay(spark, data_dir, aggregates.order_states)
+    return _live_table(spark, data_dir, aggregates.order_states)
 
 
 ORDER_STATES_SQL = f"""
@@ -121,7 +105,7 @@ FROM {sql.ORDER_MESSAGES} QUALIFY {sql.IS_LATEST_MESSAGE}
 
 def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of new orders and their value per hour and category."""
-    return _table_after_replay(spark, data_dir, aggregates.hourly_revenue)
+    return _live_table(spark, data_dir, aggregates.hourly_revenue)
 
 
 HOURLY_REVENUE_SQL = f"""
@@ -134,7 +118,7 @@ GROUP BY ALL
 
 def stream_trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of the five most ordered products in sliding six-hour windows."""
-    return _table_after_replay(spark, data_dir, aggregates.trending_products)
+    return _live_table(spark, data_dir, aggregates.trending_products)
 
 
 TRENDING_PRODUCTS_SQL = f"""
@@ -153,7 +137,7 @@ QUALIFY rank_no <= 5
 
 def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of each customer's shopping sessions, which end after 30 idle minutes."""
-    return _table_after_replay(spark, data_dir, timelines.customer_sessions)
+    return _live_table(spark, data_dir, timelines.customer_sessions)
 
 
 CUSTOMER_SESSIONS_SQL = f"""
@@ -171,7 +155,7 @@ GROUP BY customer_id, session_no
 
 def stream_shipping_deadline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of placed orders: shipped within 48 hours, overdue, or still waiting."""
-    return _table_after_replay(spark, data_dir, timelines.shipping_deadlines)
+    return _live_table(spark, data_dir, timelines.shipping_deadlines)
 
 
 SHIPPING_OUTCOMES_SQL = f"""
@@ -192,18 +176,31 @@ GROUP BY placed.order_id, placed_at, deadline
 def stream_late_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close each hour's order totals six hours on, and show them beside what came too late."""
     hours = HourlyCutoff(Lake.scratch(spark), lateness=timedelta(hours=6))
-    _replay_log(spark, data_dir, hours.job, deliveries=3)
+    hours.job(recorded_topic(spark, data_dir), new_folder(spark)).catch_up()
     return hours.report()
 
 
 def stream_lag_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record the order consumer's rate and lag per batch and partition as it works off the log."""
-    lake = Lake.scratch(spark)
+    lake, topic = Lake.scratch(spark), recorded_topic(spark, data_dir)
     metrics = lake.gold("consumer_lag")
+    consumer = orders.consume_orders(topic, lake.bronze("web_orders"), lake.checkpoint("consume"))
+    with_lag_monitor(consumer, topic, metrics).catch_up()
+    return metrics.read().drop("run_id", "measured_at")
 
-    def monitored_consumer(topic: Topic, checkpoint: str) -> StreamJob:
-        consumer = orders.consume_orders(topic, lake.bronze("web_orders"), checkpoint)
-        return with_lag_monitor(consumer, recorded_topic(spark, data_dir), metrics)
 
-    _replay_log(spark, data_dir, monitored_consumer, deliveries=3)
-    return metrics.read().drop("run_id", "measured_at")
+def topic_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the topic through Bronze and Silver to Gold revenue by day, marketplace and status."""
+    live = LiveLake(recorded_topic(spark, data_dir), Lake.scratch(spark))
+    live.catch_up()
+    return live.gold.read()
+
+
+WEB_REVENUE_SQL = f"""
+SELECT first_day, websites, order_status, count(*) AS order_count,
+    coalesce(sum(price * quantity), 0) AS revenue
+FROM (
+    SELECT *, (min(msg_time) OVER (PARTITION BY order_id) AT TIME ZONE 'UTC')::DATE AS first_day
+    FROM {sql.ORDER_MESSAGES} QUALIFY {sql.IS_LATEST_MESSAGE})
+GROUP BY ALL
+"""

@@ -1,11 +1,9 @@
 """Message topics, on a Kafka cluster or as Parquet files in a folder, behind one interface."""
 
 import json
-import re
-import time
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import ClassVar
 
@@ -13,14 +11,15 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from orderlake.operators.joins import matching
+from orderlake.functions.times import instant
 from orderlake.schemas import ENVELOPE, ORDERS_TOPIC
 from orderlake.sources import files
 from orderlake.sources.arrivals import watch
-from orderlake.sources.scratch import materialize
+from orderlake.sources.scratch import temporary_folder
 from orderlake.sources.versioned import Progress
 
 STARTS = ("earliest", "latest")
+SEND_HEADER = "send"
 
 # The name that Spark's Kafka connector gives each column of the envelope.
 _KAFKA_NAMES = {
@@ -33,10 +32,9 @@ _KAFKA_NAMES = {
     "msg_value": "value",
 }
 
-_NEXT_OFFSETS = "_next_offsets.json"
 
-# Spark's increasing ids count the rows of a task below this number, and the tasks above it.
-_ROWS_PER_TASK = 2**33
+class UnconfirmedSendError(RuntimeError):
+    """The topic does not hold all the messages that were sent to it."""
 
 
 @dataclass(frozen=True)
@@ -68,139 +66,142 @@ class Topic(ABC):
         """Stream the messages, undecoded, for the job that saves progress in `checkpoint`."""
 
     @abstractmethod
+    def next_offsets(self, known: Mapping[int, int]) -> dict[int, int]:
+        """Find the offset after each partition's last message, given earlier answers."""
+
     def publish(self, values: DataFrame, progress: Progress | None = None) -> DataFrame:
-        """Send each `msg_value` without a key and return the messages as they arrived.
+        """Send each `msg_value` without a key, and confirm it from what the topic then holds.
 
-        A send that fails raises.
+        Returns each `send_no` with the `topic`, `partition_no` and `msg_offset` it reached. Rows
+        are numbered here unless they bring a unique `send_no`. A send that fails or cannot be
+        confirmed raises.
         """
+        if "send_no" not in values.columns:
+            values = values.withColumn("send_no", F.monotonically_increasing_id())
+        return self._send(values.select("send_no", F.col("msg_value").cast("binary")), progress)
 
     @abstractmethod
-    def read_from(self, offsets: Mapping[int, int]) -> DataFrame:
-        """Read at least the messages from each partition's offset on, sparing older ones."""
+    def _send(self, values: DataFrame, progress: Progress | None) -> DataFrame: ...
 
 
 class KafkaTopic(Topic):
     """A topic on the Kafka servers listed in `address`; needs Spark's Kafka connector.
 
     Each offset is read once. Sending is at least once, as a retried task sends its rows again.
+    A header tags each message, so that an equal one from another sender confirms nothing.
     """
 
     may_repeat_offsets = False
 
     def read(self) -> DataFrame:
-        return self._load(self.spark.read, subscribe=self.name)
+        return _envelopes(self._load(self.spark.read))
 
     def subscribe(self, checkpoint: str) -> DataFrame:
-        return self._load(self.spark.readStream, subscribe=self.name, startingOffsets=self.start)
-
-    def publish(self, values: DataFrame, progress: Progress | None = None) -> DataFrame:
-        started_ms = int(time.time() * 1000)
-        sent = values.select(F.col("msg_value").cast("binary").alias("value"))
+        return _envelopes(self._load(self.spark.readStream, startingOffsets=self.start))
+
+    def next_offsets(self, known: Mapping[int, int]) -> dict[int, int]:
+        # A subscriber that starts at the end reads no message, but reports where that is.
+        nothing = self._load(self.spark.readStream, startingOffsets="latest")
+        with temporary_folder(self.spark) as checkpoint:
+            writer = nothing.writeStream.trigger(availableNow=True)
+            query = writer.start(format="noop", checkpointLocation=checkpoint)
+            query.awaitTermination()
+        (source,) = json.loads(query.lastProgress.json)["sources"]
+        ends = (source.get("latestOffset") or source["endOffset"]).get(self.name, {})
+        return {int(partition): offset for partition, offset in ends.items()}
+
+    def _send(self, values: DataFrame, progress: Progress | None) -> DataFrame:
+        before, prefix = self.next_offsets({}), f"{uuid.uuid4().hex}:"
+        tag = F.concat(F.lit(prefix), F.col("send_no").cast("string")).cast("binary")
+        headers = F.array(F.struct(F.lit(SEND_HEADER).alias("key"), tag.alias("value")))
+        sent = values.select(F.col("msg_value").alias("value"), headers.alias("headers"))
         sent.write.format("kafka").options(**self._settings(topic=self.name)).save()
-        recent = self._load(
-            self.spark.read,
-            subscribe=self.name,
-            startingTimestamp=str(started_ms),
-            startingOffsetsByTimestampStrategy="latest",
-        )
-        return matching(recent, sent, {"msg_value": "value"})
-
-    def read_from(self, offsets: Mapping[int, int]) -> DataFrame:
-        return self._load(
-            self.spark.read,
-            assign=json.dumps({self.name: sorted(offsets)}),
-            startingOffsets=json.dumps({self.name: dict(offsets)}),
-        )
+
+        start = json.dumps({self.name: before}) if before else "earliest"
+        recent = self._load(self.spark.read, startingOffsets=start, includeHeaders="true")
+        position = F.struct("topic", "partition", "offset").alias("at")
+        tags = recent.select(position, F.inline("headers"))
+        found = F.col("value").cast("string")
+        ours = tags.where((F.col("key") == SEND_HEADER) & found.startswith(prefix))
+        send_no = F.substring_index(found, ":", -1).cast("bigint").alias("send_no")
+        confirmed = ours.groupBy(send_no).agg(F.min("at").alias("at")).select("send_no", "at.*")
+        if (missing := values.count() - confirmed.count()) > 0:
+            raise UnconfirmedSendError(f"{missing} messages were not found in {self.name}")
+        return confirmed.toDF("send_no", "topic", "partition_no", "msg_offset")
 
     def _settings(self, **settings: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.address, **self.options, **settings}
 
     def _load(self, reader: DataFrameReader | DataStreamReader, **settings: str) -> DataFrame:
-        messages = reader.format("kafka").options(**self._settings(**settings)).load()
-        return messages.select(*[F.col(old).alias(new) for new, old in _KAFKA_NAMES.items()])
+        subscribing = self._settings(subscribe=self.name, **settings)
+        return reader.format("kafka").options(**subscribing).load()
 
 
 class FolderTopic(Topic):
     """A topic whose messages are Parquet files in and below the folder `address`.
 
-    It serves to archive and replay a log and to run jobs without a broker. Several topics
-    may share a folder, which takes one publisher at a time.
+    It reads an archived log, and is a plain file sink for jobs that run without a broker. What
+    is published here has neither a partition nor an offset. Several topics may share a folder.
     """
 
     may_repeat_offsets = True
 
     def read(self) -> DataFrame:
-        reader = self.spark.read.schema(ENVELOPE).option("recursiveFileLookup", True)
-        return self._load(reader)
+        return self._load(self.spark.read.schema(ENVELOPE).option("recursiveFileLookup", True))
 
     def subscribe(self, checkpoint: str) -> DataFrame:
         messages = self._load(watch(self.spark, ENVELOPE))
         if self.start == "earliest":
             return messages
-        starts = files.remember(
-            self.spark, f"{checkpoint}/start-offsets", lambda: _next_offsets(self.read())
-        )
-        return messages.where(F.col("msg_offset") >= _offset_of(F.col("partition_no"), starts))
 
-    def publish(self, values: DataFrame, progress: Progress | None = None) -> DataFrame:
-        """Write one folder of messages, unless the send with this `progress` is there already.
+        def find_end() -> list:
+            published = self.read().where(F.isnull("msg_offset"))
+            last_time = published.select(F.unix_micros(F.max("msg_time"))).first()[0]
+            return [list(self.next_offsets({}).items()), last_time or 0]
 
-        Each task writes a partition of its own, whose offsets go on from the last send's.
-        """
+        offsets, time = files.remember(self.spark, f"{checkpoint}/start", find_end)
+        published_since = F.isnull("msg_offset") & (F.col("msg_time") > instant(time))
+        return messages.where(_at_or_after(dict(offsets)) | published_since)
+
+    def next_offsets(self, known: Mapping[int, int]) -> dict[int, int]:
+        lasts = self.read().where(_at_or_after(known)).groupBy("partition_no").max("msg_offset")
+        return {**known, **{partition: offset + 1 for partition, offset in lasts.collect()}}
+
+    def _send(self, values: DataFrame, progress: Progress | None) -> DataFrame:
+        """Write one folder of messages, unless the send with this `progress` is there already."""
         send = f"{progress.writer}-{progress.position}" if progress else uuid.uuid4().hex
-        sends = self._sends()
-        folder = next((found for found in sends if found.endswith(f"-{send}")), None)
-        if folder is None:
-            folder = f"{self.address}/{self.name}-{len(sends):010}-{send}"
-            self._write(values, self._offsets_after(sends), folder)
-        return self.spark.read.schema(ENVELOPE).parquet(folder)
-
-    def read_from(self, offsets: Mapping[int, int]) -> DataFrame:
-        new_partition = ~F.col("partition_no").isin(*offsets)
-        return self.read().where(new_partition | (F.col("msg_offset") >= min(offsets.values())))
-
-    def _sends(self) -> list[str]:
-        names = files.list_names(self.spark, self.address)
-        own = re.compile(rf"{re.escape(self.name)}-\d{{10}}-")
-        return [f"{self.address}/{name}" for name in names if own.match(name)]
-
-    def _offsets_after(self, sends: list[str]) -> list[int]:
-        if sends:
-            return files.read_json(self.spark, f"{sends[-1]}/{_NEXT_OFFSETS}")
-        return _next_offsets(self.read()) if files.exists(self.spark, self.address) else []
-
-    def _write(self, values: DataFrame, offsets: list[int], folder: str) -> None:
-        place_in_task = F.monotonically_increasing_id() % _ROWS_PER_TASK
-        messages = values.select(
-            F.lit(self.name).alias("topic"),
-            F.spark_partition_id().alias("partition_no"),
-            (_offset_of(F.spark_partition_id(), offsets) + place_in_task).alias("msg_offset"),
-            F.current_timestamp().alias("msg_time"),
-            F.lit(0).alias("timestamp_type"),
-            F.lit(None).cast("binary").alias("msg_key"),
-            F.col("msg_value").cast("binary"),
-        )
-        with files.staging_folder(self.spark, self.address) as staged:
-            written = materialize(messages, f"{staged}/send")
-            reached = _next_offsets(written, offsets)
-            files.write_json(self.spark, f"{staged}/send/{_NEXT_OFFSETS}", reached)
-            files.move_into_place(self.spark, f"{staged}/send", folder)
+        folder = f"{self.address}/{self.name}-{send}"
+        filled = {
+            "topic": self.name,
+            "msg_time": F.current_timestamp(),
+            "timestamp_type": 0,
+            "msg_value": F.col("msg_value"),
+        }
+        envelope = [
+            F.lit(filled.get(part.name)).cast(part.dataType).alias(part.name) for part in ENVELOPE
+        ]
+        messages = values.select(*envelope, "send_no")
+        if not files.exists(self.spark, folder):
+            with files.staging_folder(self.spark, self.address) as staged:
+                messages.write.parquet(staged)
+                files.move_into_place(self.spark, staged, folder)
+        held = self.spark.read.schema(messages.schema).parquet(folder)
+        return held.select("send_no", "topic", "partition_no", "msg_offset")
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         messages = reader.options(**self.options).parquet(self.address)
         return messages.where(F.col("topic") == self.name)
 
 
-def _next_offsets(messages: DataFrame, before: Sequence[int] = ()) -> list[int]:
-    """List the offset that follows `messages` in each partition, or else the one from `before`."""
-    last = messages.groupBy("partition_no").max("msg_offset").collect()
-    offsets = dict(enumerate(before)) | {partition: offset + 1 for partition, offset in last}
-    return [offsets.get(partition, 0) for partition in range(max(offsets, default=-1) + 1)]
+def _envelopes(messages: DataFrame) -> DataFrame:
+    return messages.select(*[F.col(old).alias(new) for new, old in _KAFKA_NAMES.items()])
 
 
-def _offset_of(partition: Column, offsets: Sequence[int]) -> Column:
-    listed = F.from_json(F.lit(json.dumps(offsets)), "array<bigint>")
-    return F.coalesce(F.get(listed, partition), F.lit(0))
+def _at_or_after(offsets: Mapping[int, int]) -> Column:
+    """True from each partition's offset on, and in all others. Older files are skipped."""
+    bounds = [f"partition_no = {number} AND msg_offset >= {at}" for number, at in offsets.items()]
+    unlisted = F.isnotnull("partition_no") & ~F.col("partition_no").isin(*offsets)
+    return unlisted | F.expr(" OR ".join(bounds) or "false")
 
 
 def open_topic(

@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.order_json import decode_orders, order_value
-from orderlake.functions.times import HOUR, period_start
+from orderlake.functions.times import HOUR, period_start, time_range
 from orderlake.jobs.gold import sales_measures
+from orderlake.operators.joins import matching
 from orderlake.operators.rows import greatest_per_key, top_per_key, with_values
 from orderlake.sources.keyed import KeyedTable
+from orderlake.sources.scratch import spooled
 from orderlake.sources.topics import Topic
 from orderlake.sources.versioned import Progress, VersionedTable
-from orderlake.streaming.copies import drop_copies, thin_copies
+from orderlake.streaming.copies import drop_copies
 from orderlake.streaming.job import StreamJob
 from orderlake.streaming.orders import placed_orders, sending
 
@@ -28,7 +30,8 @@ def order_states(topic: Topic, storage: VersionedTable, checkpoint: str) -> Stre
     )
     latest = greatest_per_key(messages, ["order_id"], first_seen=F.min("msg_time"))
     states = latest.select("order_id", *state, "first_seen", F.col("msg_time").alias("last_seen"))
-    return _upserting(states, KeyedTable(storage, ["order_id"]), checkpoint)
+    upsert = KeyedTable(storage, ["order_id"]).upsert
+    return StreamJob(states, upsert, checkpoint, [storage], "update")
 
 
 def hourly_revenue(topic: Topic, storage: VersionedTable, checkpoint: str) -> StreamJob:
@@ -39,9 +42,14 @@ def hourly_revenue(topic: Topic, storage: VersionedTable, checkpoint: str) -> St
         "category",
         order_value().alias("revenue"),
     )
-    key = ["hour_start", "category"]
-    totals = drop_copies(orders, ["hour_start", "sending"]).groupBy(*key).agg(*sales_measures())
-    return _upserting(totals, KeyedTable(storage, key), checkpoint)
+    totals = KeyedTable(storage, ["hour_start", "category"])
+
+    def write_batch(new: DataFrame, progress: Progress) -> None:
+        with spooled(new.groupBy(*totals.key).agg(*sales_measures())) as increments:
+            totals.upsert(_added_to(totals, increments), progress)
+
+    once = drop_copies(orders, ["hour_start", "sending"])
+    return StreamJob(once, write_batch, checkpoint, [storage], "update")
 
 
 def trending_products(
@@ -55,27 +63,30 @@ def trending_products(
     orders = with_values(placed_orders(topic.subscribe(checkpoint), ["product_id"]), "product_id")
     hourly = orders.select(period_start("msg_time", HOUR).alias("hour"), "product_id", "order_id")
     window_start = F.window("hour", f"{hours} hours", "1 hour")["start"].alias("window_start")
-    counts = (
-        thin_copies(hourly, hourly.columns)
-        .select(window_start, "product_id", "order_id")
-        .distinct()
-        .groupBy("window_start", "product_id")
-        .agg(F.count("*").alias("order_count"))
-    )
-
-    def leaders(products: DataFrame) -> DataFrame:
-        best = top_per_key(products, ["window_start"], [F.desc("order_count"), "product_id"], count)
-        return best.select("window_start", "rank_no", "product_id", "order_count")
+    windowed = hourly.select(window_start, "product_id", "order_id")
+    key = ["window_start", "product_id"]
+    counts = KeyedTable(VersionedTable(topic.spark, f"{checkpoint}/counts"), key)
 
-    def write_batch(changed: DataFrame, progress: Progress) -> None:
-        best = leaders(changed)
+    def write_batch(new: DataFrame, progress: Progress) -> None:
+        with spooled(new.groupBy(*key).agg(F.count("*").alias("order_count"))) as increments:
+            version = counts.upsert(_added_to(counts, increments), progress)
+        contenders = counts.storage.read_written(version).select(*key, "order_count")
         if storage.exists():
-            contenders = storage.read().unionByName(best).groupBy("window_start", "product_id")
-            best = leaders(contenders.agg(F.max("order_count").alias("order_count")))
-        storage.overwrite(best, progress)
+            contenders = contenders.unionByName(storage.read().drop("rank_no"))
+            contenders = contenders.groupBy(*key).agg(F.max("order_count").alias("order_count"))
+        best = top_per_key(contenders, key[:1], [F.desc("order_count"), "product_id"], count)
+        leaders = best.select("window_start", "rank_no", "product_id", "order_count")
+        storage.overwrite(leaders, progress)
 
-    return StreamJob(counts, write_batch, checkpoint, [storage], "update")
+    once = drop_copies(windowed, windowed.columns)
+    return StreamJob(once, write_batch, checkpoint, [counts.storage, storage], "update")
 
 
-def _upserting(aggregate: DataFrame, table: KeyedTable, checkpoint: str) -> StreamJob:
-    return StreamJob(aggregate, table.upsert, checkpoint, [table.storage], "update")
+def _added_to(table: KeyedTable, increments: DataFrame) -> DataFrame:
+    """The new sums of the keys in `increments`, reading only their range of the key's time."""
+    if not table.storage.exists():
+        return increments
+    recent = table.read(among=F.col(table.key[0]).between(*time_range(increments, table.key[0])))
+    parts = increments.unionByName(matching(recent, increments, table.key, nulls_match=True))
+    sums = [F.sum(name).alias(name) for name in increments.columns if name not in table.key]
+    return parts.groupBy(*table.key).agg(*sums)

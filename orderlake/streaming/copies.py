@@ -12,37 +12,45 @@ from orderlake.sources.versioned import VersionedTable
 MESSAGE_IDENTITY = ("partition_no", "msg_offset", "msg_time")
 
 
-def unseen(batch: DataFrame, table: VersionedTable, identity: Sequence[str]) -> DataFrame:
-    """Keep one copy of each row of a batch whose `identity` columns `table` does not hold yet.
-
-    This needs no streaming state. It suits identities that grow, like offsets and log
-    positions: only stored files within the batch's range of them are read.
+def unseen(
+    batch: DataFrame, table: VersionedTable, position: str, partition: str | None = None
+) -> DataFrame:
+    """Keep one copy of each row of a batch whose `position` in its `partition` is not stored yet.
+
+    This needs no streaming state. It suits integer positions that grow, like offsets: only
+    stored files within the batch's range in some partition are read. A row without a position
+    is no copy of any other.
     """
-    fresh = batch.distinct()
+    own_row = F.when(F.isnull(position), F.monotonically_increasing_id())
+    fresh = batch.withColumn("_own_row", own_row).distinct().drop("_own_row")
     if not table.exists():
         return fresh
-    bounds = [F.struct(F.min(name).alias("low"), F.max(name).alias("high")) for name in identity]
-    stored = table.read().select(*identity)
-    for name, (low, high) in zip(identity, batch.select(*bounds).first()):
-        stored = stored.where(F.col(name).between(low, high))
+    identity, lane = ([partition, position], partition) if partition else ([position], "0")
+    placed = batch.selectExpr(f"{lane} AS lane", position).dropna()
+    bounds = placed.groupBy("lane").agg(F.min(position), F.max(position))
+    ranges = [
+        f"{lane} = {number} AND {position} >= {low} AND {position} <= {high}"
+        for number, low, high in bounds.collect()
+    ]
+    stored = table.read().where(" OR ".join(ranges) or "false").select(*identity)
     return lookup(fresh, stored, identity, "left_anti")
 
 
 def unread(messages: DataFrame, topic: Topic, table: VersionedTable) -> DataFrame:
     """Drop the messages of a batch that are read for a second time, if `topic` can do that."""
-    return unseen(messages, table, MESSAGE_IDENTITY) if topic.may_repeat_offsets else messages
+    if not topic.may_repeat_offsets:
+        return messages
+    return unseen(messages, table, "msg_offset", "partition_no")
 
 
-def thin_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Drop the copies within each input partition, ahead of a `dropDuplicates` on `key`.
+def drop_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keep one row of each `key`, from the first batch that has it. Needs the update output mode.
 
-    On a stream, `dropDuplicates` shuffles every row without combining first, so a flood of
-    copies would otherwise all go to one task.
+    `dropDuplicates` would shuffle a flood of copies to one task. An aggregate combines them
+    where they are read, and its state holds each key once, with the time of that batch.
     """
-    salted = stream.withColumn("_salt", F.spark_partition_id())
-    return salted.dropDuplicates([*key, "_salt"]).drop("_salt")
-
-
-def drop_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keep the first row of each `key`. The keys are kept for good in the state store."""
-    return thin_copies(stream, key).dropDuplicates(list(key))
+    others = [name for name in stream.columns if name not in key]
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    firsts = stamped.groupBy(*key).agg(F.min(F.struct("_batch_time", *others)).alias("_first"))
+    new = firsts.where(F.col("_first._batch_time") == F.current_timestamp())
+    return new.select(*key, "_first.*").select(*stream.columns)

@@ -1,8 +1,8 @@
 """Hourly order totals that close for good, so that an endless stream keeps bounded state.
 
 The cutoff works like a watermark: it trails the stream by the allowed lateness, and a batch is
-judged by the cutoff that earlier batches set. It follows the slowest partition in a batch, so
-orders are not late merely because their partition is read behind the others.
+judged by the cutoff that earlier batches set. It follows the slowest partition, also through
+batches without it, so orders are not late merely because their partition is read behind.
 
 Spark's own watermark drops late rows without handing them over, so the cutoff is kept with the
 open orders instead. That way each message is either counted or diverted, never lost.
@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.money import total
 from orderlake.functions.order_json import order_value
-from orderlake.functions.times import HOUR, instant, period_start
+from orderlake.functions.times import HOUR, in_micros, instant, period_start
 from orderlake.jobs.gold import sales_measures
 from orderlake.sources.lake import Lake
 from orderlake.sources.scratch import spooled
 from orderlake.sources.topics import Topic
 from orderlake.sources.versioned import Progress
+from orderlake.streaming.clocks import ClockRules
 from orderlake.streaming.copies import MESSAGE_IDENTITY, unread
 from orderlake.streaming.job import StreamJob
 from orderlake.streaming.orders import placed_orders, sending
@@ -35,11 +36,12 @@ class HourlyCutoff:
     hours that the stream has not yet passed by `lateness`.
     """
 
-    def __init__(self, lake: Lake, lateness: timedelta):
+    def __init__(self, lake: Lake, lateness: timedelta, clock_rules: ClockRules = ClockRules()):
         self.closed = lake.gold("closed_hours")
         self.late = lake.quarantine("late_orders")
         self.open_orders = lake.silver("open_orders")
         self.lateness = lateness
+        self.clock_rules = clock_rules
 
     def job(self, topic: Topic, checkpoint: str) -> StreamJob:
         """The job that keeps the three tables current from a topic."""
@@ -52,8 +54,8 @@ class HourlyCutoff:
 
         def write_batch(batch: DataFrame, progress: Progress) -> None:
             before = self.open_orders.progress_of(progress.writer)
-            cutoff = before.note if before else None
-            is_late = _is_closed(cutoff)
+            times = before.note if before else {"cutoff": None, "clocks": {}}
+            is_late = _is_closed(times["cutoff"])
             # Only late messages keep their value; for the others its digest is enough.
             slim = batch.select("*", sending()).withColumn(
                 "msg_value", F.when(is_late, F.col("msg_value"))
@@ -61,7 +63,8 @@ class HourlyCutoff:
             with spooled(slim) as arrived:
                 diverted = arrived.where(is_late).drop("sending")
                 self.late.append(unread(diverted, topic, self.late), progress)
-                self._count(arrived.where(~is_late), cutoff, progress)
+                moved = replace(progress, note=self._next_times(arrived, times, progress))
+                self._count(arrived.where(~is_late), times["cutoff"], moved)
 
         tables = [self.late, self.closed, self.open_orders]
         return StreamJob(orders, write_batch, checkpoint, tables)
@@ -78,25 +81,25 @@ class HourlyCutoff:
         hours = closed.unionByName(still_open).join(late, "hour_start", "full")
         return hours.fillna(True).fillna(0)
 
-    def _count(self, on_time: DataFrame, cutoff: int | None, progress: Progress) -> None:
-        moved = replace(progress, note=self._next_cutoff(on_time, cutoff, progress))
+    def _count(self, on_time: DataFrame, cutoff: int | None, moved: Progress) -> None:
         held = on_time.select("hour_start", "sending", "revenue")
         if self.open_orders.exists():
-            if moved.note == cutoff:
+            if moved.note["cutoff"] == cutoff:
                 self.open_orders.append(held, moved)
                 return
             held = self.open_orders.read().unionByName(held)
-        self.closed.append(_totals(held.where(_is_closed(moved.note))), moved)
-        self.open_orders.overwrite(held.where(~_is_closed(moved.note)), moved)
+        closes = _is_closed(moved.note["cutoff"])
+        self.closed.append(_totals(held.where(closes)), moved)
+        self.open_orders.overwrite(held.where(~closes), moved)
 
-    def _next_cutoff(self, orders: DataFrame, cutoff: int | None, progress: Progress) -> int | None:
+    def _next_times(self, orders: DataFrame, times: dict, progress: Progress) -> dict:
         if self.closed.has_reached(progress):
             return self.closed.progress_of(progress.writer).note
-        # One sender whose clock runs ahead must not close the hours of everybody else.
-        newest = F.max(F.when(F.col("msg_time") <= F.current_timestamp(), F.col("msg_time")))
-        partitions = orders.groupBy("partition_no").agg(newest.alias("newest"))
-        trailing = F.greatest(period_start(F.min("newest") - self.lateness, HOUR), instant(cutoff))
-        return partitions.select(F.unix_micros(trailing)).first()[0]
+        cutoff, clocks = times["cutoff"], self.clock_rules.advance(times["clocks"], orders)
+        if (slowest := self.clock_rules.slowest(clocks)) is not None:
+            trailing = (slowest - in_micros(self.lateness)) // in_micros(HOUR) * in_micros(HOUR)
+            cutoff = trailing if cutoff is None else max(cutoff, trailing)
+        return {"cutoff": cutoff, "clocks": clocks}
 
 
 def _is_closed(cutoff: int | None) -> Column:

@@ -11,7 +11,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlake.session import using_shuffle_partitions
 from orderlake.sources import files
 from orderlake.sources.versioned import Progress, VersionedTable
 
@@ -29,8 +28,7 @@ class StreamJob:
     and passes it to every write, which makes the repeat harmless.
 
     `tables` are those it writes, in that order. A batch that the last one has is skipped, and
-    every `compact_every` batches their small files are gathered. `partitions` replaces the
-    session's shuffle partitions, which for a stream with state are fixed at its first start.
+    every `compact_every` batches their small files are gathered.
     """
 
     source: DataFrame
@@ -39,7 +37,6 @@ class StreamJob:
     tables: Sequence[VersionedTable] = ()
     output_mode: str = "append"
     compact_every: int = 100
-    partitions: int | None = None
     _writing: threading.Lock = field(default_factory=threading.Lock, init=False, repr=False)
 
     def start(self, interval: str = "1 second") -> StreamingQuery:
@@ -77,8 +74,7 @@ class StreamJob:
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
         writer = self.source.writeStream.outputMode(self.output_mode).foreachBatch(self._handle)
-        with using_shuffle_partitions(self.source.sparkSession, self.partitions):
-            return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
+        return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         # The id outlives restarts but not the checkpoint, whose batch numbers it goes with.

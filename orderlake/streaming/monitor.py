@@ -1,6 +1,8 @@
 """Recording how fast a consumer works and how far it is behind each partition."""
 
+import json
 import time
+from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -18,7 +20,8 @@ def with_lag_monitor(consumer: StreamJob, log: Topic, metrics: VersionedTable) -
     A row has the `messages` read in the batch and since the very first start, the offset that
     the consumer has reached, the last offset of `log`, the `lag` between the two, and the
     batch's duration and rate. `run_no` counts the starts that did work. The figures go on from
-    the stored ones, so restarts neither reset nor repeat them.
+    the stored ones, so restarts neither reset nor repeat them. The lag is null while nothing has
+    been read from a partition, and for messages without offsets.
     """
 
     def write_batch(messages: DataFrame, progress: Progress) -> None:
@@ -27,14 +30,14 @@ def with_lag_monitor(consumer: StreamJob, log: Topic, metrics: VersionedTable) -
         seconds = time.monotonic() - started
 
         before = metrics.progress_of(progress.writer)
-        previous = metrics.read_written(before.note) if before else None
+        previous = metrics.read_written(before.version) if before else None
         partitions = [] if previous is None else previous.collect()
-        ends = {row.partition_no: row.end_offset for row in partitions}
+        known = {row.partition_no: row.end_offset + 1 for row in partitions if row.end_offset}
         # Spark runs the batches of each start of a query in a job group of their own.
         run_id = log.spark.sparkContext.getLocalProperty("spark.jobGroup.id")
         run_no = max((row.run_no + (row.run_id != run_id) for row in partitions), default=1)
 
-        positions = _positions(messages, log.read_from(ends) if ends else log.read(), previous)
+        positions = _positions(messages, log.next_offsets(known), previous)
         measured = positions.select(
             F.lit(run_id).cast("string").alias("run_id"),
             F.lit(run_no).alias("run_no"),
@@ -45,30 +48,29 @@ def with_lag_monitor(consumer: StreamJob, log: Topic, metrics: VersionedTable) -
             (F.col("messages") / seconds).alias("messages_per_second"),
             F.current_timestamp().alias("measured_at"),
         )
-        metrics.append(measured, replace(progress, note=metrics.version_count()))
+        metrics.append(measured, progress)
 
     return replace(consumer, write_batch=write_batch, tables=[*consumer.tables, metrics])
 
 
-def _positions(batch: DataFrame, logged: DataFrame, previous: DataFrame | None) -> DataFrame:
-    """Combine what a batch read, what the log holds and the last measurement, per partition."""
-    offset = F.col("msg_offset")
+def _positions(
+    batch: DataFrame, next_offsets: Mapping[int, int], previous: DataFrame | None
+) -> DataFrame:
+    """Combine what a batch read, where the log ends and the last measurement, per partition."""
+    ends = [{"partition_no": number, "end_offset": at - 1} for number, at in next_offsets.items()]
+    listed = F.from_json(F.lit(json.dumps(ends)), "array<struct<partition_no int,end_offset long>>")
     facts = batch.select(
         "partition_no",
         F.lit(1).alias("messages"),
         F.lit(1).alias("total_messages"),
-        offset.alias("consumed_offset"),
-    ).unionByName(
-        logged.select("partition_no", offset.alias("end_offset")), allowMissingColumns=True
-    )
+        F.col("msg_offset").alias("consumed_offset"),
+    ).unionByName(batch.sparkSession.tvf.inline(listed), allowMissingColumns=True)
     if previous is not None:
-        carried = previous.select("partition_no", "total_messages", "consumed_offset", "end_offset")
+        carried = previous.select("partition_no", "total_messages", "consumed_offset")
         facts = facts.unionByName(carried, allowMissingColumns=True)
-    # A partition from which nothing has been read yet stands just before its first message.
-    consumed = F.coalesce(F.max("consumed_offset"), F.min("end_offset") - 1)
     return facts.groupBy("partition_no").agg(
         total("messages").alias("messages"),
         total("total_messages").alias("total_messages"),
-        consumed.alias("consumed_offset"),
-        F.greatest(F.max("end_offset"), consumed).alias("end_offset"),
+        F.max("consumed_offset").alias("consumed_offset"),
+        F.greatest(F.max("end_offset"), F.max("consumed_offset")).alias("end_offset"),
     )

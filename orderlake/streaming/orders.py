@@ -15,7 +15,6 @@ from orderlake.sources.topics import Topic
 from orderlake.sources.versioned import Progress, VersionedTable
 from orderlake.streaming.copies import MESSAGE_IDENTITY, drop_copies, unread
 from orderlake.streaming.job import StreamJob
-from orderlake.streaming.tables import append_rows
 
 
 def sending() -> Column:
@@ -29,6 +28,12 @@ def placed_orders(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
     return orders.where(F.col("order_status") == "Pending")
 
 
+def faulty_messages(messages: DataFrame) -> DataFrame:
+    """Keep the messages that are no readable order, adding the `reason`."""
+    judged = with_computed_once(messages, "reason", message_fault(F.col("msg_value")))
+    return with_values(judged, "reason")
+
+
 def feed_orders(
     ticks: DataFrame,
     topic: Topic,
@@ -69,15 +74,12 @@ def relay_orders(source: Topic, destination: Topic, checkpoint: str) -> StreamJo
 
 def quarantine_faulty(topic: Topic, table: VersionedTable, checkpoint: str) -> StreamJob:
     """Append each message that is no order to a table once, byte for byte, with the `reason`."""
-    judged = with_computed_once(
-        _values(topic, checkpoint), "reason", message_fault(F.col("msg_value"))
-    )
 
     def write_batch(batch: DataFrame, progress: Progress) -> None:
         with spooled(batch) as faulty:
             table.append(unread(faulty, topic, table), progress)
 
-    return StreamJob(with_values(judged, "reason"), write_batch, checkpoint, [table])
+    return StreamJob(faulty_messages(_values(topic, checkpoint)), write_batch, checkpoint, [table])
 
 
 def store_sendings(topic: Topic, table: VersionedTable, checkpoint: str) -> StreamJob:
@@ -85,7 +87,8 @@ def store_sendings(topic: Topic, table: VersionedTable, checkpoint: str) -> Stre
     columns = ["order_status", "customer_id", "price"]
     orders = decode_orders(topic.subscribe(checkpoint), columns)
     sendings = orders.select(sending(), "order_id", *columns, "msg_time")
-    return append_rows(drop_copies(sendings, ["sending"]).drop("sending"), table, checkpoint)
+    once = drop_copies(sendings, ["sending"]).drop("sending")
+    return StreamJob(once, table.append, checkpoint, [table], "update")
 
 
 def _values(topic: Topic, checkpoint: str) -> DataFrame:

@@ -74,7 +74,7 @@ def enrich_changes(
     )
 
     def write_batch(batch: DataFrame, progress: Progress) -> None:
-        fresh = unseen(batch, table, ["change_id"])
+        fresh = unseen(batch, table, "change_id")
         enriched = lookup(fresh, accounts, {"order_customer_id": "customer_id"})
         table.append(enriched.fillna({"customer_known": False}), progress)
 

@@ -2,7 +2,8 @@
 
 Streaming state would have to hold all the times of a customer or an order in one row. These
 jobs append the times to a narrow ledger instead, and work out again, with ordinary joins, only
-the rows that a batch touches. Read the tables with `current_rows`.
+the rows that a batch touches, from the files that hold its range of times. Read the tables with
+`current_rows`.
 """
 
 from dataclasses import replace
@@ -12,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.order_json import decode_orders
-from orderlake.functions.times import instant
-from orderlake.operators.joins import lookup, matching, not_matching
+from orderlake.functions.times import instant, time_range
+from orderlake.operators.joins import lookup, not_matching
 from orderlake.operators.rows import with_values
 from orderlake.operators.sessions import with_session_start
 from orderlake.sources.keyed import KeyedTable
@@ -32,14 +33,16 @@ def customer_sessions(
     A late order may extend a session or unite two.
     """
     ledger = VersionedTable(topic.spark, f"{checkpoint}/ledger")
-    sessions = KeyedTable(storage, ["customer_id", "session_start"])
+    sessions = KeyedTable(storage, ["customer_id", "session_start", "session_end"])
 
     def write_batch(batch: DataFrame, progress: Progress) -> None:
         fresh = ledger.read_written(ledger.append(batch.distinct(), progress))
         if not storage.exists():
             sessions.upsert(_sessions(fresh, gap), progress)
             return
-        with spooled(_within_reach(sessions.read(), fresh, gap)) as reopened:
+        first, last = time_range(fresh, "msg_time")
+        nearby = (F.col("session_end") >= first - gap) & (F.col("session_start") <= last + gap)
+        with spooled(_within_reach(sessions.read(among=nearby), fresh, gap)) as reopened:
             rebuilt = _sessions(fresh.unionByName(_orders_in(reopened, ledger.read())), gap)
             old = reopened.withColumn("replaced", F.lit(True))
             new = rebuilt.withColumn("replaced", F.lit(False))
@@ -74,8 +77,8 @@ def _within_reach(sessions: DataFrame, fresh: DataFrame, gap: timedelta) -> Data
 
 def _orders_in(sessions: DataFrame, ledger: DataFrame) -> DataFrame:
     """The orders of each customer's consecutive `sessions`. Older ledger files are skipped."""
-    earliest = sessions.select(F.unix_micros(F.min("session_start"))).first()[0]
-    recent = ledger.where(F.col("msg_time") >= instant(earliest))
+    earliest, _ = time_range(sessions, "session_start")
+    recent = ledger.where(F.col("msg_time") >= earliest)
     spans = _spans(sessions, F.col("session_start"), F.col("session_end"))
     inside = F.col("msg_time").between(F.col("since"), F.col("until"))
     return lookup(recent, spans, "customer_id", "inner").where(inside).select(*ledger.columns)
@@ -88,42 +91,56 @@ def shipping_deadlines(
 
     The clock is the latest time in any order message, so a replay gives the same outcomes as
     the live run. A shipping message may come before its order, or clear an overdue one.
+
+    Streaming state knows when each order was placed, and the waiting orders are kept apart, so
+    a batch never reads the outcomes.
     """
-    ledger = VersionedTable(topic.spark, f"{checkpoint}/ledger")
+    ledger = VersionedTable(topic.spark, f"{checkpoint}/shipments")
+    waiting = VersionedTable(topic.spark, f"{checkpoint}/waiting")
     outcomes = KeyedTable(storage, ["order_id"])
-    deadline = F.col("placed_at") + allowed
 
     def write_batch(batch: DataFrame, progress: Progress) -> None:
-        fresh = ledger.read_written(ledger.append(batch.distinct(), progress))
-        before = storage.progress_of(progress.writer)
-        latest = F.greatest(F.max("msg_time"), instant(before.note if before else None))
-        clock = fresh.select(F.unix_micros(latest)).first()[0]
-        is_past = deadline < instant(clock)
-
-        revised = _shipments(matching(ledger.read(), fresh, "order_id"), deadline)
-        if before:
-            expired = outcomes.read().where((F.col("outcome") == "waiting") & is_past)
-            revised = revised.unionByName(not_matching(expired, fresh, "order_id").drop("outcome"))
-        outcome = (
-            F.when(F.col("shipped_at").isNotNull(), "on_time")
-            .when(is_past, "overdue")
-            .otherwise("waiting")
-        )
-        outcomes.upsert(revised.withColumn("outcome", outcome), replace(progress, note=clock))
-
-    messages = decode_orders(topic.subscribe(checkpoint), ["order_status"])
-    source = messages.select("order_id", "order_status", "msg_time")
-    return StreamJob(source, write_batch, checkpoint, [ledger, storage])
-
-
-def _shipments(messages: DataFrame, deadline: Column) -> DataFrame:
-    """When each order was first placed, and first shipped between then and its `deadline`."""
+        with spooled(batch) as changed:
+            shipments = with_values(changed, "shipped_at").select("order_id", "shipped_at")
+            ledger.append(shipments, progress)
+            before = waiting.progress_of(progress.writer)
+            latest = F.greatest(F.max("last_seen"), instant(before.note if before else None))
+            clock = changed.select(F.unix_micros(latest)).first()[0]
+
+            placed = with_values(changed, "placed_at").select("order_id", "placed_at")
+            revised = _with_first_shipment(placed, ledger.read(), allowed)
+            revised = revised.withColumn("revised", F.lit(True))
+            if before:
+                others = not_matching(waiting.read(), placed, "order_id")
+                revised = revised.unionByName(others.withColumn("revised", F.lit(False)))
+            outcome = (
+                F.when(F.isnotnull("shipped_at"), "on_time")
+                .when(F.col("placed_at") + allowed < instant(clock), "overdue")
+                .otherwise("waiting")
+            )
+            news = revised.where(F.col("revised") | (outcome != "waiting")).drop("revised")
+            outcomes.upsert(news.withColumn("outcome", outcome), progress)
+            still_waiting = revised.where(outcome == "waiting").drop("revised")
+            waiting.overwrite(still_waiting, replace(progress, note=clock))
+
+    # Every message touches its order's row of state. A shipping time also gets a row of its own.
     status, time = F.col("order_status"), F.col("msg_time")
-    pending = messages.where(status == "Pending")
-    placed = pending.groupBy("order_id").agg(F.min(time).alias("placed_at"))
-    in_time = (status == "Shipped") & time.between(F.col("placed_at"), deadline)
-    return (
-        lookup(messages, placed, "order_id", "inner")
-        .groupBy("order_id", "placed_at")
-        .agg(F.min(F.when(in_time, time)).alias("shipped_at"))
+    rows_touched = F.array_distinct(F.array(F.lit(None), F.when(status == "Shipped", time)))
+    placed_at = F.min(F.when(status == "Pending", time))
+    facts = (
+        decode_orders(topic.subscribe(checkpoint), ["order_status"])
+        .withColumn("shipped_at", F.explode(rows_touched))
+        .groupBy("order_id", "shipped_at")
+        .agg(placed_at.alias("placed_at"), F.max(time).alias("last_seen"))
     )
+    return StreamJob(facts, write_batch, checkpoint, [ledger, storage, waiting], "update")
+
+
+def _with_first_shipment(placed: DataFrame, shipments: DataFrame, allowed: timedelta) -> DataFrame:
+    """Add when each order was first shipped within the time `allowed`, if it was."""
+    first, last = time_range(placed, "placed_at")
+    shipped, since = F.col("shipped_at"), F.col("placed_at")
+    recent = lookup(shipments.where(shipped.between(first, last + allowed)), placed, "order_id")
+    in_time = recent.where(shipped.between(since, since + allowed))
+    earliest = in_time.groupBy("order_id").agg(F.min(shipped).alias("shipped_at"))
+    return placed.join(earliest, "order_id", "left")

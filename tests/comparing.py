@@ -52,6 +52,16 @@ def physical_plan(result) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_read_by(spark, query) -> int:
+    """How many rows all the jobs of a finished streaming query read from files."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(query.runId)]
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def utc(text: str) -> datetime:
     """The instant that an ISO text names in UTC."""
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)

@@ -10,7 +10,7 @@ from orderlake.sources.feeds import unpack_export
 
 def test_lake_from_feeds_to_reports(spark, lake, small_dir, awkward_dir, capsys):
     unpack_export(read_table(spark, small_dir, "csv_lines"), lake)
-    lake.land(read_table(spark, awkward_dir, "order_changes"), "landed_on")
+    main(["land", "--lake", lake.root, "--changes", f"{awkward_dir}/order_changes.parquet"])
     for command in ("load", "build", "feeds-to-gold", "apply-changes", "refresh-revenue"):
         main([command, "--lake", lake.root])
     assert "distinct_count" in capsys.readouterr().out
@@ -29,6 +29,7 @@ def test_table_commands(spark, table, checkpoint, capsys):
     for command, expected in [
         (["show", "--version", "1"], "77|"),
         (["compact", "--sort-by", "id"], ""),
+        (["show-changes", "--since-version", "1"], "removed"),
         (["history"], "restore"),
         (["follow", "--checkpoint", checkpoint, "--seconds", "0"], "41|"),
     ]:
@@ -49,7 +50,7 @@ def test_orders_are_produced_relayed_and_consumed(spark, table, lake, tmp_path):
 
     metrics = lake.gold("lag")
     run("monitor", "--table", lake.bronze("orders").path, "--metrics", metrics.path, "--seconds=0")
-    assert metrics.read().groupBy().max("lag").first()[0] == 0
+    assert metrics.read().groupBy().sum("messages").first()[0] == current_rows(table).count()
     main(["close-hours", "--address", log, "--lake", lake.root, "--seconds", "0"])
     assert not lake.silver("open_orders").read().isEmpty()
 

@@ -37,6 +37,7 @@ STATEMENTS = {
     tables.merge_matched_update: tables.UPDATED_ORDERS_SQL,
     tables.merge_unmatched_insert: tables.EXTENDED_ORDERS_SQL,
     tables.merge_upsert: tables.UPSERTED_ORDERS_SQL,
+    tables.merge_on_condition: tables.RECENTLY_MERGED_ORDERS_SQL,
     tables.table_overwrite_diff: tables.CATALOGUE_DIFFERENCES_SQL,
     tables.table_restore: tables.UNITS_BY_VERSION_SQL,
     change_log.zone_landing: change_log.LANDED_CHANGES_SQL,
@@ -44,6 +45,7 @@ STATEMENTS = {
     change_log.table_time_travel: change_log.STATUSES_BY_VERSION_SQL,
     change_log.cascade_delete_items: change_log.REMAINING_LINES_SQL,
     change_log.apply_order_changes: change_log.CURRENT_ORDERS_SQL,
+    change_log.table_change_feed: change_log.CHANGED_ROWS_SQL,
     change_log.gold_incremental_refresh: change_log.CURRENT_STATUS_REVENUE_SQL,
     change_log.order_status_history: change_log.STATUS_HISTORY_SQL,
     change_log.order_status_transitions: change_log.STATUS_TRANSITIONS_SQL,
@@ -62,6 +64,7 @@ STATEMENTS = {
     reporting.gold_top_products: reporting.TOP_PRODUCTS_SQL,
     reporting.gold_customer_value: reporting.CUSTOMER_VALUE_SQL,
     reporting.gold_city_revenue: reporting.CITY_REVENUE_SQL,
+    reporting.gold_department_revenue: reporting.DEPARTMENT_REVENUE_SQL,
     reporting.gold_channel_revenue: reporting.CHANNEL_REVENUE_SQL,
     reporting.gold_cohort_retention: reporting.COHORT_RETENTION_SQL,
     reporting.gold_fulfilment_funnel: reporting.FULFILMENT_FUNNEL_SQL,
@@ -78,6 +81,7 @@ STATEMENTS = {
     table_streams.stream_csv_ingest: table_streams.FILE_TOTALS_SQL,
     table_streams.stream_enrich_changes: table_streams.ENRICHED_CHANGES_SQL,
     topic_streams.stream_topic_read: topic_streams.TOPIC_MESSAGES_SQL,
+    topic_streams.topic_to_gold: topic_streams.WEB_REVENUE_SQL,
     topic_streams.stream_order_consumer: topic_streams.DECODED_ORDERS_SQL,
     topic_streams.stream_processed_orders: topic_streams.ORDER_TOTALS_RELAYED_SQL,
     topic_streams.stream_dead_letters: topic_streams.FAULTY_MESSAGES_SQL,
@@ -90,11 +94,17 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("plan", STATEMENTS, ids=lambda plan: plan.__name__)
-def test_plan_matches_its_sql(spark, plan, small_dir, awkward_dir, empty_dir):
+def test_plan_matches_its_sql(spark, plan, small_dir, awkward_dir, empty_dir, written_plans):
     def check(data_dir):
         result = plan(spark, data_dir)
         assert_matches_sql(result, data_dir, STATEMENTS[plan])
-        for slow_operator in ("Cartesian", "NestedLoop", "EvalPython"):
-            assert slow_operator not in physical_plan(result)
+        return physical_plan(result)
 
-    map_concurrently(spark, check, [small_dir, awkward_dir, empty_dir])
+    returned = map_concurrently(spark, check, [small_dir, awkward_dir, empty_dir])
+    for slow_operator in ("Cartesian", "NestedLoop", "EvalPython"):
+        assert not [text for text in returned + written_plans if slow_operator in text]
+
+
+def test_plan_behind_a_stored_table_is_seen(spark, table, written_plans):
+    table.overwrite(spark.range(2).crossJoin(spark.range(2).toDF("other")))
+    assert "NestedLoop" in written_plans[0]

@@ -7,11 +7,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from orderlake import VersionedTable
+from orderlake.operators.rows import count_copies
+from orderlake.plans import table_streams
 from orderlake.schemas import CUSTOMERS, ORDER_CHANGES, TICKS
 from orderlake.sources.arrivals import watch
+from orderlake.sources.dataset import read_table
 from orderlake.sources.synthetic import live_counter
 from orderlake.streaming import tables
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, tuples
 from tests.datasets import START, deliver
 
 
@@ -123,6 +126,13 @@ def test_follower_carries_on_over_compactions(counter_job, inbox, table, follow,
     assert len(table.read().inputFiles()) == 1
 
 
+def test_compactions_change_no_row_of_the_table_or_its_follower(spark, awkward_dir, empty_dir):
+    result = table_streams.table_compaction(spark, awkward_dir)
+    counted = count_copies(read_table(spark, awkward_dir, "order_items"))
+    assert_rows(result, [(*row, row[-1], row[-1], 1 + 4, 1) for row in tuples(counted)])
+    assert table_streams.table_compaction(spark, empty_dir).isEmpty()
+
+
 @pytest.mark.parametrize("new_rows", [0, 3])
 def test_follower_fails_when_the_table_was_overwritten(spark, table, follow, new_rows):
     table.overwrite(spark.range(2))

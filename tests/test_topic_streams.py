@@ -5,6 +5,7 @@ import random
 from contextlib import suppress
 from dataclasses import replace
 from datetime import timedelta
+from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,9 +15,11 @@ from orderlake import VersionedTable, current_rows, open_topic
 from orderlake.plans import shared_sql, topic_streams
 from orderlake.schemas import JSON_NAMES
 from orderlake.streaming import aggregates, orders, timelines
+from orderlake.streaming.clocks import ClockRules
 from orderlake.streaming.cutoff import HourlyCutoff
+from orderlake.streaming.live_lake import LiveLake
 from orderlake.streaming.monitor import with_lag_monitor
-from tests.comparing import assert_rows, duckdb_table, tuples
+from tests.comparing import assert_rows, duckdb_table, rows_read_by, tuples
 from tests.datasets import START, awkward_tables, deliver, message
 
 SENDINGS_SQL = f"""
@@ -56,7 +59,7 @@ def through_crashes(monkeypatch):
     def run(job):
         with monkeypatch.context() as patch:
             patch.setattr(VersionedTable, "_commit", commit_then_crash)
-            for _ in range(3):
+            for _ in range(4):
                 with suppress(StreamingQueryException):
                     return job.catch_up()
             return job.catch_up()
@@ -80,7 +83,7 @@ def test_arrival_order_and_crashes_do_not_matter(
     random.Random(1).shuffle(log)
 
     def calmly(stream):
-        replace(stream, compact_every=1, partitions=3).catch_up()
+        replace(stream, compact_every=1).catch_up()
 
     for batch, run in [(log[:30], calmly), (log[20:150], through_crashes), (log[150:], calmly)]:
         deliver(topic.address, batch)
@@ -89,6 +92,62 @@ def test_arrival_order_and_crashes_do_not_matter(
     assert_rows(current_rows(table).select(*expected.schema.names), expected)
 
 
+def test_live_lake_survives_crashes_between_all_zones(topic, lake, awkward_dir, through_crashes):
+    log = awkward_tables()["topic_messages"]
+    for batch, run in [(log[:60], LiveLake.catch_up), (log[40:], through_crashes)]:
+        deliver(topic.address, batch)
+        live = LiveLake(topic, lake)
+        run(live)
+    assert_rows(live.gold.read(), duckdb_table(awkward_dir, topic_streams.WEB_REVENUE_SQL))
+    faulty = duckdb_table(awkward_dir, topic_streams.FAULTY_MESSAGES_SQL)
+    assert_rows(live.unreadable.read().select(*faulty.schema.names), faulty)
+
+
+def test_changed_order_leaves_its_former_gold_group(topic, lake):
+    def gold_after(*messages):
+        deliver(topic.address, messages)
+        live = LiveLake(topic, lake)
+        live.run(seconds=0)
+        return live.gold.read().drop("websites")
+
+    settled = (minute(-9000).date(), "Pending", 1, 5.0)
+    first = gold_after(placed(0, 0), placed(1, -9000, "b"))
+    assert_rows(first, [settled, (START.date(), "Pending", 1, 5.0)])
+    second = gold_after(message(2, 5, OrderID="a", Status="Shipped"), placed(3, -1))
+    assert_rows(second, [settled, (minute(-1).date(), "Shipped", 1, 0.0)])
+
+
+def test_equal_messages_without_offsets_are_no_copies(topic, table, checkpoint, rows):
+    topic.publish(rows("msg_value string", *[('{"OrderID": "a"}',)] * 2))
+    orders.consume_orders(topic, table, checkpoint).catch_up()
+    assert table.read().count() == 2
+
+
+def test_state_holds_each_sending_once(topic, table, checkpoint):
+    for offset in range(3):
+        deliver(topic.address, [placed(offset, offset)])
+    progress = orders.store_sendings(topic, table, checkpoint).catch_up().lastProgress
+    assert [state.numRowsTotal for state in progress.stateOperators] == [1]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [orders.consume_orders, timelines.customer_sessions, timelines.shipping_deadlines],
+    ids=lambda job: job.__name__,
+)
+def test_batch_reads_no_more_after_ten_times_the_history(spark, job, topic, table, checkpoint):
+    def order(number):
+        return placed(number, 5000 * number, str(number), CustomerID="c")
+
+    def rows_read_after(history):
+        deliver(topic.address, list(map(order, history)))
+        job(topic, table, checkpoint).catch_up()
+        deliver(topic.address, [order(history.stop)])
+        return rows_read_by(spark, job(topic, table, checkpoint).catch_up())
+
+    assert rows_read_after(range(100)) >= rows_read_after(range(101, 1000)) > 0
+
+
 def test_each_sending_keeps_the_time_of_one_of_its_copies(spark, small_dir, empty_dir):
     stored = topic_streams.stream_dedup_orders(spark, small_dir)
     assert_rows(stored.drop("msg_time"), duckdb_table(small_dir, SENDINGS_SQL))
@@ -162,12 +221,41 @@ def test_closed_hours_never_change_and_late_orders_are_diverted(
     assert_rows(still_open, [(minute(240),), (minute(far_future),)])
 
 
-def test_partition_that_is_read_behind_the_others_is_not_late(topic, lake, checkpoint):
-    hours = HourlyCutoff(lake, lateness=timedelta(hours=1))
-    for batch in [[placed(0, 900), placed(0, 10, partition=1)], [placed(1, 20, "b", partition=1)]]:
-        deliver(topic.address, batch)
-        hours.job(topic, checkpoint).catch_up()
-    assert hours.late.read().isEmpty()
+@pytest.fixture
+def closed_and_late(topic, lake, checkpoint):
+    """Run batches of (partition, minute) through a cutoff of one hour."""
+
+    def run(*batches, **rules):
+        hours, offsets = HourlyCutoff(lake, timedelta(hours=1), ClockRules(**rules)), count()
+        for batch in batches:
+            messages = [placed(next(offsets), at, partition=partition) for partition, at in batch]
+            deliver(topic.address, messages)
+            hours.job(topic, checkpoint).catch_up()
+        found = hours.closed.read().select("hour_start"), hours.late.read().select("msg_time")
+        return [[(time - START) // timedelta(minutes=1) for (time,) in tuples(of)] for of in found]
+
+    return run
+
+
+def test_slow_partition_holds_the_cutoff_through_batches_without_it(closed_and_late):
+    batches = [(0, 900), (1, 10)], [(0, 910)], [(1, 20)], [(1, 130)]
+    assert closed_and_late(*batches) == [[0], []]
+
+
+def test_idle_partition_stops_holding_the_cutoff(closed_and_late):
+    batches = [(0, 900), (1, 10)], [(0, 910)], [(1, 20)]
+    assert closed_and_late(*batches, idle_batches=1) == [[0], [20]]
+
+
+@pytest.mark.parametrize("before", [[], [[(0, 0), (0, 5)]]], ids=["first", "later"])
+def test_lone_message_dated_a_year_ahead_closes_nothing(closed_and_late, before):
+    batches = [(0, 365 * 24 * 60)], [(0, 10)], [(0, 20), (0, 130)]
+    assert closed_and_late(*before, *batches) == [[0], []]
+
+
+def test_clock_follows_after_a_real_pause(closed_and_late):
+    batches = [(0, 0), (0, 5)], [(0, 9000)], [(0, 9001)]
+    assert closed_and_late(*batches, jump_quorum=2) == [[0], []]
 
 
 def test_cutoff_report_accounts_for_every_order(spark, medium_dir, empty_dir):
@@ -205,15 +293,14 @@ def test_lag_is_recorded_once_per_batch_and_partition(
     figures = ["run_no", "batch_id", "partition_no", "messages", "total_messages", "lag"]
     assert_rows(
         metrics.read().select(*figures),
-        [(1, 0, 0, 2, 2, 3), (1, 0, 1, 0, 0, 1), (2, 1, 0, 3, 5, 1), (2, 1, 1, 1, 1, 0)],
+        [(1, 0, 0, 2, 2, 3), (1, 0, 1, 0, 0, None), (2, 1, 0, 3, 5, 1), (2, 1, 1, 1, 1, 0)],
     )
     assert lake.bronze("orders").read().count() == 6
 
 
 def test_monitored_consumer_works_off_the_recorded_log(spark, small_dir, empty_dir):
     metrics = topic_streams.stream_lag_monitor(spark, small_dir)
-    lags = [lag for _, lag in tuples(metrics.groupBy("batch_id").sum("lag"))]
-    assert lags[0] > lags[1] > lags[2] == 0
+    assert_rows(metrics.select("batch_id", "lag").distinct(), [(0, 0)])
     logged = duckdb_table(small_dir, topic_streams.TOPIC_MESSAGES_SQL).num_rows
     assert metrics.select(F.sum("messages")).first()[0] == logged
     assert metrics.where("messages > 0 AND NOT messages_per_second > 0").isEmpty()

@@ -1,6 +1,8 @@
-"""Kafka is checked by the options handed to Spark; the server name in them is made up."""
+"""Kafka is checked with a stand-in for its connector; the server name and messages are made up."""
 
 import json
+from collections import Counter
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
@@ -8,12 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from orderlake import open_topic
-from orderlake.jobs.audits import delivery_reconciliation, offset_audit
 from orderlake.jobs.messaging import delivery_summary, send_orders
 from orderlake.plans import publishing
 from orderlake.schemas import ENVELOPE, JSON_NAMES, WEB_ORDER
 from orderlake.sources.dataset import read_table
 from orderlake.sources.synthetic import invent_orders
+from orderlake.sources.topics import UnconfirmedSendError
 from orderlake.sources.versioned import Progress
 from orderlake.streaming.tables import append_rows
 from tests.comparing import assert_rows
@@ -21,7 +23,7 @@ from tests.datasets import START, deliver, message
 
 KAFKA_SCHEMA = (
     "key binary, value binary, topic string, partition int, offset bigint, "
-    "timestamp timestamp, timestampType int"
+    "timestamp timestamp, timestampType int, headers array<struct<key string, value binary>>"
 )
 
 
@@ -36,17 +38,37 @@ def orders(spark):
 
 
 @pytest.fixture
-def connector_options(monkeypatch, rows):
-    """Stand in for Spark's Kafka connector, noting the options of each read and write."""
-    noted = []
-    values = {8: b"a", 9: b"b"}
-    stored = rows(KAFKA_SCHEMA, *[(None, values[at], "t", 3, at, START, 0) for at in values])
+def connector(monkeypatch, rows):
+    """Stand in for Spark's Kafka connector. It notes all `options`, and loses `lost` values."""
+    foreign = [{"key": "send", "value": b"another sender:0"}]
+    kafka = SimpleNamespace(options=[], lost=[], held=[(b"a", None), (b"b", foreign)])
+
+    def load(reader):
+        held = enumerate(kafka.held, 8)
+        messages = [(None, value, "t", 3, offset, START, 0, tags) for offset, (value, tags) in held]
+        return rows(KAFKA_SCHEMA, *messages)
+
+    def save(writer):
+        sent = writer._df.toArrow().to_pylist()
+        kafka.held += [tuple(row.values()) for row in sent if row["value"] not in kafka.lost]
+
+    def note(builder, **options):
+        kafka.options.append(options)
+        return builder
+
+    def report_end(**_):
+        progress = json.dumps({"sources": [{"latestOffset": {"t": {"3": 8 + len(kafka.held)}}}]})
+        last_progress = SimpleNamespace(json=progress)
+        return SimpleNamespace(awaitTermination=lambda: None, lastProgress=last_progress)
+
+    subscriber = SimpleNamespace(trigger=lambda **_: SimpleNamespace(start=report_end))
     for builder in (DataFrameReader, DataStreamReader, DataFrameWriter):
-        monkeypatch.setattr(builder, "options", lambda self, **given: noted.append(given) or self)
-    monkeypatch.setattr(DataFrameReader, "load", lambda self: stored)
-    monkeypatch.setattr(DataStreamReader, "load", lambda self: stored)
-    monkeypatch.setattr(DataFrameWriter, "save", lambda self: None)
-    return noted
+        monkeypatch.setattr(builder, "options", note)
+    monkeypatch.setattr(DataFrameReader, "load", load)
+    monkeypatch.setattr(DataStreamReader, "load", load)
+    monkeypatch.setattr(DataFrameWriter, "save", save)
+    monkeypatch.setattr(type(load(None)), "writeStream", subscriber)
+    return kafka
 
 
 def test_outbox_comes_back_from_the_topic_unchanged(spark, medium_dir, empty_dir):
@@ -57,22 +79,28 @@ def test_outbox_comes_back_from_the_topic_unchanged(spark, medium_dir, empty_dir
     assert publishing.publish_orders(spark, empty_dir).isEmpty()
 
 
-def test_each_message_gets_its_own_position_and_a_report(topic, orders, table):
+@pytest.mark.parametrize("tasks", [1, 4])
+def test_repeated_batch_is_published_and_reported_once(topic, orders, table, tasks):
     for batch in (0, 1, 1):
-        send_orders(orders, topic, table, Progress("sender", batch))
+        send_orders(orders.repartition(tasks), topic, table, Progress("sender", batch))
     assert topic.read().count() == 12
-    assert topic.read().select("partition_no", "msg_offset").distinct().count() == 12
-    assert delivery_reconciliation(table.read(), topic.read()).isEmpty()
     summary = delivery_summary(table.read()).select("partition_no", "delivered", "failed")
-    assert_rows(summary, [(0, 6, 0), (1, 6, 0)])
+    assert_rows(summary, [(None, 12, 0)])
 
 
-def test_offsets_go_on_without_gaps_from_recorded_messages_and_earlier_sends(topic, orders, table):
-    deliver(topic.address, [message(40, partition=1)])
-    for batch in (orders, orders.coalesce(1), orders):
-        send_orders(batch, topic, table)
-    figures = ["partition_no", "first_offset", "last_offset", "missing_offsets", "repeated_rows"]
-    assert_rows(offset_audit(topic.read()).select(figures), [(0, 0, 11, 0, 0), (1, 40, 46, 0, 0)])
+def test_every_send_gets_its_own_receipt(spark, medium_dir, empty_dir):
+    receipts = publishing.publish_receipts(spark, medium_dir).collect()
+    outbox = read_table(spark, medium_dir, "order_outbox")
+    copies = Counter(row.order_id for row in outbox.collect())
+    sends = [(run, id_, n + 1) for run in (1, 2) for id_ in copies for n in range(copies[id_])]
+    assert_rows([receipt[:3] for receipt in receipts], sends)
+    delivered = Counter(receipt.order_id for receipt in receipts if receipt.outcome == "delivered")
+    assert copies.total() < delivered.total() < len(sends)
+    for receipt in receipts:
+        too_large = receipt.run_no == 2 and len(receipt.msg_value.encode()) > 1000
+        assert (receipt.outcome == "failed") == bool(receipt.error_text) == too_large
+        assert receipt.topic_copies == delivered[receipt.order_id]
+    assert publishing.publish_receipts(spark, empty_dir).isEmpty()
 
 
 def test_failed_send_is_reported_and_raised(topic, orders, table):
@@ -98,16 +126,25 @@ def test_latest_start_skips_old_messages_once_and_for_all(spark, topic, table, c
     assert_rows(table.read(), later)
 
 
+def test_latest_start_gets_what_is_published_later(spark, topic, orders, table, checkpoint):
+    values = orders.select(F.col("order_id").alias("msg_value"))
+    topic.publish(values)
+    messages = open_topic(spark, topic.address, start="latest").subscribe(checkpoint)
+    topic.publish(values.limit(2))
+    append_rows(messages, table, checkpoint).catch_up()
+    assert table.read().count() == 2
+
+
 def test_unknown_start_is_refused(spark):
     with pytest.raises(ValueError, match="start"):
         open_topic(spark, "anywhere", start="middle")
 
 
-def test_kafka_subscription(spark, connector_options):
+def test_kafka_subscription(spark, connector):
     topic = open_topic(spark, "kafka://b:9092", "t", "latest", {"maxOffsetsPerTrigger": "9"})
     messages = topic.subscribe("unused")
     assert messages.dtypes == [(field.name, field.dataType.simpleString()) for field in ENVELOPE]
-    assert connector_options[0] == {
+    assert connector.options[0] == {
         "kafka.bootstrap.servers": "b:9092",
         "maxOffsetsPerTrigger": "9",
         "subscribe": "t",
@@ -115,13 +152,15 @@ def test_kafka_subscription(spark, connector_options):
     }
 
 
-def test_kafka_read_from_offsets(spark, connector_options):
-    open_topic(spark, "kafka://b:9092", "t").read_from({3: 8, 0: 2})
-    assert json.loads(connector_options[0]["assign"]) == {"t": [0, 3]}
-    assert json.loads(connector_options[0]["startingOffsets"]) == {"t": {"0": 2, "3": 8}}
+def test_kafka_send_is_confirmed_by_its_tag_and_not_by_an_equal_value(spark, rows, connector):
+    values = rows("send_no bigint, msg_value string", (0, "b"), (7, "b"))
+    confirmed = open_topic(spark, "kafka://b:9092", "t").publish(values)
+    assert_rows(confirmed, [(0, "t", 3, 10), (7, "t", 3, 11)])
+    assert connector.options[1] == {"kafka.bootstrap.servers": "b:9092", "topic": "t"}
+    assert json.loads(connector.options[2]["startingOffsets"]) == {"t": {"3": 10}}
 
 
-def test_kafka_publish_returns_only_its_own_messages(spark, rows, connector_options):
-    arrived = open_topic(spark, "kafka://b:9092", "t").publish(rows("msg_value string", ("b",)))
-    assert connector_options[0] == {"kafka.bootstrap.servers": "b:9092", "topic": "t"}
-    assert_rows(arrived.select("partition_no", "msg_offset"), [(3, 9)])
+def test_kafka_send_that_does_not_arrive_raises(spark, rows, connector):
+    connector.lost.append(b"b")
+    with pytest.raises(UnconfirmedSendError, match="1 messages"):
+        open_topic(spark, "kafka://b:9092", "t").publish(rows("msg_value string", ("a",), ("b",)))
