@@ -1,12 +1,14 @@
 """Near-duplicate detection by weighted MinHash over TF-IDF shingles.
 
 1. Exact copies are reduced to one text, and the shingles of every text are weighed.
-2. A text is sketched by consistent weighted sampling, and the samples are cut into bands. A text
-   with too much weight in shingles that no other has cannot reach the threshold, and stops here.
+2. A text is sketched by consistent weighted sampling, and the samples are cut into bands.
 3. The texts of a band follow its least novel one, their pivot. A pivot's followers are verified
    by weighted Jaccard similarity in chunks of bounded size.
 4. Where a pivot has several chunks, the followers left outside its largest class are compared
    with all the others, chunk by chunk. So no bucket is capped, and no pairs are listed.
+
+A text's novelty is the weight of the shingles that no other has, over that of the rest. Two texts
+are at most 1 / (1 + their novelties) similar, so each step leaves out those that cannot match.
 """
 
 import math
@@ -62,6 +64,15 @@ class Matching:
     block_bytes: int = 8 << 20
     chunk_shingles: int = 250_000
 
+    def __post_init__(self) -> None:
+        if not TOLERANCE < self.threshold <= 1:
+            raise ValueError("the threshold must be above 0 and at most 1")
+
+    @property
+    def max_novelty(self) -> float:
+        """The most novelty that two matching texts can have together."""
+        return 1 / (self.threshold - TOLERANCE) - 1
+
 
 def duplicate_classes(documents: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Return each row's `doc_id` with its `class_id` and the `class_size` in rows.
@@ -98,8 +109,6 @@ def _fingerprint() -> Column:
 
 def _classify(documents: DataFrame, matching: Matching) -> tuple[DataFrame, DataFrame]:
     """Return each row's fingerprint, and each fingerprint's least id, copies and class root."""
-    if not 0 < matching.threshold <= 1:
-        raise ValueError("the threshold must be above 0 and at most 1")
     size = F.octet_length(or_empty("text")) + _TEXT_OVERHEAD_BYTES
     rows = materialize(documents.select("doc_id", _fingerprint(), size.alias("bytes")))
     texts = rows.groupBy("fingerprint").agg(
@@ -120,8 +129,8 @@ def _classify(documents: DataFrame, matching: Matching) -> tuple[DataFrame, Data
 
 def _sketch(texts: Iterator[WeightedText], matching: Matching) -> Iterator[dict]:
     for text in texts:
-        novelty = text.unshared / (text.unshared + text.weights.sum())
-        if not len(text.shingles) or 1 - novelty < matching.threshold - TOLERANCE:
+        novelty = text.unshared / text.weights.sum() if len(text.weights) else math.inf
+        if novelty > matching.max_novelty:
             continue
         features, weights = text.shingles, text.weights
         if text.unshared:
@@ -142,7 +151,7 @@ def _sketch(texts: Iterator[WeightedText], matching: Matching) -> Iterator[dict]
 
 def _components(sketches: DataFrame, matching: Matching) -> DataFrame:
     """Give each fingerprint that has a lesser one in its class, as `node`, the least as `root`."""
-    followers = _followers(sketches)
+    followers = _followers(sketches, matching)
     chunks = F.ceil(F.sum("size") / matching.chunk_shingles).alias("chunks")
     followers = materialize(lookup(followers, followers.groupBy("pivot").agg(chunks), "pivot"))
 
@@ -161,29 +170,43 @@ def _components(sketches: DataFrame, matching: Matching) -> DataFrame:
     return connected_components(components.union(_verify(tiles, sketches, matching.threshold)))
 
 
-def _followers(sketches: DataFrame) -> DataFrame:
+def _followers(sketches: DataFrame, matching: Matching) -> DataFrame:
     """List the pivots of each text. All bands rank texts alike, so most name the same pivot."""
-    entries = sketches.select("fingerprint", "size", "novelty", F.explode("bands").alias("band"))
-    pivot = F.min(F.struct("novelty", "fingerprint"))["fingerprint"]
-    buckets = entries.groupBy("band").agg(pivot.alias("pivot"), F.count("*").alias("texts"))
+    own = ["fingerprint", "size", "novelty"]
+    entries = sketches.select(*own, F.explode("bands").alias("band"))
+    least = F.min(F.struct("novelty", "fingerprint")).alias("least")
+    buckets = entries.groupBy("band").agg(least, F.count("*").alias("texts"))
     followers = lookup(entries, buckets.where(F.col("texts") > 1), "band", "inner")
-    return followers.select("pivot", "fingerprint", "size").distinct()
+    can_match = F.col("novelty") + F.col("least.novelty") <= matching.max_novelty
+    pivot = F.col("least.fingerprint").alias("pivot")
+    return followers.where(can_match).select(pivot, *own).distinct()
 
 
 def _tiles_of_outsiders(crowds: DataFrame, matching: Matching) -> DataFrame:
-    """Pair each chunk of a pivot's outsiders with every chunk of its followers."""
+    """Deal each pivot's followers into chunks by kind, and pair the chunks that may add a link.
+
+    A kind has one bit for being in the largest class, and one for having over half the novelty
+    allowed. Two texts that share a bit need not be compared.
+    """
     classes = crowds.groupBy("pivot", "root").agg(F.sum("size").alias("size"))
-    plans = classes.groupBy("pivot").agg(
-        F.max(F.struct("size", "root"))["root"].alias("largest"),
-        F.ceil(F.max("size") / matching.chunk_shingles).alias("inside"),
-        F.ceil((F.sum("size") - F.max("size")) / matching.chunk_shingles).alias("outside"),
-    )
-    inside, outside = F.col("inside"), F.col("outside")
+    largest = classes.groupBy("pivot").agg(F.max(F.struct("size", "root"))["root"].alias("largest"))
     is_inside = F.col("root") == F.col("largest")
-    chunk = F.when(is_inside, outside + _chunk(inside)).otherwise(_chunk(outside))
-    partners = F.sequence(F.lit(0), outside + F.when(is_inside, 0).otherwise(inside) - 1)
-    planned = lookup(crowds, plans.where(outside > 0), "pivot", "inner")
-    return planned.withColumn("partner", F.explode(partners)).withColumns(
+    is_novel = F.col("novelty") > matching.max_novelty / 2
+    kinds, kind = range(4), F.col("kind")
+    bits = 2 * is_inside.cast("int") + is_novel.cast("int")
+    sorted_out = materialize(lookup(crowds, largest, "pivot").withColumn("kind", bits))
+    sizes = [F.sum(F.when(kind == number, F.col("size"))) for number in kinds]
+    counts = F.array(*[F.ceil(size / matching.chunk_shingles) for size in sizes]).alias("counts")
+    planned = lookup(sorted_out, sorted_out.groupBy("pivot").agg(counts), "pivot")
+
+    def chunks_to_meet(other_kind: int) -> Column:
+        count = F.col("counts")[other_kind]
+        numbers = F.sequence(F.lit(other_kind), len(kinds) * count - 1, F.lit(len(kinds)))
+        return F.coalesce(F.when(kind.bitwiseAND(other_kind) == 0, numbers), F.array())
+
+    chunk = len(kinds) * _chunk(F.col("counts")[kind]) + kind
+    partners = F.explode(F.concat(*map(chunks_to_meet, kinds)))
+    return planned.withColumn("partner", partners).withColumns(
         {
             "first_chunk": F.least(chunk, "partner"),
             "second_chunk": F.greatest(chunk, "partner"),

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from orderlake.llm import near_duplicates
 from orderlake.llm.batches import hashed_words, mix
 from orderlake.llm.near_duplicates import Matching, drop_near_duplicates, duplicate_classes
 from orderlake.llm.weighted_minhash import consistent_samples
@@ -87,6 +88,19 @@ def test_passage_that_most_documents_share_does_not_make_them_copies(documents):
     assert duplicate_classes(documents(*texts)).where("class_size > 1").isEmpty()
 
 
+def test_crowd_whose_members_are_too_novel_to_match_is_never_compared(documents, monkeypatch):
+    compared, verify = [], near_duplicates._verify
+
+    def counting(tiles, sketches, threshold):
+        compared.append((sketches.count(), tiles.count()))
+        return verify(tiles, sketches, threshold)
+
+    monkeypatch.setattr(near_duplicates, "_verify", counting)
+    texts = [f"{prose(0, 200)} {edited(prose(1, 7), seed, 7)}" for seed in range(200)]
+    assert_rows(duplicate_classes(documents(*texts)), brute_force_classes(texts))
+    assert compared == [(200, 0)]
+
+
 def test_odd_rows_are_each_listed(odd_documents):
     low, high = -(2**63), 2**63 - 1
     blank = [(doc_id, 0, 4) for doc_id in (0, 1, 2, None)]
