@@ -14,6 +14,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from orderlake.llm.columns import or_empty
 from orderlake.llm.templates import Template
+from orderlake.operators.blocks import with_running_total
+from orderlake.operators.joins import matching, not_matching
 
 TURNS_PER_PART = 256
 
@@ -98,13 +100,11 @@ def format_conversations(
     time. A null role or text is empty, and null ids form one conversation. Other columns are
     ignored, and an empty table gives no rows.
     """
-    stretch = F.floor(F.col("turn") / turns_per_part).alias("stretch")
-    key = F.struct(F.col("conv_id").cast("bigint").alias("conv_id"), stretch).alias("key")
-    role, text = or_empty("role").alias("role"), or_empty("text").alias("text")
-    keyed = turns.select(key, F.struct(F.col("turn").isNull(), "turn", role, text).alias("message"))
+    keyed = _keyed_by_part(turns, turns_per_part)
     parts = keyed.groupBy("key").agg(F.sort_array(F.collect_list("message")).alias("messages"))
 
-    in_order = Window.partitionBy("key.conv_id").orderBy(F.asc_nulls_last("key.stretch"))
+    order = F.asc_nulls_last("key.stretch"), "key.piece"
+    in_order = Window.partitionBy("key.conv_id").orderBy(*order)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sizes = keyed.groupBy("key").count()
     places = sizes.select(
@@ -147,6 +147,26 @@ def digest_conversations(formatted: DataFrame, chat: ChatFormat) -> DataFrame:
     return ordered.mapInArrow(digest, from_arrow_schema(_DIGEST))
 
 
+def _keyed_by_part(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Give each sortable `message` the `key` of its part, a stretch of turn numbers.
+
+    A stretch that repeated numbers overfill is sorted across tasks and cut into pieces.
+    """
+    conv_id = F.col("conv_id").cast("bigint").alias("conv_id")
+    stretch = F.floor(F.col("turn") / turns_per_part).alias("stretch")
+    key = F.struct(conv_id, stretch, F.lit(0).cast("bigint").alias("piece")).alias("key")
+    role, text = or_empty("role").alias("role"), or_empty("text").alias("text")
+    keyed = turns.select(key, F.struct(F.col("turn").isNull(), "turn", role, text).alias("message"))
+
+    overfull = keyed.groupBy("key").count().where(F.col("count") > 2 * turns_per_part)
+    if overfull.isEmpty():
+        return keyed
+    crowded = matching(keyed, overfull, "key").withColumn("row", F.monotonically_increasing_id())
+    ranked = with_running_total(crowded, ["key", "message", "row"], F.lit(1), "rank")
+    piece = F.col("key").withField("piece", F.floor(F.col("rank") / turns_per_part)).alias("key")
+    return not_matching(keyed, overfull, "key").union(ranked.select(piece, "message"))
+
+
 def _render(chat: ChatFormat, roles: list[str], texts: list[str], first: int, total: int) -> tuple:
     escaped = zip(map(chat.escape, roles), map(chat.escape, texts))
     messages = [{"role": role, "content": text} for role, text in escaped]

@@ -121,6 +121,15 @@ def test_odd_turns_are_read_back_exactly(rows, turns_per_part):
     assert_rows(digest_conversations(formatted, chat).drop("formatted_chars"), expected)
 
 
+def test_conversation_with_repeated_turn_numbers_is_cut_into_bounded_parts(rows):
+    turns = [(1, number % 2, "assistant", str(number % 7)) for number in range(500)]
+    chat = tagged_format()
+    formatted = format_conversations(rows(TURNS, *turns, (2, 0, "user", "")), chat, 10)
+    assert max(len(part.loss_spans) for part in formatted.collect()) == 10
+    expected = [digest(1, [turn[2:] for turn in sorted(turns)]), digest(2, [("user", "")])]
+    assert_rows(digest_conversations(formatted, chat).drop("formatted_chars"), expected)
+
+
 def test_empty_table_has_no_conversations(rows):
     chat = tagged_format()
     assert digest_conversations(format_conversations(rows(TURNS), chat), chat).isEmpty()
