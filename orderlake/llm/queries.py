@@ -73,14 +73,14 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack every document into training sequences, and list where its pieces lie."""
-    return packing_manifest(read_corpus(spark, data_dir, "documents"))
+    return place_pieces(checked_pieces(read_corpus(spark, data_dir, "documents")).drop("ids"))
 
 
-def packing_manifest(documents: DataFrame) -> DataFrame:
-    """Pack documents, keeping a checksum of each piece's ids in their place."""
+def checked_pieces(documents: DataFrame) -> DataFrame:
+    """Cut documents into pieces for packing, and add a checksum of each piece's `ids`."""
     pieces = cut_into_pieces(documents, Encoder(), END_OF_DOCUMENT)
-    checked = pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
-    return place_pieces(checked)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
 
 
 def trusted_ratios(

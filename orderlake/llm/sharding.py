@@ -2,7 +2,7 @@
 
 A size-weighted sample of the keys gives quantile boundaries for many small ranges. Their exact
 sizes are measured, overfull ones are subdivided from a fresh sample, and consecutive ranges are
-joined into shards. The driver sees a few dozen keys per range whatever the size of the table,
+joined into shards. Only a few dozen keys per range are collected, whatever the size of the table,
 and no Python runs on the executors.
 """
 

@@ -72,6 +72,10 @@ class Encoder:
         for part in slices(texts, _SLICE_BYTES):
             yield self._encode_by_word(part) if self._by_word else self._encode_whole(part)
 
+    def __getstate__(self) -> dict:
+        """A pickled tokenizer would forget how to treat special tokens, so it is loaded anew."""
+        return {name: value for name, value in vars(self).items() if name != "_tokenizer"}
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         # Spark already runs one task on every core.

@@ -4,7 +4,6 @@ from collections import Counter
 from fractions import Fraction
 
 import pyarrow as pa
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -23,20 +22,15 @@ def encoded(encoder, texts):
     return [ids for part in parts for ids in part.to_pylist()]
 
 
-@pytest.fixture(scope="module")
-def local_encoder():
-    return Encoder()
-
-
 @settings(deadline=None, max_examples=300)
 @given(st.lists(TEXTS | st.none()))
-def test_encoding_by_word_gives_the_ids_of_the_tokenizer(local_encoder, token_ids, texts):
-    assert encoded(local_encoder, texts) == [pack_ids(token_ids(text)) for text in texts]
+def test_encoding_by_word_gives_the_ids_of_the_tokenizer(encoder, token_ids, texts):
+    assert encoded(encoder, texts) == [pack_ids(token_ids(text)) for text in texts]
 
 
-def test_every_latin_letter_and_mark_is_encoded_alike(local_encoder, token_ids):
+def test_every_latin_letter_and_mark_is_encoded_alike(encoder, token_ids):
     texts = [f"{c} a{c} {c}a a{c}{c}." for c in map(chr, range(256))]
-    assert encoded(local_encoder, texts) == [pack_ids(token_ids(text)) for text in texts]
+    assert encoded(encoder, texts) == [pack_ids(token_ids(text)) for text in texts]
 
 
 def test_vocabulary_that_keeps_spaces_encodes_whole_texts():
@@ -45,8 +39,8 @@ def test_vocabulary_that_keeps_spaces_encodes_whole_texts():
     assert encoded(Encoder(path), [text]) == [pack_ids(Tokenizer.from_file(path).encode(text).ids)]
 
 
-def test_special_tokens_can_be_read_as_text(local_encoder):
-    assert encoded(local_encoder, ["<|endoftext|>"]) == [pack_ids([49407])]
+def test_special_tokens_can_be_read_as_text(encoder):
+    assert encoded(encoder, ["<|endoftext|>"]) == [pack_ids([49407])]
     assert pack_ids([49407]) not in encoded(Encoder(specials_as_text=True), ["<|endoftext|>"])[0]
 
 
