@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlake.llm.corpus import read_corpus
 from orderlake.llm.decontamination import drop_contaminated
 from orderlake.llm.near_duplicates import drop_near_duplicates
+from orderlake.llm.packing import place_pieces
 from orderlake.llm.quality_rules import keep_passing
-from orderlake.llm.queries import packing_manifest, quality_classifier, trusted_ratios
+from orderlake.llm.queries import checked_pieces, quality_classifier, trusted_ratios
 from orderlake.llm.rule_ensemble import keep_good
 from orderlake.sources.scratch import materialize
 
@@ -41,8 +42,9 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences, and list where each piece lies."""
-    return packing_manifest(docs)
+    """Pack the documents into sequences. Each piece has its place, a checksum, and its `ids`."""
+    placed = place_pieces(checked_pieces(docs))
+    return placed.select(*placed.drop("ids").columns, "ids")
 
 
 STAGES = [
