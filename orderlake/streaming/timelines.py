@@ -142,5 +142,6 @@ def _with_first_shipment(placed: DataFrame, shipments: DataFrame, allowed: timed
     shipped, since = F.col("shipped_at"), F.col("placed_at")
     recent = lookup(shipments.where(shipped.between(first, last + allowed)), placed, "order_id")
     in_time = recent.where(shipped.between(since, since + allowed))
-    earliest = in_time.groupBy("order_id").agg(F.min(shipped).alias("shipped_at"))
-    return placed.join(earliest, "order_id", "left")
+    # Grouping by the bare join key would keep Spark from splitting a hot order in that join.
+    earliest = in_time.groupBy(F.struct("order_id").alias("of")).agg(F.min(shipped).alias("first"))
+    return placed.join(earliest.selectExpr("of.*", "first AS shipped_at"), "order_id", "left")
