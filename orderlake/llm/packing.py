@@ -68,7 +68,8 @@ def place_pieces(
 
     Only `doc_id`, `start` and `length` are needed. All columns are carried along, except that
     the two new ones replace any of their name. Equal lengths are placed in order of id and
-    start, so the packing does not depend on how the input is partitioned.
+    start, so the packing does not depend on how the input is partitioned. A length that is null,
+    below 1 or beyond the window fails the job; `cut_into_pieces` makes none.
     """
     stored = materialize(pieces.select(whole_record(), "doc_id", "start", "length"))
     pools = max(1, math.ceil(stored.count() / pool_pieces))

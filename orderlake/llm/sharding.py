@@ -95,9 +95,9 @@ def _find_ranges(stored: DataFrame, wanted: int) -> tuple[list[Splitter], list[_
         parts = {
             number: math.ceil(load.size / target)
             for number, load in found.items()
-            if load.size - load.largest > _OVERFULL_FACTOR * target or not splitters
+            if attempt == 0 or load.size - load.largest > _OVERFULL_FACTOR * target
         }
-        if not parts or (attempt > len(_POSITION) and not splitters):
+        if not parts:
             return splitters, loads
         threshold = target / _SAMPLES_PER_RANGE
         sample = _sample(ranged, parts, threshold, attempt)

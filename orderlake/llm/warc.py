@@ -64,7 +64,8 @@ def page_records(
     The payload is the HTML in UTF-8, and empty for null. Among equal payloads of at least
     `min_revisit_bytes`, the rows with the least id are responses and the others revisit them.
     A null id is never the least, so if all are null, all are responses. A null URL is written
-    as `about:blank`, and line breaks in one are percent-encoded. Other columns are ignored.
+    as `about:blank`, and line breaks in one are percent-encoded. Other columns are ignored,
+    and an empty table gives no records.
     """
     payload = or_empty("html").cast("binary")
     digest = F.sha2(payload, 256).alias("sha")

@@ -74,6 +74,13 @@ def test_damage_is_reported_and_the_records_before_it_are_kept(normalise):
     assert written == [good] * 4 + [b""]
 
 
+def test_null_and_repeated_paths_are_ignored(rows, tmp_path):
+    (source := tmp_path / "one.warc.gz").write_bytes(gzip.compress(record(b"once")))
+    paths = with_clashing_columns(rows("path string", (None,), (str(source),), (str(source),)))
+    reports = warc.normalise_archives(paths, str(tmp_path / "out"))
+    assert_rows(reports.select("source", "records", "fault"), [(str(source), 1, None)])
+
+
 def test_existing_folder_is_left_alone(rows, tmp_path):
     with pytest.raises(FileExistsError):
         warc.normalise_archives(rows("path string"), str(tmp_path))
