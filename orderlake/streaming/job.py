@@ -59,8 +59,8 @@ class StreamJob:
         # A live counter gets one batch per start, which the unfinished one may have used up.
         self.catch_up()
 
-    def run(self, seconds: float | None = None) -> None:
-        """Run in the main thread for `seconds`, or until Ctrl-C or SIGTERM, and `stop` cleanly."""
+    def run(self, seconds: float | None = None, until: Callable[[], bool] = lambda: False) -> None:
+        """Run in the main thread for `seconds`, or up to Ctrl-C, SIGTERM or `until`, and `stop`."""
         if seconds == 0:
             self.catch_up()
             return
@@ -68,7 +68,7 @@ class StreamJob:
             query = self.start()
             deadline = time.monotonic() + (seconds or math.inf)
             ended = False
-            while not (ended or received or time.monotonic() >= deadline):
+            while not (ended or received or until() or time.monotonic() >= deadline):
                 ended = query.awaitTermination(1)
         self.stop(query)
 

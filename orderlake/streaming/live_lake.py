@@ -50,12 +50,15 @@ class LiveLake:
         self._refine.catch_up()
 
     def run(self, seconds: float | None = None) -> None:
-        """Run both streams for `seconds`, or until Ctrl-C or SIGTERM, and stop them cleanly."""
+        """Run both streams for `seconds`, or until Ctrl-C, SIGTERM or the failure of either."""
         refining = self._refine.start()
         try:
-            self._ingest.run(seconds)
-        finally:
+            self._ingest.run(seconds, until=lambda: not refining.isActive)
+            if failure := refining.exception():
+                raise failure
             self._refine.stop(refining)
+        finally:
+            refining.stop()
 
     def _write_bronze(self, messages: DataFrame, progress: Progress) -> None:
         version = self.bronze.append(unread(messages, self._topic, self.bronze), progress)

@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from orderlake import VersionedTable, current_rows, open_topic
+from orderlake import KeyedTable, VersionedTable, current_rows, open_topic
 from orderlake.plans import shared_sql, topic_streams
 from orderlake.schemas import JSON_NAMES
 from orderlake.streaming import aggregates, orders, timelines
@@ -117,6 +117,13 @@ def test_changed_order_leaves_its_former_gold_group(topic, lake):
     assert_rows(second, [settled, (minute(-1).date(), "Shipped", 1, 0.0)])
 
 
+def test_live_lake_stops_when_its_second_stream_fails(topic, lake, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "upsert", lambda *_: 1 / 0)
+    deliver(topic.address, [placed(0, 0)])
+    with pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
+        LiveLake(topic, lake).run()
+
+
 def test_equal_messages_without_offsets_are_no_copies(topic, table, checkpoint, rows):
     topic.publish(rows("msg_value string", *[('{"OrderID": "a"}',)] * 2))
     orders.consume_orders(topic, table, checkpoint).catch_up()
