@@ -8,6 +8,7 @@ one pass without a shuffle.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -22,7 +23,7 @@ from orderlake.llm.columns import (
     words,
 )
 
-BUCKETS = 1 << 15
+BUCKET_BITS = 15
 MIN_LOG_RATIO = -0.4
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -40,24 +41,31 @@ class LikelihoodRatios:
 
     thousandths: list[int]
 
-    def mean(self, ngrams: Column) -> Column:
-        """The mean ratio of an array of n-gram hashes in nats, or 0 if it is empty."""
-        table, buckets = long_array(self.thousandths), len(self.thousandths)
+    def total(self, items: Column, to_hash: Callable[[Column], Column] = lambda it: it) -> Column:
+        """The summed ratios, in thousandths, of an array of n-grams."""
+        table, bits = long_array(self.thousandths), len(self.thousandths).bit_length() - 1
         zero = F.lit(0).cast("bigint")
-        total = F.aggregate(ngrams, zero, lambda sum_, ngram: sum_ + table[_bucket(ngram, buckets)])
-        return total / F.greatest(F.size(ngrams), F.lit(1)) / _UNITS_PER_NAT
+        return F.aggregate(items, zero, lambda sum_, it: sum_ + table[_bucket(to_hash(it), bits)])
 
 
-def fit_ratios(trusted: DataFrame, raw: DataFrame, buckets: int = BUCKETS) -> LikelihoodRatios:
+def fit_ratios(
+    trusted: DataFrame, raw: DataFrame, bucket_bits: int = BUCKET_BITS
+) -> LikelihoodRatios:
     """Count the n-grams of every `text` in both tables.
 
     The trusted multinomial is smoothed towards the raw one. With no trusted text every ratio is
     therefore 0, and only the base rules reject.
     """
     both = trusted.select("text", F.lit(1).alias("trusted")).union(raw.select("text", F.lit(0)))
-    ngrams = let(words(or_empty("text")), lambda found: let(_hashed(found), _ngrams))
-    spread = both.select("trusted", F.explode_outer(ngrams).alias("ngram"))
-    tallies = spread.groupBy("trusted", _bucket(F.col("ngram"), buckets)).count()
+    split = both.select("trusted", words(or_empty("text")).alias("words"))
+    spread = split.select("*", F.posexplode_outer("words").alias("place", "word"))
+    word, following = F.col("word"), F.get("words", F.col("place") + 1)
+    pair = F.when(following.isNotNull(), F.xxhash64(F.xxhash64(word), F.xxhash64(following)))
+    ngrams = F.when(word.isNotNull(), F.array(F.xxhash64(word), pair, _ending(word)))
+    counted = spread.select("trusted", F.explode_outer(ngrams).alias("ngram"))
+    tallies = counted.groupBy("trusted", _bucket(F.col("ngram"), bucket_bits)).count()
+
+    buckets = 1 << bucket_bits
     in_raw, in_trusted = counts = [[1] * buckets, [0] * buckets]
     for side, bucket, tally in tallies.collect():
         if bucket is not None:
@@ -100,16 +108,19 @@ def _verdict(ratios: LikelihoodRatios, min_log_ratio: float) -> Column:
     text = or_empty("text")
 
     def measure(found: Column, hashed: Column) -> Column:
+        single, pairs = hashed["words"], hashed["pairs"]
+        summed = ratios.total(single) + ratios.total(pairs) + ratios.total(found, _ending)
+        n_ngrams = F.greatest(2 * F.size(found) + F.size(pairs), F.lit(1))
         counts = {
             "n_words": F.size(found),
             "word_chars": F.length(F.concat_ws("", found)),
             "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
             "n_dup_lines": let(lines_with_words(text), count_repeats),
-            "n_repeat_words": let(_doubled(_doubled(hashed["pairs"], 2), 4), _repeated_words),
+            "n_repeat_words": let(_joined(pairs, range(0, REPEAT_WINDOW, 2)), _repeated_words),
         }
         return F.struct(
             *[value.cast("bigint").alias(name) for name, value in counts.items()],
-            let(_ngrams(hashed), ratios.mean).alias("log_ratio"),
+            (summed / n_ngrams / _UNITS_PER_NAT).alias("log_ratio"),
         )
 
     def decide(measures: Column) -> Column:
@@ -128,35 +139,28 @@ def _verdict(ratios: LikelihoodRatios, min_log_ratio: float) -> Column:
 
 
 def _hashed(found: Column) -> Column:
-    """The hashes of the `words`, of their `pairs`, and of their `endings`."""
-    endings = F.transform(
-        found, lambda word: F.xxhash64(F.lit(0), F.substring(word, -_ENDING_CHARS, _ENDING_CHARS))
-    )
+    """The hashes of the `words` and of their `pairs`."""
     return let(
         F.transform(found, lambda word: F.xxhash64(word)),
-        lambda single: F.struct(
-            single.alias("words"), _doubled(single, 1).alias("pairs"), endings.alias("endings")
-        ),
+        lambda single: F.struct(single.alias("words"), _joined(single, range(2)).alias("pairs")),
     )
 
 
-def _ngrams(hashed: Column) -> Column:
-    return F.concat(hashed["words"], hashed["pairs"], hashed["endings"])
-
-
-def _bucket(ngram: Column, buckets: int) -> Column:
-    return F.pmod(ngram, F.lit(buckets)).cast("int")
+def _joined(hashes: Column, steps: range) -> Column:
+    """Hash each element of an array together with those that lie the further `steps` on."""
+    firsts = F.slice(hashes, 1, F.greatest(F.size(hashes) - steps[-1], F.lit(0)))
+    return F.transform(
+        firsts, lambda first, at: F.xxhash64(first, *[hashes[at + step] for step in steps[1:]])
+    )
 
 
-def _doubled(hashes: Column, length: int) -> Column:
-    """Turn the hashes of all runs of `length` words into those of runs twice as long."""
+def _ending(word: Column) -> Column:
+    """The hash of a word's last characters, which differs from that of a word so spelled."""
+    return F.bitwise_not(F.xxhash64(F.substring(word, -_ENDING_CHARS, _ENDING_CHARS)))
 
-    def pair_up(runs: Column) -> Column:
-        count = F.greatest(F.size(runs) - length, F.lit(0))
-        first, second = F.slice(runs, 1, count), F.slice(runs, length + 1, count)
-        return F.zip_with(first, second, lambda left, right: F.xxhash64(left, right))
 
-    return let(hashes, pair_up)
+def _bucket(ngram: Column, bits: int) -> Column:
+    return F.shiftrightunsigned(ngram, 64 - bits).cast("int")
 
 
 def _repeated_words(windows: Column) -> Column:

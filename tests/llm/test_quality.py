@@ -67,7 +67,7 @@ def test_ratio_is_that_of_the_two_multinomials(documents):
         in_raw = (theirs[gram] + 1) / (theirs.total() + buckets)
         return math.log((ours[gram] + buckets * in_raw) / (ours.total() + buckets) / in_raw)
 
-    ratios = fit_ratios(documents(trusted), documents(*raw), buckets)
+    ratios = fit_ratios(documents(trusted), documents(*raw), bucket_bits=17)
     judged = judge_documents(documents(*raw), ratios)
     expected = [sum(map(ratio, ngrams(text))) / len(ngrams(text)) for text in raw]
     assert [row.log_ratio for row in sorted(judged.collect())] == pytest.approx(expected, abs=1e-3)
