@@ -55,10 +55,16 @@ class Matching:
 
     The default bands find a pair at the threshold with a probability of 0.9999. `block_bytes`
     and `chunk_shingles` bound a task's memory and never change the result.
+
+    A family of near copies makes its own shingles frequent. Under plain IDF they would weigh ever
+    less against each copy's edits, and the largest families would be the ones to escape. So no
+    shingle weighs under `idf_floor` times a unique one. By default, texts whose unweighted
+    similarity exceeds 0.852 therefore reach the threshold in a family or corpus of any size.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
+    idf_floor: float = 0.7
     bands: int = 24
     samples_per_band: int = 5
     block_bytes: int = 8 << 20
@@ -67,6 +73,8 @@ class Matching:
     def __post_init__(self) -> None:
         if not TOLERANCE < self.threshold <= 1:
             raise ValueError("the threshold must be above 0 and at most 1")
+        if not 0 <= self.idf_floor <= 1:
+            raise ValueError("the IDF floor must be from 0 to 1")
 
     @property
     def max_novelty(self) -> float:
@@ -121,6 +129,7 @@ def _classify(documents: DataFrame, matching: Matching) -> tuple[DataFrame, Data
         n_distinct,
         max(blocks, shuffle_partitions(documents.sparkSession)),
         matching.shingle_words,
+        matching.idf_floor,
         lambda block: pa.Table.from_pylist(list(_sketch(block, matching)), _SKETCH),
         from_arrow_schema(_SKETCH),
     )

@@ -36,14 +36,16 @@ def map_weighted_texts(
     n_distinct: int,
     blocks: int,
     shingle_words: int,
+    idf_floor: float,
     consume: Callable[[Iterator[WeightedText]], pa.Table],
     schema: StructType,
 ) -> DataFrame:
     """Weigh the distinct rows of (`fingerprint`, `text`), and hand them to `consume` by block.
 
-    A shingle that occurs tf times in a text, and in df of the n distinct texts, weighs
-    tf * (1 + ln((1 + n) / (1 + df))). Words are split at white space and put in lower case. A
-    text with too few words for a shingle has one made of them all.
+    A shingle that occurs tf times in a text, and in df of the n distinct texts, weighs tf times
+    its IDF: 1 + ln((1 + n) / (1 + df)), but at least `idf_floor` times that of a unique shingle.
+    Words are split at white space and put in lower case. A text with too few words for a shingle
+    has one made of them all.
     """
     block = F.pmod(F.xxhash64("fingerprint"), F.lit(blocks)).cast("int")
     thinned = texts.mapInArrow(_drop_copies, texts.schema).withColumn("block", block)
@@ -65,7 +67,7 @@ def map_weighted_texts(
         )
 
     def weigh_block(rows: pa.Table, totals: pa.Table) -> pa.Table:
-        return consume(_weighted_texts(rows, totals, n_distinct, shingle_words))
+        return consume(_weighted_texts(rows, totals, n_distinct, shingle_words, idf_floor))
 
     sent = dealt.groupBy("block").applyInArrow(
         count_block, "span int, sender int, steps binary, counts binary"
@@ -106,20 +108,24 @@ def _sum_counts(sent: pa.Table) -> pa.Table:
 
 
 def _weighted_texts(
-    rows: pa.Table, totals: pa.Table, n_distinct: int, shingle_words: int
+    rows: pa.Table, totals: pa.Table, n_distinct: int, shingle_words: int, idf_floor: float
 ) -> Iterator[WeightedText]:
     counted = list(_shingle_counts(rows, shingle_words))
     _, which = np.unique(np.concatenate([own for own, _ in counted]), return_inverse=True)
     answers = totals.sort_by("span")["totals"].to_pylist()
     frequencies = np.concatenate([_from_planes(answer) for answer in answers])[which]
-    start = 0
+    start, least_idf = 0, idf_floor * _idf(1, n_distinct)
     for fingerprint, (shingles, counts) in zip(rows["fingerprint"].to_pylist(), counted):
         frequency = frequencies[start : start + len(shingles)]
-        weights, shared = counts * (1 + np.log((1 + n_distinct) / (1 + frequency))), frequency > 1
+        weights, shared = counts * np.maximum(_idf(frequency, n_distinct), least_idf), frequency > 1
         yield WeightedText(fingerprint, shingles[shared], weights[shared], weights[~shared].sum())
         start += len(shingles)
 
 
+def _idf(frequency: np.ndarray | int, n_distinct: int) -> np.ndarray:
+    return 1 + np.log((1 + n_distinct) / (1 + frequency))
+
+
 def _to_planes(values: np.ndarray) -> bytes:
     """Write all first bytes, then all second ones and so on, so that the zeros compress away."""
     return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()

@@ -17,7 +17,7 @@ from tests.comparing import assert_rows
 from tests.llm.texts import edited, prose
 
 
-def brute_force_classes(texts):
+def brute_force_classes(texts, idf_floor=0.7):
     """Compare all pairs by the weighted Jaccard similarity of their TF-IDF shingles."""
 
     def shingles(text):
@@ -27,6 +27,8 @@ def brute_force_classes(texts):
     counts = {text: shingles(text) for text in texts}
     frequency = Counter(shingle for own in counts.values() for shingle in own)
     idf = {shingle: 1 + math.log((1 + len(counts)) / (1 + n)) for shingle, n in frequency.items()}
+    least = idf_floor * (1 + math.log((1 + len(counts)) / 2))
+    idf = {shingle: max(weight, least) for shingle, weight in idf.items()}
     vectors = [{shingle: n * idf[shingle] for shingle, n in counts[text].items()} for text in texts]
     totals = [sum(vector.values()) for vector in vectors]
     classes = list(range(len(texts)))
@@ -88,7 +90,19 @@ def test_passage_that_most_documents_share_does_not_make_them_copies(documents):
     assert duplicate_classes(documents(*texts)).where("class_size > 1").isEmpty()
 
 
-def test_crowd_whose_members_are_too_novel_to_match_is_never_compared(documents, monkeypatch):
+@pytest.mark.parametrize("copies", [3, 3000])
+def test_near_copies_are_found_however_many_there_are(documents, copies):
+    original, others = prose(0, 160), [prose(seed, 60) for seed in range(1, 50)]
+    texts = [*[edited(original, seed, 1) for seed in range(copies)], *others]
+    family = [(number, 0, copies) for number in range(copies)]
+    alone = [(number, number, 1) for number in range(copies, len(texts))]
+    assert_rows(duplicate_classes(documents(*texts)), family + alone)
+
+
+@pytest.mark.parametrize(("idf_floor", "own"), [(0, 7), (0.7, 20)])
+def test_crowd_whose_members_are_too_novel_to_match_is_never_compared(
+    documents, monkeypatch, idf_floor, own
+):
     compared, verify = [], near_duplicates._verify
 
     def counting(tiles, sketches, threshold):
@@ -96,8 +110,9 @@ def test_crowd_whose_members_are_too_novel_to_match_is_never_compared(documents,
         return verify(tiles, sketches, threshold)
 
     monkeypatch.setattr(near_duplicates, "_verify", counting)
-    texts = [f"{prose(0, 200)} {edited(prose(1, 7), seed, 7)}" for seed in range(200)]
-    assert_rows(duplicate_classes(documents(*texts)), brute_force_classes(texts))
+    texts = [f"{prose(0, 200)} {edited(prose(1, own), seed, own)}" for seed in range(200)]
+    classes = duplicate_classes(documents(*texts), Matching(idf_floor=idf_floor))
+    assert_rows(classes, brute_force_classes(texts, idf_floor))
     assert compared == [(200, 0)]
 
 
