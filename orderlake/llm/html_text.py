@@ -3,6 +3,7 @@
 import re
 import unicodedata
 from collections.abc import Container, Iterator
+from string import ascii_lowercase
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -25,6 +26,12 @@ _CELL_GAP = 2
 # Cells are padded up to this position, so that one huge cell cannot blow up every row.
 _MAX_ALIGNED_WIDTH = 400
 _MAX_COLUMN_SPAN = 1000
+# The Roman numerals, and the share of a cell's spare width that each alignment puts before it.
+_NUMERALS = {
+    1000: "m", 900: "cm", 500: "d", 400: "cd", 100: "c", 90: "xc", 50: "l", 40: "xl",
+    10: "x", 9: "ix", 5: "v", 4: "iv", 1: "i",
+}
+_ALIGNMENTS = {"center": 0.5, "right": 1.0}
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -62,6 +69,32 @@ class _Cell(NamedTuple):
     first_column: int
     end_column: int
     lines: list[str]
+    alignment: float
+
+
+class _Numbering:
+    """The markers of an ordered list: numbers, letters or Roman numerals, up or down."""
+
+    def __init__(self, ordered: Element):
+        self._style = ordered.attributes.get("type", "1")
+        self._step = -1 if "reversed" in ordered.attributes else 1
+        items = sum(isinstance(child, Element) and child.tag == "li" for child in ordered.children)
+        self._number = _integer(ordered, "start", items if self._step < 0 else 1)
+
+    def next_marker(self, item: Element) -> str:
+        number, label = _integer(item, "value", self._number), ""
+        self._number = number + self._step
+        if self._style in ("a", "A") and number > 0:
+            while number:
+                number, letter = divmod(number - 1, len(ascii_lowercase))
+                label = ascii_lowercase[letter] + label
+        elif self._style in ("i", "I") and 0 < number < 4000:
+            for value, numeral in _NUMERALS.items():
+                times, number = divmod(number, value)
+                label += times * numeral
+        else:
+            label = str(number)
+        return f"{label.upper() if self._style.isupper() else label}. "
 
 
 class _Flow:
@@ -73,13 +106,13 @@ class _Flow:
         self._blank_line_due = False
         self._in_item = in_item
         self._preformatted = preformatted
-        self._number: int | None = None
+        self._numbering: _Numbering | None = None
 
     def add_children(self, element: Element) -> None:
         for child in element.children:
             if isinstance(child, str):
                 self._inline.append(child)
-            elif child.tag in BLOCKS:
+            elif child.tag in BLOCKS or child.styled_as_block:
                 self._add_block(child)
             elif child.tag != "br":
                 self.add_children(child)
@@ -115,25 +148,20 @@ class _Flow:
         elif block.tag in PREFORMATTED:
             self._add_lines(_lay_out(block, preformatted=True))
         elif block.tag == "li":
-            self._add_hanging(self._next_marker(block), _lay_out(block, True, self._preformatted))
+            marker = self._numbering.next_marker(block) if self._numbering else "* "
+            self._add_hanging(marker, _lay_out(block, True, self._preformatted))
         elif block.tag in _INDENTS:
             self._add_hanging(_INDENTS[block.tag], _lay_out(block, False, self._preformatted))
         elif block.tag in LISTS:
-            outer = self._number
-            self._number = _integer(block, "start", 1) if block.tag == "ol" else None
+            outer = self._numbering
+            self._numbering = _Numbering(block) if block.tag == "ol" else None
             self.add_children(block)
-            self._number = outer
+            self._numbering = outer
         else:
             self.add_children(block)
         self.end_line()
         self._blank_line_due |= set_off
 
-    def _next_marker(self, item: Element) -> str:
-        if self._number is None:
-            return "* "
-        self._number = _integer(item, "value", self._number) + 1
-        return f"{self._number - 1}. "
-
     def _add_hanging(self, marker: str, lines: list[str]) -> None:
         below = [line and " " * len(marker) + line for line in lines[1:]]
         self._add_lines([marker + line for line in lines[:1]] + below)
@@ -188,7 +216,8 @@ def _place_cells(rows: list[list[Element]]) -> list[list[_Cell]]:
             end = column + min(max(_integer(cell, "colspan", 1), 1), _MAX_COLUMN_SPAN)
             spanned[column] = number + _integer(cell, "rowspan", 1), end
             if lines := _lay_out(cell):
-                placed[-1].append(_Cell(column, end, lines))
+                alignment = _ALIGNMENTS.get(cell.attributes.get("align", "").lower(), 0.0)
+                placed[-1].append(_Cell(column, end, lines, alignment))
             column = end
     return placed
 
@@ -197,10 +226,13 @@ def _row_lines(row: list[_Cell], starts: dict[int, int]) -> list[str]:
     height = max((len(cell.lines) for cell in row), default=0)
     lines, widths = [[] for _ in range(height)], [0] * height
     for cell in row:
+        room = starts[cell.end_column] - starts[cell.first_column] - _CELL_GAP
         for at, text in enumerate(cell.lines):
-            gap = max(starts[cell.first_column] - widths[at], _CELL_GAP if widths[at] else 0)
+            width = _display_width(text)
+            start = starts[cell.first_column] + int(cell.alignment * max(room - width, 0))
+            gap = max(start - widths[at], _CELL_GAP if widths[at] else 0)
             lines[at] += [" " * gap, text]
-            widths[at] += gap + _display_width(text)
+            widths[at] += gap + width
     return ["".join(line).rstrip() for line in lines]
 
 

@@ -1,7 +1,7 @@
 """Building the visible part of an HTML document's tree, in time linear in its length.
 
-The rules for omitted tags and hidden elements follow the WHATWG HTML standard. Inline styles are
-obeyed; style sheets and scripts are not evaluated.
+The rules for omitted tags and hidden elements follow the WHATWG HTML standard. Inline styles and
+the page's own style sheets are obeyed; linked sheets are not fetched, and scripts are not run.
 """
 
 import re
@@ -10,6 +10,8 @@ from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html import unescape
 
+from orderlake.llm.html_styles import StyleSheet
+
 
 def _tags(names: str) -> frozenset[str]:
     return frozenset(names.split())
@@ -40,6 +42,9 @@ _TABLE_PARTS = CELLS | ROW_GROUPS | _tags("tr caption colgroup")
 _TABLE_SCOPES = _tags("table template")
 _STRUCTURAL = BLOCKS | _TABLE_PARTS | _SCOPES | _NEVER_SHOWN | _tags("button select")
 _ENDS_PARAGRAPH = BLOCKS - _tags("legend optgroup option textarea")
+_BLOCK_DISPLAYS = {"block", "flex", "flow-root", "grid", "list-item", "table"}
+_VISIBILITIES = {"visible": True, "hidden": False, "collapse": False}
+_SCREEN_MEDIA = {"", "all", "screen"}
 
 # For a start tag: the open elements that it ends, and those beyond which it does not look.
 _ENDED_BY = {
@@ -63,7 +68,6 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_STYLE = re.compile(r"(?:^|;)\s*+(display|visibility)\s*+:\s*+([\w-]+)")
 _RAW_ENDS = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
@@ -75,12 +79,20 @@ class Element:
     tag: str
     attributes: dict[str, str] = field(default_factory=dict)
     visible: bool = True
+    styled_as_block: bool = False
     children: list["Element | str"] = field(default_factory=list)
 
 
 def visible_tree(html: str) -> Element:
     """Parse any text as HTML, leaving out what a browser would not show."""
-    builder, at = _TreeBuilder(), 0
+    root, css = _parse(html, StyleSheet())
+    # A sheet also rules what comes before it, so a page whose sheet matters is parsed again.
+    return _parse(html, sheet)[0] if (sheet := StyleSheet(css)) else root
+
+
+def _parse(html: str, sheet: StyleSheet) -> tuple[Element, str]:
+    """Return the tree under a style sheet, and the CSS that the page itself has for screens."""
+    builder, css, at = _TreeBuilder(sheet), [], 0
     while markup := _MARKUP.search(html, at):
         builder.add_text(_decoded(html[at : markup.start()]))
         tag, at = (markup["tag"] or "").lower(), markup.end()
@@ -94,8 +106,10 @@ def visible_tree(html: str) -> Element:
             raw = html[at : _RAW_ENDS[tag].search(html, at).start()]
             builder.add_text(_decoded(raw) if tag == "textarea" else raw)
             at += len(raw)
+            if tag == "style" and builder.styles_the_screen():
+                css.append(raw)
     builder.add_text(_decoded(html[at:]))
-    return builder.root
+    return builder.root, "\n".join(css)
 
 
 def _decoded(text: str) -> str:
@@ -105,8 +119,9 @@ def _decoded(text: str) -> str:
 class _TreeBuilder:
     """The stack of open elements. It keeps each tag's depths, so it never has to be searched."""
 
-    def __init__(self):
+    def __init__(self, sheet: StyleSheet):
         self.root = Element("body")
+        self._sheet = sheet
         self._open = [self.root]
         self._depths: dict[str, list[int]] = defaultdict(list)
 
@@ -114,6 +129,10 @@ class _TreeBuilder:
     def current(self) -> Element:
         return self._open[-1]
 
+    def styles_the_screen(self) -> bool:
+        media = self.current.attributes.get("media", "").strip().lower()
+        return media in _SCREEN_MEDIA and "template" not in self._depths
+
     def add_text(self, text: str) -> None:
         if text and self.current.visible:
             self.current.children.append(text)
@@ -154,10 +173,9 @@ class _TreeBuilder:
         """Make an element. A hidden one stays outside the tree, and with it all it contains."""
         found = reversed(_ATTRIBUTE.findall(attribute_text))
         attributes = {name.lower(): "".join(values) for name, *values in found}
-        style = dict(_STYLE.findall(attributes.get("style", "").lower()))
-        stated = {"visible": True, "hidden": False, "collapse": False}
-        visible = stated.get(style.get("visibility"), self.current.visible)
-        element = Element(tag, attributes, visible)
+        style = self._sheet.style(tag, attributes)
+        visible = _VISIBILITIES.get(style.get("visibility"), self.current.visible)
+        element = Element(tag, attributes, visible, style.get("display") in _BLOCK_DISPLAYS)
         hidden = "hidden" in attributes or (tag == "dialog" and "open" not in attributes)
         if tag in _NEVER_SHOWN or style.get("display", "none" if hidden else "") == "none":
             return element

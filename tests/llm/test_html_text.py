@@ -26,6 +26,10 @@ SHOWN_TAGS += "table caption tbody tr td th".split()
             "<ul><li>a<ol start=9><li>b<br>c<li>d</ol><li>e</ul>f",
             "* a\n  9. b\n     c\n  10. d\n* e\n\nf",
         ),
+        ("<ol reversed><li>a<li hidden>b<li>c</ol>", "2. a\n1. c"),
+        ("<ol type=a start=26><li>a<li>b<li value=0>c</ol>", "z. a\naa. b\n0. c"),
+        ("<ol type=I start=4><li>a<li value=1994>b</ol>", "IV. a\nMCMXCIV. b"),
+        ("<style>b{display:block}</style>a<b>b</b>c<i style=display:flex>d</i>", "a\nb\nc\nd"),
         ("<dl><dt>a<dd>b<dt>c</dl><blockquote>d<br>e", "a\n    b\nc\n\n    d\n    e"),
         ("<a title='>' href=x>a</a><!-- <p> --><?pi?><!DOCTYPE html>b<i", "ab"),
     ],
@@ -53,6 +57,45 @@ def test_only_visible_text_is_kept(html):
     assert render(html) == "yes"
 
 
+@pytest.mark.parametrize(
+    ("css", "attributes", "shown"),
+    [
+        (".x, .a { color: red; display: none }", "class='a b'", False),
+        ("@import 'x'; /* } */ SPAN { visibility: hidden }", "", False),
+        (".A { display: none }", "class=a", True),
+        (".a { display: none } .b { display: inline }", "class='b a'", True),
+        ("#a { display: none } .b { display: inline }", "id=a class=b", False),
+        ("#a { display: none }", "id=a style=display:inline", True),
+        (".a { display: none !important; display: inline }", "class=a style=display:inline", False),
+        (".a { display: inline }", "class=a hidden", True),
+        ("@media print { .a { display: none } } nav .a { display: none }", "class=a", True),
+        (".a { display: none } p > .a { display: inline }", "class=a", True),
+        (r".a{display:none} @media (min-width:9em){.m\:b{display:inline}}", "class='a m:b'", True),
+    ],
+)
+def test_style_sheet_hides_text_only_where_that_is_certain(css, attributes, shown):
+    html = f"<p>one <span {attributes}>two</span></p><style>{css}</style>"
+    assert render(html) == ("one two" if shown else "one")
+
+
+@pytest.mark.parametrize(
+    "place",
+    ["<!--<style>%s</style>-->", "<style media=print>%s</style>", "<template><style>%s</style>"],
+)
+def test_style_sheet_that_is_not_in_force_hides_nothing(place):
+    assert render("<p>yes</p>" + place % "p { display: none }") == "yes"
+
+
+@given(st.lists(st.sampled_from([*"{};,.#>@ \\p", "/*", "*/", "display:none", "display:block"])))
+def test_any_style_sheet_can_be_read(pieces):
+    assert render(f"<style>{''.join(pieces)}</style>yes") == "yes"
+
+
+def test_cells_follow_their_alignment():
+    html = "<table><tr><td>12345<td>abcde<tr><td align=RIGHT>7<td align=center>x</table>"
+    assert render(html) == "12345  abcde\n    7    x"
+
+
 def test_table_cells_line_up():
     html = """<table><caption>Stock</caption>stray
         <th>Item<th>Count<th>Note
