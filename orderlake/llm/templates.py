@@ -7,8 +7,9 @@ The language is a small part of the one that chat models are commonly published
     {% generation %} {% endgeneration %}         marks the text that the loss is computed on
 
 Values are strings, integers, lists, names, `a.b`, `a[b]`, `a | filter`, `+ - % ~`, comparisons,
-`in`, `and`, `or`, `not`, and `a if b else c`. A template cannot reach Python: it has no calls,
-and `a.b` only looks up keys, never attributes.
+`in`, `not in`, `and`, `or`, `not`, and `a if b else c`. A template cannot reach Python: it has no
+calls, and `a.b` only looks up keys, never attributes. Nor can it exhaust an executor: lists are
+flat, and the characters it makes and the loops it runs are bounded by a multiple of its input.
 
 A template loops over `messages` once, at its top level, and a turn sees only its own message and
 `loop`. So any run of turns can be rendered without the others.
@@ -17,13 +18,13 @@ A template loops over `messages` once, at its top level, and a turn sees only it
 import operator
 import re
 from collections import deque
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any, NamedTuple
 
 
 class TemplateError(ValueError):
-    """The source of a template is not valid."""
+    """A template is not valid, or cannot be applied to a conversation."""
 
 
 class Node(NamedTuple):
@@ -38,15 +39,37 @@ class Node(NamedTuple):
 class Rendering:
     """Rendered text, and the [start, end) spans of its generation blocks in code points."""
 
+    work_left: int
     parts: list[str] = field(default_factory=list)
     length: int = 0
     spans: list[tuple[int, int]] = field(default_factory=list)
 
+    def spend(self, work: int) -> None:
+        """Account for some characters or loop passes."""
+        self.work_left -= work
+        if self.work_left < 0:
+            raise TemplateError("the template does too much work for the size of its input")
+
 
 def _text(value: Any) -> str:
+    if isinstance(value, (list, dict)):
+        raise TemplateError("only strings and numbers can be written as text")
     return "" if value is None else str(value)
 
 
+def _flat_list(*items: Any) -> list:
+    if any(isinstance(item, list) for item in items):
+        raise TemplateError("a list cannot hold lists")
+    return list(items)
+
+
+def _apply(operation: str, operands: Sequence[Any]) -> Any:
+    try:
+        return _OPERATIONS[operation](*operands)
+    except (TypeError, ZeroDivisionError) as fault:
+        raise TemplateError(f"cannot apply {operation!r}: {fault}") from fault
+
+
 def _item(container: Any, key: Any) -> Any:
     if isinstance(container, dict):
         return container.get(key)
@@ -75,7 +98,7 @@ _OPERATIONS = _FILTERS | {
     "%": lambda left, right: operator.index(left) % right,
     "not": operator.not_,
     "item": _item,
-    "list": lambda *items: list(items),
+    "list": _flat_list,
 }
 # Operators from the loosest to the tightest.
 _PRECEDENCE = [{"or"}, {"and"}, {"not"}, {"==", "!=", "<", "<=", ">", ">=", "in"}, {"~"}]
@@ -87,11 +110,15 @@ _TOKEN = re.compile(rf"{_STRING}|\w+|[=!<>]=|\S", re.DOTALL)
 _INSIDE = rf"""(?:{_STRING}|[^'"])*?"""
 _TAG = re.compile(rf"(\{{\{{{_INSIDE}\}}\}}|\{{%{_INSIDE}%\}}|\{{#.*?#\}})", re.DOTALL)
 _NOTHING = Node("block")
+_WORK_PER_CHARACTER = 64
 
 
 def parse(source: str) -> Node:
     """Parse a template into its syntax tree."""
-    return _parse_block(deque(_split_tags(source)), set())[0]
+    try:
+        return _parse_block(deque(_split_tags(source)), set())[0]
+    except RecursionError:
+        raise TemplateError("the template is nested too deeply") from None
 
 
 def fold(node: Node, constants: Mapping[str, Any]) -> Node:
@@ -106,7 +133,7 @@ def fold(node: Node, constants: Mapping[str, Any]) -> Node:
     children = tuple(fold(child, constants) for child in children)
     fixed = all(child.kind == "constant" for child in children)
     if kind == "operation" and fixed:
-        return Node("constant", _OPERATIONS[value](*[child.value for child in children]))
+        return Node("constant", _apply(value, [child.value for child in children]))
     if kind == "output" and fixed:
         return Node("text", _text(children[0].value))
     if kind != "block":
@@ -132,7 +159,7 @@ class Template:
         if len(loops) != 1:
             raise TemplateError("a template must loop over messages once, at its top level")
         (at,), known = loops, set()
-        self._message = steps[at].value
+        self._message, self._size = steps[at].value, len(source) + len(repr(constants))
         self._opening = _generate(Node("block", None, steps[:at]), known)
         self._turn = _generate(steps[at].children[1], known | {self._message, "loop"})
         self._closing = _generate(Node("block", None, steps[at + 1 :]), known)
@@ -142,8 +169,10 @@ class Template:
     ) -> Rendering:
         """Render a conversation, or those of its `total` turns that start at index `first`."""
         total = len(messages) if total is None else total
-        scope, output = {}, Rendering()
-        self._opening(scope, Rendering() if first else output)
+        given = sum(len(str(value)) for message in messages for value in message.values())
+        work = _WORK_PER_CHARACTER * (given + self._size * (len(messages) + 1))
+        scope, output = {}, Rendering(work)
+        self._opening(scope, Rendering(work) if first else output)
         for index, message in enumerate(messages, first):
             self._turn(scope | {self._message: message, "loop": _loop(index, total)}, output)
         if first + len(messages) == total:
@@ -226,6 +255,9 @@ def _parse_operations(tokens: deque[str], level: int) -> Node:
         value = _parse_operations(tokens, level if negated else level + 1)
         return Node("operation", "not", (value,)) if negated else value
     left = _parse_operations(tokens, level + 1)
+    if "in" in _PRECEDENCE[level] and _skip(tokens, "not"):
+        _, right = _next(tokens, "in"), _parse_operations(tokens, level + 1)
+        return Node("operation", "not", (Node("operation", "in", (left, right)),))
     while tokens and tokens[0] in _PRECEDENCE[level]:
         symbol, right = tokens.popleft(), _parse_operations(tokens, level + 1)
         lazy = {"and": (left, right, left), "or": (left, left, right)}.get(symbol)
@@ -235,6 +267,9 @@ def _parse_operations(tokens: deque[str], level: int) -> Node:
 
 def _parse_atom(tokens: deque[str]) -> Node:
     token = _next(tokens)
+    if token == "-":
+        negated = _parse_operations(tokens, len(_PRECEDENCE))
+        return Node("operation", "-", (Node("constant", 0), negated))
     if token == "(":
         value, _ = _parse_value(tokens), _next(tokens, ")")
         return value
@@ -290,20 +325,29 @@ def _generate(node: Node, known: set[str]) -> Callable[[dict, Rendering], Any]:
         raise TemplateError(f"{value} is not defined here")
     scopes = [known, known | {value, "loop"}] if kind == "for" else [known] * len(children)
     steps = [_generate(child, names) for child, names in zip(children, scopes)]
-    function = _OPERATIONS[value] if kind == "operation" else None
     if kind == "set":
         known.add(value)
 
     def write(text: str, output: Rendering) -> None:
+        output.spend(len(text))
         output.parts.append(text)
         output.length += len(text)
 
+    def run_operation(scope: dict, output: Rendering) -> Any:
+        result = _apply(value, [step(scope, output) for step in steps])
+        if value != "item" and isinstance(result, (str, list)):
+            output.spend(len(result))
+        return result
+
     def run_block(scope: dict, output: Rendering) -> None:
         for step in steps:
             step(scope, output)
 
     def run_loop(scope: dict, output: Rendering) -> None:
         items = steps[0](scope, output) or []
+        if not isinstance(items, Collection):
+            raise TemplateError(f"cannot loop over {items!r}")
+        output.spend(len(items))
         for index, item in enumerate(items):
             steps[1](scope | {value: item, "loop": _loop(index, len(items))}, output)
 
@@ -315,7 +359,7 @@ def _generate(node: Node, known: set[str]) -> Callable[[dict, Rendering], Any]:
     return {
         "constant": lambda scope, output: value,
         "name": lambda scope, output: scope.get(value),
-        "operation": lambda scope, output: function(*[step(scope, output) for step in steps]),
+        "operation": run_operation,
         "choice": lambda scope, output: steps[1 if steps[0](scope, output) else 2](scope, output),
         "text": lambda scope, output: write(value, output),
         "output": lambda scope, output: write(_text(steps[0](scope, output)), output),

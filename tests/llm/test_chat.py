@@ -36,6 +36,7 @@ def digest(conv_id, turns):
         ("{{ loop.first and m.role[0] or '-' }}", "u-"),
         ("  {%- set n = m.role | length -%}\n{# note #}{{ n }} {{- '}}\\n' }}", "4}}\n9}}\n"),
         ("{% for x in [1, 2] %}{{ x }}{{ loop.last }}{% endfor %}", "1False2True" * 2),
+        ("{{ m.role[-1] if m.role not in ['user'] else -loop.length }}", "-2t"),
         ("{{ m.__class__ }}{{ m.role.upper }}{{ ''.__class__.__mro__ }}", ""),
     ],
 )
@@ -52,6 +53,10 @@ def test_language(body, expected):
         "{{ messages }}",
         "{{ m.role",
         "{{ 1 + }}",
+        "{{ 'a' + 1 }}",
+        "{{ 1 % 0 }}",
+        "{{ m not m }}",
+        pytest.param("{{ " + "(" * 5000 + "1" + ")" * 5000 + " }}", id="deep nesting"),
         "{% if m %}",
         "{% if m m %}{% endif %}",
         "{% include 'x' %}",
@@ -64,6 +69,25 @@ def test_invalid_template_is_refused(body):
         Template(in_loop(body), {"eos": "."})
 
 
+@pytest.mark.parametrize(
+    "body",
+    [
+        "{% set a = m.role %}" + "{% set a = a ~ a %}" * 60,
+        "{% set a = [m.role] %}" + "{% set a = a + a %}" * 60,
+        "{% set a = m.role %}" + "{% set a = [a, a] %}" * 60,
+        "{% for c in m.role %}" * 30 + "{% endfor %}" * 30,
+        "{{ m.role + 1 }}",
+        "{{ [m.role] }}",
+        "{% for n in loop.index %}{% endfor %}",
+    ],
+    ids=["text bomb", "list bomb", "nested lists", "loop bomb", "sum", "list as text", "number"],
+)
+def test_runaway_or_ill_typed_template_is_stopped(body):
+    template = Template(in_loop(body))
+    with pytest.raises(TemplateError):
+        template.render(MESSAGES)
+
+
 def test_constants_are_folded_into_the_text():
     source = "a{{ eos ~ (1 + 2) }}{% if eos | length > 5 %}{{ x }}{% else %}b{% endif %}{{ y }}"
     expected = (Node("text", "a</s>3b"), Node("output", None, (Node("name", "y"),)))
