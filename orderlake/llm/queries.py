@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm import quality_rules, rule_ensemble
+from orderlake.llm.chat import format_conversations, tagged_format
 from orderlake.llm.columns import or_empty
 from orderlake.llm.corpus import labelled_sample, read_corpus
 from orderlake.llm.decontamination import find_contamination
@@ -31,6 +32,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
 
 
+def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render every conversation as training text, with the spans of its loss mask."""
+    return format_conversations(read_corpus(spark, data_dir, "conversations"), tagged_format())
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render the visible text of every page."""
     return extract_text(read_corpus(spark, data_dir, "pages"))
