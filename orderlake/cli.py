@@ -5,12 +5,12 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake import plans
-from orderlake.jobs import bronze, changes, messaging, status_revenue
+from orderlake.jobs import bronze, changes, erasure, messaging, status_revenue
 from orderlake.jobs.build import build_gold, build_silver
 from orderlake.jobs.change_feed import change_feed
 from orderlake.schemas import FEEDS, ORDER_CHANGES, ORDERS_TOPIC, PROCESSED_TOPIC
@@ -95,6 +95,12 @@ def refresh_revenue(spark: SparkSession, args: Arguments) -> None:
     revenue.catch_up()
 
 
+def erase(spark: SparkSession, args: Arguments) -> None:
+    """Write accounts, orders and customer files to a new lake, without dormant customers."""
+    erasure.erase_dormant(Lake(spark, args.lake), args.active_since, Lake(spark, args.to_lake))
+    print(f"{args.lake} still holds their data; retire it once {args.to_lake} has taken over.")
+
+
 def show(spark: SparkSession, args: Arguments) -> None:
     """Print the first rows of a table, as it is now or as of a version."""
     current_rows(VersionedTable(spark, args.table), args.version).show()
@@ -206,6 +212,12 @@ _OPTIONS = {
     "feed": {"choices": FEEDS, "help": "the feed whose Bronze folder is watched"},
     "plan": {"choices": find_plans(), "metavar": "PLAN", "help": "a name from list-plans"},
     "--lake": {"required": True, "help": "root URI of the lake"},
+    "--to-lake": {"required": True, "help": "root URI of the new lake"},
+    "--active-since": {
+        "required": True,
+        "type": date.fromisoformat,
+        "help": "customers with no order from this day on are dormant",
+    },
     "--table": {"required": True, "help": "path of the table"},
     "--version": {"type": int, "help": "version number, by default the latest"},
     "--since-version": {"type": int, "default": 0, "help": "the first version to list"},
@@ -246,6 +258,7 @@ _COMMANDS = {
     land: ("--lake", "--changes"),
     apply_changes: ("--lake",),
     refresh_revenue: ("--lake",),
+    erase: ("--lake", "--active-since", "--to-lake"),
     show: ("--table", "--version"),
     history: ("--table",),
     show_changes: ("--table", "--since-version", "--version"),

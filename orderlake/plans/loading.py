@@ -1,11 +1,12 @@
 """Loading the CSV export, and first looks at what is stored."""
 
 from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.concurrency import map_concurrently
-from orderlake.jobs import bronze, status_revenue
+from orderlake.jobs import bronze, erasure, status_revenue
 from orderlake.operators.rows import preview
 from orderlake.plans import shared_sql as sql
 from orderlake.schemas import FEEDS, ORDER_ITEMS
@@ -13,6 +14,8 @@ from orderlake.sources.dataset import STORED_FEEDS, read_table
 from orderlake.sources.feeds import read_feed, unpack_export
 from orderlake.sources.lake import Lake
 
+ACTIVE_SINCE = date(2022, 1, 1)
+
 
 def _lake_with_feeds(
     spark: SparkSession, data_dir: str, feeds: Collection[str], keep_order: bool = False
@@ -167,3 +170,27 @@ FIRST_LINES_SQL = f"""
 SELECT (row_number() OVER (ORDER BY {", ".join(ORDER_ITEMS.names)}))::INTEGER AS row_no, *
 FROM order_items QUALIFY row_no <= 20
 """
+
+
+def erase_dormant_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a lake anew without its dormant customers, and count who is left in each place."""
+    lake, erased = _lake_with_feeds(spark, data_dir, ["customers"]), Lake.scratch(spark)
+    for feed in ("customers", "orders"):
+        lake.bronze(feed).overwrite(read_table(spark, data_dir, STORED_FEEDS[feed]))
+    erasure.erase_dormant(lake, ACTIVE_SINCE, erased)
+    return erasure.customer_traces(erased)
+
+
+REMAINING_CUSTOMERS_SQL = f"""
+WITH dormant AS (
+    SELECT customer_id FROM retail_customers WHERE customer_id IS NOT NULL
+    EXCEPT SELECT order_customer_id FROM retail_orders WHERE orders_date >= DATE '{ACTIVE_SINCE}')
+SELECT place, customer_id, count(*) AS row_count
+FROM (SELECT 'retail_customers' AS place, customer_id
+        FROM retail_customers ANTI JOIN dormant USING (customer_id)
+    UNION ALL SELECT 'bronze_customers', customer_id
+        FROM {sql.feed_lines("customers")} ANTI JOIN dormant USING (customer_id)
+    UNION ALL SELECT 'retail_orders', if(customer_id IS NULL, order_customer_id, NULL)
+        FROM retail_orders LEFT JOIN dormant ON customer_id = order_customer_id)
+GROUP BY ALL
+"""

@@ -33,7 +33,12 @@ def read_feed(lake: Lake, feed: str) -> DataFrame:
 
 
 def read_feed_in_order(lake: Lake, feed: str) -> DataFrame:
-    """Read a feed with a sortable `line_position`: by file, then by place in the file.
+    """Read a feed's rows, each with the `line_position` that `read_lines_in_order` gives."""
+    return _rows(read_lines_in_order(lake, feed), FEEDS[feed], line_position=F.col("line_position"))
+
+
+def read_lines_in_order(lake: Lake, feed: str) -> DataFrame:
+    """Read each line's `value` with a sortable `line_position`: by file, then by place in it.
 
     Files are in the natural order of their paths: numbers compare by value, so part-10 follows
     part-9, and all else as text.
@@ -48,15 +53,14 @@ def read_feed_in_order(lake: Lake, feed: str) -> DataFrame:
     names = sorted({path.rpartition(folder)[2] for path in lines.inputFiles()}, key=naturally)
     listed = F.from_json(F.lit(json.dumps(names)), "array<string>")
     ranks = lake.spark.tvf.posexplode(listed).toDF("file_no", "file")
-    rows = _rows(
-        lines,
-        FEEDS[feed],
-        file=F.substring_index("_metadata.file_path", folder, -1),
-        block=F.col("_metadata.file_block_start"),
-        row_no=F.monotonically_increasing_id(),
+    placed = lines.select(
+        "value",
+        F.substring_index("_metadata.file_path", folder, -1).alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row_no"),
     )
     position = F.struct("file_no", "block", "row_no").alias("line_position")
-    return rows.join(ranks, "file", "left").select(*FEEDS[feed].names, position)
+    return placed.join(ranks, "file", "left").select("value", position)
 
 
 def watch_feed(lake: Lake, feed: str) -> DataFrame:

@@ -30,6 +30,7 @@ STATEMENTS = {
     loading.csv_upsert_refresh: loading.REFRESH_COUNTS_SQL,
     loading.bronze_to_gold: loading.EXPORTED_STATUS_REVENUE_SQL,
     loading.preview_rows: loading.FIRST_LINES_SQL,
+    loading.erase_dormant_customers: loading.REMAINING_CUSTOMERS_SQL,
     tables.range_source: tables.NEXT_IDS_SQL,
     tables.table_lifecycle: tables.IDS_BY_VERSION_SQL,
     tables.table_update: tables.CORRECTED_LINES_SQL,
