@@ -58,8 +58,8 @@ class Matching:
 
     A family of near copies makes its own shingles frequent. Under plain IDF they would weigh ever
     less against each copy's edits, and the largest families would be the ones to escape. So no
-    shingle weighs under `idf_floor` times a unique one. By default, texts whose unweighted
-    similarity exceeds 0.852 therefore reach the threshold in a family or corpus of any size.
+    shingle weighs under `idf_floor` times a unique one. By default, texts whose similarity by
+    shingle counts alone exceeds 0.852 therefore reach the threshold in a family of any size.
     """
 
     threshold: float = 0.8
