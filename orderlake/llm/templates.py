@@ -9,7 +9,8 @@ The language is a small part of the one that chat models are commonly published
 Values are strings, integers, lists, names, `a.b`, `a[b]`, `a | filter`, `+ - % ~`, comparisons,
 `in`, `not in`, `and`, `or`, `not`, and `a if b else c`. A template cannot reach Python: it has no
 calls, and `a.b` only looks up keys, never attributes. Nor can it exhaust an executor: lists are
-flat, and the characters it makes and the loops it runs are bounded by a multiple of its input.
+flat, its tree is at most 100 deep, and the characters it makes or searches and the loops it runs
+are bounded by a multiple of its input.
 
 A template loops over `messages` once, at its top level, and a turn sees only its own message and
 `loop`. So any run of turns can be rendered without the others.
@@ -57,6 +58,10 @@ def _text(value: Any) -> str:
     return "" if value is None else str(value)
 
 
+def _size(value: Any) -> int:
+    return len(value) if isinstance(value, (str, list)) else 0
+
+
 def _flat_list(*items: Any) -> list:
     if any(isinstance(item, list) for item in items):
         raise TemplateError("a list cannot hold lists")
@@ -110,15 +115,24 @@ _TOKEN = re.compile(rf"{_STRING}|\w+|[=!<>]=|\S", re.DOTALL)
 _INSIDE = rf"""(?:{_STRING}|[^'"])*?"""
 _TAG = re.compile(rf"(\{{\{{{_INSIDE}\}}\}}|\{{%{_INSIDE}%\}}|\{{#.*?#\}})", re.DOTALL)
 _NOTHING = Node("block")
+_MAX_DEPTH = 100
 _WORK_PER_CHARACTER = 64
+# Reading this many characters, as a comparison does, counts as much work as making one.
+_READS_PER_WORK = 64
 
 
 def parse(source: str) -> Node:
     """Parse a template into its syntax tree."""
     try:
-        return _parse_block(deque(_split_tags(source)), set())[0]
+        tree = _parse_block(deque(_split_tags(source)), set())[0]
     except RecursionError:
         raise TemplateError("the template is nested too deeply") from None
+    level = [tree]
+    for _ in range(_MAX_DEPTH):
+        level = [child for node in level for child in node.children]
+    if level:
+        raise TemplateError("the template is nested too deeply")
+    return tree
 
 
 def fold(node: Node, constants: Mapping[str, Any]) -> Node:
@@ -128,8 +142,8 @@ def fold(node: Node, constants: Mapping[str, Any]) -> Node:
         return Node("constant", constants[value])
     if kind in ("set", "for") and value in constants:
         raise TemplateError(f"{value} is a constant")
-    if kind == "choice" and (condition := fold(children[0], constants)).kind == "constant":
-        return fold(children[1 if condition.value else 2], constants)
+    if kind in ("choice", "and", "or"):
+        return _fold_branches(node, constants)
     children = tuple(fold(child, constants) for child in children)
     fixed = all(child.kind == "constant" for child in children)
     if kind == "operation" and fixed:
@@ -148,6 +162,17 @@ def fold(node: Node, constants: Mapping[str, Any]) -> Node:
     return Node("block", None, tuple(merged))
 
 
+def _fold_branches(node: Node, constants: Mapping[str, Any]) -> Node:
+    """Fold a node whose first child decides which of the others counts."""
+    condition, branches = fold(node.children[0], constants), node.children[1:]
+    if condition.kind != "constant":
+        return Node(node.kind, None, (condition, *(fold(each, constants) for each in branches)))
+    if node.kind == "choice":
+        return fold(branches[0 if condition.value else 1], constants)
+    settled = bool(condition.value) == (node.kind == "or")
+    return condition if settled else fold(branches[0], constants)
+
+
 class Template:
     """A compiled template. `constants` are plain values, such as a model's marker strings."""
 
@@ -260,8 +285,8 @@ def _parse_operations(tokens: deque[str], level: int) -> Node:
         return Node("operation", "not", (Node("operation", "in", (left, right)),))
     while tokens and tokens[0] in _PRECEDENCE[level]:
         symbol, right = tokens.popleft(), _parse_operations(tokens, level + 1)
-        lazy = {"and": (left, right, left), "or": (left, left, right)}.get(symbol)
-        left = Node("choice", None, lazy) if lazy else Node("operation", symbol, (left, right))
+        kind, value = (symbol, None) if symbol in ("and", "or") else ("operation", symbol)
+        left = Node(kind, value, (left, right))
     return left
 
 
@@ -334,9 +359,10 @@ def _generate(node: Node, known: set[str]) -> Callable[[dict, Rendering], Any]:
         output.length += len(text)
 
     def run_operation(scope: dict, output: Rendering) -> Any:
-        result = _apply(value, [step(scope, output) for step in steps])
-        if value != "item" and isinstance(result, (str, list)):
-            output.spend(len(result))
+        operands = [step(scope, output) for step in steps]
+        result = _apply(value, operands)
+        if value not in ("item", "length", "not"):
+            output.spend(_size(result) + sum(map(_size, operands)) // _READS_PER_WORK)
         return result
 
     def run_block(scope: dict, output: Rendering) -> None:
@@ -361,6 +387,8 @@ def _generate(node: Node, known: set[str]) -> Callable[[dict, Rendering], Any]:
         "name": lambda scope, output: scope.get(value),
         "operation": run_operation,
         "choice": lambda scope, output: steps[1 if steps[0](scope, output) else 2](scope, output),
+        "and": lambda scope, output: steps[0](scope, output) and steps[1](scope, output),
+        "or": lambda scope, output: steps[0](scope, output) or steps[1](scope, output),
         "text": lambda scope, output: write(value, output),
         "output": lambda scope, output: write(_text(steps[0](scope, output)), output),
         "set": lambda scope, output: scope.update({value: steps[0](scope, output)}),

@@ -57,6 +57,7 @@ def test_language(body, expected):
         "{{ 1 % 0 }}",
         "{{ m not m }}",
         pytest.param("{{ " + "(" * 5000 + "1" + ")" * 5000 + " }}", id="deep nesting"),
+        pytest.param("{{ " + " ~ ".join(["m.role"] * 5000) + " }}", id="long chain"),
         "{% if m %}",
         "{% if m m %}{% endif %}",
         "{% include 'x' %}",
@@ -88,6 +89,31 @@ def test_runaway_or_ill_typed_template_is_stopped(body):
         template.render(MESSAGES)
 
 
+def test_template_that_searches_a_text_once_per_character_is_stopped():
+    template = Template(in_loop("{% for c in m.content %}{{ 1 if '!' in m.content }}{% endfor %}"))
+    with pytest.raises(TemplateError, match="too much work"):
+        template.render([{"content": "a" * 100_000}])
+
+
+def test_long_chain_of_conditions_compiles_and_reaches_the_executors(rows):
+    roles = " or ".join(f"m.role == 'r{number}'" for number in range(90))
+    chat = ChatFormat(in_loop("{{ m.content if " + roles + " }}"), [], "")
+    turns = rows(TURNS, (1, 0, "r89", "yes"), (1, 1, "r90", "no"))
+    assert_rows(format_conversations(turns, chat).select("text"), [("yes",)])
+
+
+def _combined(values):
+    forms = st.sampled_from(["({} and {})", "({} or {})", "({} if {} else {})", "(not {})"])
+    return st.builds(str.format, forms, values, values, values)
+
+
+@given(st.recursive(st.sampled_from(["0", "7", "''", "'x'", "m['no']", "m['yes']"]), _combined))
+def test_conditions_have_the_value_that_python_gives_them(value):
+    message = {"no": "", "yes": "y"}
+    rendered = Template(in_loop("{{ " + value + " }}")).render([message])
+    assert "".join(rendered.parts) == str(eval(value, {"m": message}))
+
+
 def test_constants_are_folded_into_the_text():
     source = "a{{ eos ~ (1 + 2) }}{% if eos | length > 5 %}{{ x }}{% else %}b{% endif %}{{ y }}"
     expected = (Node("text", "a</s>3b"), Node("output", None, (Node("name", "y"),)))
