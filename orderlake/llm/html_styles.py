@@ -1,4 +1,4 @@
-"""The part of CSS that decides whether an element's text is shown."""
+"""The part of CSS that decides whether an element's text is shown, and with its spacing."""
 
 import re
 from collections import defaultdict
@@ -7,7 +7,7 @@ from collections.abc import Iterator, Mapping
 _HIDING = {"none", "hidden", "collapse"}
 _COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)|<!--|-->", re.DOTALL)
 _DECLARATION = re.compile(
-    r"(?:^|;)\s*+(display|visibility)\s*+:\s*+([\w-]++)(\s*+!\s*+important)?"
+    r"(?:^|;)\s*+(display|visibility|white-space)\s*+:\s*+([\w-]++)(\s*+!\s*+important)?"
 )
 _NAME = re.compile(r"[.#]?(?:[\w-]|\\.)++")
 # What a selector's first character says of its rank in the cascade. A tag name has rank 0.
@@ -16,7 +16,7 @@ _INLINE = 3
 
 
 class StyleSheet:
-    """The `display` and `visibility` rules of a page.
+    """The `display`, `visibility` and `white-space` rules of a page.
 
     A rule for one tag, class or id takes part in the cascade. Any other rule, such as one with a
     combinator or inside `@media`, never hides text; but where it could show an element, the

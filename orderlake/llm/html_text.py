@@ -10,20 +10,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.html_tree import (
-    BLOCKS,
-    CELLS,
-    LISTS,
-    PARAGRAPHS,
-    PREFORMATTED,
-    Element,
-    visible_tree,
-)
+from orderlake.llm.html_tree import BLOCKS, CELLS, LISTS, PARAGRAPHS, Element, visible_tree
 
 _WHITE_SPACE = re.compile(r"[ \t\n\f]+")
 _INDENTS = {"blockquote": "    ", "dd": "    "}
 _CELL_GAP = 2
-# Cells are padded up to this position, so that one huge cell cannot blow up every row.
+# Cells are padded up to this position, so that no huge cell or nested table blows up every row.
 _MAX_ALIGNED_WIDTH = 400
 _MAX_COLUMN_SPAN = 1000
 # The Roman numerals, and the share of a cell's spare width that each alignment puts before it.
@@ -145,8 +137,6 @@ class _Flow:
         self._blank_line_due |= set_off
         if block.tag == "table":
             self._add_lines(_table_lines(block))
-        elif block.tag in PREFORMATTED:
-            self._add_lines(_lay_out(block, preformatted=True))
         elif block.tag == "li":
             marker = self._numbering.next_marker(block) if self._numbering else "* "
             self._add_hanging(marker, _lay_out(block, True, self._preformatted))
@@ -157,6 +147,8 @@ class _Flow:
             self._numbering = _Numbering(block) if block.tag == "ol" else None
             self.add_children(block)
             self._numbering = outer
+        elif block.preformatted:
+            self._add_lines(_lay_out(block))
         else:
             self.add_children(block)
         self.end_line()
@@ -168,7 +160,7 @@ class _Flow:
 
 
 def _lay_out(element: Element, in_item: bool = False, preformatted: bool = False) -> list[str]:
-    flow = _Flow(in_item, preformatted)
+    flow = _Flow(in_item, preformatted or element.preformatted)
     flow.add_children(element)
     flow.end_line()
     return flow.lines
@@ -227,9 +219,11 @@ def _row_lines(row: list[_Cell], starts: dict[int, int]) -> list[str]:
     lines, widths = [[] for _ in range(height)], [0] * height
     for cell in row:
         room = starts[cell.end_column] - starts[cell.first_column] - _CELL_GAP
-        for at, text in enumerate(cell.lines):
-            width = _display_width(text)
-            start = starts[cell.first_column] + int(cell.alignment * max(room - width, 0))
+        for at, line in enumerate(cell.lines):
+            text = line.lstrip(" ")
+            indent, width = len(line) - len(text), _display_width(text)
+            indent += int(cell.alignment * max(room - indent - width, 0))
+            start = min(starts[cell.first_column] + indent, _MAX_ALIGNED_WIDTH)
             gap = max(start - widths[at], _CELL_GAP if widths[at] else 0)
             lines[at] += [" " * gap, text]
             widths[at] += gap + width

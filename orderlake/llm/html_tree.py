@@ -44,6 +44,7 @@ _STRUCTURAL = BLOCKS | _TABLE_PARTS | _SCOPES | _NEVER_SHOWN | _tags("button sel
 _ENDS_PARAGRAPH = BLOCKS - _tags("legend optgroup option textarea")
 _BLOCK_DISPLAYS = {"block", "flex", "flow-root", "grid", "list-item", "table"}
 _VISIBILITIES = {"visible": True, "hidden": False, "collapse": False}
+_KEPT_WHITE_SPACE = {"pre", "pre-wrap", "break-spaces"}
 _SCREEN_MEDIA = {"", "all", "screen"}
 
 # For a start tag: the open elements that it ends, and those beyond which it does not look.
@@ -80,6 +81,7 @@ class Element:
     attributes: dict[str, str] = field(default_factory=dict)
     visible: bool = True
     styled_as_block: bool = False
+    preformatted: bool = False
     children: list["Element | str"] = field(default_factory=list)
 
 
@@ -176,6 +178,7 @@ class _TreeBuilder:
         style = self._sheet.style(tag, attributes)
         visible = _VISIBILITIES.get(style.get("visibility"), self.current.visible)
         element = Element(tag, attributes, visible, style.get("display") in _BLOCK_DISPLAYS)
+        element.preformatted = tag in PREFORMATTED or style.get("white-space") in _KEPT_WHITE_SPACE
         hidden = "hidden" in attributes or (tag == "dialog" and "open" not in attributes)
         if tag in _NEVER_SHOWN or style.get("display", "none" if hidden else "") == "none":
             return element

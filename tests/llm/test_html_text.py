@@ -30,6 +30,8 @@ SHOWN_TAGS += "table caption tbody tr td th".split()
         ("<ol type=a start=26><li>a<li>b<li value=0>c</ol>", "z. a\naa. b\n0. c"),
         ("<ol type=I start=4><li>a<li value=1994>b</ol>", "IV. a\nMCMXCIV. b"),
         ("<style>b{display:block}</style>a<b>b</b>c<i style=display:flex>d</i>", "a\nb\nc\nd"),
+        ("<div style=white-space:pre-wrap>a\n  <b>b</b></div>c\n  d", "a\n  b\nc d"),
+        ("<style>td{white-space:pre}</style><table><td>1<td>a:<tr><td>2<td>  b", "1  a:\n2    b"),
         ("<dl><dt>a<dd>b<dt>c</dl><blockquote>d<br>e", "a\n    b\nc\n\n    d\n    e"),
         ("<a title='>' href=x>a</a><!-- <p> --><?pi?><!DOCTYPE html>b<i", "ab"),
     ],
@@ -132,6 +134,12 @@ def test_huge_nesting_keeps_all_text_and_a_bounded_size(unit):
     assert text.count("x") == 20_000 and len(text) < 500 * 20_000
 
 
+def test_padding_does_not_add_up_over_nested_tables():
+    text = render(f"<table><tr><td>{'w' * 400}<td>" * 40 + "x<br>" * 100)
+    assert text.count("w") == 40 * 400
+    assert text.split("\n")[1:] == [" " * 400 + "x"] * 99
+
+
 def test_odd_rows_are_each_rendered(rows):
     long = "word " * 400_000
     pages = [(1, None, None), (None, "u", ""), *[(2, "u", "<p>é")] * 2, (3, "u", long)]
