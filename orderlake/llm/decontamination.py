@@ -2,7 +2,8 @@
 
 An item that may differ by k edits is cut into k + 1 pieces. A passage within k edits of it must
 contain one of them unchanged, so only the surroundings of exact hits need the edit distance,
-which Myers' bit-parallel algorithm (JACM 46(3), 1999) gives. No such passage is missed.
+which Myers' bit-parallel algorithm (JACM 46(3), 1999) gives. Where many items share the piece,
+those with over k words that occur nowhere nearby are ruled out first. No such passage is missed.
 
 Documents are scanned where they lie and never shuffled. The benchmark is dealt into blocks of
 bounded size, and each block is broadcast for one scan.
@@ -22,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.batches import hashed_ngrams, hashed_words, share, slices
+from orderlake.llm.batches import hashed_ngrams, hashed_words, ranges, share, slices
 from orderlake.llm.columns import or_empty
 from orderlake.operators.blocks import with_running_total
 from orderlake.sources.scratch import materialize
@@ -32,6 +33,8 @@ BLOCK_BYTES = 8 << 20
 
 _SLICE_BYTES = 1 << 20
 _SIEVE_BITS = 24
+_NEARBY_BITS = 16
+_FEW_PIECES = 4
 _ITEM_OVERHEAD_BYTES = 32
 _SEPARATORS = bytes(set(range(128)) - set((string.ascii_letters + string.digits).encode()))
 _OTHER_SEPARATOR = r"[^\x00-\x7f\pL\pM\pN]"
@@ -145,7 +148,10 @@ class _PieceIndex:
     def _verify(self, words: np.ndarray, hits: list[list[int]]) -> Iterator[tuple]:
         origins = defaultdict(set)
         for place, first, last in hits:
-            for item, start in zip(self._items[first:last], self._starts[first:last]):
+            pieces = np.arange(first, last)
+            if len(pieces) > _FEW_PIECES:
+                pieces = pieces[self._could_lie_at(place, words, self._items[pieces])]
+            for item, start in zip(self._items[pieces], self._starts[pieces]):
                 origins[int(item)].add(place - int(start))
         for item in sorted(origins):
             pattern = self._words[self._bounds[item] : self._bounds[item + 1]].tolist()
@@ -156,6 +162,17 @@ class _PieceIndex:
             if min(passages)[0] <= budget:
                 yield self._ids[item], len(pattern), *min(passages)
 
+    def _could_lie_at(self, place: int, words: np.ndarray, items: np.ndarray) -> np.ndarray:
+        """Tell which items keep their budget if each word not found near `place` costs an edit."""
+        distinct, which = np.unique(items, return_inverse=True)
+        sizes, budgets = self._sizes[distinct], self._budgets[distinct]
+        reach, shift = (sizes + budgets).max(), 64 - _NEARBY_BITS
+        absent = np.ones(1 << _NEARBY_BITS, bool)
+        absent[words[max(place - reach, 0) : place + reach] >> shift] = False
+        wanted = (self._words[ranges(self._bounds[distinct], sizes)] >> shift).view(np.int64)
+        edits = np.add.reduceat(absent[wanted], np.cumsum(sizes) - sizes, dtype=np.int64)
+        return (edits <= budgets)[which]
+
 
 def _surroundings(origins: list[int], size: int, budget: int) -> list[list[int]]:
     """The stretches in which an item aligned at one of `origins` can lie, without overlaps."""

@@ -2,11 +2,12 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from orderlake.llm import queries
+from orderlake.llm import decontamination, queries
 from orderlake.llm.decontamination import closest_passage, drop_contaminated, find_contamination
 from tests.comparing import assert_rows, physical_plan, tuples
 from tests.llm.texts import edited, prose, with_clashing_columns
@@ -55,6 +56,24 @@ def test_edits_up_to_the_budget_are_found(documents, rows):
     assert_rows(found.drop("end_word"), [(0, 7, 100, 0), (1, 7, 100, 20)])
 
 
+def test_phrase_that_all_items_share_costs_no_distance_for_each(monkeypatch):
+    measured = []
+
+    def measuring(item, text):
+        measured.append(item)
+        return closest_passage(item, text)
+
+    monkeypatch.setattr(decontamination, "closest_passage", measuring)
+    phrase = "which of the following statements is true"
+    items = [f"{phrase} {edited(prose(0, 43), seed, 43)}" for seed in range(1000)]
+    words = items[7].split()
+    words[6:] = ["changed" if place % 5 == 0 else word for place, word in enumerate(words[6:])]
+    index = decontamination._PieceIndex(list(range(len(items))), pa.array(items), 0.2)
+    texts = pa.array([f"{phrase} {prose(1, 50)}", " ".join(words)])
+    assert list(index.search(texts)) == [[], [(7, 50, 9, 50)]]
+    assert len(measured) == 1
+
+
 def test_case_punctuation_and_unicode_form_do_not_hide_an_item(documents, rows):
     benchmark = rows(ITEMS, (0, "Which café is first?"), (1, "日本の首都はどこですか"))
     texts = ["“WHICH”—cafe\u0301\nis\u00a0ﬁrst", "問：日本の首都は何処ですか。"]
