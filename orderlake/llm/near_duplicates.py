@@ -54,7 +54,8 @@ class Matching:
     """When two texts are near duplicates, and how much work one task takes on.
 
     The default bands find a pair at the threshold with a probability of 0.9999. `block_bytes`
-    and `chunk_shingles` bound a task's memory and never change the result.
+    and `chunk_shingles` bound a task's memory and never change the result. Nor does `max_tasks`:
+    blocks beyond it, and beyond the session's shuffle partitions, share a task with others.
 
     A family of near copies makes its own shingles frequent. Under plain IDF they would weigh ever
     less against each copy's edits, and the largest families would be the ones to escape. So no
@@ -69,6 +70,7 @@ class Matching:
     samples_per_band: int = 5
     block_bytes: int = 8 << 20
     chunk_shingles: int = 250_000
+    max_tasks: int = 10_000
 
     def __post_init__(self) -> None:
         if not TOLERANCE < self.threshold <= 1:
@@ -123,11 +125,13 @@ def _classify(documents: DataFrame, matching: Matching) -> tuple[DataFrame, Data
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.max("bytes").alias("bytes")
     )
     n_distinct, total_bytes = texts.agg(F.count("*"), F.sum("bytes")).first()
-    blocks = math.ceil((total_bytes or 0) / matching.block_bytes)
+    partitions = shuffle_partitions(documents.sparkSession)
+    blocks = max(math.ceil((total_bytes or 0) / matching.block_bytes), partitions)
     sketches = map_weighted_texts(
         documents.select(_fingerprint(), "text"),
         n_distinct,
-        max(blocks, shuffle_partitions(documents.sparkSession)),
+        blocks,
+        min(blocks, max(matching.max_tasks, partitions)),
         matching.shingle_words,
         matching.idf_floor,
         lambda block: pa.Table.from_pylist(list(_sketch(block, matching)), _SKETCH),

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderlake.llm.batches import hashed_ngrams, hashed_words, slices
+from orderlake.llm.batches import hashed_ngrams, hashed_words, ranges, slices
 
 _SLICE_BYTES = 1 << 20
 _WHITE_SPACE = b" \t\n\v\f\r"
@@ -35,6 +35,7 @@ def map_weighted_texts(
     texts: DataFrame,
     n_distinct: int,
     blocks: int,
+    tasks: int,
     shingle_words: int,
     idf_floor: float,
     consume: Callable[[Iterator[WeightedText]], pa.Table],
@@ -45,24 +46,25 @@ def map_weighted_texts(
     A shingle that occurs tf times in a text, and in df of the n distinct texts, weighs tf times
     its IDF: 1 + ln((1 + n) / (1 + df)), but at least `idf_floor` times that of a unique shingle.
     Words are split at white space and put in lower case. A text with too few words for a shingle
-    has one made of them all.
+    has one made of them all. Each of the `tasks` works off its blocks one at a time.
     """
     block = F.pmod(F.xxhash64("fingerprint"), F.lit(blocks)).cast("int")
     thinned = texts.mapInArrow(_drop_copies, texts.schema).withColumn("block", block)
-    dealt = thinned.repartitionById(blocks, "block").dropDuplicates(["block", "fingerprint"])
+    dealt = thinned.repartitionById(tasks, "block").dropDuplicates(["block", "fingerprint"])
 
     def count_block(rows: pa.Table) -> pa.Table:
         shingles = np.concatenate([own for own, _ in _shingle_counts(rows, shingle_words)])
         distinct, counts = np.unique(shingles, return_counts=True)
         span = distinct // np.uint64(min(2**64 // blocks + 1, 2**64 - 1))
         spans, firsts = np.unique(span.astype(np.int32), return_index=True)
-        steps = [np.diff(part, prepend=np.uint64(0)) for part in np.split(distinct, firsts[1:])]
+        steps, sizes = np.diff(distinct, prepend=np.uint64(0)), np.diff(firsts, append=len(span))
+        steps[firsts] = distinct[firsts]
         return pa.table(
             {
                 "span": spans,
                 "sender": pa.repeat(rows["block"][0], len(spans)),
-                "steps": [_to_planes(part) for part in steps],
-                "counts": [_to_planes(part) for part in np.split(counts, firsts[1:])],
+                "steps": _to_planes(steps, sizes),
+                "counts": _to_planes(counts, sizes),
             }
         )
 
@@ -72,9 +74,9 @@ def map_weighted_texts(
     sent = dealt.groupBy("block").applyInArrow(
         count_block, "span int, sender int, steps binary, counts binary"
     )
-    by_span = sent.repartitionById(blocks, "span").groupBy("span")
+    by_span = sent.repartitionById(tasks, "span").groupBy("span")
     totals = by_span.applyInArrow(_sum_counts, "span int, sender int, totals binary")
-    by_sender = totals.repartitionById(blocks, "sender").groupBy("sender")
+    by_sender = totals.repartitionById(tasks, "sender").groupBy("sender")
     return dealt.groupBy("block").cogroup(by_sender).applyInArrow(weigh_block, schema)
 
 
@@ -98,13 +100,12 @@ def _shingle_counts(rows: pa.Table, shingle_words: int) -> Iterator[tuple[np.nda
 
 def _sum_counts(sent: pa.Table) -> pa.Table:
     """Answer each sender with the corpus totals of its shingles, in the order it sent them."""
-    shingles = [np.cumsum(_from_planes(steps)) for steps in sent["steps"].to_pylist()]
-    counts = np.concatenate([_from_planes(part) for part in sent["counts"].to_pylist()])
-    _, which = np.unique(np.concatenate(shingles), return_inverse=True)
+    (steps, sizes), (counts, _) = _from_planes(sent["steps"]), _from_planes(sent["counts"])
+    running, firsts = np.cumsum(steps), np.cumsum(sizes) - sizes
+    shingles = running - np.repeat(running[firsts] - steps[firsts], sizes)
+    _, which = np.unique(shingles, return_inverse=True)
     totals = np.bincount(which, counts)[which]
-    answers = np.split(totals, np.cumsum([len(part) for part in shingles[:-1]], dtype=np.int64))
-    packed = pa.array([_to_planes(answer) for answer in answers])
-    return sent.select(["span", "sender"]).append_column("totals", packed)
+    return sent.select(["span", "sender"]).append_column("totals", _to_planes(totals, sizes))
 
 
 def _weighted_texts(
@@ -112,8 +113,7 @@ def _weighted_texts(
 ) -> Iterator[WeightedText]:
     counted = list(_shingle_counts(rows, shingle_words))
     _, which = np.unique(np.concatenate([own for own, _ in counted]), return_inverse=True)
-    answers = totals.sort_by("span")["totals"].to_pylist()
-    frequencies = np.concatenate([_from_planes(answer) for answer in answers])[which]
+    frequencies = _from_planes(totals.sort_by("span")["totals"])[0][which]
     start, least_idf = 0, idf_floor * _idf(1, n_distinct)
     for fingerprint, (shingles, counts) in zip(rows["fingerprint"].to_pylist(), counted):
         frequency = frequencies[start : start + len(shingles)]
@@ -126,10 +126,30 @@ def _idf(frequency: np.ndarray | int, n_distinct: int) -> np.ndarray:
     return 1 + np.log((1 + n_distinct) / (1 + frequency))
 
 
-def _to_planes(values: np.ndarray) -> bytes:
-    """Write all first bytes, then all second ones and so on, so that the zeros compress away."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+def _to_planes(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Pack runs of `sizes` values into one byte string each.
 
-
-def _from_planes(planes: bytes) -> np.ndarray:
-    return np.frombuffer(planes, np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
+    A run has all first bytes, then all second ones and so on, so that the zeros compress away.
+    """
+    offsets = 8 * np.append(0, np.cumsum(sizes))
+    places, strides = ranges(offsets[:-1], sizes), np.repeat(sizes, sizes)
+    data = np.empty(offsets[-1], np.uint8)
+    for plane in values.astype("<u8").view(np.uint8).reshape(-1, 8).T:
+        data[places] = plane
+        places += strides
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers).cast(pa.binary())
+
+
+def _from_planes(runs: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Undo `_to_planes`: return the values of all runs in a row, and the size of each run."""
+    packed = runs.cast(pa.large_binary()).combine_chunks()
+    _, offsets, data = packed.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(packed) + 1, 8 * packed.offset)
+    data, sizes = np.frombuffer(data, np.uint8), np.diff(offsets) // 8
+    places, strides = ranges(offsets[:-1], sizes), np.repeat(sizes, sizes)
+    values = np.empty((len(places), 8), np.uint8)
+    for plane in values.T:
+        plane[:] = data[places]
+        places += strides
+    return values.view("<u8").ravel(), sizes

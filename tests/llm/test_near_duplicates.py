@@ -69,8 +69,12 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity(scale):
 
 @pytest.mark.parametrize(
     "matching",
-    [Matching(), Matching(block_bytes=20_000, chunk_shingles=1500)],
-    ids=["whole", "in small chunks"],
+    [
+        Matching(),
+        Matching(block_bytes=20_000, chunk_shingles=1500),
+        Matching(block_bytes=1000, max_tasks=11),
+    ],
+    ids=["whole", "in small chunks", "many blocks to a task"],
 )
 def test_classes_match_brute_force(documents, matching):
     texts = drifting_copies()
