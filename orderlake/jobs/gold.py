@@ -13,6 +13,7 @@ from orderlake.functions.order_json import decode_orders, order_value
 from orderlake.functions.text import trimmed_upper
 from orderlake.operators.joins import lookup
 from orderlake.operators.rows import greatest_per_key, one_per_id, top_per_key, with_values
+from orderlake.operators.sizing import tasks_for
 from orderlake.operators.skew import hot_keys, salted_lookup, summarize_per_key
 from orderlake.sources.lake import Lake
 
@@ -159,22 +160,35 @@ def department_revenue(
 ) -> DataFrame:
     """Lines, orders and revenue by category, by department, and overall, as `grain` says.
 
-    A product or category that leads nowhere counts under a null id.
+    A product or category that leads nowhere counts under a null id. Each order is totalled at
+    all three grains first, so that counting a group's orders takes no set of their ids.
     """
     of_categories = one_per_id(category_departments)
     shelves = lookup(one_per_id(product_categories), of_categories, "categories_id")
     product = "order_item_product_id"
-    sold = salted_lookup(lines, shelves, {product: "product_id"}, hot_keys(lines, product), True)
-    grain = (
-        F.when(F.grouping("departments_id") == 1, "all")
-        .when(F.grouping("categories_id") == 1, "department")
-        .otherwise("category")
-    )
-    rolled = sold.rollup("departments_id", "categories_id").agg(
-        grain.alias("grain"),
-        F.count("*").alias("line_count"),
-        F.count_distinct(_LINE_ORDER).alias("order_count"),
-        total(finite("order_item_subtotal")).alias("revenue"),
+    tasks = tasks_for(lines)
+    hot_products, hot_orders = (hot_keys(lines, key, tasks) for key in (product, _LINE_ORDER))
+    sold = salted_lookup(lines, shelves, {product: "product_id"}, hot_products, True, tasks)
+    grain = F.col("grain")
+    group = {
+        "grain": grain,
+        "departments_id": F.when(grain != "all", F.col("departments_id")),
+        "categories_id": F.when(grain == "category", F.col("categories_id")),
+    }
+
+    def summarize(some_lines: DataFrame) -> DataFrame:
+        return (
+            some_lines.withColumn("grain", F.explode(F.lit(["category", "department", "all"])))
+            .withColumns(group)
+            .groupBy(_LINE_ORDER, *group)
+            .agg(F.count("*").alias("lines"), F.sum(finite("order_item_subtotal")).alias("revenue"))
+        )
+
+    per_order = summarize_per_key(sold, _LINE_ORDER, hot_orders, summarize, tasks)
+    rolled = per_order.groupBy(*group).agg(
+        total("lines").alias("line_count"),
+        F.count(_LINE_ORDER).alias("order_count"),
+        total("revenue").alias("revenue"),
     )
     named = lookup(rolled, one_per_id(departments), "departments_id")
     names = ["departments_id", "departments_name", "categories_id", "categories_group"]

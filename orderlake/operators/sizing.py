@@ -1,9 +1,35 @@
 """Quick looks at a table that decide how work is split. They never change a result."""
 
+import math
+
 from pyspark.sql import DataFrame
 
+from orderlake.session import shuffle_partitions
+
+# Few enough that a chain of aggregations and sorts can hold them all at once.
+ROWS_PER_TASK = 250_000
+
 
 def probe(rows: DataFrame, column: str, size: int) -> DataFrame:
     """Pick about `size` values of a column at random, from which to judge its distribution."""
     fraction = min(1.0, size / max(rows.count(), 1))
     return rows.select(column).sample(fraction=fraction, seed=0)
+
+
+def tasks_for(rows: DataFrame, count: int | None = None) -> int | None:
+    """Count the tasks to shuffle `rows` into, or the `count` rows that are made from them.
+
+    Spark goes by a fixed number of partitions and by compressed bytes, so its tasks grow with
+    the input. The answer is None while even one task per core is small enough.
+    """
+    spark = rows.sparkSession
+    needed = math.ceil((rows.count() if count is None else count) / ROWS_PER_TASK)
+    partitions = shuffle_partitions(spark)
+    if needed <= min(partitions, spark.sparkContext.defaultParallelism):
+        return None
+    return max(needed, partitions)
+
+
+def spread(rows: DataFrame, tasks: int | None, *key: str) -> DataFrame:
+    """Shuffle rows by a key into that many `tasks`, or as many as Spark chooses."""
+    return rows.repartition(tasks, *key) if tasks else rows.repartition(*key)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.joins import JoinKeys, key_pairs
-from orderlake.operators.sizing import probe
+from orderlake.operators.sizing import probe, spread
 from orderlake.session import shuffle_partitions
 
 # The values of a key, null too, that would overfill a partition, and the lanes that each needs.
@@ -21,9 +21,10 @@ _LANES_PER_PARTITION = 16
 _LANE = "_lane"
 
 
-def hot_keys(rows: DataFrame, key: str) -> HotKeys:
-    """Find the hot values of a key. There are at most about as many as shuffle partitions."""
-    probed = probe(rows, key, _PROBES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+def hot_keys(rows: DataFrame, key: str, tasks: int | None = None) -> HotKeys:
+    """Find the hot values of a key: at most about as many as `tasks`, or shuffle partitions."""
+    partitions = tasks or shuffle_partitions(rows.sparkSession)
+    probed = probe(rows, key, _PROBES_PER_PARTITION * partitions)
     frequent = probed.groupBy(key).count().where(F.col("count") > _PROBES_PER_PARTITION)
     return {
         value: 2 ** math.ceil(math.log2(_LANES_PER_PARTITION * count / _PROBES_PER_PARTITION))
@@ -32,12 +33,17 @@ def hot_keys(rows: DataFrame, key: str) -> HotKeys:
 
 
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, on: JoinKeys, hot: HotKeys, distinct: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    on: JoinKeys,
+    hot: HotKeys,
+    distinct: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Left join `rows` to a table with one row per key, dealing each hot key into its lanes.
 
     Only the hot keys' rows of `table` are repeated. With `distinct`, repeated `rows` are dropped
-    in the same shuffle that serves the join.
+    in the same shuffle that serves the join. With `tasks`, both sides are shuffled into that many.
     """
     ((key, table_key),) = key_pairs(on).items()
     table = table.withColumnRenamed(table_key, key)
@@ -51,23 +57,31 @@ def salted_lookup(
         rows = rows.withColumn(_LANE, F.pmod(F.hash(*rows.columns), lanes))
         table = table.withColumn(_LANE, F.explode(F.sequence(F.lit(0), lanes - 1)))
         join_on.append(_LANE)
+    if distinct or tasks:
+        rows = spread(rows, tasks, *join_on)
     if distinct:
-        rows = rows.repartition(*join_on).distinct()
+        rows = rows.distinct()
+    if tasks:
+        table = spread(table, tasks, *join_on)
     return rows.join(table, join_on, "left").select(*columns)
 
 
 def summarize_per_key(
-    rows: DataFrame, key: str, hot: HotKeys, summarize: Callable[[DataFrame], DataFrame]
+    rows: DataFrame,
+    key: str,
+    hot: HotKeys,
+    summarize: Callable[[DataFrame], DataFrame],
+    tasks: int | None = None,
 ) -> DataFrame:
     """Apply `summarize`, a chain of aggregations that each group by `key` and perhaps more.
 
-    Ordinary keys are shuffled once for the whole chain. Hot keys are left to Spark, which
-    combines within tasks and shuffles anew at every step.
+    Ordinary keys are shuffled once for the whole chain, into that many `tasks` if given. Hot keys
+    are left to Spark, which combines within tasks and shuffles anew at every step.
     """
     if not hot:
-        return summarize(rows.repartition(key))
+        return summarize(spread(rows, tasks, key))
     is_hot = _lanes(key, hot) > 1
-    ordinary = summarize(rows.where(~is_hot).repartition(key))
+    ordinary = summarize(spread(rows.where(~is_hot), tasks, key))
     return ordinary.unionByName(summarize(rows.where(is_hot)))
 
 
