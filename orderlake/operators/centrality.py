@@ -1,5 +1,6 @@
 """PageRank over items, weighted by the baskets they share."""
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -13,6 +14,7 @@ from orderlake.sources.scratch import materialize, successive
 
 _STEPS_PER_CUT = 5
 _NEIGHBOURS_PER_ROW = 256
+_SCORES_PER_TASK = 2_000_000
 
 
 def basket_pagerank(baskets: Baskets, iterations: int, damping: float) -> DataFrame:
@@ -21,11 +23,16 @@ def basket_pagerank(baskets: Baskets, iterations: int, damping: float) -> DataFr
     In a step, every item hands its score to its neighbours in proportion to shared baskets,
     or evenly to all items if it has none. Scores cross a bulk basket as one sum per basket,
     so the work stays linear in its size. The links are partitioned by item once, and only the
-    scores move.
+    scores move. Every partition sends a sum to each item that it reaches, in every step, so there
+    are no more partitions than cores unless the items are too many for that.
     """
     pairs = materialize(baskets.ordinary_pairs())
     linked = materialize(baskets.neighbour_counts(pairs).join(_strengths(baskets, pairs), "item"))
-    partitions = shuffle_partitions(pairs.sparkSession)
+    cores = pairs.sparkSession.sparkContext.defaultParallelism
+    partitions = max(
+        min(cores, shuffle_partitions(pairs.sparkSession)),
+        math.ceil(linked.count() / _SCORES_PER_TASK),
+    )
     adjacency = materialize(_adjacency(pairs, linked)).repartition(partitions, "item")
     items = baskets.item_counts().select("item").join(linked, "item", "left")
     item_count, linked_count = items.select(F.count("*"), F.count("neighbours")).first()
@@ -37,7 +44,7 @@ def basket_pagerank(baskets: Baskets, iterations: int, damping: float) -> DataFr
     with _cached(adjacency), successive() as store:
         for step in range(1, iterations + 1):
             floor = even_share * (1 - damping + damping * floor * (item_count - linked_count))
-            flows = _flows_along(adjacency, scores)
+            flows = _flows_along(adjacency, scores.repartition(partitions, "item"))
             if baskets.bulk is not None:
                 flows = flows.unionByName(_flows_across(baskets.bulk, scores.join(linked, "item")))
             scores = flows.groupBy("item").agg((floor + damping * F.sum("flow")).alias("score"))
@@ -80,14 +87,17 @@ def _adjacency(pairs: DataFrame, linked: DataFrame) -> DataFrame:
         lookup(pairs, linked, "item", "inner")
         .groupBy("item", "strength", lane.alias("lane"))
         .agg(F.collect_list(F.struct("other", "shared")).alias("targets"))
+        # Two arrays of numbers take half the bytes of one array of structs.
+        .selectExpr("item", "strength", "targets.other AS others", "targets.shared AS weights")
     )
 
 
 def _flows_along(adjacency: DataFrame, scores: DataFrame) -> DataFrame:
     """The `flow` that reaches an `item` from each neighbour through ordinary baskets."""
     share = (F.col("score") / F.col("strength")).alias("share")
-    edges = adjacency.join(scores.hint("shuffle_hash"), "item").select(share, F.inline("targets"))
-    return edges.selectExpr("other AS item", "share * shared AS flow")
+    given = adjacency.join(scores.hint("shuffle_hash"), "item").select(share, "others", "weights")
+    edges = given.select("share", "weights", F.posexplode("others").alias("place", "item"))
+    return edges.selectExpr("item", "share * weights[place] AS flow")
 
 
 def _flows_across(bulk: DataFrame, scores: DataFrame) -> DataFrame:

@@ -4,10 +4,12 @@ import re
 
 import pytest
 
+from orderlake.jobs.baskets import product_centrality
 from orderlake.operators import sizing
+from orderlake.operators.cooccurrence import Baskets
 from orderlake.plans import reporting
 from orderlake.sources.dataset import read_table
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_rows
 
 TASKS = 12
 
@@ -37,3 +39,15 @@ def test_department_revenue_in_small_tasks(spark, awkward_dir, small_tasks, writ
     assert_matches_sql(report, awkward_dir, reporting.DEPARTMENT_REVENUE_SQL)
     assert {"order_item_product_id", "order_item_order_id"} <= widely_shuffled(written_plans)
     assert "Expand" not in written_plans[-1]
+
+
+def test_centrality_sums_its_flows_once_per_core(spark, settings, written_plans):
+    cores = spark.sparkContext.defaultParallelism
+    ring = spark.range(50).selectExpr("id", "explode(array(id, (id + 1) % 50)) AS product")
+    with settings({"spark.sql.shuffle.partitions": str(5 * cores)}):
+        scores = product_centrality(Baskets(ring, "id", "product"), iterations=2)
+    assert_rows(scores, [(product, 1 / 50, 2) for product in range(50)])
+    shuffles = re.findall(r"hashpartitioning\(item#\w+, (\d+)\), (\w+)", written_plans[-1])
+    assert {int(tasks) for tasks, why in shuffles if why == "REPARTITION_BY_NUM"} == {cores}
+    # Spark adds one shuffle a step, of the sums, and none of the links.
+    assert sum(why == "ENSURE_REQUIREMENTS" for _, why in shuffles) == 2
