@@ -39,7 +39,9 @@ def line_totals(lines: DataFrame) -> DataFrame:
             total(finite("order_item_subtotal")).alias("revenue"),
         )
 
-    return summarize_per_key(lines, _LINE_ORDER, hot_keys(lines, _LINE_ORDER), summarize)
+    tasks = tasks_for(lines)
+    hot = hot_keys(lines, _LINE_ORDER, tasks)
+    return summarize_per_key(lines, _LINE_ORDER, hot, summarize, tasks)
 
 
 def with_line_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:

@@ -51,3 +51,9 @@ def test_centrality_sums_its_flows_once_per_core(spark, settings, written_plans)
     assert {int(tasks) for tasks, why in shuffles if why == "REPARTITION_BY_NUM"} == {cores}
     # Spark adds one shuffle a step, of the sums, and none of the links.
     assert sum(why == "ENSURE_REQUIREMENTS" for _, why in shuffles) == 2
+
+
+def test_order_totals_in_small_tasks(spark, awkward_dir, small_tasks, written_plans):
+    report = reporting.gold_order_totals(spark, awkward_dir)
+    assert_matches_sql(report, awkward_dir, reporting.ORDER_TOTALS_SQL)
+    assert "order_item_order_id" in widely_shuffled(written_plans)
