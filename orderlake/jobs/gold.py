@@ -52,8 +52,9 @@ def with_line_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 def with_order_details(lines: DataFrame, details: DataFrame) -> DataFrame:
     """Add to each different line the `details` of its order, a table with one row per order."""
-    hot = hot_keys(lines, _LINE_ORDER)
-    return salted_lookup(lines, details, {_LINE_ORDER: "orders_id"}, hot, distinct=True)
+    tasks = tasks_for(lines)
+    hot = hot_keys(lines, _LINE_ORDER, tasks)
+    return salted_lookup(lines, details, {_LINE_ORDER: "orders_id"}, hot, True, tasks)
 
 
 def order_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -69,13 +70,15 @@ def order_lines(
     Nothing can be summed ahead of these joins, so their hot keys are found and salted.
     """
     cities = one_per_id(customers).select("customer_id", "customer_city")
-    hot_customers = hot_keys(orders, "order_customer_id")
-    placed = salted_lookup(one_per_id(orders), cities, _ORDER_TO_CUSTOMER, hot_customers)
+    tasks = tasks_for(orders)
+    hot = hot_keys(orders, "order_customer_id", tasks)
+    placed = salted_lookup(one_per_id(orders), cities, _ORDER_TO_CUSTOMER, hot, tasks=tasks)
 
     sellers = one_per_id(products).select("product_id", "product_owner")
-    hot_products = hot_keys(lines, "order_item_product_id")
+    tasks = tasks_for(lines)
+    hot = hot_keys(lines, "order_item_product_id", tasks)
     sold = with_order_details(lines, placed)
-    return salted_lookup(sold, sellers, {"order_item_product_id": "product_id"}, hot_products)
+    return salted_lookup(sold, sellers, {"order_item_product_id": "product_id"}, hot, tasks=tasks)
 
 
 def daily_revenue(totals: DataFrame) -> DataFrame:

@@ -57,3 +57,9 @@ def test_order_totals_in_small_tasks(spark, awkward_dir, small_tasks, written_pl
     report = reporting.gold_order_totals(spark, awkward_dir)
     assert_matches_sql(report, awkward_dir, reporting.ORDER_TOTALS_SQL)
     assert "order_item_order_id" in widely_shuffled(written_plans)
+
+
+def test_order_lines_in_small_tasks(spark, awkward_dir, small_tasks, written_plans):
+    report = reporting.gold_order_lines(spark, awkward_dir)
+    assert_matches_sql(report, awkward_dir, reporting.ORDER_LINES_SQL)
+    assert {"order_item_product_id", "order_item_order_id"} <= widely_shuffled(written_plans)
