@@ -5,6 +5,7 @@ products. A product's score is the share of the customer's group that bought it,
 its share among all customers. Products are never paired, so the work is linear in the purchases.
 """
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,9 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.blocks import with_running_total
 from orderlake.operators.joins import lookup
-from orderlake.operators.rows import greatest_per_key, one_per_id, top_per_key
+from orderlake.operators.rows import greatest_per_key, one_per_id, top_per_key, with_values
+from orderlake.operators.sizing import spread, tasks_for
+from orderlake.operators.skew import hot_keys, salted_lookup, summarize_per_key
 from orderlake.sources.scratch import materialize
 
 PASSES = 3
@@ -25,6 +28,9 @@ PRIOR_PURCHASES = 50
 
 _PLACES_PER_ROW = 1024
 
+# Applies a chain of aggregations, which all group by the same key, to some rows.
+_PerKey = Callable[[DataFrame, Callable[[DataFrame], DataFrame]], DataFrame]
+
 
 def purchases(orders: DataFrame, lines: DataFrame, before: date) -> DataFrame:
     """Count the `times`, in orders before a day, that each customer bought each product."""
@@ -32,9 +38,12 @@ def purchases(orders: DataFrame, lines: DataFrame, before: date) -> DataFrame:
     buyers = earlier.selectExpr("orders_id", "order_customer_id AS customer_id").dropna()
     ordered = lines.selectExpr(
         "order_item_order_id AS orders_id", "order_item_product_id AS product_id"
-    )
+    ).dropna()
+    tasks = tasks_for(lines)
+    hot = hot_keys(lines, "order_item_order_id", tasks)
+    sold = salted_lookup(ordered, buyers, "orders_id", hot, True, tasks)
     return (
-        lookup(ordered.dropna().distinct(), buyers, "orders_id", "inner")
+        spread(with_values(sold, "customer_id"), tasks, "customer_id", "product_id")
         .groupBy("customer_id", "product_id")
         .agg(F.count("*").alias("times"))
     )
@@ -50,13 +59,23 @@ def recommend(bought: DataFrame, count: int = 10) -> DataFrame:
     bought = materialize(bought)
     members = materialize(taste_groups(bought))
     ranked = materialize(_rankings(bought, members))
-    offers = (
-        lookup(_places_to_try(members, ranked, count), ranked.drop("group"), "place")
-        .groupBy("customer_id", "product_id")
-        .agg(F.max(F.col("buyers") / (F.col("group_size") + PRIOR_CUSTOMERS)).alias("score"))
-    )
-    eligible = offers.join(bought, ["customer_id", "product_id"], "left_anti")
-    best = top_per_key(eligible, ["customer_id"], [F.desc("score"), "product_id"], count)
+    places = _places_to_try(members, ranked, count)
+    tasks = tasks_for(places)
+    hot = hot_keys(places, "place", tasks)
+    score = (F.col("buyers") / (F.col("group_size") + PRIOR_CUSTOMERS)).alias("score")
+    pair = ["customer_id", "product_id"]
+    offers = salted_lookup(places, ranked, "place", hot, tasks=tasks).select(*pair, score)
+    owned = bought.select(*pair, F.lit(True).alias("is_owned"))
+
+    def best_offers(rows: DataFrame) -> DataFrame:
+        merged = rows.groupBy(*pair).agg(
+            F.max("score").alias("score"), F.max("is_owned").alias("is_owned")
+        )
+        eligible = merged.where(F.isnull("is_owned"))
+        return top_per_key(eligible, ["customer_id"], [F.desc("score"), "product_id"], count)
+
+    both = offers.unionByName(owned, allowMissingColumns=True)
+    best = _per_key(bought, "customer_id", tasks)(both, best_offers)
     return best.select("customer_id", "rank_no", "product_id", "score")
 
 
@@ -73,11 +92,12 @@ def taste_groups(bought: DataFrame) -> DataFrame:
     )
     all_purchases = activity.select(F.sum("purchases")).first()[0] or 1
     times = F.sum("times").alias("times")
+    tasks = tasks_for(bought)
+    per_customer = _per_key(bought, "customer_id", tasks)
+    per_product = _per_key(bought, "product_id", tasks)
 
-    def customers_for(products: DataFrame) -> DataFrame:
-        volumes = products.groupBy("group").agg(F.sum("sold").alias("volume"))
-        placed = materialize(lookup(products, volumes, "group").drop("times"))
-        ties = lookup(bought, placed, "product_id").groupBy("customer_id", "group", "volume")
+    def strongest_pull(rows: DataFrame) -> DataFrame:
+        ties = rows.groupBy("customer_id", "group", "volume")
         by_chance = F.col("purchases") * ((F.col("volume") + PRIOR_PURCHASES) / all_purchases)
         pull = (F.col("times") * F.log(F.col("times") / by_chance)).alias("pull")
         pulls = lookup(ties.agg(times), activity, "customer_id").select(
@@ -85,10 +105,19 @@ def taste_groups(bought: DataFrame) -> DataFrame:
         )
         return greatest_per_key(pulls, ["customer_id"])
 
-    def products_for(customers: DataFrame) -> DataFrame:
-        ties = lookup(bought, customers, "customer_id").groupBy("product_id", "group").agg(times)
+    def keenest_group(rows: DataFrame) -> DataFrame:
+        ties = rows.groupBy("product_id", "group").agg(times)
         return greatest_per_key(ties, ["product_id"], ["times"], sold=F.sum("times"))
 
+    def customers_for(products: DataFrame) -> DataFrame:
+        volumes = products.groupBy("group").agg(F.sum("sold").alias("volume"))
+        placed = materialize(lookup(products, volumes, "group").drop("times"))
+        return per_customer(lookup(bought, placed, "product_id"), strongest_pull)
+
+    def products_for(customers: DataFrame) -> DataFrame:
+        placed = materialize(customers.select("customer_id", "group"))
+        return per_product(lookup(bought, placed, "customer_id"), keenest_group)
+
     alone = bought.groupBy("product_id").agg(F.sum("times").alias("sold"))
     members = customers_for(alone.withColumn("group", F.col("product_id")))
     for _ in range(PASSES - 1):
@@ -96,6 +125,14 @@ def taste_groups(bought: DataFrame) -> DataFrame:
     return members.drop("pull")
 
 
+def _per_key(bought: DataFrame, key: str, tasks: int | None) -> _PerKey:
+    """Prepare to aggregate, in that many `tasks`, rows whose `key` is spread like in `bought`."""
+    if not tasks:
+        return lambda rows, summarize: summarize(rows)
+    hot = hot_keys(bought, key, tasks)
+    return lambda rows, summarize: summarize_per_key(rows, key, hot, summarize, tasks)
+
+
 def _rankings(bought: DataFrame, members: DataFrame) -> DataFrame:
     """Rank the products of each group by their blended `buyers`, and all under a null group.
 
@@ -103,10 +140,15 @@ def _rankings(bought: DataFrame, members: DataFrame) -> DataFrame:
     """
     prior = PRIOR_CUSTOMERS * F.count("*") / max(members.count(), 1)
     overall = bought.groupBy("product_id").agg(prior.alias("buyers"))
-    in_group = lookup(bought, members, "customer_id").groupBy("group", "product_id").count()
-    blended = lookup(in_group, overall, "product_id").select(
-        "group", "product_id", (F.col("count") + F.col("buyers")).alias("buyers")
-    )
+
+    def blend(rows: DataFrame) -> DataFrame:
+        in_group = rows.groupBy("group", "product_id").count()
+        return lookup(in_group, overall, "product_id").select(
+            "group", "product_id", (F.col("count") + F.col("buyers")).alias("buyers")
+        )
+
+    per_product = _per_key(bought, "product_id", tasks_for(bought))
+    blended = per_product(lookup(bought, members, "customer_id"), blend)
     both = materialize(blended.unionByName(overall, allowMissingColumns=True))
     return with_running_total(both, ["group", F.desc("buyers"), "product_id"], F.lit(1), "place")
 

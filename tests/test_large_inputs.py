@@ -5,11 +5,12 @@ import re
 import pytest
 
 from orderlake.jobs.baskets import product_centrality
+from orderlake.learning import recommendations
 from orderlake.operators import sizing
 from orderlake.operators.cooccurrence import Baskets
-from orderlake.plans import reporting
+from orderlake.plans import models, reporting
 from orderlake.sources.dataset import read_table
-from tests.comparing import assert_matches_sql, assert_rows
+from tests.comparing import assert_matches_sql, assert_rows, physical_plan
 
 TASKS = 12
 
@@ -63,3 +64,14 @@ def test_order_lines_in_small_tasks(spark, awkward_dir, small_tasks, written_pla
     report = reporting.gold_order_lines(spark, awkward_dir)
     assert_matches_sql(report, awkward_dir, reporting.ORDER_LINES_SQL)
     assert {"order_item_product_id", "order_item_order_id"} <= widely_shuffled(written_plans)
+
+
+def test_recommendations_in_small_tasks(
+    spark, awkward_dir, small_tasks, written_plans, monkeypatch
+):
+    monkeypatch.setattr(recommendations, "tasks_for", lambda rows: TASKS)
+    recommended = models.recommend_products(spark, awkward_dir)
+    assert {"orders_id", "customer_id", "product_id"} <= widely_shuffled(written_plans)
+    assert {"place", "customer_id"} <= widely_shuffled([physical_plan(recommended)])
+    monkeypatch.undo()
+    assert_rows(recommended, models.recommend_products(spark, awkward_dir))
