@@ -75,3 +75,9 @@ def test_recommendations_in_small_tasks(
     assert {"place", "customer_id"} <= widely_shuffled([physical_plan(recommended)])
     monkeypatch.undo()
     assert_rows(recommended, models.recommend_products(spark, awkward_dir))
+
+
+def test_seller_scorecard_in_small_tasks(spark, awkward_dir, small_tasks, written_plans):
+    report = reporting.gold_seller_scorecard(spark, awkward_dir)
+    assert_matches_sql(report, awkward_dir, reporting.SELLER_SCORECARD_SQL)
+    assert "order_item_order_id" in widely_shuffled(written_plans)
