@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.joins import lookup, matching, not_matching
 from orderlake.operators.rows import top_per_key, union_all, with_values
+from orderlake.operators.sizing import spread, tasks_for
+from orderlake.operators.skew import hot_keys, summarize_per_key
 from orderlake.session import shuffle_partitions
 from orderlake.sources.scratch import materialize
 
@@ -58,6 +60,7 @@ class Baskets:
     def __init__(
         self, lines: DataFrame, basket: str, item: str, ordinary_lines: int = ORDINARY_LINES
     ):
+        tasks = tasks_for(lines)
         lines = with_values(lines.select(basket, item).toDF("basket", "item"), "basket", "item")
         tier = F.floor(F.log(TIER_RATIO, F.col("count") / ordinary_lines)).alias("tier")
         oversized = lines.groupBy("basket").count().where(F.col("count") > ordinary_lines)
@@ -73,7 +76,7 @@ class Baskets:
             self.bulk = members.drop("tier")
             lines = not_matching(lines, tiered, "basket")
         items = F.sort_array(F.collect_set("item")).alias("items")
-        self.ordinary = materialize(lines.groupBy("basket").agg(items))
+        self.ordinary = materialize(spread(lines, tasks, "basket").groupBy("basket").agg(items))
 
     def count(self) -> int:
         """Count the baskets."""
@@ -88,11 +91,21 @@ class Baskets:
         return held.groupBy("item").agg(F.count("*").alias("baskets"))
 
     def ordinary_pairs(self) -> DataFrame:
-        """Count the ordinary baskets `shared` by each `item` and `other`, in both directions."""
-        pairs = ascending_pairs(self.ordinary)
-        counted = pairs.groupBy("item", "other").agg(F.count("*").alias("shared"))
-        mirrored = F.struct(F.col("other").alias("item"), F.col("item").alias("other"))
-        return counted.select(F.inline(F.array(F.struct("item", "other"), mirrored)), "shared")
+        """Count the ordinary baskets `shared` by each `item` and `other`, in both directions.
+
+        A basket travels to the task of each of its items, and is only there expanded into pairs.
+        The number of tasks follows that of the pairs, and bestsellers are counted apart.
+        """
+
+        def count_partners(held: DataFrame) -> DataFrame:
+            pairs = held.select("item", F.explode("items").alias("other")).where("item != other")
+            return pairs.groupBy("item", "other").agg(F.count("*").alias("shared"))
+
+        size = F.size("items").cast("bigint")
+        several = self.ordinary.where(size > 1)
+        tasks = tasks_for(several, several.select(F.sum(size * (size - 1))).first()[0] or 0)
+        held = several.select(F.explode("items").alias("item"), "items")
+        return summarize_per_key(held, "item", hot_keys(held, "item", tasks), count_partners, tasks)
 
     def top_partners(self, count: int) -> DataFrame:
         """Rank the `count` others with which each `item` has `shared` most baskets.

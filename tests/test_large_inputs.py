@@ -1,6 +1,7 @@
 """Large inputs must get more tasks instead of larger ones, and give the same results."""
 
 import re
+from itertools import permutations
 
 import pytest
 
@@ -8,7 +9,7 @@ from orderlake.jobs.baskets import product_centrality
 from orderlake.learning import recommendations
 from orderlake.operators import sizing
 from orderlake.operators.cooccurrence import Baskets
-from orderlake.plans import models, reporting
+from orderlake.plans import insights, models, reporting
 from orderlake.sources.dataset import read_table
 from tests.comparing import assert_matches_sql, assert_rows, physical_plan
 
@@ -81,3 +82,18 @@ def test_seller_scorecard_in_small_tasks(spark, awkward_dir, small_tasks, writte
     report = reporting.gold_seller_scorecard(spark, awkward_dir)
     assert_matches_sql(report, awkward_dir, reporting.SELLER_SCORECARD_SQL)
     assert "order_item_order_id" in widely_shuffled(written_plans)
+
+
+def test_bought_together_in_small_tasks(spark, awkward_dir, small_tasks, written_plans):
+    report = insights.gold_bought_together(spark, awkward_dir)
+    assert_matches_sql(report, awkward_dir, insights.BOUGHT_TOGETHER_SQL)
+    assert "basket" in widely_shuffled(written_plans)
+
+
+def test_pairs_get_tasks_by_their_own_number(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 200)
+    lines = spark.range(200).selectExpr("id div 20 AS o", "if(id % 20 = 0, -1, id % 100) AS p")
+    pairs = Baskets(lines, "o", "p").ordinary_pairs()
+    assert "item" in widely_shuffled([physical_plan(pairs)])
+    sold_twice = [[-1, *range(first + 1, first + 20)] for first in range(0, 100, 20)]
+    assert_rows(pairs, [(*pair, 2) for basket in sold_twice for pair in permutations(basket, 2)])
