@@ -97,3 +97,9 @@ def test_pairs_get_tasks_by_their_own_number(spark, monkeypatch):
     assert "item" in widely_shuffled([physical_plan(pairs)])
     sold_twice = [[-1, *range(first + 1, first + 20)] for first in range(0, 100, 20)]
     assert_rows(pairs, [(*pair, 2) for basket in sold_twice for pair in permutations(basket, 2)])
+
+
+def test_top_products_in_small_tasks(spark, awkward_dir, small_tasks, written_plans):
+    report = reporting.gold_top_products(spark, awkward_dir)
+    assert_matches_sql(report, awkward_dir, reporting.TOP_PRODUCTS_SQL)
+    assert "order_item_order_id" in widely_shuffled(written_plans)
