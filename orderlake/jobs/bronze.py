@@ -10,6 +10,7 @@ from orderlake.concurrency import map_concurrently
 from orderlake.functions.csv_fields import field_text, holds_row, parsed, split_fields
 from orderlake.functions.money import total
 from orderlake.operators.joins import lookup
+from orderlake.operators.key_filter import KeyFilter
 from orderlake.operators.mutations import from_source
 from orderlake.operators.rows import (
     distinct_values,
@@ -23,6 +24,9 @@ from orderlake.sources.feeds import read_feed, read_feed_in_order
 from orderlake.sources.lake import Lake
 from orderlake.sources.scratch import materialize
 
+# Spark can usually broadcast a feed with fewer ids, and then shuffles no stored row anyway.
+LARGE_FEED_IDS = 100_000
+
 
 def load_feeds(lake: Lake, rows_shown: int = 5) -> DataFrame:
     """Load all six feeds into Bronze tables and return the profile of their columns.
@@ -89,21 +93,23 @@ def _refresh(lake: Lake, feed: str) -> DataFrame:
     newest = materialize(newest_rows(lake, feed))
     source = with_values(newest, id_column).drop("lines")
     before = table.read()
-    after = table.read(table.merge(source, id_column, from_source(others), from_source(columns)))
+    ids = KeyFilter(source, id_column) if newest.count() >= LARGE_FEED_IDS else None
+    update, insert = from_source(others), from_source(columns)
+    after = table.read(table.merge(source, id_column, update, insert, key_filter=ids))
 
     offered = source.select(id_column, F.struct(*others).alias("offered"))
     is_updated = F.col("offered").isNotNull() & ~F.col("offered").eqNullSafe(F.struct(*others))
-    compared = lookup(before, offered, id_column).select(
-        F.count_if(is_updated).alias("updated"), F.count_if(~is_updated).alias("unchanged")
+    compared = lookup(ids.possible(before) if ids else before, offered, id_column).select(
+        F.count_if(is_updated).alias("updated")
     )
     rejected = newest.where(F.isnull(id_column)).select(total("lines")).scalar()
-    final_rows = after.select(F.count("*")).scalar()
+    stored_rows, final_rows = (rows.select(F.count("*")).scalar() for rows in (before, after))
     return compared.select(
         F.lit(feed).alias("source_table"),
         rejected.alias("rejected"),
-        (final_rows - F.col("updated") - F.col("unchanged")).alias("inserted"),
+        (final_rows - stored_rows).alias("inserted"),
         "updated",
-        "unchanged",
+        (stored_rows - F.col("updated")).alias("unchanged"),
         final_rows.alias("final_rows"),
     )
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.joins import JoinKeys, key_pairs, lookup
+from orderlake.operators.key_filter import KeyFilter
 from orderlake.sources.scratch import materialize
 
 # The new value of each assigned column, as a Column or as SQL text.
@@ -49,6 +50,9 @@ class Merge:
     Null keys never match. Target rows that share a key are each updated, and unmatched source
     rows that share one are each inserted. The job fails if two source rows would update the
     same row.
+
+    For a source that is too large to broadcast, a `key_filter` of a key that both sides share
+    keeps nearly all unmatched target rows out of the shuffles. The result is the same.
     """
 
     source: DataFrame
@@ -58,6 +62,7 @@ class Merge:
     insert_if: Column | str = "true"
     target_alias: str = "target"
     source_alias: str = "source"
+    key_filter: KeyFilter | None = None
 
     def __post_init__(self) -> None:
         if not (self.update or self.insert):
@@ -73,7 +78,7 @@ class Merge:
         identity = self._identity()
         offers = self.source.groupBy(F.struct(*identity).alias("_match")).count()
         offers = offers.select("_match.*", "_match", F.col("count").alias("_offers"))
-        aliased = target.alias(self.target_alias)
+        aliased = self._candidates(target).alias(self.target_alias)
         hits = aliased.join(offers.alias(self.source_alias), self._condition())
         if self.update and not self._keys():
             hits = hits.groupBy(*carried, ROW_ID).agg(
@@ -90,7 +95,9 @@ class Merge:
         This takes a left join and an anti join, because a full outer join can neither broadcast
         a small source nor split a hot key.
         """
-        merged = self._updated(target) if self.update else target
+        merged = self._updated(self._candidates(target)) if self.update else target
+        if self.update and self.key_filter:
+            merged = merged.unionByName(self.key_filter.impossible(target))
         return merged.unionByName(self.rows_to_insert(target, matches)) if self.insert else merged
 
     def rows_to_insert(self, target: DataFrame, matches: DataFrame) -> DataFrame:
@@ -103,6 +110,9 @@ class Merge:
             *[values.get(name, F.lit(None).cast(kind)).alias(name) for name, kind in target.dtypes]
         )
 
+    def _candidates(self, target: DataFrame) -> DataFrame:
+        return self.key_filter.possible(target) if self.key_filter else target
+
     def _updated(self, target: DataFrame) -> DataFrame:
         old = from_source(target.columns, self.target_alias)
         new = _typed_values(target, self.update)

@@ -214,7 +214,7 @@ class VersionedTable:
         update: mutations.Assignments | None = None,
         insert: mutations.Assignments | None = None,
         progress: Progress | None = None,
-        **settings: Column | str,
+        **settings: Any,
     ) -> int:
         """Update matched rows and insert unmatched ones, with the `settings` of `mutations.Merge`.
 

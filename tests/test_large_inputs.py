@@ -5,11 +5,13 @@ from itertools import permutations
 
 import pytest
 
+from orderlake.jobs import bronze
 from orderlake.jobs.baskets import product_centrality
 from orderlake.learning import recommendations
-from orderlake.operators import sizing
+from orderlake.operators import key_filter, sizing
 from orderlake.operators.cooccurrence import Baskets
-from orderlake.plans import insights, models, reporting
+from orderlake.operators.mutations import from_source
+from orderlake.plans import insights, loading, models, reporting
 from orderlake.sources.dataset import read_table
 from tests.comparing import assert_matches_sql, assert_rows, physical_plan
 
@@ -103,3 +105,27 @@ def test_top_products_in_small_tasks(spark, awkward_dir, small_tasks, written_pl
     report = reporting.gold_top_products(spark, awkward_dir)
     assert_matches_sql(report, awkward_dir, reporting.TOP_PRODUCTS_SQL)
     assert "order_item_order_id" in widely_shuffled(written_plans)
+
+
+def test_refresh_filters_stored_rows_before_its_joins(
+    spark, awkward_dir, small_tasks, written_plans, monkeypatch
+):
+    monkeypatch.setattr(bronze, "LARGE_FEED_IDS", 0)
+    counts = loading.csv_upsert_refresh(spark, awkward_dir)
+    assert_matches_sql(counts, awkward_dir, loading.REFRESH_COUNTS_SQL)
+    searches = [plan for plan in written_plans if "_stored_file" in plan and "_offers" in plan]
+    assert searches and all("_bits" in plan for plan in [*searches, physical_plan(counts)])
+
+
+@pytest.mark.parametrize(("words", "most_passed"), [(1000, 2500), (1, 20_001)])
+def test_filtered_merge_loses_no_row(spark, table, monkeypatch, words, most_passed):
+    monkeypatch.setattr(key_filter, "_MAX_WORDS", words)
+    stored = spark.range(-1, 20_000).selectExpr("int(nullif(id, -1) % 10000) AS id", "'old' AS v")
+    source = spark.range(0, 11_000, 20).selectExpr("id", "'new' AS v")
+    ids = key_filter.KeyFilter(source, "id")
+    assert ids.possible(stored).count() <= most_passed
+    table.overwrite(stored)
+    table.merge(source, "id", from_source(["v"]), from_source(["id", "v"]), key_filter=ids)
+    kept = [(number, "old" if number % 20 else "new") for number in range(10_000)]
+    inserted = [(number, "new") for number in range(10_000, 11_000, 20)]
+    assert_rows(table.read(), [(None, "old"), *kept, *kept, *inserted])
