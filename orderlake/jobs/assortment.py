@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.money import finite, to_money, total
 from orderlake.functions.text import trimmed_upper
-from orderlake.jobs.gold import with_order_details
+from orderlake.jobs.gold import one_per_order, summarize_per_product
 from orderlake.operators.blocks import with_running_total
-from orderlake.operators.rows import one_per_id, with_values
+from orderlake.operators.rows import with_values
+from orderlake.operators.sizing import tasks_for
+from orderlake.operators.skew import salted_lookup, spread_one_per_id
 
 # The share of revenue after which class A, and then class B, takes no further product.
 CLASS_A_SHARE, CLASS_B_SHARE = Decimal("0.80"), Decimal("0.95")
@@ -21,20 +23,21 @@ def seller_scorecard(orders: DataFrame, lines: DataFrame, products: DataFrame) -
     Sellers and statuses are spelled uniformly, and lines of unknown products have no seller and
     do not count. The rates are null for a seller who sold nothing.
     """
-    statuses = one_per_id(orders).select("orders_id", trimmed_upper("order_status").alias("status"))
-    sales = (
-        with_order_details(lines, statuses)
-        .groupBy(F.col("order_item_product_id").alias("product_id"))
-        .agg(
+
+    def summarize(sold: DataFrame) -> DataFrame:
+        return sold.groupBy(F.col("order_item_product_id").alias("product_id")).agg(
             F.count("*").alias("lines"),
             F.sum(finite("order_item_subtotal")).alias("revenue"),
             F.count_if(F.col("status") == "CANCELLED").alias("cancelled"),
             F.count_if(F.col("status") == "RETURNED").alias("returned"),
         )
-    )
+
+    status = trimmed_upper("order_status").alias("status")
+    statuses = one_per_order(orders, lines).select("orders_id", status)
+    sales = summarize_per_product(lines, statuses, summarize)
+    tasks = tasks_for(products)
     return (
-        one_per_id(products)
-        .join(sales, "product_id", "left")
+        salted_lookup(spread_one_per_id(products, tasks), sales, "product_id", {}, tasks=tasks)
         .groupBy(trimmed_upper("product_owner").alias("seller"))
         .agg(
             F.count("*").alias("products_listed"),

@@ -2,9 +2,11 @@
 
 The inputs need not be clean. An order is the greatest row with its id, identical lines count
 once, and revenue sums the finite subtotals in double precision. The lines, by far the largest
-input, are shuffled once, by order; an order too large for one task is split.
+input, are shuffled by order, and by product if need be; a key too large for one task is split.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from orderlake.functions.text import trimmed_upper
 from orderlake.operators.joins import lookup
 from orderlake.operators.rows import greatest_per_key, one_per_id, top_per_key, with_values
 from orderlake.operators.sizing import tasks_for
-from orderlake.operators.skew import hot_keys, salted_lookup, summarize_per_key
+from orderlake.operators.skew import hot_keys, salted_lookup, spread_one_per_id, summarize_per_key
 from orderlake.sources.lake import Lake
 
 _LINE_ORDER = "order_item_order_id"
@@ -57,9 +59,29 @@ def with_order_details(lines: DataFrame, details: DataFrame) -> DataFrame:
     return salted_lookup(lines, details, {_LINE_ORDER: "orders_id"}, hot, True, tasks)
 
 
+def one_per_order(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """The greatest row of each order, chosen in enough tasks to join it to its `lines` there."""
+    return spread_one_per_id(orders, tasks_for(orders, max(orders.count(), lines.count())))
+
+
+def summarize_per_product(
+    lines: DataFrame, details: DataFrame, summarize: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply `summarize`, which groups by product, to the lines `with_order_details`.
+
+    Only a bestseller comes up often among the lines of one task, so only those are summed ahead
+    of the shuffle. The other products get more tasks as the lines grow.
+    """
+    sold, tasks = with_order_details(lines, details), tasks_for(lines)
+    if not tasks:
+        return summarize(sold)
+    product = "order_item_product_id"
+    return summarize_per_key(sold, product, hot_keys(lines, product, tasks), summarize, tasks)
+
+
 def order_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per order with its lines, products, units and revenue. Most reports start here."""
-    return with_line_totals(one_per_id(orders), lines)
+    return with_line_totals(one_per_order(orders, lines), lines)
 
 
 def order_lines(
@@ -72,7 +94,8 @@ def order_lines(
     cities = one_per_id(customers).select("customer_id", "customer_city")
     tasks = tasks_for(orders)
     hot = hot_keys(orders, "order_customer_id", tasks)
-    placed = salted_lookup(one_per_id(orders), cities, _ORDER_TO_CUSTOMER, hot, tasks=tasks)
+    greatest = spread_one_per_id(orders, tasks)
+    placed = salted_lookup(greatest, cities, _ORDER_TO_CUSTOMER, hot, tasks=tasks)
 
     sellers = one_per_id(products).select("product_id", "product_owner")
     tasks = tasks_for(lines)
@@ -222,7 +245,8 @@ def channel_revenue(messages: DataFrame) -> DataFrame:
 
 def cohort_retention(orders: DataFrame) -> DataFrame:
     """How many of each month's new customers order again in each later month."""
-    counted = with_values(one_per_id(orders), "orders_date", "order_customer_id")
+    greatest = spread_one_per_id(orders, tasks_for(orders))
+    counted = with_values(greatest, "orders_date", "order_customer_id")
     # However many orders a customer has, the calendar bounds the number of their months.
     visits = (
         counted.groupBy("order_customer_id")

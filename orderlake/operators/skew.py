@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.joins import JoinKeys, key_pairs
+from orderlake.operators.rows import one_per_id, with_values
 from orderlake.operators.sizing import probe, spread
 from orderlake.session import shuffle_partitions
 
@@ -85,6 +86,18 @@ def summarize_per_key(
     return ordinary.unionByName(summarize(rows.where(is_hot)))
 
 
+def spread_one_per_id(rows: DataFrame, tasks: int | None) -> DataFrame:
+    """Keep the rows that `one_per_id` does, in that many `tasks` if given.
+
+    Unless an id is hot, a join on the id in as many tasks needs no further shuffle of them.
+    """
+    if not tasks:
+        return one_per_id(rows)
+    key = rows.columns[0]
+    rows = with_values(rows, key)
+    return summarize_per_key(rows, key, hot_keys(rows, key, tasks), one_per_id, tasks)
+
+
 def _lanes(key: str, hot: HotKeys) -> Column:
     lanes = F.when(F.isnull(key), hot.get(None, 1))
     for count in sorted(set(hot.values())):

@@ -5,7 +5,7 @@ from itertools import permutations
 
 import pytest
 
-from orderlake.jobs import bronze
+from orderlake.jobs import assortment, bronze, gold
 from orderlake.jobs.baskets import product_centrality
 from orderlake.learning import recommendations
 from orderlake.operators import key_filter, sizing
@@ -13,6 +13,7 @@ from orderlake.operators.cooccurrence import Baskets
 from orderlake.operators.mutations import from_source
 from orderlake.plans import insights, loading, models, reporting
 from orderlake.sources.dataset import read_table
+from orderlake.sources.scratch import materialize
 from tests.comparing import assert_matches_sql, assert_rows, physical_plan
 
 TASKS = 12
@@ -27,6 +28,33 @@ def small_tasks(spark, awkward_dir, monkeypatch, settings):
         yield
 
 
+@pytest.fixture
+def even_sales(spark, monkeypatch, settings):
+    """Orders and lines that fill `TASKS`: order n has one line, for n units of product n."""
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 100)
+    ids = spark.range(100 * TASKS)
+    orders = ids.selectExpr(
+        "id AS orders_id",
+        "make_date(2022, id % 2 + 1, 15) AS orders_date",
+        "id AS order_customer_id",
+        "if(id % 4 = 0, 'CANCELLED', 'PAID') AS order_status",
+    )
+    lines = ids.selectExpr(
+        "id AS order_item_order_id",
+        "id AS order_item_product_id",
+        "int(id) AS order_item_quantity",
+        "float(2) AS order_item_subtotal",
+    )
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield materialize(orders), materialize(lines)
+
+
+def left_to_session(plan):
+    """The keys of the shuffles whose number of tasks does not follow the input."""
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*), \d+\), ENSURE_REQUIREMENTS", plan)
+    return {re.sub(r"#\w+", "", keys) for keys in shuffles}
+
+
 def widely_shuffled(plans):
     """The leading keys of the shuffles into `TASKS` or more, which exceeds the session's number."""
     shuffles = re.findall(r"Exchange hashpartitioning\((\w+)#.*, (\d+)\),", "\n".join(plans))
@@ -69,6 +97,17 @@ def test_order_lines_in_small_tasks(spark, awkward_dir, small_tasks, written_pla
     assert {"order_item_product_id", "order_item_order_id"} <= widely_shuffled(written_plans)
 
 
+def test_reports_choose_their_orders_in_small_tasks(spark, even_sales):
+    customers = spark.range(9).selectExpr("id AS customer_id", "'Oslo' AS customer_city")
+    products = spark.range(9).selectExpr("id AS product_id", "'Ann' AS product_owner")
+    for report in (
+        gold.order_totals(*even_sales),
+        gold.order_lines(*even_sales, customers, products),
+        gold.cohort_retention(even_sales[0]),
+    ):
+        assert "orders_id" not in left_to_session(physical_plan(report))
+
+
 def test_recommendations_in_small_tasks(
     spark, awkward_dir, small_tasks, written_plans, monkeypatch
 ):
@@ -86,6 +125,16 @@ def test_seller_scorecard_in_small_tasks(spark, awkward_dir, small_tasks, writte
     assert "order_item_order_id" in widely_shuffled(written_plans)
 
 
+def test_scorecard_sizes_every_shuffle_ahead_of_the_sellers(spark, even_sales):
+    products = spark.range(1500).selectExpr("id AS product_id", "string(id % 2) AS product_owner")
+    report = assortment.seller_scorecard(*even_sales, materialize(products))
+    plan = physical_plan(report)
+    assert {"orders_id", "order_item_product_id", "product_id"} <= widely_shuffled([plan])
+    assert len(left_to_session(plan)) == 1
+    expected = [("0", 750, 600, 600, 1200.0, 0.5, 0.0), ("1", 750, 600, 600, 1200.0, 0.0, 0.0)]
+    assert_rows(report, expected)
+
+
 def test_bought_together_in_small_tasks(spark, awkward_dir, small_tasks, written_plans):
     report = insights.gold_bought_together(spark, awkward_dir)
     assert_matches_sql(report, awkward_dir, insights.BOUGHT_TOGETHER_SQL)

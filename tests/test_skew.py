@@ -13,7 +13,7 @@ from orderlake.operators.components import connected_components
 from orderlake.operators.joins import lookup, matching, not_matching
 from orderlake.operators.mutations import from_source, merge
 from orderlake.operators.rows import one_per_id, top_per_key
-from orderlake.operators.skew import hot_keys, salted_lookup, summarize_per_key
+from orderlake.operators.skew import hot_keys, salted_lookup, spread_one_per_id, summarize_per_key
 from orderlake.sources.dataset import read_sales
 from tests.comparing import assert_rows, physical_plan
 
@@ -70,6 +70,12 @@ def test_hot_keys_are_summarized_like_the_others(facts):
     assert_rows(found, summarize(facts))
 
 
+@pytest.mark.parametrize("tasks", [None, 20])
+def test_hot_ids_keep_their_greatest_row_in_any_number_of_tasks(facts, tasks):
+    greatest = facts.where("key IS NOT NULL").groupBy("key").agg(F.max("value"))
+    assert_rows(spread_one_per_id(facts, tasks), greatest)
+
+
 def test_order_totals_shuffle_each_table_once(spark, small_dir, settings):
     with settings(NO_BROADCAST):
         plan = physical_plan(gold.order_totals(*read_sales(spark, small_dir)))
