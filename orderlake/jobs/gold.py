@@ -123,17 +123,21 @@ def daily_revenue(totals: DataFrame) -> DataFrame:
 
 def top_products(orders: DataFrame, lines: DataFrame, count: int = 10) -> DataFrame:
     """Each month's best-selling products by units; ties go to the smaller id."""
-    months = with_values(one_per_id(orders), "orders_date").select(
-        "orders_id", F.trunc("orders_date", "month").alias("month_start")
-    )
-    sales = (
-        with_values(with_order_details(lines, months), "month_start", "order_item_product_id")
-        .groupBy("month_start", F.col("order_item_product_id").alias("product_id"))
-        .agg(
-            total("order_item_quantity").alias("units"),
-            total(finite("order_item_subtotal")).alias("revenue"),
+
+    def summarize(sold: DataFrame) -> DataFrame:
+        return (
+            with_values(sold, "month_start", "order_item_product_id")
+            .groupBy("month_start", F.col("order_item_product_id").alias("product_id"))
+            .agg(
+                total("order_item_quantity").alias("units"),
+                total(finite("order_item_subtotal")).alias("revenue"),
+            )
         )
+
+    months = with_values(one_per_order(orders, lines), "orders_date").select(
+        "orders_id", F.trunc("orders_date", "month").alias("month_start")
     )
+    sales = summarize_per_product(lines, months, summarize)
     best = top_per_key(sales, ["month_start"], [F.desc("units"), "product_id"], count)
     return best.select("month_start", "rank_no", "product_id", "units", "revenue")
 

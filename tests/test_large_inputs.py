@@ -1,6 +1,7 @@
 """Large inputs must get more tasks instead of larger ones, and give the same results."""
 
 import re
+from datetime import date
 from itertools import permutations
 
 import pytest
@@ -156,6 +157,13 @@ def test_top_products_in_small_tasks(spark, awkward_dir, small_tasks, written_pl
     assert "order_item_order_id" in widely_shuffled(written_plans)
 
 
+def test_top_products_sizes_every_shuffle_ahead_of_the_months(even_sales):
+    report = gold.top_products(*even_sales, count=1)
+    assert left_to_session(physical_plan(report)) == {"month_start"}
+    expected = [(date(2022, 1, 1), 1, 1198, 1198, 2.0), (date(2022, 2, 1), 1, 1199, 1199, 2.0)]
+    assert_rows(report, expected)
+
+
 def test_refresh_filters_stored_rows_before_its_joins(
     spark, awkward_dir, small_tasks, written_plans, monkeypatch
 ):
